@@ -17,7 +17,7 @@ LOCAL_OFFSET = 7 * HOUR
 RUN_HOURS_UTC = (1, 5, 9, 13)
 
 ISO_INSTANT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
-TYPED_DATE = r"\A(\d{1,2})/(\d{1,2})/(\d{4})\s+(\d{1,2}):(\d{2})\z"
+TYPED_DATE, TYPED_TIME = r"\A(\d{1,2})/(\d{1,2})/(\d{4})", r"(\d{1,2}):(\d{2})\z"
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
@@ -130,10 +130,11 @@ def parse_instant(text: Column) -> Column:
     return F.when(text.rlike(ISO_INSTANT) & ~text.startswith("0000"), parsed)
 
 
-def parse_typed_date(text: ColumnOrName) -> Column:
+def parse_typed_date(text: ColumnOrName, separator: str = " ") -> Column:
     """``D/M/YYYY H:mm`` in cellar time as a timestamp; null if malformed or impossible."""
+    pattern = TYPED_DATE + separator + TYPED_TIME
     day, month, year, hour, minute = (
-        F.regexp_extract(text, TYPED_DATE, group).try_cast("int") for group in range(1, 6)
+        F.regexp_extract(text, pattern, group).try_cast("int") for group in range(1, 6)
     )
     as_utc = F.try_make_timestamp(year, month, day, hour, minute, F.lit(0), F.lit("UTC"))
     return F.when(year > 0, shifted(as_utc, -LOCAL_OFFSET))

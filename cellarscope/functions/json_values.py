@@ -112,7 +112,9 @@ def conform(value: ColumnOrName, schema: T.DataType) -> Column:
     if isinstance(schema, T.StructType):
         return F.struct(
             *(
-                conform(F.try_variant_get(value, f"$.{f.name}", "variant"), f.dataType).alias(f.name)
+                conform(
+                    F.try_variant_get(value, f"$.{f.name}", "variant"), f.dataType
+                ).alias(f.name)
                 for f in schema
             )
         )

@@ -97,16 +97,19 @@ JOBS_BY_AREA = {
         replies.parse_model_replies,
         advice.target_recommendations,
         advice.temperature_eta,
+        advice.target_offers,
         alert_state.batch_state_catchup,
         messages.routine_update_messages,
         scheduled_run.scheduled_analysis_run,
         backtest.backtest_snapshot,
+        backtest.backtest_series,
         backtest.backtest_report,
     ),
     "health": (
         alerts.sensor_watchdog,
         alerts.error_alerts,
         audits.constraint_audit,
+        audits.stored_schema_conformance,
         audits.table_row_counts,
         pairing.device_pairing,
         freshness.run_slot_coverage,

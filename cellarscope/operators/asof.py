@@ -4,16 +4,19 @@ Probes and events are merged into one timeline per key and swept once, so the wo
 both, even where many probes ask about the same busy device.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarscope.functions.clock import DAY, elapsed, shifted
+from cellarscope.functions.clock import DAY, elapsed, floor_div, shifted
 from cellarscope.functions.columns import ColumnOrName, column, is_true, named, stamped
 from cellarscope.operators.keyed import union_all
 from cellarscope.operators.ordered import Following, Previous, Running, Total, along
+from cellarscope.operators.sizing import affordable_copies
+
+_TICKS_PER_DAY = 2 * DAY
 
 
 @dataclass(frozen=True)
@@ -26,12 +29,20 @@ class Events:
 
 
 def as_of_join(
-    probes: DataFrame, key: str, at: ColumnOrName, events: Events, **learn: Running
+    probes: DataFrame,
+    key: str,
+    at: ColumnOrName,
+    events: Events,
+    every_day: bool = False,
+    **learn: Running,
 ) -> DataFrame:
     """Every probe row, with what it learns from its key's events.
 
     ``Previous``, ``Highest`` and ``Total`` see the events at or before ``at``; ``Following`` sees
     those after it. Their values are expressions over the events. Null keys match nothing.
+
+    Events of days without a probe are only summarised, never shuffled, so a few questions about
+    a long history stay cheap. ``every_day`` says that looking for such days would not pay.
     """
     # Events take the even ticks and probes the odd ones: a probe sees its own instant.
     happened = events.rows.dropna(subset=[events.key, events.time]).select(
@@ -41,14 +52,28 @@ def as_of_join(
     )
     asked = probes.select(
         F.when(column(at).isNotNull(), F.col(key)).alias("_key"),
-        (F.unix_micros(at) * 2 + 1).alias("_tick"),
+        F.coalesce(F.unix_micros(at) * 2 + 1, F.lit(0)).alias("_tick"),
         F.struct(*probes.columns).alias("_probe"),
     )
-    renamed = {name: replace(running, value=f"_{name}") for name, running in learn.items()}
-    swept = along(union_all([happened, asked]), ["_key"], F.col("_tick"), renamed, width=2 * DAY)
+    swept = along(
+        union_all([happened, asked]),
+        ["_key"],
+        F.col("_tick"),
+        {name: replace(running, value=f"_{name}") for name, running in learn.items()},
+        width=_TICKS_PER_DAY,
+        narrow=lambda rows: rows if every_day else _on_days_asked_about(rows, asked),
+    )
     return swept.where(F.col("_probe").isNotNull()).select("_probe.*", *learn)
 
 
+def _on_days_asked_about(timeline: DataFrame, asked: DataFrame) -> DataFrame:
+    """Days are told apart by key if the probes are few; the calendar bounds the days alone."""
+    day = floor_div(F.col("_tick"), _TICKS_PER_DAY)
+    cell = (F.xxhash64("_key", day) if affordable_copies(asked) else day).alias("_asked")
+    wanted = F.broadcast(asked.select(cell).distinct())
+    return timeline.select("*", cell).join(wanted, "_asked", "left_semi").drop("_asked")
+
+
 def after_is_nearer(at: ColumnOrName, before: Column, after: Column) -> Column:
     """Whether ``after`` wins between two ``struct(at, ...)`` neighbours; a tie goes before."""
     closer = elapsed(at, after["at"]) < elapsed(before["at"], at)
@@ -64,9 +89,9 @@ def nearest_join(
     """
     event = F.struct(F.col(events.time).alias("at"), *values)
     before, after = F.col("before"), F.col("after")
-    known = probes.dropna(subset=[key])
+    neighbours = {"before": Previous(event), "after": Following(event)}
     return (
-        as_of_join(known, key, at, events, before=Previous(event), after=Following(event))
+        as_of_join(probes.dropna(subset=[key]), key, at, events, every_day=True, **neighbours)
         .withColumn("nearest", F.when(after_is_nearer(at, before, after), after).otherwise(before))
         .where(F.col("nearest").isNotNull())
         .drop("before", "after")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cellarscope.functions.clock import DAY, bucket, count_up, shifted
 from cellarscope.functions.columns import ColumnOrName, column
-from cellarscope.operators.sizing import join_side
+from cellarscope.operators.sizing import affordable_copies, join_side
 
 # Long spans are matched by day, with days taking turns on this many lanes.
 LANES = 32
@@ -65,18 +65,18 @@ def period_join(
 ) -> DataFrame:
     """Like ``window_join``, for periods of any length; a null start or end is open.
 
-    However long it is, a period is copied to no more than ``LANES`` lanes.
+    However long it is, a period is copied to no more than ``LANES`` lanes. Fewer lanes are used
+    where that lets the periods be broadcast, because the points then need no shuffle at all.
     """
+    lanes = min(affordable_copies(periods), LANES) or LANES
     start, end = map(column, span)
-    first = F.coalesce(bucket(start, DAY), bucket(end, DAY) - LANES, F.lit(0))
-    days = F.explode(count_up(first, F.least(bucket(end, DAY), first + LANES - 1)))
-    lanes = periods.withColumn("_span_bucket", days).withColumn(
-        "_span_bucket", F.pmod("_span_bucket", F.lit(LANES))
-    )
+    first = F.coalesce(bucket(start, DAY), bucket(end, DAY) - lanes, F.lit(0))
+    days = F.explode(count_up(first, F.least(bucket(end, DAY), first + lanes - 1)))
+    copies = periods.withColumn("_span_bucket", days)
     at = F.col(time)
     return _join_buckets(
-        points.withColumn("_point_bucket", F.pmod(bucket(time, DAY), F.lit(LANES))),
-        join_side(lanes, copies=LANES),
+        points.withColumn("_point_bucket", F.pmod(bucket(time, DAY), lanes)),
+        join_side(copies.withColumn("_span_bucket", F.pmod("_span_bucket", lanes)), lanes),
         on,
         at.between(F.coalesce(start, at), F.coalesce(end, at)),
     )

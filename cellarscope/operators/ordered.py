@@ -5,7 +5,7 @@ timeline is cut into slices. Windows run inside a slice, and what crosses slice
 out on one summary row per slice.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -141,11 +141,13 @@ def along(
     learn: Mapping[str, Running],
     ties: Sequence[str] = (),
     width: int = DAY,
+    narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Add one column per entry of ``learn``, looking along each key's rows.
 
     Rows are ordered by the whole number ``position``, then by ``ties``; ``width`` is the slice
-    width in units of position. Rows with a null key must not carry values.
+    width in units of position. Rows with a null key must not carry values. ``narrow`` may leave
+    out whole slices whose rows the caller does not need; they count through their summaries.
     """
     values = {name: column(running.value) for name, running in learn.items()}
     rows = df.withColumns({POSITION: position, **values})
@@ -165,7 +167,8 @@ def along(
     )
     learnt = {n: r.combine(F.col(n), F.col(f"_outside_{n}")) for n, r in learn.items()}
     return (
-        rows.withColumns({n: r.over(n, inside) for n, r in learn.items()})
+        narrow(rows)
+        .withColumns({n: r.over(n, inside) for n, r in learn.items()})
         .join(outside.hint("merge"), cell, "left")
         .select(*df.columns, *named(learnt))
     )

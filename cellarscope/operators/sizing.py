@@ -22,6 +22,11 @@ def source_bytes(df: DataFrame) -> int:
     return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))
 
 
+def affordable_copies(df: DataFrame) -> int:
+    """How many times over the rows' files would fit into one broadcast."""
+    return BROADCAST_BYTES.get(df.sparkSession) // max(source_bytes(df), 1)
+
+
 def join_side(df: DataFrame, copies: int = 1) -> DataFrame:
     """Mark the smaller side of a join: broadcast if its files are small, shuffled otherwise.
 
@@ -29,7 +34,7 @@ def join_side(df: DataFrame, copies: int = 1) -> DataFrame:
     rebalanced first: adaptive execution splits a hot key only in joins that shuffle both of
     their sides themselves, which one that was just aggregated by that key would prevent.
     """
-    if source_bytes(df) * copies <= BROADCAST_BYTES.get(df.sparkSession):
+    if copies <= affordable_copies(df):
         return F.broadcast(df)
     return df.hint("rebalance").hint("merge")
 

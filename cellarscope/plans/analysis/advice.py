@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarscope.functions.brewing import TEMPERATURE_PHASES
-from cellarscope.functions.clock import HOUR, shifted
+from cellarscope.functions.clock import HOUR, minute_label, shifted
 from cellarscope.functions.columns import is_true
+from cellarscope.functions.text import fill, fixed, lines
 from cellarscope.operators.asof import Events, window_ends
 from cellarscope.operators.sizing import lookup
+from cellarscope.plans.analysis.alert_state import SCHEDULED
 from cellarscope.plans.analysis.replies import verdicts
 from cellarscope.plans.batches import BATCH, PROBE
 from cellarscope.plans.features.control import MIN_STEP_C, with_order_state
@@ -29,10 +31,51 @@ def target_recommendations(spark: SparkSession, source: Source) -> DataFrame:
     is recommended.
     """
     catalog = Catalog.of(spark, source)
-    announces = F.col("approaching") & F.col("next_phase").isin(*TEMPERATURE_PHASES)
-    goals = materialized(_goals(catalog).where(announces))
+    return _recommendations(catalog, materialized(_announced_goals(catalog)))
+
+
+def temperature_eta(spark: SparkSession, source: Source) -> DataFrame:
+    """When the beer would reach each reply's goal at the pace of the last six hours.
+
+    Beer that stands still or moves the wrong way gets no estimate rather than an absurd one.
+    """
+    catalog = Catalog.of(spark, source)
+    return _arrivals(catalog, materialized(_goals(catalog)))
+
+
+def target_offers(spark: SparkSession, source: Source) -> DataFrame:
+    """The offer for each target that a scheduled reply leads to, with its confirm button's id.
+
+    No target is ever set unasked: it becomes an order when ``confirm_button_actions`` sees the id.
+    """
+    catalog = Catalog.of(spark, source)
+    goals = materialized(_announced_goals(catalog).where(F.col("caller") == SCHEDULED))
+    offered = _recommendations(catalog, goals).dropna(subset=["recommended_target_c"])
+    target = fixed("recommended_target_c", 1)
+    arrival = fill("At its present pace the beer gets there at {t}.", t=minute_label("eta_at"))
+    content = lines(
+        fill(
+            "For {next_phase}, set the chamber to {target} °C to bring the beer to {goal} °C.",
+            target=target,
+            goal=fixed("goal_c", 1),
+        ),
+        F.coalesce(arrival, F.lit("The beer is not heading there yet.")),
+    )
+    return offered.join(_arrivals(catalog, goals), "reply_id").select(
+        "reply_id",
+        "batch_id",
+        "recommended_target_c",
+        "eta_at",
+        fill("settemp|{batch_id}|{target}|{next_phase}", target=target).alias("custom_id"),
+        content.alias("content"),
+    )
+
+
+def _recommendations(catalog: Catalog, goals: DataFrame) -> DataFrame:
     probes = goals.select(*BATCH, "cutoff").distinct()
-    gaps = with_stable_gap(catalog, with_order_state(catalog, probes)).select(*PROBE, "stable_gap_c")
+    gaps = with_stable_gap(
+        catalog, with_order_state(catalog, probes)
+    ).select(*PROBE, "stable_gap_c")
     targets = with_controller_state(catalog, probes, "cutoff").select(*PROBE, "target_c")
 
     candidate = F.floor(10 * (F.col("goal_c") - F.col("stable_gap_c")) + 0.5) / 10
@@ -53,14 +96,9 @@ def target_recommendations(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def temperature_eta(spark: SparkSession, source: Source) -> DataFrame:
-    """When the beer would reach each reply's goal at the pace of the last six hours.
-
-    Beer that stands still or moves the wrong way gets no estimate rather than an absurd one.
-    """
-    catalog = Catalog.of(spark, source)
+def _arrivals(catalog: Catalog, goals: DataFrame) -> DataFrame:
     recent = window_ends(
-        materialized(_goals(catalog)),
+        goals,
         ["reply_id", "goal_c", "cutoff"],
         PILL_ID,
         (shifted("cutoff", -RAMP_WINDOW), "cutoff"),
@@ -85,5 +123,16 @@ def temperature_eta(spark: SparkSession, source: Source) -> DataFrame:
 def _goals(catalog: Catalog) -> DataFrame:
     wishes = verdicts(catalog.model_replies).dropna(subset=["goal_c"])
     return lookup(wishes, catalog.batches, "batch_id", "inner").select(
-        "reply_id", *BATCH, F.col("analysis_time").alias("cutoff"), "goal_c", "approaching", "next_phase"
+        "reply_id",
+        "caller",
+        *BATCH,
+        F.col("analysis_time").alias("cutoff"),
+        "goal_c",
+        "approaching",
+        "next_phase",
     )
+
+
+def _announced_goals(catalog: Catalog) -> DataFrame:
+    needs_new_target = F.col("next_phase").isin(*TEMPERATURE_PHASES)
+    return _goals(catalog).where(F.col("approaching") & needs_new_target)

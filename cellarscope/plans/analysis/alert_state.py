@@ -43,7 +43,9 @@ def proposal() -> Column:
 def scheduled_verdicts(replies: DataFrame) -> DataFrame:
     """Per batch and run, the ``phase`` and ``proposal`` of the newest whole reply."""
     read = verdicts(replies.where(F.col("caller") == SCHEDULED))
-    return last_attempts(read.select("batch_id", "analysis_time", "reply_id", "phase", proposal().alias("proposal")))
+    return last_attempts(
+        read.select("batch_id", "analysis_time", "reply_id", "phase", proposal().alias("proposal"))
+    )
 
 
 def with_stored_state(rows: DataFrame, batches: DataFrame) -> DataFrame:
@@ -64,8 +66,14 @@ def with_alert_flags(rows: DataFrame) -> DataFrame:
         .withColumn("phase_changed", differs("phase", "phase_before"))
     )
     settles = F.when(F.col("phase_changed") | F.col("proposal").isNotNull(), F.struct("proposal"))
-    announced = F.when(F.isnull("settled"), F.col("prep_alerted_for_phase")).otherwise(F.col("settled.proposal"))
-    return with_previous(changes, "settled", settles).withColumn("announces", announces(announced)).drop("settled")
+    announced = F.when(
+        F.isnull("settled"), F.col("prep_alerted_for_phase")
+    ).otherwise(F.col("settled.proposal"))
+    return (
+        with_previous(changes, "settled", settles)
+        .withColumn("announces", announces(announced))
+        .drop("settled")
+    )
 
 
 def announces(announced: Column) -> Column:

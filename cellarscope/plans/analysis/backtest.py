@@ -17,20 +17,24 @@ from cellarscope.functions.clock import (
     elapsed,
     hours_between,
     instant,
+    shifted,
 )
-from cellarscope.functions.columns import count_or_zero
-from cellarscope.functions.text import fill, first_filled, fixed, lines, truncated
+from cellarscope.functions.columns import count_or_zero, named
+from cellarscope.functions.text import fill, first_filled, lines, truncated
+from cellarscope.operators.intervals import period_join
+from cellarscope.plans.analysis.messages import packaging_line, readings_line, stale_warning
 from cellarscope.plans.analysis.replies import last_attempts, read_replies
-from cellarscope.plans.batches import PROBE, daily_cutoffs
+from cellarscope.plans.batches import PROBE, batch_devices, daily_cutoffs
 from cellarscope.plans.features.control import orders_since_start, with_order_state
 from cellarscope.plans.features.gaps import with_fallback_gap, with_stable_gap
-from cellarscope.plans.features.state import with_device_state
+from cellarscope.plans.features.state import with_daily_state
 from cellarscope.plans.recipes.context import with_context
 from cellarscope.settings import DEFAULT_AS_OF
 from cellarscope.sources import outbox
 from cellarscope.sources.catalog import Catalog, Source
 from cellarscope.sources.files import materialized
 from cellarscope.sources.schemas import TableSpec
+from cellarscope.sources.sensors import all_readings
 
 REPLAYED = "backtest"
 
@@ -77,7 +81,7 @@ def snapshots(catalog: Catalog, batches: DataFrame, as_of: datetime) -> DataFram
         .join(orders_per_day, PROBE, "left")
         .select(*PROBE, "last_order_at", so_far.alias("control_points"))
     )
-    state = materialized(with_device_state(catalog, cutoffs).join(orders, PROBE))
+    state = materialized(with_daily_state(catalog, cutoffs).join(orders, PROBE))
     stable = with_stable_gap(catalog, state).select(*PROBE, "stable_gap_c", "stable_gap_points")
     return with_context(catalog, with_fallback_gap(catalog, state).join(stable, PROBE)).withColumns(
         {
@@ -89,18 +93,66 @@ def snapshots(catalog: Catalog, batches: DataFrame, as_of: datetime) -> DataFram
     )
 
 
+def backtest_series(
+    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """The curves that go with the snapshots: per batch and sensor, the points each day adds.
+
+    The curve at a cutoff is the rows up to that cutoff, end to end. Repeating it for every day
+    would grow with the square of a batch's age. Days before the start have negative numbers.
+    """
+    catalog = Catalog.of(spark, source)
+    last_cutoff = daily_step_at_or_after("start_date", shifted(instant(as_of), 1 - DAY))
+    devices = batch_devices(catalog.batches.where(F.col("start_date") <= instant(as_of)))
+    readings = period_join(
+        all_readings(catalog.read),
+        "time_utc",
+        devices.withColumnsRenamed({"sensor": "role", "device_id": "device"}),
+        (F.lit(None).cast("timestamp"), last_cutoff),
+        {"sensor": "role", "device_id": "device"},
+    )
+    fields = {
+        "t": "time_utc",
+        "sg": "gravity_sg",
+        "temp": "temperature_c",
+        "target": "target_temperature_c",
+    }
+    cutoff = daily_step_at_or_after("start_date", "time_utc")
+    day = days_between("start_date", cutoff).cast("int")
+    return readings.groupBy("batch_id", "sensor", cutoff.alias("cutoff"), day.alias("day")).agg(
+        F.count("*").alias("points"),
+        F.sort_array(F.collect_list(F.struct(*named(fields)))).alias("series"),
+    )
+
+
 def backtest_report(
     spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Queue and return one test message per batch and day, from readings and recorded replies."""
     catalog = Catalog.of(spark, source)
     replies = read_replies(catalog.model_replies.where(F.col("caller") == REPLAYED)).select(
-        "batch_id", "analysis_time", "reply_id", "phase", "next_phase", "reasoning", "ready_to_package"
+        "batch_id",
+        "analysis_time",
+        "reply_id",
+        "phase",
+        "next_phase",
+        "reasoning",
+        "ready_to_package",
+    )
+    days = with_daily_state(catalog, daily_cutoffs(catalog.batches, as_of, "beer_name"))
+    shown = (
+        "detected_phase",
+        "next_phase",
+        "gravity_sg",
+        "pill_temp_c",
+        "controller_temp_c",
+        "target_c",
+        "pill_is_stale",
     )
-    days = with_device_state(catalog, daily_cutoffs(catalog.batches, as_of, "beer_name"))
-    shown = ("detected_phase", "next_phase", "gravity_sg", "pill_temp_c", "controller_temp_c", "target_c", "pill_is_stale")
     report = materialized(
-        days.join(last_attempts(replies).withColumnRenamed("analysis_time", "cutoff"), PROBE, "left")
+        days.join(
+            last_attempts(replies).withColumnRenamed("analysis_time", "cutoff"), PROBE, "left"
+        )
         .withColumns(
             {
                 "detected_phase": F.coalesce("phase", F.lit("unknown")),
@@ -119,30 +171,13 @@ def backtest_report(
     return report.drop("seq", "is_last")
 
 
-def readings_line() -> Column:
-    """Both devices' state in one line."""
-    return fill(
-        "gravity: {sg} SG, beer: {beer} °C, chamber: {chamber} °C (target {target} °C)",
-        sg=fixed("gravity_sg", 3),
-        beer=fixed("pill_temp_c", 2),
-        chamber=fixed("controller_temp_c", 2),
-        target=fixed("target_c", 2),
-    )
-
-
-def stale_warning() -> Column:
-    """A warning if the pill's values are stale at the cutoff, else null."""
-    hours = fixed(hours_between("pill_at", "cutoff"), 1)
-    return F.when(is_stale("pill_at", "cutoff"), fill("Warning: stale pill, silent for {h} h", h=hours))
-
-
 def _test_message() -> Column:
     beer = first_filled("beer_name", default="-")
     return truncated(
         lines(
             fill("[TEST] Replay of {beer} up to {day}", beer=beer, day=day_label("cutoff")),
             F.concat_ws(", ", fill("phase: {detected_phase}"), fill("next: {next_phase}")),
-            F.when(F.col("ready_to_package"), "The cold crash is complete: ready to package."),
+            packaging_line(),
             stale_warning(),
             readings_line(),
             first_filled("reasoning", default="-"),

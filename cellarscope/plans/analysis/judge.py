@@ -4,20 +4,15 @@ from collections.abc import Callable, Iterator
 from datetime import datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarscope.functions.clock import DAY, day_label, hours_between, instant, shifted, daily_step_at_or_after
-from cellarscope.functions.columns import differs, is_true, named
-from cellarscope.functions.text import fill, fixed
-from cellarscope.operators.keyed import collect_in_order, with_unused_ids
-from cellarscope.operators.sizing import lookup
+from cellarscope.functions.clock import instant
+from cellarscope.operators.keyed import with_unused_ids
 from cellarscope.plans.analysis.alert_state import SCHEDULED
 from cellarscope.plans.analysis.prompts import build_analysis_prompts
 from cellarscope.plans.analysis.replies import last_attempts, read_replies
-from cellarscope.plans.batches import daily_cutoffs, is_active
-from cellarscope.plans.phases.log import COLD_CRASH_C, REST_C, REST_RISE_C, batch_styles, required_cold_hours
-from cellarscope.plans.phases.rules import label_by_rules
+from cellarscope.plans.analysis.rule_judge import rule_verdicts
 from cellarscope.session import ship_with_tasks
 from cellarscope.settings import DEFAULT_AS_OF
 from cellarscope.sources.catalog import Catalog, Source
@@ -40,16 +35,6 @@ VERDICT_COLUMNS = (
     "reasoning",
 )
 
-# When the rules call a transition close: a day's drop this small, or a rest this long.
-NEARLY_FLAT_DROP = 0.003
-REST_HOURS = 48
-
-PREPARATIONS = {
-    "fg_stable": "Confirm the final gravity with a hand sample.",
-    "diacetyl_rest": "Raise the chamber's target for the rest.",
-    "cold_crash": "Guard the airlock against suck-back, then lower the target.",
-}
-
 
 def model_phase_verdicts(
     spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF, model: Model | None = None
@@ -67,7 +52,9 @@ def model_phase_verdicts(
     else:
         ask_model(catalog, model, as_of)
         answers = replies_of_run(catalog, as_of).dropna(subset=["phase"])
-        judged = judged.join(answers.select("batch_id", verdict.alias("by_model")), "batch_id", "left")
+        judged = judged.join(
+            answers.select("batch_id", verdict.alias("by_model")), "batch_id", "left"
+        )
     return (
         judged.select(
             "batch_id",
@@ -108,63 +95,6 @@ def replies_of_run(catalog: Catalog, as_of: datetime) -> DataFrame:
     return read_replies(last_attempts(_raw_replies_of_run(catalog, as_of)))
 
 
-def rule_verdicts(catalog: Catalog, as_of: datetime) -> DataFrame:
-    """``VERDICT_COLUMNS`` per active batch, from the rules applied to each day up to ``as_of``."""
-    batches = catalog.batches.where(is_active())
-    # The rules compare whole days, so days are counted back from now; the start opens the first.
-    day_end = daily_step_at_or_after(instant(as_of), "cutoff")
-    cutoffs = daily_cutoffs(batches, as_of).withColumn(
-        "cutoff", F.explode(F.array(F.greatest("start_date", shifted(day_end, -DAY)), day_end))
-    )
-    begins = differs("phase", F.lag("phase").over(Window.partitionBy("batch_id").orderBy("cutoff")))
-    line = fill(
-        "• {phase}: from {day} | attenuation {percent}%",
-        day=day_label("cutoff"),
-        percent=fixed("attenuation_percent", 0),
-    )
-    today = F.struct("phase", "stuck", "attenuation_percent", "drop", "last.temperature_c")
-    history = (
-        label_by_rules(catalog, cutoffs.distinct())
-        .withColumn("begins", begins & (F.col("phase") != "unknown"))
-        .groupBy("batch_id")
-        .agg(
-            F.max_by(today, "cutoff").alias("today"),
-            hours_between(F.max(F.when(F.col("begins"), F.col("cutoff"))), instant(as_of)).alias("hours"),
-            collect_in_order(["cutoff"], F.when(F.col("begins"), line)).alias("timeline"),
-        )
-        .select("*", "today.*")
-    )
-    known = lookup(batches.select("batch_id"), batch_styles(catalog), "batch_id").join(history, "batch_id", "left")
-    return known.fillna({"phase": "unknown"}).select("batch_id", *named(_advice()))
-
-
-def _advice() -> dict:
-    phase, hours = F.col("phase"), F.col("hours")
-    next_phase = (
-        F.when((phase == "slowing_ferment") & (F.col("drop") < NEARLY_FLAT_DROP), "fg_stable")
-        .when((phase == "fg_stable") & ~F.col("stuck"), "diacetyl_rest")
-        .when((phase == "diacetyl_rest") & (hours >= REST_HOURS), "cold_crash")
-    )
-    rest_c = F.greatest(F.round(F.col("temperature_c") + sum(REST_RISE_C) / 2), F.lit(min(REST_C)))
-    actions = (F.when(next_phase == coming, action) for coming, action in PREPARATIONS.items())
-    findings = fill(
-        "Attenuation is {percent}%, gravity fell {drop} in the last day, and the beer is at {c} °C.",
-        percent=fixed("attenuation_percent", 1),
-        drop=fixed("drop", 4),
-        c=fixed("temperature_c", 1),
-    )
-    return {
-        "phase": phase,
-        "next_phase": next_phase,
-        "approaching": next_phase.isNotNull(),
-        "ready_to_package": is_true((phase == "cold_crash") & (hours >= required_cold_hours())),
-        "goal_c": F.when(next_phase == "diacetyl_rest", rest_c).when(next_phase == "cold_crash", sum(COLD_CRASH_C) / 2),
-        "prep_actions": F.array_compact(F.array(*actions)),
-        "timeline": F.array_compact(F.coalesce("timeline", F.array())),
-        "reasoning": F.concat_ws(" ", findings, F.when(F.col("stuck"), "The fermentation looks stuck.")),
-    }
-
-
 def _raw_replies_of_run(catalog: Catalog, as_of: datetime) -> DataFrame:
     of_run = (F.col("caller") == SCHEDULED) & (F.col("analysis_time") == instant(as_of))
     return catalog.model_replies.where(of_run)

@@ -56,7 +56,15 @@ def parse_model_replies(spark: SparkSession, source: Source) -> DataFrame:
     """
     catalog = Catalog.of(spark, source)
     damaged = catalog.table(DAMAGED_REPLIES)
-    result = ("reply_id", "parse_path", "detected_phase", "reasoning", "next_phase", "approaching", "ready_to_package")
+    result = (
+        "reply_id",
+        "parse_path",
+        "detected_phase",
+        "reasoning",
+        "next_phase",
+        "approaching",
+        "ready_to_package",
+    )
     parsed = materialized(
         lookup(read_replies(catalog.model_replies), catalog.batches, "batch_id")
         .withColumn("detected_phase", F.coalesce("phase", "current_phase"))
@@ -84,15 +92,21 @@ def read_replies(replies: DataFrame) -> DataFrame:
     salvaged = F.when(F.col("text").rlike(PHASE_FIELD), F.regexp_extract("text", PHASE_FIELD, 1))
     next_phase = F.nullif(said["next_phase"], said["phase"])
     fields = {
-        "parse_path": F.when(is_whole, JSON).when(salvaged.isNotNull(), PATTERN).otherwise(PREVIOUS),
+        "parse_path": F.when(is_whole, JSON)
+        .when(salvaged.isNotNull(), PATTERN)
+        .otherwise(PREVIOUS),
         "raw_text": F.when(~is_whole, F.col("text")),
         "phase": F.coalesce(said["phase"], salvaged),
         "reasoning": said["reasoning"],
         "next_phase": next_phase,
         "approaching": is_true(said["approaching_transition"]) & next_phase.isNotNull(),
-        "ready_to_package": is_true(said["batch_ready_to_package"] & (said["phase"] == "cold_crash")),
+        "ready_to_package": is_true(
+            said["batch_ready_to_package"] & (said["phase"] == "cold_crash")
+        ),
         "goal_c": json_number(said["recommended_pill_temp_c"]),
-        "prep_actions": F.when(said["approaching_transition"], F.array_compact(said["prep_actions"])),
+        "prep_actions": F.when(
+            said["approaching_transition"], F.array_compact(said["prep_actions"])
+        ),
         "timeline": F.transform(said["phase_timeline"], _timeline_line),
     }
     return documents.select(*(name for name in texts.columns if name != "text"), *named(fields))
@@ -105,7 +119,9 @@ def verdicts(replies: DataFrame) -> DataFrame:
 
 def last_attempts(replies: DataFrame) -> DataFrame:
     """Of the retries for one batch and instant, the newest."""
-    return last_per_key(replies.dropna(subset=["batch_id"]), ["batch_id", "analysis_time"], ["reply_id"])
+    return last_per_key(
+        replies.dropna(subset=["batch_id"]), ["batch_id", "analysis_time"], ["reply_id"]
+    )
 
 
 def _timeline_line(entry: Column) -> Column:

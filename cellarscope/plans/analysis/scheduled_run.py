@@ -11,13 +11,18 @@ from cellarscope.functions.columns import differs, is_true
 from cellarscope.functions.text import fill, lines, or_dash
 from cellarscope.operators.keyed import with_unused_ids
 from cellarscope.plans.analysis import alert_state
-from cellarscope.plans.analysis.backtest import readings_line, stale_warning
 from cellarscope.plans.analysis.judge import Model, ask_model, replies_of_run
-from cellarscope.plans.analysis.messages import one_row_per_part, routine_update
+from cellarscope.plans.analysis.messages import (
+    one_row_per_part,
+    packaging_line,
+    readings_line,
+    routine_update,
+    stale_warning,
+)
 from cellarscope.plans.batches import is_active
 from cellarscope.plans.features.state import with_current_state
 from cellarscope.plans.features.trends import gravity_progress
-from cellarscope.plans.health.alerts import sensor_watchdog
+from cellarscope.plans.health.alerts import queue_sensor_alerts, silent_sensors
 from cellarscope.plans.ingest.telemetry import ingest
 from cellarscope.settings import DEFAULT_AS_OF
 from cellarscope.sources import outbox
@@ -34,6 +39,7 @@ JUDGEMENTS = TableSpec(
     _RESULT,
     added="""checked_at timestamp, ai_reasoning string, gravity_velocity double,
     abv_percent double, proposal string, announces boolean, is_news boolean,
+    pill_device_id string, temp_controller_device_id string,
     parts array<struct<section: string, content: string>>""",
 )
 
@@ -60,12 +66,16 @@ def scheduled_analysis_run(
     log = catalog.table(PHASE_LOG)
     log.append(with_unused_ids(judged, "log_id", log.read(), ["batch_id"]), run)
 
-    verdicts = judged.where("is_news").withColumnsRenamed({"checked_at": "analysis_time", "detected_phase": "phase"})
+    verdicts = judged.where("is_news").withColumnsRenamed(
+        {"checked_at": "analysis_time", "detected_phase": "phase"}
+    )
     catalog.table(BATCHES).replace(alert_state.after_verdicts(catalog.batches, verdicts), run)
 
     updates = one_row_per_part(judged.select("batch_id", "checked_at", "parts"))
-    outbox.queue(catalog, "run_update", updates, outbox.thread_of("batch_id", F.lit(run)), "checked_at")
-    sensor_watchdog(spark, catalog, as_of)
+    outbox.queue(
+        catalog, "run_update", updates, outbox.thread_of("batch_id", F.lit(run)), "checked_at"
+    )
+    queue_sensor_alerts(catalog, silent_sensors(judged, as_of), as_of)
     return judged.select(*JUDGEMENTS.column_names)
 
 
@@ -75,9 +85,11 @@ def _judge(catalog: Catalog, as_of: datetime) -> DataFrame:
     status = lines(
         fill("{beer} (batch {batch_id})", beer=or_dash("beer_name")),
         fill("phase: {now}", now=or_dash("detected_phase")),
-        F.when(F.col("phase_changed"), fill("changed from: {before}", before=or_dash("current_phase"))),
+        F.when(
+            F.col("phase_changed"), fill("changed from: {before}", before=or_dash("current_phase"))
+        ),
         F.when(F.col("announces"), fill("get ready for: {proposal}")),
-        F.when(F.col("ready_to_package"), "The cold crash is complete: ready to package."),
+        packaging_line(),
         stale_warning(),
         readings_line(),
     )
@@ -90,7 +102,8 @@ def _judge(catalog: Catalog, as_of: datetime) -> DataFrame:
                 "detected_phase": detected,
                 "phase_changed": differs(detected, "current_phase"),
                 "proposal": alert_state.proposal(),
-                "is_news": F.col("phase").isNotNull() & ~is_true(F.col("cutoff") <= F.col("last_verdict_at")),
+                "is_news": F.col("phase").isNotNull()
+                & ~is_true(F.col("cutoff") <= F.col("last_verdict_at")),
             }
         )
         .withColumn("announces", alert_state.announces(F.col("prep_alerted_for_phase")))

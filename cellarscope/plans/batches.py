@@ -42,7 +42,9 @@ def daily_cutoffs(batches: DataFrame, as_of: datetime, *carried: str) -> DataFra
 def scheduled_runs(batches: DataFrame, as_of: datetime) -> DataFrame:
     """Each batch at every ``run`` from its start through ``as_of``, with its time ``run_at``."""
     runs = count_up(run_at_or_after("start_date"), run_at_or_before(instant(as_of)))
-    return batches.select(*BATCH, F.explode(runs).alias("run")).withColumn("run_at", run_time("run"))
+    return batches.select(
+        *BATCH, F.explode(runs).alias("run")
+    ).withColumn("run_at", run_time("run"))
 
 
 def batch_devices(batches: DataFrame) -> DataFrame:
@@ -65,7 +67,7 @@ def ownership(batches: DataFrame, sensor: Sensor) -> DataFrame:
     equipped = batches.select(*BATCH).dropna(subset=[device])
     starts = Events(equipped, device, "start_date")
     ends = Following(shifted("start_date", -1))
-    return as_of_join(equipped, device, "start_date", starts, owned_through=ends)
+    return as_of_join(equipped, device, "start_date", starts, every_day=True, owned_through=ends)
 
 
 def assign_to_owners(readings: DataFrame, periods: DataFrame, sensor: Sensor) -> DataFrame:
@@ -76,15 +78,19 @@ def assign_to_owners(readings: DataFrame, periods: DataFrame, sensor: Sensor) ->
 
 def owned_readings(catalog: Catalog, sensor: Sensor) -> DataFrame:
     """The sensor's stored readings, once for each batch that owns them."""
-    return assign_to_owners(catalog.read(sensor.readings), ownership(catalog.batches, sensor), sensor)
+    return assign_to_owners(
+        catalog.read(sensor.readings), ownership(catalog.batches, sensor), sensor
+    )
 
 
 def readings_since_start(
     catalog: Catalog, batches: DataFrame, sensor: Sensor, as_of: datetime
 ) -> DataFrame:
     """Each batch's readings from its start through ``as_of``, even if a later batch has begun."""
+    # As a filter that reaches the scan, this skips the history before the oldest of the batches.
+    oldest_start = batches.agg(F.min("start_date")).scalar()
     return period_join(
-        catalog.read(sensor.readings),
+        catalog.read(sensor.readings).where(F.col("time_utc") >= oldest_start),
         "time_utc",
         batches.select(*BATCH),
         ("start_date", instant(as_of)),

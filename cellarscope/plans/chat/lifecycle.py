@@ -13,7 +13,9 @@ from cellarscope.sources.schemas import BATCHES
 from cellarscope.sources.sensors import PILL_ID
 
 
-def start_and_stop(catalog: Catalog, starts: DataFrame | None, stops: DataFrame, label: str) -> None:
+def start_and_stop(
+    catalog: Catalog, starts: DataFrame | None, stops: DataFrame, label: str
+) -> None:
     """Write the batches table as it stands after these commands, taken in message order.
 
     A start brings its ``message_id`` and any columns of the new batch; a stop its ``message_id``

@@ -5,7 +5,7 @@ WITH named_recipes AS (
 SELECT message_id, pill_device_id, pairs.paired_device_id AS controller_device_id, recipe_id,
        CASE WHEN recipe IS NULL THEN 'not_given' WHEN recipe_id IS NULL THEN 'not_found'
             ELSE 'matched' END AS recipe_match,
-       coalesce(if(regexp_full_match(date, '\d\d?/\d\d?/\d{4}[[:space:]]+\d\d?:\d\d'),
+       coalesce(if(regexp_full_match(date, '\d\d?/\d\d?/\d{4} \d\d?:\d\d'),
                    timezone('Etc/GMT-7', try_strptime(date, '%d/%m/%Y %H:%M')), NULL),
                 received_at) AS start_date,
        battery_percent, coalesce(battery_percent < 30, false) AS low_battery

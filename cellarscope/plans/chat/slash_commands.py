@@ -55,7 +55,9 @@ def validate_slash_commands(spark: SparkSession, source: Source) -> DataFrame:
     checked = (
         inbox.deliveries(catalog, "command", command=command, options="options")
         .withColumn("missing", inbox.missing_option())
-        .withColumns({"verdict": verdict, "option_name": F.coalesce(missing, F.when(bad_number, "target"))})
+        .withColumns(
+            {"verdict": verdict, "option_name": F.coalesce(missing, F.when(bad_number, "target"))}
+        )
         .withColumn("decision", F.when(F.col("verdict") == "ok", "accepted").otherwise("rejected"))
         .drop("missing")
     )
@@ -71,7 +73,9 @@ def resolve_start_requests(spark: SparkSession, source: Source) -> DataFrame:
     catalog = Catalog.of(spark, source)
     requests = materialized(_resolved(catalog, [START]))
     readings = Events(catalog.pill_readings.dropna(subset=["battery_percent"]))
-    charged = as_of_join(requests, PILL_ID, "received_at", readings, battery_percent=Previous("battery_percent"))
+    charged = as_of_join(
+        requests, PILL_ID, "received_at", readings, battery_percent=Previous("battery_percent")
+    )
     return charged.select(
         "message_id",
         PILL_ID,
@@ -93,7 +97,9 @@ def slash_batch_lifecycle(spark: SparkSession, source: Source) -> DataFrame:
     journal = catalog.table(LIFECYCLE_OUTCOMES)
 
     def apply(outcomes: DataFrame, label: str) -> None:
-        starts, stops = (outcomes.where(F.col("outcome") == done) for done in ("started", "stopped"))
+        starts, stops = (
+            outcomes.where(F.col("outcome") == done) for done in ("started", "stopped")
+        )
         start_and_stop(catalog, starts, stops, label)
         answers = outcomes.withColumn("content", _answer())
         outbox.queue(catalog, "command_answer", answers, "message_id", "received_at")
@@ -123,8 +129,14 @@ def _resolved(catalog: Catalog, names: Sequence[str]) -> DataFrame:
         controllers.select("device_id", "paired_device_id").toDF(PILL_ID, CONTROLLER_ID),
         PILL_ID,
     )
-    recipes = catalog.recipes.groupBy(name_key("name").alias("recipe")).agg(F.min("recipe_id").alias("recipe_id"))
-    match = F.when(F.isnull("recipe"), "not_given").when(F.isnull("recipe_id"), "not_found").otherwise("matched")
+    recipes = catalog.recipes.groupBy(name_key("name").alias("recipe")).agg(
+        F.min("recipe_id").alias("recipe_id")
+    )
+    match = (
+        F.when(F.isnull("recipe"), "not_given")
+        .when(F.isnull("recipe_id"), "not_found")
+        .otherwise("matched")
+    )
     return lookup(paired, recipes, "recipe").withColumns(
         {"recipe_match": match, "start_date": F.coalesce(parse_typed_date("date"), "received_at")}
     )
@@ -137,15 +149,21 @@ def _outcomes(commands: DataFrame, batches: DataFrame) -> DataFrame:
     """
 
     def with_previous(rows: DataFrame, name: str, value: Column) -> DataFrame:
-        return along(rows, [PILL_ID], F.unix_micros(inbox.sent_at()), {name: Previous(value)}, ["number"])
+        return along(
+            rows, [PILL_ID], F.unix_micros(inbox.sent_at()), {name: Previous(value)}, ["number"]
+        )
 
-    stored = batches.where(is_active()).groupBy(PILL_ID).agg(F.min("batch_id").alias("stored_batch_id"))
+    stored = (
+        batches.where(is_active()).groupBy(PILL_ID).agg(F.min("batch_id").alias("stored_batch_id"))
+    )
     usable = commands.withColumns(
         {PILL_ID: F.when(F.isnull("missing"), F.col(PILL_ID)), "number": inbox.message_number()}
     )
     has_pill = F.col(PILL_ID).isNotNull()
     ordered = with_previous(
-        materialized(lookup(usable, stored, PILL_ID)), "previous", F.when(has_pill, F.col("command"))
+        materialized(lookup(usable, stored, PILL_ID)),
+        "previous",
+        F.when(has_pill, F.col("command")),
     )
     busy = F.coalesce(F.col("previous") == START, F.col("stored_batch_id").isNotNull())
     outcome = (
@@ -177,4 +195,6 @@ def _answer() -> Column:
         "stopped": fill("Stopped {batch} on pill {pill}.", batch=batch),
         "not_active": fill("Pill {pill} has no active batch."),
     }
-    return truncated(F.coalesce(*(F.when(F.col("outcome") == name, text) for name, text in answers.items())))
+    return truncated(
+        F.coalesce(*(F.when(F.col("outcome") == name, text) for name, text in answers.items()))
+    )

@@ -7,7 +7,12 @@ from cellarscope.functions.brewing import is_stale
 from cellarscope.operators.asof import Events, as_of_join
 from cellarscope.operators.ordered import Highest
 from cellarscope.plans.chat import inbox
-from cellarscope.plans.features.state import CONTROLLER_STATE, PILL_STATE, with_device_state
+from cellarscope.plans.features.state import (
+    CONTROLLER_STATE,
+    PILL_STATE,
+    with_controller_state,
+    with_pill_state,
+)
 from cellarscope.plans.phases.log import verdict_log
 from cellarscope.sources.catalog import Catalog, Source
 from cellarscope.sources.files import materialized
@@ -22,7 +27,9 @@ def status_requests(spark: SparkSession, source: Source) -> DataFrame:
         catalog, [inbox.STATUS], pill=inbox.option("pill"), received_at="received_at"
     )
     requests = materialized(
-        inbox.with_active_batch(catalog, commands).withColumn(PILL_ID, F.when(has_batch, F.col(PILL_ID)))
+        inbox.with_active_batch(catalog, commands).withColumn(
+            PILL_ID, F.when(has_batch, F.col(PILL_ID))
+        )
     )
     phases = as_of_join(
         requests.select("message_id", "batch_id", "received_at"),
@@ -31,8 +38,10 @@ def status_requests(spark: SparkSession, source: Source) -> DataFrame:
         Events(verdict_log(catalog), "batch_id", "checked_at"),
         verdict=Highest(F.struct("checked_at", "log_id", "phase")),
     )
+    chambers = with_controller_state(catalog, requests, "received_at")
     return (
-        with_device_state(catalog, requests, ["message_id"], "received_at")
+        with_pill_state(catalog, requests, "received_at")
+        .join(chambers.select("message_id", *CONTROLLER_STATE), "message_id")
         .join(phases.select("message_id", "verdict.phase"), "message_id")
         .select(
             "message_id",

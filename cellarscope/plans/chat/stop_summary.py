@@ -45,14 +45,22 @@ def stop_batch_summary(spark: SparkSession, source: Source) -> DataFrame:
             catalog, [inbox.STOP], pill=inbox.option("pill"), stopped_at="received_at"
         )
         stops = materialized(inbox.with_named_device(catalog, journal.unseen(commands), PILL))
-        first = first_per_key(stops.withColumn("number", inbox.message_number()), [PILL_ID], ["number"])
+        first = first_per_key(
+            stops.withColumn("number", inbox.message_number()), [PILL_ID], ["number"]
+        )
         stopped = lookup(catalog.batches.where(is_active()).select(*BATCH), first, PILL_ID, "inner")
         return stops.join(_summaries(catalog, materialized(stopped)), "message_id", "left")
 
     def apply(summaries: DataFrame, label: str) -> None:
         start_and_stop(catalog, None, summaries.dropna(subset=["batch_id"]), label)
         thread = outbox.thread_of("message_id", "batch_id")
-        outbox.queue(catalog, "stop_summary", summaries.withColumn("content", _report()), thread, "stopped_at")
+        outbox.queue(
+            catalog,
+            "stop_summary",
+            summaries.withColumn("content", _report()),
+            thread,
+            "stopped_at",
+        )
 
     decide_then_apply(journal, decide, apply)
     return journal.read().dropna(subset=["batch_id"]).drop("pill", PILL_ID)
@@ -76,10 +84,16 @@ def _summaries(catalog: Catalog, stopped: DataFrame) -> DataFrame:
     timelines = (
         phase_stretches(during(log, "checked_at", {"logged_for": "batch_id"}))
         .groupBy("batch_id")
-        .agg(F.concat_ws(">", collect_in_order(["from_at", "log_id"], F.col("phase"))).alias("timeline"))
+        .agg(
+            F.concat_ws(
+                ">", collect_in_order(["from_at", "log_id"], F.col("phase"))
+            ).alias("timeline")
+        )
     )
     return (
-        stopped.select("batch_id", "message_id", days_between("start_date", "stopped_at").alias("days"))
+        stopped.select(
+            "batch_id", "message_id", days_between("start_date", "stopped_at").alias("days")
+        )
         .join(gravities.withColumn("abv_percent", abv_percent("og", "fg")), "batch_id", "left")
         .join(orders, "batch_id", "left")
         .join(timelines, "batch_id", "left")
@@ -90,7 +104,12 @@ def _summaries(catalog: Catalog, stopped: DataFrame) -> DataFrame:
 def _report() -> Column:
     summary = lines(
         fill("Batch {batch_id} is done after {days} days.", days=fixed("days", 1)),
-        fill("gravity: {og} → {fg}, {abv}% ABV", og=fixed("og", 3), fg=fixed("fg", 3), abv=fixed("abv_percent", 1)),
+        fill(
+            "gravity: {og} → {fg}, {abv}% ABV",
+            og=fixed("og", 3),
+            fg=fixed("fg", 3),
+            abv=fixed("abv_percent", 1),
+        ),
         fill("phases: {timeline}"),
         fill("target changes: {target_changes}"),
     )

@@ -48,7 +48,13 @@ def parse_text_commands(spark: SparkSession, source: Source) -> DataFrame:
     """
     messages = _read_messages(Catalog.of(spark, source))
     return messages.dropna(subset=["action"]).select(
-        "message_id", "action", "pill", "controller", "beer", "start_date", sent_at().alias("sent_at")
+        "message_id",
+        "action",
+        "pill",
+        "controller",
+        "beer",
+        "start_date",
+        sent_at().alias("sent_at"),
     )
 
 
@@ -106,7 +112,9 @@ def _read_messages(catalog: Catalog, only: Column | None = None) -> DataFrame:
 
     text = F.regexp_replace("content", OUTER_WHITE_SPACE, "")
     # Starting only at the beginning of a word keeps the search linear in a very long one.
-    arguments = F.regexp_extract_all(F.regexp_extract("text", COMMAND, 2), F.lit(rf"(?<!\w){ARGUMENT}"), 0)
+    arguments = F.regexp_extract_all(
+        F.regexp_extract("text", COMMAND, 2), F.lit(rf"(?<!\w){ARGUMENT}"), 0
+    )
     return (
         deliveries(catalog, "message", only, received_at="received_at", text=text)
         .withColumn("arguments", arguments)
@@ -115,7 +123,9 @@ def _read_messages(catalog: Catalog, only: Column | None = None) -> DataFrame:
             "received_at",
             non_empty(F.lower(F.regexp_extract("text", COMMAND, 1))).alias("action"),
             *named({key: argument(key) for key in ("pill", "controller", "beer")}),
-            F.coalesce(parse_typed_date(argument("date")), "received_at").alias("start_date"),
+            F.coalesce(
+                parse_typed_date(argument("date"), r"\s+"), "received_at"
+            ).alias("start_date"),
         )
     )
 
@@ -123,7 +133,11 @@ def _read_messages(catalog: Catalog, only: Column | None = None) -> DataFrame:
 def _confirmation() -> Column:
     names = {"pill": or_dash("pill"), "beer": or_dash("beer_name")}
     return truncated(
-        F.when(F.col("action") == "start", fill('Now following "{beer}" with pill {pill}.', **names))
-        .when(F.col(PILL_ID).isNull(), fill("No pill is called {pill}; nothing was stopped.", **names))
+        F.when(
+            F.col("action") == "start", fill('Now following "{beer}" with pill {pill}.', **names)
+        )
+        .when(
+            F.col(PILL_ID).isNull(), fill("No pill is called {pill}; nothing was stopped.", **names)
+        )
         .otherwise(fill("Pill {pill} has no active batch any more.", **names))
     )

@@ -88,7 +88,9 @@ def simultaneous_pairs(pill_rows: DataFrame, controller_readings: DataFrame) ->
 
 def nearest_pairs(catalog: Catalog) -> DataFrame:
     """Each batch's pill readings with the gap to, and target of, the nearest controller reading."""
-    beer = owned_readings(catalog, PILL).select("batch_id", CONTROLLER_ID, "time_utc", "temperature_c")
+    beer = owned_readings(catalog, PILL).select(
+        "batch_id", CONTROLLER_ID, "time_utc", "temperature_c"
+    )
     chamber = Events(catalog.controller_readings)
     values = ["temperature_c", "target_temperature_c"]
     columns = {

@@ -21,7 +21,7 @@ from cellarscope.functions.text import decimal_number
 from cellarscope.operators.asof import Events, as_of_join
 from cellarscope.operators.intervals import period_join, window_join
 from cellarscope.operators.keyed import collect_in_order
-from cellarscope.operators.ordered import Following, Highest, Previous, Total, along, stretches
+from cellarscope.operators.ordered import Following, Highest, Previous, along, stretches
 from cellarscope.plans.batches import BATCH, PROBE, daily_cutoffs
 from cellarscope.settings import DEFAULT_AS_OF
 from cellarscope.sources.catalog import Catalog, Source
@@ -94,7 +94,10 @@ def control_log_reconciliation(spark: SparkSession, source: Source) -> DataFrame
             width=CONFIRM_WITHIN,
         )
         .groupBy("log_id")
-        .agg(F.count("*").alias("readings"), F.min(F.when(obeys, F.col("time_utc"))).alias("confirmed_at"))
+        .agg(
+            F.count("*").alias("readings"),
+            F.min(F.when(obeys, F.col("time_utc"))).alias("confirmed_at"),
+        )
     )
     unusable = F.isnull(CONTROLLER_ID) | F.isnull("changed_at") | F.isnull("ordered_c")
     outcome = (
@@ -117,13 +120,15 @@ def target_step_response(spark: SparkSession, source: Source) -> DataFrame:
     catalog = Catalog.of(spark, source)
     large = (
         target_orders(catalog)
-        .select("log_id", F.col("device_id").alias(CONTROLLER_ID), "changed_at", _step().alias("step_c"))
+        .select(
+            "log_id", F.col("device_id").alias(CONTROLLER_ID), "changed_at", _step().alias("step_c")
+        )
         .where(F.abs("step_c") >= MIN_STEP_C)
     )
     starts = Events(catalog.batches, CONTROLLER_ID, "start_date")
     in_chamber = Highest(F.struct("start_date", "batch_id", PILL_ID))
     placed = (
-        as_of_join(large, CONTROLLER_ID, "changed_at", starts, batch=in_chamber)
+        as_of_join(large, CONTROLLER_ID, "changed_at", starts, every_day=True, batch=in_chamber)
         .where(F.col("batch").isNotNull())
         .select("log_id", "changed_at", "step_c", "batch.batch_id", f"batch.{PILL_ID}")
     )
@@ -164,14 +169,14 @@ def orders_since_start(catalog: Catalog, batches: DataFrame, as_of: datetime) ->
 
 
 def with_order_state(catalog: Catalog, probes: DataFrame) -> DataFrame:
-    """Add ``last_order_at`` and ``orders_ever`` of the batch's controller as of the cutoff."""
+    """Add ``last_order_at``: when the controller was last given a target, as of the cutoff."""
     return as_of_join(
         probes,
         CONTROLLER_ID,
         "cutoff",
         Events(target_orders(catalog), time="changed_at"),
+        every_day=True,
         last_order_at=Previous("changed_at"),
-        orders_ever=Total(F.lit(1)),
     )
 
 

@@ -20,7 +20,7 @@ from cellarscope.operators.sizing import lookup
 from cellarscope.plans.batches import PROBE, daily_cutoffs
 from cellarscope.plans.features.alignment import simultaneous_pairs
 from cellarscope.plans.features.control import with_order_state
-from cellarscope.plans.features.state import with_device_state
+from cellarscope.plans.features.state import with_daily_state
 from cellarscope.settings import DEFAULT_AS_OF
 from cellarscope.sources.catalog import Catalog, Source
 from cellarscope.sources.files import materialized
@@ -85,7 +85,9 @@ def estimate_error_backtest(
 ) -> DataFrame:
     """How far off the estimate would have been, had each living pill died a day earlier."""
     catalog = Catalog.of(spark, source)
-    gap_a_day_ago = F.lag(usable_fallback_gap()).over(Window.partitionBy("batch_id").orderBy("cutoff"))
+    gap_a_day_ago = F.lag(usable_fallback_gap()).over(
+        Window.partitionBy("batch_id").orderBy("cutoff")
+    )
     both_fresh = ~is_stale("pill_at", "cutoff") & ~is_stale("controller_at", "cutoff")
     error = F.abs(F.col("controller_temp_c") + gap_a_day_ago - F.col("pill_temp_c"))
     return (
@@ -103,7 +105,7 @@ def estimate_error_backtest(
 
 def daily_state(catalog: Catalog, as_of: datetime) -> DataFrame:
     """Both devices' state at every replayed day, written down for repeated use."""
-    return materialized(with_device_state(catalog, daily_cutoffs(catalog.batches, as_of)))
+    return materialized(with_daily_state(catalog, daily_cutoffs(catalog.batches, as_of)))
 
 
 def usable_fallback_gap() -> Column:
@@ -114,7 +116,9 @@ def usable_fallback_gap() -> Column:
 def with_stable_gap(catalog: Catalog, probes: DataFrame) -> DataFrame:
     """Add ``window_start`` and ``STABLE_COLUMNS`` to distinct probes with their order state."""
     settled = shifted(F.coalesce("last_order_at", "start_date"), SETTLING_TIME)
-    probes = probes.withColumn("window_start", F.greatest(settled, shifted("cutoff", -STABLE_WINDOW)))
+    probes = probes.withColumn(
+        "window_start", F.greatest(settled, shifted("cutoff", -STABLE_WINDOW))
+    )
     beer = window_join(
         catalog.pill_readings,
         "time_utc",
@@ -124,7 +128,12 @@ def with_stable_gap(catalog: Catalog, probes: DataFrame) -> DataFrame:
         width=STABLE_WINDOW // 2,
     )
     in_time = F.col("controller_time") <= F.col("cutoff")
-    figures = (F.count("*"), F.avg("gap_c"), F.count_if(in_time), F.avg(F.when(in_time, F.col("gap_c"))))
+    figures = (
+        F.count("*"),
+        F.avg("gap_c"),
+        F.count_if(in_time),
+        F.avg(F.when(in_time, F.col("gap_c"))),
+    )
     gaps = (
         simultaneous_pairs(beer, catalog.controller_readings)
         .groupBy(*PROBE)
@@ -133,7 +142,9 @@ def with_stable_gap(catalog: Catalog, probes: DataFrame) -> DataFrame:
     return probes.join(gaps, PROBE, "left").fillna(0, ["stable_gap_points", "strict_gap_points"])
 
 
-def with_fallback_gap(catalog: Catalog, state: DataFrame, needed: Column | None = None) -> DataFrame:
+def with_fallback_gap(
+    catalog: Catalog, state: DataFrame, needed: Column | None = None
+) -> DataFrame:
     """Add ``FALLBACK_COLUMNS`` to probes with device state; they are valid where ``needed``.
 
     The window ends at the pill's latest reading, so every cutoff after a pill's death asks about
@@ -141,12 +152,20 @@ def with_fallback_gap(catalog: Catalog, state: DataFrame, needed: Column | None
     whether the controller's first reading after the window is known yet and has taken over the
     last few points. Both outcomes are summarised, and each cutoff picks its own.
     """
-    rigs = catalog.batches.groupBy(PILL_ID, CONTROLLER_ID).agg(F.min("batch_id").alias("rig")).dropna()
-    probes = lookup(state, rigs, [PILL_ID, CONTROLLER_ID]).withColumn("level", target_level("target_c"))
+    rigs = (
+        catalog.batches.groupBy(PILL_ID, CONTROLLER_ID).agg(F.min("batch_id").alias("rig")).dropna()
+    )
+    probes = lookup(
+        state, rigs, [PILL_ID, CONTROLLER_ID]
+    ).withColumn("level", target_level("target_c"))
     window = ["rig", "level", "pill_at"]
-    windows = (probes if needed is None else probes.where(needed)).select(*window).dropna().distinct()
-
+    asked = (probes if needed is None else probes.where(needed)).dropna(subset=window)
+    windows = asked.select(*window).distinct()
     opens_at = shifted("pill_at", -FALLBACK_WINDOW)
+    rigs_asked = asked.groupBy("rig", PILL_ID, CONTROLLER_ID).agg(
+        F.min(opens_at).alias("asked_from"), F.max("pill_at").alias("asked_through")
+    )
+
     pending = is_true(F.col("known_at") > F.col("pill_at"))
     stand_in = F.col("stand_in")
 
@@ -157,7 +176,9 @@ def with_fallback_gap(catalog: Catalog, state: DataFrame, needed: Column | None
 
     on = {"point_rig": "rig", "point_level": "level"}
     summaries = (
-        window_join(_steady_matches(catalog, rigs), "at", windows, (opens_at, "pill_at"), on, DAY // 2)
+        window_join(
+            _steady_matches(catalog, rigs_asked), "at", windows, (opens_at, "pill_at"), on, DAY // 2
+        )
         .where((F.col("previous_at") >= opens_at) & (pending | ~stand_in))
         .groupBy(*window)
         .agg(
@@ -181,26 +202,36 @@ def _steady_matches(catalog: Catalog, rigs: DataFrame) -> DataFrame:
     A reading is matched to the nearest controller reading. If that one comes later, it is only
     ``known_at`` its own time, and a second row offers the earlier one as a ``stand_in``.
     """
-    always = (F.lit(None).cast("timestamp"),) * 2
+    asked, always = ("asked_from", "asked_through"), (F.lit(None).cast("timestamp"),) * 2
     at, tick = F.col("time_utc").alias("at"), F.unix_micros("time_utc") * 2
-    beer = period_join(catalog.pill_readings, "time_utc", rigs, always, {"device_id": PILL_ID})
+    beer = period_join(catalog.pill_readings, "time_utc", rigs, asked, {"device_id": PILL_ID})
     chamber = period_join(
         catalog.controller_readings, "time_utc", rigs, always, {"device_id": CONTROLLER_ID}
     )
     level = target_level("target_temperature_c").alias("level")
     timeline = union_all(
         [
-            chamber.select("rig", tick.alias("tick"), F.struct(at, "temperature_c", level).alias("air")),
-            beer.select("rig", (tick + 1).alias("tick"), F.struct(at, "temperature_c").alias("beer")),
+            chamber.select(
+                "rig", tick.alias("tick"), F.struct(at, "temperature_c", level).alias("air")
+            ),
+            beer.select(
+                "rig", (tick + 1).alias("tick"), F.struct(at, "temperature_c").alias("beer")
+            ),
         ]
     )
-    neighbours = {"previous": Previous("beer"), "before": Previous("air"), "after": Following("air")}
+    neighbours = {
+        "previous": Previous("beer"),
+        "before": Previous("air"),
+        "after": Following("air"),
+    }
     before, after = F.col("before"), F.col("after")
     looks_ahead = after_is_nearer("beer.at", before, after)
     matches = F.when(looks_ahead, F.array(after, before)).otherwise(F.array(before))
     return (
         along(timeline, ["rig"], F.col("tick"), neighbours, width=2 * DAY)
-        .where(F.abs(F.col("beer.temperature_c") - F.col("previous.temperature_c")) < STEADY_BELOW_C)
+        .where(
+            F.abs(F.col("beer.temperature_c") - F.col("previous.temperature_c")) < STEADY_BELOW_C
+        )
         .select("*", F.posexplode(matches).alias("choice", "match"))
         .select(
             F.col("rig").alias("point_rig"),

@@ -75,40 +75,45 @@ def attenuation_abv(
     )
 
 
-def with_pill_state(catalog: Catalog, probes: DataFrame, at: str) -> DataFrame:
+def with_pill_state(
+    catalog: Catalog, probes: DataFrame, at: str, every_day: bool = False
+) -> DataFrame:
     """Add ``PILL_STATE``, the last known ``battery_percent`` and the ``pill_points`` so far."""
-    return as_of_join(
+    seen = as_of_join(
         probes,
         PILL_ID,
         at,
         Events(catalog.pill_readings),
+        every_day,
         latest=Previous(F.struct(*named(PILL_STATE))),
         battery_percent=Previous("battery_percent"),
         pill_points=Total(F.lit(1)),
-    ).select("*", "latest.*").drop("latest")
+    )
+    return seen.select("*", "latest.*").drop("latest")
 
 
-def with_controller_state(catalog: Catalog, probes: DataFrame, at: str) -> DataFrame:
+def with_controller_state(
+    catalog: Catalog, probes: DataFrame, at: str, every_day: bool = False
+) -> DataFrame:
     """Add ``CONTROLLER_STATE`` and the ``controller_points`` so far."""
-    return as_of_join(
+    seen = as_of_join(
         probes,
         CONTROLLER_ID,
         at,
         Events(catalog.controller_readings),
+        every_day,
         latest=Previous(F.struct(*named(CONTROLLER_STATE))),
         controller_points=Total(F.lit(1)),
-    ).select("*", "latest.*").drop("latest")
+    )
+    return seen.select("*", "latest.*").drop("latest")
 
 
-def with_device_state(
-    catalog: Catalog, probes: DataFrame, ids: Sequence[str] = PROBE, at: str = "cutoff"
-) -> DataFrame:
-    """Add the state of both devices. The two lookups run side by side and meet on ``ids``."""
-    asked = probes.select(*dict.fromkeys([*ids, at]), CONTROLLER_ID)
-    controller = with_controller_state(catalog, asked, at)
-    return with_pill_state(catalog, probes, at).join(
-        controller.select(*ids, *CONTROLLER_STATE, "controller_points"), list(ids)
-    )
+def with_daily_state(catalog: Catalog, cutoffs: DataFrame) -> DataFrame:
+    """Add both devices' state to daily cutoffs. The two lookups run side by side."""
+    pill = with_pill_state(catalog, cutoffs, "cutoff", every_day=True)
+    asked = cutoffs.select(*PROBE, CONTROLLER_ID)
+    controller = with_controller_state(catalog, asked, "cutoff", every_day=True)
+    return pill.join(controller.drop(CONTROLLER_ID), PROBE)
 
 
 def with_current_state(catalog: Catalog, batches: DataFrame, as_of: datetime) -> DataFrame:
@@ -136,6 +141,7 @@ def pill_curve_ends(catalog: Catalog, cutoffs: DataFrame, values: Sequence[str])
         PILL_ID,
         "cutoff",
         Events(catalog.pill_readings.dropna(subset=list(values))),
+        every_day=True,
         before=Previous(point),
         after=Following(point),
     )
@@ -160,7 +166,11 @@ def _latest(state: dict[str, str], sticky: Sequence[str]) -> list[Column]:
 
 
 def _state_per_run(
-    readings: DataFrame, device: str, state: dict[str, str], as_of: datetime, sticky: Sequence[str] = ()
+    readings: DataFrame,
+    device: str,
+    state: dict[str, str],
+    as_of: datetime,
+    sticky: Sequence[str] = (),
 ) -> DataFrame:
     """A device's state at every run from its first reading on; ``sticky`` values outlive nulls.
 

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from cellarscope.functions.clock import HOUR, elapsed, hours_between, instant
 from cellarscope.functions.columns import named
 from cellarscope.functions.text import fill, first_filled, fixed, lines, non_empty, truncated
-from cellarscope.plans.batches import batch_devices, is_active
+from cellarscope.plans.batches import is_active
+from cellarscope.plans.features.state import with_current_state
 from cellarscope.settings import DEFAULT_AS_OF
 from cellarscope.sources import outbox
 from cellarscope.sources.catalog import Catalog, Source
 from cellarscope.sources.files import materialized
-from cellarscope.sources.sensors import all_readings
+from cellarscope.sources.sensors import SENSORS
 
 SILENT_AFTER = 6 * HOUR
 
@@ -21,37 +22,41 @@ SILENT_AFTER = 6 * HOUR
 def sensor_watchdog(
     spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """The sensors of active batches that are silent or never reported. Each silence is queued once."""
+    """Queue and return an alert for each silent or never heard sensor of an active batch."""
     catalog = Catalog.of(spark, source)
-    now = instant(as_of)
-    heard = (
-        all_readings(catalog.read)
-        .where(F.col("time_utc") <= now)
-        .groupBy("sensor", "device_id")
-        .agg(F.max("time_utc").alias("last_at"))
-    )
-    never = F.isnull("last_at")
-    reason = F.when(never, "never_reported").when(elapsed("last_at", now) > SILENT_AFTER, "silent")
-    alerts = materialized(
-        batch_devices(catalog.batches.where(is_active()))
-        .join(heard, ["sensor", "device_id"], "left")
-        .select(
-            "batch_id",
-            "sensor",
-            "device_id",
-            "last_at",
-            hours_between("last_at", now).alias("silent_hours"),
-            reason.alias("reason"),
+    state = with_current_state(catalog, catalog.batches.where(is_active()), as_of)
+    alerts = materialized(silent_sensors(state, as_of))
+    queue_sensor_alerts(catalog, alerts, as_of)
+    return alerts
+
+
+def silent_sensors(state: DataFrame, as_of: datetime) -> DataFrame:
+    """One row per batch and sensor in trouble, from batches with their devices' state."""
+    sensors = (
+        F.struct(
+            F.lit(sensor.name).alias("sensor"),
+            F.col(sensor.batch_column).alias("device_id"),
+            F.col(f"{sensor.name}_at").alias("last_at"),
         )
-        .dropna(subset=["reason"])
+        for sensor in SENSORS
     )
-    trouble = F.when(never, "has never reported").otherwise(
-        fill("has been silent for {hours} hours", hours=fixed("silent_hours", 1))
+    is_silent = elapsed("last_at", instant(as_of)) > SILENT_AFTER
+    reason = F.when(F.isnull("last_at"), "never_reported").when(is_silent, "silent")
+    return (
+        state.select("batch_id", F.inline(F.array(*sensors)))
+        .withColumns({"silent_hours": hours_between("last_at", instant(as_of)), "reason": reason})
+        .dropna(subset=["device_id", "reason"])
     )
-    messages = alerts.withColumn("content", fill("Batch {batch_id}: the {sensor} {it}.", it=trouble))
+
+
+def queue_sensor_alerts(catalog: Catalog, alerts: DataFrame, as_of: datetime) -> None:
+    """Queue ``silent_sensors``, once per silence however many runs it lasts."""
+    silent = fill("has been silent for {hours} hours", hours=fixed("silent_hours", 1))
+    trouble = F.when(F.isnull("last_at"), "has never reported").otherwise(silent)
+    content = fill("Batch {batch_id}: the {sensor} {trouble}.", trouble=trouble)
     silence = outbox.thread_of("batch_id", "sensor", F.unix_micros("last_at"))
-    outbox.queue(catalog, "sensor_alert", messages, silence, now)
-    return alerts
+    messages = alerts.withColumn("content", content)
+    outbox.queue(catalog, "sensor_alert", messages, silence, instant(as_of))
 
 
 def error_alerts(spark: SparkSession, source: Source) -> DataFrame:
@@ -64,7 +69,9 @@ def error_alerts(spark: SparkSession, source: Source) -> DataFrame:
         fill("execution: {execution_id} ({mode})"),
         "url",
     )
-    alerts = materialized(failures(catalog.error_events).distinct().withColumn("content", truncated(content)))
+    alerts = materialized(
+        failures(catalog.error_events).distinct().withColumn("content", truncated(content))
+    )
     outbox.queue(catalog, "error_alert", alerts, "event_id", "failed_at")
     return alerts.drop("failed_at", "url")
 
@@ -73,7 +80,9 @@ def failures(events: DataFrame) -> DataFrame:
     """Failure events flattened, with placeholders for what they leave null or empty."""
     fields = {
         "workflow_name": first_filled("workflow.name", default="unknown workflow"),
-        "node_name": first_filled("execution.error.node.name", "execution.last_node_executed", default="-"),
+        "node_name": first_filled(
+            "execution.error.node.name", "execution.last_node_executed", default="-"
+        ),
         "message": first_filled("execution.error.message", default="no details"),
         "execution_id": first_filled("execution.id", default="-"),
         "mode": first_filled("execution.mode", default="-"),

@@ -5,8 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from cellarscope.functions.columns import count_or_zero, is_true
+from cellarscope.functions.columns import count_or_zero, is_true, named
 from cellarscope.operators.keyed import union_all
 from cellarscope.operators.sizing import lookup
 from cellarscope.plans.batches import is_active
@@ -61,14 +62,18 @@ class Rule:
     @property
     def name(self) -> Column:
         parts = (self.kind, self.table.name, self.column)
-        return F.struct(*(F.lit(part).alias(field) for part, field in zip(parts, RULE, strict=True)))
+        return F.struct(
+            *(F.lit(part).alias(field) for part, field in zip(parts, RULE, strict=True))
+        )
 
 
 def table_row_counts(spark: SparkSession, source: Source) -> DataFrame:
     """The exact number of rows in each stored table."""
     catalog = Catalog.of(spark, source)
     return union_all(
-        catalog.read(spec).select(F.lit(spec.name).alias("table_name"), F.count("*").alias("row_count"))
+        catalog.read(spec).select(
+            F.lit(spec.name).alias("table_name"), F.count("*").alias("row_count")
+        )
         for spec in STORED_TABLES
     )
 
@@ -78,7 +83,9 @@ def constraint_audit(spark: SparkSession, source: Source) -> DataFrame:
     catalog = Catalog.of(spark, source)
     rules = list(_rules({spec: catalog.read(spec) for spec in STORED_TABLES}))
     found = union_all(rule.offenders.withColumn("rule", rule.name) for rule in rules)
-    written = catalog.table(VIOLATIONS).replace(found.select("rule.*", "row_id", "rows").hint("rebalance"))
+    written = catalog.table(VIOLATIONS).replace(
+        found.select("rule.*", "row_id", "rows").hint("rebalance")
+    )
 
     names = F.array(*(rule.name for rule in rules))
     own = F.filter(names, lambda name: name["table_name"] == F.col("table_name"))
@@ -90,26 +97,91 @@ def constraint_audit(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def stored_schema_conformance(spark: SparkSession, source: Source) -> DataFrame:
+    """Compare the stored tables' files with their declared schemas, column by column.
+
+    Reading by a declared schema turns a missing column into nulls without a word, so this is where
+    a forgotten migration shows. ``status`` is ``ok``, ``missing``, ``retyped``, ``extra`` or
+    ``no_table``, and ``uncastable`` counts the values that a cast to the declared type would lose.
+    """
+    catalog = Catalog.of(spark, source)
+    return union_all(_conformance(catalog, spec) for spec in STORED_TABLES)
+
+
+def _conformance(catalog: Catalog, spec: TableSpec) -> DataFrame:
+    spark, exists = catalog.spark, catalog.has_input(spec)
+    rows = (
+        spark.read.option("mergeSchema", True).parquet(catalog.input_path(spec))
+        if exists
+        else spark.range(0).drop("id")
+    )
+    declared = {f.name: f.dataType.simpleString() for f in StructType.fromDDL(spec.columns)}
+    found = dict(rows.dtypes)
+
+    def status(name: str) -> str:
+        if name not in found:
+            return "missing" if exists else "no_table"
+        if name not in declared:
+            return "extra"
+        return "ok" if found[name] == declared[name] else "retyped"
+
+    def finding(name: str) -> Column:
+        value = F.col(f"`{name}`") if name in found else F.lit(None)
+        cast = value.try_cast(declared[name]) if status(name) == "retyped" else value
+        fields = {
+            "table_name": F.lit(spec.name),
+            "column_name": F.lit(name),
+            "status": F.lit(status(name)),
+            "declared_type": F.lit(declared.get(name)).cast("string"),
+            "found_type": F.lit(found.get(name)).cast("string"),
+            "row_count": F.count("*"),
+            "null_count": F.count("*") - F.count(value),
+            "uncastable": F.count(value) - F.count(cast),
+        }
+        return F.struct(*named(fields))
+
+    findings = F.array(*map(finding, declared | found))
+    return rows.agg(findings.alias("findings")).select(F.inline("findings"))
+
+
 def _rules(tables: dict[TableSpec, DataFrame]) -> Iterator[Rule]:
-    def rule(kind: str, spec: TableSpec, name: str, offenders: DataFrame, rows: Column | None = None) -> Rule:
+    def rule(
+        kind: str, spec: TableSpec, name: str, offenders: DataFrame, rows: Column | None = None
+    ) -> Rule:
         row_id = F.col(spec.id_column).cast("string").alias("row_id")
         count = (F.lit(1) if rows is None else rows).cast("long").alias("rows")
         return Rule(kind, spec, name, offenders.select(row_id, count))
 
     for spec, rows in tables.items():
-        yield rule("unique", spec, spec.id_column, _repeated(rows, [spec.id_column]), F.col("count"))
+        yield rule(
+            "unique", spec, spec.id_column, _repeated(rows, [spec.id_column]), F.col("count")
+        )
         for name in (spec.id_column, *REQUIRED.get(spec, ())):
             yield rule("not_null", spec, name, rows.where(F.isnull(name)))
         for name, parent in REFERENCES.get(spec, {}).items():
             ids = tables[parent].select(F.col(parent.id_column).alias(name))
             yield rule("linked", spec, name, rows.where(F.isnull(name)))
-            yield rule("refers", spec, name, lookup(rows.where(F.isnotnull(name)), ids, name, "left_anti"))
+            yield rule(
+                "refers", spec, name, lookup(rows.where(F.isnotnull(name)), ids, name, "left_anti")
+            )
 
     for sensor in SENSORS:
-        yield rule("unique", sensor.readings, "time_utc", _sharing(tables[sensor.readings], ["device_id", "time_utc"]))
+        yield rule(
+            "unique",
+            sensor.readings,
+            "time_utc",
+            _sharing(tables[sensor.readings], ["device_id", "time_utc"]),
+        )
     known_type = is_true(F.col("device_type").isin(*(sensor.device_type for sensor in SENSORS)))
-    yield rule("allowed", schemas.DEVICES, "device_type", tables[schemas.DEVICES].where(~known_type))
-    yield rule("one_active", schemas.BATCHES, PILL_ID, _sharing(tables[schemas.BATCHES].where(is_active()), [PILL_ID]))
+    yield rule(
+        "allowed", schemas.DEVICES, "device_type", tables[schemas.DEVICES].where(~known_type)
+    )
+    yield rule(
+        "one_active",
+        schemas.BATCHES,
+        PILL_ID,
+        _sharing(tables[schemas.BATCHES].where(is_active()), [PILL_ID]),
+    )
 
 
 def _repeated(rows: DataFrame, key: list[str]) -> DataFrame:

@@ -49,7 +49,9 @@ def visibility_gap(spark: SparkSession, source: Source) -> DataFrame:
     """Per device and storing run, how far behind an analysis would be if it read too early."""
     run = [*DEVICE, "fetched_at"]
     readings = all_readings(Catalog.of(spark, source).read).dropna(subset=["fetched_at"])
-    earlier_runs = Window.partitionBy(*DEVICE).orderBy("fetched_at").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_runs = (
+        Window.partitionBy(*DEVICE).orderBy("fetched_at").rowsBetween(Window.unboundedPreceding, -1)
+    )
     horizons = (
         readings.groupBy(*run)
         .agg(F.max("time_utc").alias("newest"))
@@ -88,15 +90,22 @@ def late_data_replay(
     gravity_at = F.max(F.when(F.col("gravity_sg").isNotNull(), F.col("time_utc")))
     cohorts = (
         readings_since_start(catalog, catalog.batches, PILL, as_of)
-        .groupBy("batch_id", *named({view: daily_step_at_or_after("start_date", at) for view, at in views.items()}))
+        .groupBy(
+            "batch_id",
+            *named({view: daily_step_at_or_after("start_date", at) for view, at in views.items()}),
+        )
         .agg(
             F.count("*").alias("points"),
             F.max("time_utc").alias("newest"),
-            F.struct(gravity_at.alias("at"), latest_known("gravity_sg").alias("value")).alias("gravity"),
+            F.struct(
+                gravity_at.alias("at"), latest_known("gravity_sg").alias("value")
+            ).alias("gravity"),
         )
     )
     # Each cohort of readings enters the two views on its own two days.
-    entries = F.array(*(F.struct(F.lit(view).alias("view"), F.col(view).alias("cutoff")) for view in views))
+    entries = F.array(
+        *(F.struct(F.lit(view).alias("view"), F.col(view).alias("cutoff")) for view in views)
+    )
     days = daily_cutoffs(catalog.batches, as_of).select(*PROBE)
     so_far = Window.partitionBy("batch_id").orderBy("cutoff")
 
@@ -106,7 +115,9 @@ def late_data_replay(
     figures = {
         **{f"{view}_points": count_or_zero(running(F.sum, view, "points")) for view in views},
         **{f"{view}_gravity_sg": running(F.max, view, "gravity")["value"] for view in views},
-        "hindsight_hours": hours_between(running(F.max, "known", "newest"), running(F.max, "replay", "newest")),
+        "hindsight_hours": hours_between(
+            running(F.max, "known", "newest"), running(F.max, "replay", "newest")
+        ),
     }
     timeline = union_all([days, cohorts.select("*", F.inline(entries)).dropna(subset=["cutoff"])])
     return timeline.select(*PROBE, "view", *named(figures)).where(F.isnull("view")).drop("view")

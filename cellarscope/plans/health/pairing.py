@@ -26,7 +26,9 @@ def pairings(catalog: Catalog) -> DataFrame:
     pills = with_json(_pills(catalog), "document", "raw_data").select(
         "device_id", "name", partner.alias("paired_device_id")
     )
-    partners = catalog.devices.select(F.col("device_id").alias("paired_device_id"), "device_name", "device_type")
+    partners = catalog.devices.select(
+        F.col("device_id").alias("paired_device_id"), "device_name", "device_type"
+    )
     is_controller = F.col("device_type") == CONTROLLER.device_type
     pairing = (
         F.when(F.isnull("paired_device_id"), "unpaired")

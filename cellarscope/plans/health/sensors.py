@@ -36,7 +36,12 @@ def sensor_spikes(spark: SparkSession, source: Source) -> DataFrame:
     }
     spikes = F.array(*(_spike(measure, *rule) for measure, rule in SPIKE_MEASURES.items()))
     return (
-        along(readings.select("device_id", "time_utc", *columns), ["device_id"], F.unix_micros("time_utc"), neighbours)
+        along(
+            readings.select("device_id", "time_utc", *columns),
+            ["device_id"],
+            F.unix_micros("time_utc"),
+            neighbours,
+        )
         .select("device_id", "time_utc", F.inline(spikes))
         .where(F.col("measure").isNotNull())
     )
@@ -50,7 +55,9 @@ def fleet_daily_health(spark: SparkSession, source: Source) -> DataFrame:
         .groupBy("sensor", local_day("time_utc").alias("local_day"))
         .agg(
             F.count("*").alias("readings"),
-            F.hll_sketch_estimate(F.hll_sketch_agg("device_id", DEVICE_SKETCH_BITS)).alias("devices"),
+            F.hll_sketch_estimate(
+                F.hll_sketch_agg("device_id", DEVICE_SKETCH_BITS)
+            ).alias("devices"),
             F.percentile_approx("rssi_dbm", 0.5, QUANTILE_ACCURACY).alias("rssi_p50_dbm"),
             F.percentile_approx(delay, 0.95, QUANTILE_ACCURACY).alias("delay_p95_hours"),
         )

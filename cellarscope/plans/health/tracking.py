@@ -41,7 +41,9 @@ def _sums_by_window(rows: DataFrame, terms: dict[str, Column]) -> DataFrame:
 
 
 def _sums_by_join(rows: DataFrame, terms: dict[str, Column]) -> DataFrame:
-    sums = rows.groupBy("device_id").agg(*named({name: F.sum(term) for name, term in terms.items()}))
+    sums = rows.groupBy("device_id").agg(
+        *named({name: F.sum(term) for name, term in terms.items()})
+    )
     return lookup(rows.drop(*terms), materialized(sums), "device_id", "inner")
 
 

@@ -98,7 +98,9 @@ def payload_schema_drift(spark: SparkSession, source: Source) -> DataFrame:
     items = payloads.response_items(spread(Catalog.of(spark, source).api_responses, "response_id"))
     tally = materialized(
         items.where(F.col("item").isNotNull())
-        .select("endpoint", F.posexplode_outer(members(F.col("item"))).alias("nth", "field", "value"))
+        .select(
+            "endpoint", F.posexplode_outer(members(F.col("item"))).alias("nth", "field", "value")
+        )
         .groupBy("endpoint", "field", _value_kind(F.col("value")).alias("kind"))
         .agg(F.count("*").alias("found"), F.count_if(count_or_zero("nth") == 0).alias("leading"))
     )
@@ -137,4 +139,6 @@ def _value_kind(value: Column) -> Column:
 def _with_is_stored(offers: DataFrame, readings: DataFrame) -> DataFrame:
     offers = materialized(offers)
     instants = readings.select(*_INSTANT, F.lit(True).alias("is_stored")).distinct()
-    return offers.join(stored_around(instants, offers), _INSTANT, "left").fillna({"is_stored": False})
+    return offers.join(
+        stored_around(instants, offers), _INSTANT, "left"
+    ).fillna({"is_stored": False})

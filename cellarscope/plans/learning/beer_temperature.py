@@ -47,19 +47,34 @@ def _examples(catalog: Catalog) -> DataFrame:
         .agg(F.avg("temperature_c").alias("pill_temp_c"))
     )
     by_hour = Window.partitionBy(CONTROLLER_ID).orderBy("hour")
-    history = [F.avg(chamber_c).over(by_hour.rangeBetween(-back, 0)) - chamber_c for back in HISTORY_HOURS]
+    history = [
+        F.avg(chamber_c).over(by_hour.rangeBetween(-back, 0)) - chamber_c for back in HISTORY_HOURS
+    ]
     chamber = (
         catalog.controller_readings.dropna(subset=["device_id", "temperature_c"])
         .groupBy(F.col("device_id").alias(CONTROLLER_ID), hour)
-        .agg(F.avg("temperature_c").alias("controller_temp_c"), F.avg("target_temperature_c").alias("target_c"))
+        .agg(
+            F.avg("temperature_c").alias("controller_temp_c"),
+            F.avg("target_temperature_c").alias("target_c"),
+        )
         .withColumn("history", F.array(*history))
     )
     age = hours_between("start_date", "hour_start")
     # What the chamber did before this beer went in says nothing about it.
-    own_history = (F.when(age >= back, F.col("history")[place]) for place, back in enumerate(HISTORY_HOURS))
+    own_history = (
+        F.when(age >= back, F.col("history")[place]) for place, back in enumerate(HISTORY_HOURS)
+    )
     features = [*own_history, F.col("target_c") - chamber_c, *tents(age, AGE_KNOTS_HOURS)]
     return (
         beer.join(chamber.hint("merge"), [CONTROLLER_ID, "hour"])
         .withColumn("hour_start", F.timestamp_micros(F.col("hour") * HOUR))
-        .select("batch_id", PILL_ID, "start_date", "hour_start", "pill_temp_c", chamber_c, feature_list(features).alias("features"))
+        .select(
+            "batch_id",
+            PILL_ID,
+            "start_date",
+            "hour_start",
+            "pill_temp_c",
+            chamber_c,
+            feature_list(features).alias("features"),
+        )
     )

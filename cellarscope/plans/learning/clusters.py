@@ -43,12 +43,18 @@ def gravity_curve_clusters(spark: SparkSession, source: Source) -> DataFrame:
 
     ranked = sorted(means, key=lambda number: (means[number].sum(), number))
     places = (
-        F.when(group == number, F.struct(F.lit(rank).alias("cluster"), F.lit(means[number]).alias("centre")))
+        F.when(
+            group == number,
+            F.struct(F.lit(rank).alias("cluster"), F.lit(means[number]).alias("centre")),
+        )
         for rank, number in enumerate(ranked)
     )
     nowhere = F.lit(None).cast("struct<cluster: int, centre: array<double>>")
     return profiles.withColumn("place", F.coalesce(*places, nowhere)).select(
-        "batch_id", "profile", "place.cluster", F.sqrt(_squared_distance(F.col("place.centre"))).alias("distance")
+        "batch_id",
+        "profile",
+        "place.cluster",
+        F.sqrt(_squared_distance(F.col("place.centre"))).alias("distance"),
     )
 
 
@@ -61,10 +67,18 @@ def attenuation_profiles(catalog: Catalog) -> DataFrame:
         .withColumn("day", day)
         .where(F.col("day") < DAYS)
         .groupBy("batch_id")
-        .agg(*(F.avg(F.when(F.col("day") == number, F.col("gravity_sg"))).alias(name) for number, name in enumerate(names)))
+        .agg(
+            *(
+                F.avg(F.when(F.col("day") == number, F.col("gravity_sg"))).alias(name)
+                for number, name in enumerate(names)
+            )
+        )
         .dropna()
         .where(F.col(first) > 1)
-        .select("batch_id", F.array(*(attenuation_percent(first, name) for name in later)).alias("profile"))
+        .select(
+            "batch_id",
+            F.array(*(attenuation_percent(first, name) for name in later)).alias("profile"),
+        )
     )
 
 
@@ -82,13 +96,19 @@ def _nearest(centres: list[np.ndarray]) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _group_means(profiles: DataFrame, group: Column, before: Column) -> tuple[dict[int, np.ndarray], float]:
+def _group_means(
+    profiles: DataFrame, group: Column, before: Column
+) -> tuple[dict[int, np.ndarray], float]:
     """Each group's mean profile, and the share of batches whose group was another ``before``."""
     mean = F.array(*(F.avg(F.col("profile")[day]) for day in range(DAYS - 1)))
     groups = (
         profiles.withColumns({"number": group, "before": before})
         .groupBy("number")
-        .agg(mean.alias("mean"), F.count("*").alias("size"), F.count_if(F.col("number") != F.col("before")).alias("moved"))
+        .agg(
+            mean.alias("mean"),
+            F.count("*").alias("size"),
+            F.count_if(F.col("number") != F.col("before")).alias("moved"),
+        )
         .collect()
     )
     moved = sum(row["moved"] for row in groups) / max(sum(row["size"] for row in groups), 1)

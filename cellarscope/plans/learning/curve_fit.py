@@ -41,7 +41,10 @@ def fermentation_curve_fit(spark: SparkSession, source: Source) -> DataFrame:
     curves = (
         hourly.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "batch_id")
         .groupBy("batch_id")
-        .agg(F.count("*").alias("hours_used"), F.sort_array(F.collect_list(F.struct("hour", "gravity"))).alias("curve"))
+        .agg(
+            F.count("*").alias("hours_used"),
+            F.sort_array(F.collect_list(F.struct("hour", "gravity"))).alias("curve"),
+        )
         .where(F.col("hours_used") >= MIN_HOURS)
     )
     fit = F.arrow_udf(_fit_curves, ", ".join(f"{name} double" for name in PARAMETERS))
@@ -56,7 +59,9 @@ def fit_logistic(hours: np.ndarray, gravity: np.ndarray) -> tuple[float, ...]:
     That leaves a search in two dimensions, on a grid that closes in on the best point.
     """
     bounds = np.array([np.log(RATE_BOUNDS), MIDPOINT_BOUNDS])
-    axes = [np.linspace(low, high, size) for (low, high), size in zip(bounds, COARSE_GRID, strict=True)]
+    axes = [
+        np.linspace(low, high, size) for (low, high), size in zip(bounds, COARSE_GRID, strict=True)
+    ]
     grid = np.reshape(np.meshgrid(*axes), (2, -1))
     stride = np.array([[axis[1] - axis[0]] for axis in axes])
     around = np.reshape(np.meshgrid(*[[0, -0.5, 0.5, -1, 1]] * 2), (2, -1))
@@ -77,7 +82,9 @@ def _best_levels(share: np.ndarray, gravity: np.ndarray) -> tuple[np.ndarray, ..
     The optimum is the free one, or else has one level at the bound that the free one oversteps.
     """
     rest, tiny = 1 - share, np.finfo(float).tiny
-    ss, sr, rr = (np.einsum("ij,ij->i", a, b) for a, b in ((share, share), (share, rest), (rest, rest)))
+    ss, sr, rr = (
+        np.einsum("ij,ij->i", a, b) for a, b in ((share, share), (share, rest), (rest, rest))
+    )
     mean = gravity.mean()
     low, high = np.subtract(GRAVITY_BOUNDS, mean)
     sg, rg = share @ (gravity - mean), rest @ (gravity - mean)

@@ -55,12 +55,22 @@ def _examples(catalog: Catalog) -> DataFrame:
         "batch_id", gravity, elapsed("start_date", "time_utc").alias("age")
     ).where(gravity.isNotNull())
     part = EARLY // EARLY_PARTS
-    means = (F.avg(F.when(age.between(n * part, (n + 1) * part), gravity)) for n in range(EARLY_PARTS))
-    curves = materialized(readings.groupBy("batch_id").agg(F.array(*means).alias("early"), F.max(age).alias("last_age")))
+    means = (
+        F.avg(F.when(age.between(n * part, (n + 1) * part), gravity)) for n in range(EARLY_PARTS)
+    )
+    curves = materialized(
+        readings.groupBy("batch_id").agg(
+            F.array(*means).alias("early"), F.max(age).alias("last_age")
+        )
+    )
 
     done = catalog.batches.where(F.col("status") == DONE)
-    finished = lookup(curves.where(F.col("last_age") >= MIN_DURATION), done, "batch_id", "left_semi")
-    closing = lookup(readings, finished, "batch_id", "inner").where(age >= F.col("last_age") - CLOSING)
+    finished = lookup(
+        curves.where(F.col("last_age") >= MIN_DURATION), done, "batch_id", "left_semi"
+    )
+    closing = lookup(
+        readings, finished, "batch_id", "inner"
+    ).where(age >= F.col("last_age") - CLOSING)
     finals = exact_median(closing, ["batch_id"], "gravity_sg", slice_width=1 / POINTS)
 
     plans = lookup(catalog.batches, catalog.recipes, "recipe_id").select("batch_id", "og", "fg")

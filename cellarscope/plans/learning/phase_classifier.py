@@ -22,7 +22,13 @@ from cellarscope.sources.table import MARKER
 PILL_LOOKBACKS = (0, 8, 24, 48)
 CONTROLLER_LOOKBACKS = (0, 24)
 
-FOREST = {"numTrees": 12, "maxDepth": 9, "minInstancesPerNode": 5, "featureSubsetStrategy": "0.5", "seed": 7}
+FOREST = {
+    "numTrees": 12,
+    "maxDepth": 9,
+    "minInstancesPerNode": 5,
+    "featureSubsetStrategy": "0.5",
+    "seed": 7,
+}
 
 
 def learned_phase_classifier(spark: SparkSession, source: Source) -> DataFrame:
@@ -37,7 +43,9 @@ def learned_phase_classifier(spark: SparkSession, source: Source) -> DataFrame:
         .sortWithinPartitions("log_id")
         .select(
             array_to_vector("features").alias("features"),
-            (phase_number("phase") - 1).alias("label", metadata={"ml_attr": {"type": "nominal", "vals": PHASES}}),
+            (phase_number("phase") - 1).alias(
+                "label", metadata={"ml_attr": {"type": "nominal", "vals": PHASES}}
+            ),
         )
     )
     with cached(training):
@@ -45,7 +53,11 @@ def learned_phase_classifier(spark: SparkSession, source: Source) -> DataFrame:
     if model is not None:
         _save(catalog, model)
     return with_predicted_phase(examples, model).select(
-        "log_id", "batch_id", is_held_out().alias("is_test"), F.col("phase").alias("label"), "predicted_phase"
+        "log_id",
+        "batch_id",
+        is_held_out().alias("is_test"),
+        F.col("phase").alias("label"),
+        "predicted_phase",
     )
 
 
@@ -53,21 +65,31 @@ def saved_phase_model(catalog: Catalog) -> RandomForestClassificationModel | Non
     """The newest completely saved model of the warehouse."""
     versions = Folder(catalog.spark, _models_path(catalog))
     complete = [name for name in versions.names() if versions.holds(f"{name}/{MARKER}")]
-    return RandomForestClassificationModel.load(f"{_models_path(catalog)}/{complete[-1]}") if complete else None
+    return (
+        RandomForestClassificationModel.load(f"{_models_path(catalog)}/{complete[-1]}")
+        if complete
+        else None
+    )
 
 
-def with_predicted_phase(examples: DataFrame, model: RandomForestClassificationModel | None) -> DataFrame:
+def with_predicted_phase(
+    examples: DataFrame, model: RandomForestClassificationModel | None
+) -> DataFrame:
     """Add ``predicted_phase`` to rows with features; without a model it is the first phase."""
     if model is None:
         return examples.withColumn("predicted_phase", F.lit(PHASES[0]))
     scored = model.transform(examples.withColumn("features", array_to_vector("features")))
-    return scored.withColumn("predicted_phase", F.get(F.lit(list(PHASES)), F.col("prediction").cast("int")))
+    return scored.withColumn(
+        "predicted_phase", F.get(F.lit(list(PHASES)), F.col("prediction").cast("int"))
+    )
 
 
 def with_phase_features(catalog: Catalog, checks: DataFrame) -> DataFrame:
     """Add ``features`` to rows of known batches, from the telemetry up to their ``checked_at``."""
     moment = ["batch_id", "checked_at"]
-    moments = lookup(checks.select(*moment).distinct(), catalog.batches.select(*BATCH), "batch_id", "inner")
+    moments = lookup(
+        checks.select(*moment).distinct(), catalog.batches.select(*BATCH), "batch_id", "inner"
+    )
     pill = _history(catalog, moments, PILL, "gravity_sg", PILL_LOOKBACKS)
     chamber = _history(catalog, moments, CONTROLLER, "target_temperature_c", CONTROLLER_LOOKBACKS)
 
@@ -76,7 +98,10 @@ def with_phase_features(catalog: Catalog, checks: DataFrame) -> DataFrame:
         hours_between("start_date", "checked_at"),
         hours_between(now["at"], "checked_at"),
         attenuation_percent(og, now["value"]),
-        *(F.try_divide(F.col(f"pill_{back}.value") - now["value"], og - 1) for back in PILL_LOOKBACKS[1:]),
+        *(
+            F.try_divide(F.col(f"pill_{back}.value") - now["value"], og - 1)
+            for back in PILL_LOOKBACKS[1:]
+        ),
         now["temperature_c"],
         *(now["temperature_c"] - F.col(f"pill_{then}.temperature_c") for then in (24, 48, "first")),
         now["temperature_c"] - air["temperature_c"],
@@ -89,25 +114,37 @@ def with_phase_features(catalog: Catalog, checks: DataFrame) -> DataFrame:
     return checks.join(described.hint("merge"), moment)
 
 
-def _history(catalog: Catalog, moments: DataFrame, sensor: Sensor, value: str, lookbacks: tuple[int, ...]) -> DataFrame:
+def _history(
+    catalog: Catalog, moments: DataFrame, sensor: Sensor, value: str, lookbacks: tuple[int, ...]
+) -> DataFrame:
     """Per moment, the batch's ``<sensor>_first`` reading and its latest ``<sensor>_<hours>`` ago."""
     times = {str(back): shifted("checked_at", -back * HOUR) for back in lookbacks}
     times["first"] = shifted("start_date", -1)
-    looks = F.array(*(F.struct(F.lit(name).alias("look"), at.alias("look_at")) for name, at in times.items()))
+    looks = F.array(
+        *(F.struct(F.lit(name).alias("look"), at.alias("look_at")) for name, at in times.items())
+    )
     reading = F.struct(F.col("time_utc").alias("at"), F.col(value).alias("value"), "temperature_c")
     seen = as_of_join(
-        moments.select("batch_id", "checked_at", "start_date", sensor.batch_column, F.inline(looks)),
+        moments.select(
+            "batch_id", "checked_at", "start_date", sensor.batch_column, F.inline(looks)
+        ),
         sensor.batch_column,
         "look_at",
         Events(catalog.read(sensor.readings).dropna(subset=[value, "temperature_c"])),
+        every_day=True,
         before=Previous(reading),
         after=Following(reading),
     )
 
     def pick(name: str) -> Column:
         found = F.col("after" if name == "first" else "before")
-        usable = (F.col("look") == name) & found["at"].between(F.col("start_date"), F.col("checked_at"))
-        fields = (F.max(F.when(usable, found[field])).alias(field) for field in ("at", "value", "temperature_c"))
+        usable = (
+            (F.col("look") == name) & found["at"].between(F.col("start_date"), F.col("checked_at"))
+        )
+        fields = (
+            F.max(F.when(usable, found[field])).alias(field)
+            for field in ("at", "value", "temperature_c")
+        )
         return F.struct(*fields).alias(f"{sensor.name}_{name}")
 
     return seen.groupBy("batch_id", "checked_at", "start_date").agg(*map(pick, times))

@@ -19,26 +19,25 @@ def is_held_out() -> Column:
     return F.col("batch_id") % HOLD_OUT_EVERY == 0
 
 
-def clamped(value: Column, low: float, high: float) -> Column:
-    """The value within the bounds; null stays null."""
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
-
-
 def feature_list(features: Iterable[Column], missing: float = 0.0) -> Column:
-    """The features as one list of doubles, with ``missing`` for null."""
-    values = F.array(*features).cast("array<double>")
-    return F.transform(values, lambda value: F.coalesce(clamped(value, -FEATURE_LIMIT, FEATURE_LIMIT), F.lit(missing)))
+    """The features as one list of bounded doubles, with ``missing`` for null."""
+    low, high, default = F.lit(-FEATURE_LIMIT), F.lit(FEATURE_LIMIT), F.lit(missing)
+    return F.array(*(F.least(F.greatest(F.coalesce(f, default), low), high) for f in features))
 
 
 def tents(value: Column, knots: Sequence[float]) -> list[Column]:
     """One feature per inner knot, so that a linear model can draw any broken line through them."""
     return [
-        F.greatest(F.least((value - left) / (peak - left), (right - value) / (right - peak)), F.lit(0.0))
+        F.greatest(
+            F.least((value - left) / (peak - left), (right - value) / (right - peak)), F.lit(0.0)
+        )
         for left, peak, right in zip(knots, knots[1:], knots[2:], strict=False)
     ]
 
 
-def fit_linear(examples: DataFrame, label: Column, ridge: float, weight: Column | None = None) -> Column:
+def fit_linear(
+    examples: DataFrame, label: Column, ridge: float, weight: Column | None = None
+) -> Column:
     """Fit ridge regression to the examples' ``features`` list; returns the prediction as a column.
 
     The normal equations take one pass over the data. With no examples the prediction is 0.
@@ -52,5 +51,6 @@ def fit_linear(examples: DataFrame, label: Column, ridge: float, weight: Column
     if lowest == highest:
         return F.lit(lowest or 0.0)
     model = LinearRegression(regParam=ridge, solver="normal", weightCol="weight").fit(training)
-    terms = F.zip_with("features", F.lit(model.coefficients.toArray()), lambda value, factor: value * factor)
-    return F.aggregate(terms, F.lit(model.intercept), lambda total, term: total + term)
+    factors = model.coefficients.toArray().tolist()
+    terms = (F.col("features")[place] * factor for place, factor in enumerate(factors))
+    return sum(terms, F.lit(model.intercept))

@@ -40,9 +40,9 @@ def phase_intervals(spark: SparkSession, source: Source) -> DataFrame:
         F.col("next_from").alias("to_at"),
         F.col("rows").alias("checks"),
         hours_between("from_at", until).alias("hours"),
-        fill("• {phase}: {since} - {until}", since=day_label("from_at"), until=day_label(until)).alias(
-            "timeline_line"
-        ),
+        fill(
+            "• {phase}: {since} - {until}", since=day_label("from_at"), until=day_label(until)
+        ).alias("timeline_line"),
     )
 
 
@@ -51,7 +51,12 @@ def phase_changes(spark: SparkSession, source: Source) -> DataFrame:
     log = _along_log(Catalog.of(spark, source), previous=Previous("phase"))
     before = F.coalesce("previous", F.lit(PHASES[0]))
     steps = phase_number("phase") - phase_number(before)
-    direction = F.when(steps == 1, "next").when(steps > 1, "skip").when(steps < 0, "back").otherwise("unknown")
+    direction = (
+        F.when(steps == 1, "next")
+        .when(steps > 1, "skip")
+        .when(steps < 0, "back")
+        .otherwise("unknown")
+    )
     return log.where(F.col("phase") != before).select(
         "log_id",
         "batch_id",
@@ -108,11 +113,15 @@ def phase_durations_by_style(spark: SparkSession, source: Source) -> DataFrame:
     )
     style = first_filled(name_key("style_name"), default="unknown").alias("style")
     totals = materialized(
-        lookup(per_batch, batch_styles(catalog), "batch_id", "inner").select(style, "phase", "hours")
+        lookup(
+            per_batch, batch_styles(catalog), "batch_id", "inner"
+        ).select(style, "phase", "hours")
     )
     group = ["style", "phase"]
     figures = totals.groupBy(*group).agg(
-        F.count("*").alias("batch_count"), F.avg("hours").alias("mean_hours"), F.max("hours").alias("max_hours")
+        F.count("*").alias("batch_count"),
+        F.avg("hours").alias("mean_hours"),
+        F.max("hours").alias("max_hours"),
     )
     return figures.join(exact_median(totals, group, "hours", slice_width=1), group).select(
         *group, "batch_count", "mean_hours", F.col("median").alias("median_hours"), "max_hours"
@@ -124,11 +133,13 @@ def ready_to_package(spark: SparkSession, source: Source) -> DataFrame:
     catalog = Catalog.of(spark, source)
     log = verdict_log(catalog)
     closing = last_per_key(phase_stretches(log), ["batch_id"], ["from_at", "log_id"])
-    cold = lookup(closing.where(F.col("phase") == "cold_crash"), batch_styles(catalog), "batch_id", "inner").select(
-        "batch_id",
-        F.col("from_at").alias("cold_since"),
-        hours_between("from_at", "to_at").alias("cold_hours"),
-        required_cold_hours().alias("required_hours"),
+    cold = (
+        lookup(closing.where(F.col("phase") == "cold_crash"), batch_styles(catalog), "batch_id", "inner").select(
+            "batch_id",
+            F.col("from_at").alias("cold_since"),
+            hours_between("from_at", "to_at").alias("cold_hours"),
+            required_cold_hours().alias("required_hours"),
+        )
     )
     long_enough = hours_between("cold_since", "checked_at") >= F.col("required_hours")
     return (

@@ -36,7 +36,9 @@ def label_by_rules(catalog: Catalog, cutoffs: DataFrame) -> DataFrame:
     A silent pill repeats its last gravity, so its line is never taken for flat. Rest and crash
     need an earlier flat day and are told from the beer's temperature, not from the target.
     """
-    attenuation, drop, beer = F.col("attenuation_percent"), F.col("drop"), F.col("last.temperature_c")
+    attenuation, drop, beer = (
+        F.col("attenuation_percent"), F.col("drop"), F.col("last.temperature_c")
+    )
     spans_enough = elapsed("day_first.at", "last.at") >= MIN_DROP_SPAN
     measured = pill_curve_ends(catalog, cutoffs, ["gravity_sg", "temperature_c"]).withColumns(
         {
@@ -44,8 +46,14 @@ def label_by_rules(catalog: Catalog, cutoffs: DataFrame) -> DataFrame:
             "drop": F.when(spans_enough, F.col("day_first.gravity_sg") - F.col("last.gravity_sg")),
         }
     )
-    flat = (F.abs(drop) < FLAT_BELOW_DROP) & (attenuation >= STARTED_FROM_PERCENT) & ~is_stale("last.at", "cutoff")
-    earlier_days = Window.partitionBy("batch_id").orderBy("cutoff").rowsBetween(Window.unboundedPreceding, -1)
+    flat = (
+        (F.abs(drop) < FLAT_BELOW_DROP)
+        & (attenuation >= STARTED_FROM_PERCENT)
+        & ~is_stale("last.at", "cutoff")
+    )
+    earlier_days = (
+        Window.partitionBy("batch_id").orderBy("cutoff").rowsBetween(Window.unboundedPreceding, -1)
+    )
     stable_c = F.first(F.when(flat, beer), ignorenulls=True).over(earlier_days)
     phase = (
         F.when(attenuation.isNull(), "unknown")

@@ -68,10 +68,15 @@ def batch_outcomes(spark: SparkSession, source: Source) -> DataFrame:
 def yeast_range_excursions(spark: SparkSession, source: Source) -> DataFrame:
     """The stretches in which a batch was warmer or colder than its yeast likes, and by how much."""
     catalog = Catalog.of(spark, source)
-    named_yeasts = lookup(catalog.batches, catalog.recipes.select("recipe_id", "yeast_name"), "recipe_id")
+    named_yeasts = lookup(
+        catalog.batches, catalog.recipes.select("recipe_id", "yeast_name"), "recipe_id"
+    )
     yeasts = with_yeast(catalog, named_yeasts, one_yeast=True).dropna(subset=["yeast_id"])
     periods = lookup(
-        ownership(catalog.batches, PILL), yeasts.select("batch_id", *YEAST_COLUMNS), "batch_id", "inner"
+        ownership(catalog.batches, PILL),
+        yeasts.select("batch_id", *YEAST_COLUMNS),
+        "batch_id",
+        "inner",
     )
     over = F.col("temperature_c") - F.col("max_temp_c")
     under = F.col("min_temp_c") - F.col("temperature_c")
@@ -84,8 +89,19 @@ def yeast_range_excursions(spark: SparkSession, source: Source) -> DataFrame:
         }
     )
     sides = stretches(
-        readings, ["batch_id", "yeast_id"], "time_utc", "side", max_gap=EXCURSION_MAX_GAP, highest=["worst_c"]
+        readings,
+        ["batch_id", "yeast_id"],
+        "time_utc",
+        "side",
+        max_gap=EXCURSION_MAX_GAP,
+        highest=["worst_c"],
     )
     return sides.where(F.col("side") != "inside").select(
-        "batch_id", "from_at", "to_at", "yeast_id", "side", F.col("rows").alias("readings"), "worst_c"
+        "batch_id",
+        "from_at",
+        "to_at",
+        "yeast_id",
+        "side",
+        F.col("rows").alias("readings"),
+        "worst_c",
     )

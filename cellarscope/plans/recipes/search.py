@@ -22,13 +22,17 @@ def recipe_autocomplete(spark: SparkSession, source: Source) -> DataFrame:
     typed = F.get(F.filter("options", lambda entry: entry["focused"]), 0)["value"]
     requests = deliveries(catalog, "autocomplete", search_text=_search_text(typed))
     matches = substring_join(
-        requests.select("search_text").distinct(), "search_text", _searchable(catalog), "folded", "recipe_id"
+        requests.select("search_text").distinct(),
+        "search_text",
+        _searchable(catalog),
+        "folded",
+        "recipe_id",
     )
     # Spark ranks within each task before the shuffle, so no task receives all of a text's matches.
     position = F.row_number().over(Window.partitionBy("search_text").orderBy("folded", "recipe_id"))
-    suggestions = matches.select("search_text", position.alias("position"), "recipe_id", "name").where(
-        F.col("position") <= MAX_SUGGESTIONS
-    )
+    suggestions = matches.select(
+        "search_text", position.alias("position"), "recipe_id", "name"
+    ).where(F.col("position") <= MAX_SUGGESTIONS)
     return requests.join(join_side(suggestions, copies=MAX_SUGGESTIONS), "search_text").select(
         "message_id", "position", "recipe_id", "name"
     )
@@ -49,7 +53,9 @@ def recipe_listing(spark: SparkSession, source: Source) -> DataFrame:
     matches = materialized(substring_join(searches, "search_text", recipes, "folded", "place"))
     ahead = {"ahead": Total(F.lit(1))}
     ranked = along(matches, ["search_text"], F.col("place"), ahead, width=GROUP_ROWS.get(spark))
-    freshness = matches.groupBy("search_text").agg(day_label(F.max("last_synced_at")).alias("last_synced"))
+    freshness = matches.groupBy("search_text").agg(
+        day_label(F.max("last_synced_at")).alias("last_synced")
+    )
     return lookup(ranked, freshness, "search_text").select(
         "search_text",
         "recipe_id",

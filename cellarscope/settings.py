@@ -27,7 +27,7 @@ SLICE_ABOVE_BYTES = Setting("spark.cellarscope.sliceAboveBytes", 256 * 1024)
 MEASURE_ABOVE_BYTES = Setting("spark.cellarscope.measureAboveBytes", 256 * 1024 * 1024)
 
 # The rows of one key that a single task should handle.
-GROUP_ROWS = Setting("spark.cellarscope.groupRows", 200_000)
+GROUP_ROWS = Setting("spark.cellarscope.groupRows", 500_000)
 
 # The most file bytes that may stand behind the broadcast side of a join.
 BROADCAST_BYTES = Setting("spark.cellarscope.broadcastBytes", 10 * 1024 * 1024)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellarscope.session import prepare
 from cellarscope.sources import schemas
-from cellarscope.sources.files import scratch_folder
+from cellarscope.sources.files import Folder, scratch_folder
 from cellarscope.sources.schemas import TableSpec
 from cellarscope.sources.table import Table
 
@@ -56,6 +56,10 @@ class Catalog:
         """Where the input files of a table lie."""
         return f"{self.data_dir}/{spec.name}.parquet"
 
+    def has_input(self, spec: TableSpec) -> bool:
+        """Whether the data folder holds that table."""
+        return Folder(self.spark, self.data_dir).holds(f"{spec.name}.parquet")
+
     def read(self, spec: TableSpec) -> DataFrame:
         """A table's current rows."""
         if self._warehouse is None and spec in schemas.INPUT_TABLES:
@@ -69,6 +73,8 @@ class Catalog:
 
     def stream(self, spec: TableSpec, files_per_trigger: int | None = None) -> DataFrame:
         """An input table as a stream of its files."""
+        if not self.has_input(spec):
+            raise FileNotFoundError(self.input_path(spec))
         reader = self.spark.readStream.schema(spec.columns)
         if files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", files_per_trigger)

@@ -85,7 +85,9 @@ class Table:
         """The rows that one append or replacement wrote."""
         return self._scan([write], self.schema)
 
-    def replace(self, rows: DataFrame, label: str = "", folders_by: Sequence[str] = ()) -> DataFrame:
+    def replace(
+        self, rows: DataFrame, label: str = "", folders_by: Sequence[str] = ()
+    ) -> DataFrame:
         """Make these the table's rows, and return them as written, extra columns included."""
         return self._scan([self._write(rows, FULL, label, folders_by)], rows.schema)
 

@@ -79,7 +79,9 @@ def stream_silence_watchdog(
             F.min("time_utc").alias("first_at"), F.max("time_utc").alias("last_at")
         )
         heard = materialized(periods.select(*CONTACTS.column_names), spark)
-        known, raised = (lookup(table.read(), heard, DEVICE, "left_semi") for table in (contacts, alerts))
+        known, raised = (
+            lookup(table.read(), heard, DEVICE, "left_semi") for table in (contacts, alerts)
+        )
         spells = _merge_spells(heard.unionByName(known))
         contacts.upsert(spells, label, replacing=known)
         alerts.upsert(_silences(spells, as_of), label, replacing=raised)
@@ -87,7 +89,12 @@ def stream_silence_watchdog(
     if not contacts.is_new():
         # Time has passed since the last run, also for the devices that send nothing.
         alerts.replace(_silences(contacts.read(), as_of))
-    run_stream(all_readings(pace.reader(catalog)).select(*DEVICE, "time_utc"), step, [alerts, contacts], pace)
+    run_stream(
+        all_readings(pace.reader(catalog)).select(*DEVICE, "time_utc"),
+        step,
+        [alerts, contacts],
+        pace,
+    )
     return alerts.read()
 
 
@@ -105,9 +112,13 @@ def stream_phase_alerts(spark: SparkSession, source: Source, pace: Pace = CATCH_
         new = received.append(alert_state.scheduled_verdicts(replies), label)
         # Other jobs move a batch's stored phase on, so its state on first sight is written down.
         origins.append(origins.unseen(lookup(catalog.batches, new, "batch_id", "left_semi")), label)
-        history, raised = (lookup(table.read(), new, "batch_id", "left_semi") for table in (received, alerts))
+        history, raised = (
+            lookup(table.read(), new, "batch_id", "left_semi") for table in (received, alerts)
+        )
         verdicts = alert_state.with_stored_state(last_attempts(history), origins.read())
-        alerts.upsert(_phase_alerts(alert_state.with_alert_flags(verdicts)), label, replacing=raised)
+        alerts.upsert(
+            _phase_alerts(alert_state.with_alert_flags(verdicts)), label, replacing=raised
+        )
 
     run_stream(pace.reader(catalog)(MODEL_REPLIES), step, [alerts], pace)
     return alerts.read()
@@ -127,13 +138,29 @@ def stream_failure_counts(spark: SparkSession, source: Source, pace: Pace = CATC
         partials = (
             received.append(events, label)
             .groupBy(local_midnight("failed_at").alias("day_start"), "workflow_name", "node_name")
-            .agg(*named({"failures": F.count("*"), "first_at": F.min("failed_at"), "last_at": F.max("failed_at")}))
+            .agg(
+                *named(
+                    {
+                        "failures": F.count("*"),
+                        "first_at": F.min("failed_at"),
+                        "last_at": F.max("failed_at"),
+                    }
+                )
+            )
+        )
+        accumulate(
+            counts,
+            partials,
+            "day_start",
+            {"failures": F.sum, "first_at": F.min, "last_at": F.max},
+            label,
         )
-        accumulate(counts, partials, "day_start", {"failures": F.sum, "first_at": F.min, "last_at": F.max}, label)
 
     stream = failures(pace.reader(catalog)(ERROR_EVENTS)).select(*RECEIVED_FAILURES.column_names)
     run_stream(stream, step, [counts], pace)
-    return counts.read().select(local_day("day_start").alias("local_day"), *FAILURE_COUNTS.column_names[1:])
+    return counts.read().select(
+        local_day("day_start").alias("local_day"), *FAILURE_COUNTS.column_names[1:]
+    )
 
 
 def _merge_spells(spells: DataFrame) -> DataFrame:
@@ -163,7 +190,12 @@ def _phase_alerts(flagged: DataFrame) -> DataFrame:
         "prepare": ("announces", "phase", "proposal"),
     }
     raised = (
-        F.when(F.col(flag), F.struct(*named({"kind": F.lit(kind), "from_phase": before, "to_phase": after})))
+        F.when(
+            F.col(flag),
+            F.struct(*named({"kind": F.lit(kind), "from_phase": before, "to_phase": after})),
+        )
         for kind, (flag, before, after) in kinds.items()
     )
-    return flagged.select("batch_id", "analysis_time", F.inline(F.array(*raised))).dropna(subset=["kind"])
+    return flagged.select(
+        "batch_id", "analysis_time", F.inline(F.array(*raised))
+    ).dropna(subset=["kind"])

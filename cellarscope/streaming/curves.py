@@ -24,7 +24,9 @@ STREAM_THINNING = replace(PILL_THINNING, tail=0)
 
 _POINT = "device_id string, time_utc timestamp, gravity_sg double, temperature_c double"
 RECEIVED_POINTS = TableSpec("received_pill_points", ("device_id", "time_utc"), _POINT)
-KEPT_POINTS = TableSpec("kept_pill_points", ("device_id", "time_utc"), _POINT, added="reason string")
+KEPT_POINTS = TableSpec(
+    "kept_pill_points", ("device_id", "time_utc"), _POINT, added="reason string"
+)
 
 RECEIVED_TEMPERATURES = TableSpec(
     "received_temperatures",
@@ -55,9 +57,9 @@ def stream_decimation(spark: SparkSession, source: Source, pace: Pace = CATCH_UP
             resume = materialized(_resume_points(points, kept.read()))
             earliest, _ = time_range(resume, "resume_at")
             points, outdated = (
-                lookup(table.read().where(F.col("time_utc") >= earliest), resume, "device_id", "inner").where(
-                    F.col("time_utc") >= F.col("resume_at")
-                )
+                lookup(
+                    table.read().where(F.col("time_utc") >= earliest), resume, "device_id", "inner"
+                ).where(F.col("time_utc") >= F.col("resume_at"))
                 for table in (received, kept)
             )
         kept.upsert(thin(points, "device_id", "time_utc", STREAM_THINNING), label, outdated)
@@ -87,16 +89,28 @@ def stream_hourly_gap(spark: SparkSession, source: Source, pace: Pace = CATCH_UP
         if is_first:
             found = pairs(new, new)
         else:
-            near = received.read().where(F.col("time_utc").between(*time_range(new, "time_utc", PAIR_REACH)))
+            near = received.read().where(
+                F.col("time_utc").between(*time_range(new, "time_utc", PAIR_REACH))
+            )
             found = union_all([pairs(new, near), pairs(near.where(F.col("step") != label), new)])
         partials = found.groupBy("batch_id", hour_start("pill_time").alias("hour_start")).agg(
-            F.count("*").alias("pairs"), F.count("gap_c").alias("gap_count"), F.sum("gap_c").alias("gap_sum")
+            F.count("*").alias("pairs"),
+            F.count("gap_c").alias("gap_count"),
+            F.sum("gap_c").alias("gap_sum"),
+        )
+        accumulate(
+            hourly,
+            partials,
+            "hour_start",
+            dict.fromkeys(("pairs", "gap_count", "gap_sum"), F.sum),
+            label,
         )
-        accumulate(hourly, partials, "hour_start", dict.fromkeys(("pairs", "gap_count", "gap_sum"), F.sum), label)
 
     stream = all_readings(pace.reader(catalog)).select(*RECEIVED_TEMPERATURES.column_names)
     run_stream(stream, step, [hourly], pace)
-    return hourly.read().select(*hourly.keys, "pairs", F.try_divide("gap_sum", "gap_count").alias("mean_gap_c"))
+    return hourly.read().select(
+        *hourly.keys, "pairs", F.try_divide("gap_sum", "gap_count").alias("mean_gap_c")
+    )
 
 
 def _resume_points(new: DataFrame, kept: DataFrame) -> DataFrame:
@@ -108,4 +122,6 @@ def _resume_points(new: DataFrame, kept: DataFrame) -> DataFrame:
         .groupBy("device_id")
         .agg(F.max("time_utc").alias("anchor"))
     )
-    return since.join(anchors, "device_id", "left").select("device_id", F.coalesce("anchor", "since").alias("resume_at"))
+    return since.join(anchors, "device_id", "left").select(
+        "device_id", F.coalesce("anchor", "since").alias("resume_at")
+    )

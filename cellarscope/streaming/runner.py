@@ -38,7 +38,9 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def run_stream(stream: DataFrame, step: Step, tables: Sequence[Table], pace: Pace, mode: str = "append") -> None:
+def run_stream(
+    stream: DataFrame, step: Step, tables: Sequence[Table], pace: Pace, mode: str = "append"
+) -> None:
     """Feed the stream to ``step``, which maintains the tables; the first one names the checkpoint."""
 
     def handle(rows: DataFrame, number: int) -> None:
@@ -68,11 +70,17 @@ def stored_counterparts(table: Table, rows: DataFrame, time: str) -> DataFrame:
 
 
 def accumulate(
-    table: Table, partials: DataFrame, time: str, merge: Mapping[str, Callable[[str], Column]], label: str
+    table: Table,
+    partials: DataFrame,
+    time: str,
+    merge: Mapping[str, Callable[[str], Column]],
+    label: str,
 ) -> None:
     """Fold partial aggregates into the table's; ``merge`` names each column's aggregate function."""
     if not table.is_new():
         partials = materialized(partials, table.spark)
         both = partials.unionByName(stored_counterparts(table, partials, time))
-        partials = both.groupBy(*table.keys).agg(*(fold(name).alias(name) for name, fold in merge.items()))
+        partials = both.groupBy(*table.keys).agg(
+            *(fold(name).alias(name) for name, fold in merge.items())
+        )
     table.upsert(partials, label)

@@ -46,7 +46,9 @@ _SLOT_MERGE = {
 }
 
 
-def stream_telemetry_ingest(spark: SparkSession, source: Source, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_telemetry_ingest(
+    spark: SparkSession, source: Source, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep one reading per sensor, device and instant from the stream of service responses.
 
     The item fetched first counts. Each reading remembers its item's place, so one that was
@@ -62,15 +64,21 @@ def stream_telemetry_ingest(spark: SparkSession, source: Source, pace: Pace = CA
         offers = payloads.accepted(items).select(*table.schema.names)
         winners = first_per_key(offers, table.keys, payloads.ARRIVAL)
         if not table.is_new():
-            held = stored_counterparts(table, offers, "time_utc").select(*table.keys, arrival.alias("held"))
-            winners = winners.join(held, table.keys, "left").where(~is_true(F.col("held") <= arrival))
+            held = stored_counterparts(table, offers, "time_utc").select(
+                *table.keys, arrival.alias("held")
+            )
+            winners = winners.join(held, table.keys, "left").where(
+                ~is_true(F.col("held") <= arrival)
+            )
         table.upsert(winners, label)
 
     run_stream(pace.reader(catalog)(API_RESPONSES), step, [table], pace)
     return table.read().select(*READINGS.column_names)
 
 
-def stream_latest_device_state(spark: SparkSession, source: Source, pace: Pace = CATCH_UP) -> DataFrame:
+def stream_latest_device_state(
+    spark: SparkSession, source: Source, pace: Pace = CATCH_UP
+) -> DataFrame:
     """Keep every device's latest values and reading count. The state is one row per device."""
     catalog = Catalog.of(spark, source)
     table = catalog.table(DEVICE_STATE)
@@ -97,22 +105,33 @@ def stream_slot_features(spark: SparkSession, source: Source, pace: Pace = CATCH
     gravity_at = F.when(F.col("gravity_sg").isNotNull(), F.col("time_utc"))
 
     def gravity(when, pick) -> Column:
-        point = F.struct(when(gravity_at).alias("at"), pick("gravity_sg", gravity_at).alias("value"))
+        point = F.struct(
+            when(gravity_at).alias("at"), pick("gravity_sg", gravity_at).alias("value")
+        )
         return F.when(when(gravity_at).isNotNull(), point)
 
     def step(readings: DataFrame, label: str) -> None:
-        partials = readings.groupBy("device_id", run_time(run_at_or_after("time_utc")).alias("run_at")).agg(
-            F.count("*").alias("readings"),
-            F.count("temperature_c").alias("temp_count"),
-            F.sum("temperature_c").alias("temp_sum"),
-            F.min("temperature_c").alias("min_temp_c"),
-            F.max("temperature_c").alias("max_temp_c"),
-            gravity(F.min, F.min_by).alias("first_gravity"),
-            gravity(F.max, F.max_by).alias("last_gravity"),
+        partials = (
+            readings.groupBy("device_id", run_time(run_at_or_after("time_utc")).alias("run_at")).agg(
+                F.count("*").alias("readings"),
+                F.count("temperature_c").alias("temp_count"),
+                F.sum("temperature_c").alias("temp_sum"),
+                F.min("temperature_c").alias("min_temp_c"),
+                F.max("temperature_c").alias("max_temp_c"),
+                gravity(F.min, F.min_by).alias("first_gravity"),
+                gravity(F.max, F.max_by).alias("last_gravity"),
+            )
         )
         accumulate(table, partials, "run_at", _SLOT_MERGE, label)
 
-    run_stream(pace.reader(catalog)(PILL_READINGS).select("device_id", "time_utc", "temperature_c", "gravity_sg").dropna(subset=["device_id"]), step, [table], pace)
+    run_stream(
+        pace.reader(catalog)(PILL_READINGS)
+        .select("device_id", "time_utc", "temperature_c", "gravity_sg")
+        .dropna(subset=["device_id"]),
+        step,
+        [table],
+        pace,
+    )
     return table.read().select(
         *table.keys,
         "readings",

@@ -21,7 +21,9 @@ def rows_of(df: DataFrame) -> list[dict]:
 def keyed(df: DataFrame, *keys: str) -> dict:
     """The rows by their value of one key column, or by the tuple of several."""
     rows = rows_of(df)
-    found = {row[keys[0]] if len(keys) == 1 else tuple(row[key] for key in keys): row for row in rows}
+    found = {
+        row[keys[0]] if len(keys) == 1 else tuple(row[key] for key in keys): row for row in rows
+    }
     assert len(found) == len(rows), f"{keys} is not a key"
     return found
 
