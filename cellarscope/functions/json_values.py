@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellarscope.functions.clock import parse_instant
-from cellarscope.functions.columns import ColumnOrName, column
-from cellarscope.functions.text import DECIMAL_TEXT
+from cellarscope.functions.columns import ColumnOrName, column, named
+from cellarscope.functions.text import decimal_number
 
+ROOT = "$"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Leaf types for declaring documents; see `conform` for what each accepts.
@@ -47,62 +48,72 @@ def with_json(df: DataFrame, name: str, text: ColumnOrName) -> DataFrame:
     )
 
 
-def as_text(value: Column) -> Column:
+def as_text(value: Column, path: str = ROOT) -> Column:
     """Any JSON value as text, strings without their quotes; null for JSON null."""
-    return F.try_variant_get(value, "$", "string")
+    return F.try_variant_get(value, path, "string")
 
 
-def is_string(value: Column) -> Column:
+def as_variant(value: Column, path: str = ROOT) -> Column:
+    """The JSON value at that path, as it is."""
+    return value if path == ROOT else F.try_variant_get(value, path, "variant")
+
+
+def is_string(value: Column, path: str = ROOT) -> Column:
     """Whether the value is a JSON string."""
-    return F.schema_of_variant(value) == "STRING"
+    return F.schema_of_variant(as_variant(value, path)) == "STRING"
 
 
-def json_string(value: Column) -> Column:
+def json_string(value: Column, path: str = ROOT) -> Column:
     """A JSON string's text; null for anything else."""
-    return F.when(is_string(value), as_text(value))
+    return F.when(is_string(value, path), as_text(value, path))
 
 
-def json_number(value: Column) -> Column:
+def json_number(value: Column, path: str = ROOT) -> Column:
     """A JSON number as a double; null for anything else."""
-    return F.when(~is_string(value), as_text(value).try_cast("double"))
+    return F.when(~is_string(value, path), as_text(value, path).try_cast("double"))
 
 
-def loose_number(value: Column) -> Column:
+def loose_number(value: Column, path: str = ROOT) -> Column:
     """A JSON number, or decimal text, as a double; null for anything else."""
-    text = as_text(value)
-    return F.when(text.rlike(DECIMAL_TEXT) | ~is_string(value), text.try_cast("double"))
+    return F.coalesce(decimal_number(as_text(value, path)), json_number(value, path))
 
 
-def json_flag(value: Column) -> Column:
+def json_flag(value: Column, path: str = ROOT) -> Column:
     """A JSON boolean; null for anything else, the string ``"true"`` included."""
-    return F.when(F.schema_of_variant(value) == "BOOLEAN", as_text(value) == "true")
+    is_flag = F.schema_of_variant(as_variant(value, path)) == "BOOLEAN"
+    return F.when(is_flag, as_text(value, path) == "true")
+
+
+def json_instant(value: Column, path: str = ROOT) -> Column:
+    """ISO 8601 text with a zone as a timestamp; null for anything else."""
+    return parse_instant(as_text(value, path))
 
 
-def elements(value: Column) -> Column:
+def elements(value: Column, path: str = ROOT) -> Column:
     """A JSON array's elements; null for anything else."""
-    return F.try_variant_get(value, "$", "array<variant>")
+    return F.try_variant_get(value, path, "array<variant>")
 
 
 def members(value: Column) -> Column:
     """A JSON object's fields as a map; null for anything else."""
-    return F.try_variant_get(value, "$", "map<string,variant>")
+    return F.try_variant_get(value, ROOT, "map<string,variant>")
 
 
 def is_object(value: Column) -> Column:
     """Whether the value is a JSON object."""
-    return F.try_variant_get(value, "$", "struct<_:variant>").isNotNull()
+    return F.try_variant_get(value, ROOT, "struct<_:variant>").isNotNull()
 
 
 _LEAVES = {
     TEXT: json_string,
     NUMBER: loose_number,
     FLAG: json_flag,
-    INSTANT: lambda value: parse_instant(as_text(value)),
-    ANY: lambda value: value,
+    INSTANT: json_instant,
+    ANY: as_variant,
 }
 
 
-def conform(value: ColumnOrName, schema: T.DataType) -> Column:
+def conform(value: ColumnOrName, schema: T.DataType, path: str = ROOT) -> Column:
     """Read a variant by a declared schema. Whatever is absent or of another type is null.
 
     ``TEXT`` takes JSON strings, ``NUMBER`` numbers and decimal text, ``FLAG`` booleans,
@@ -110,14 +121,8 @@ def conform(value: ColumnOrName, schema: T.DataType) -> Column:
     """
     value = column(value)
     if isinstance(schema, T.StructType):
-        return F.struct(
-            *(
-                conform(
-                    F.try_variant_get(value, f"$.{f.name}", "variant"), f.dataType
-                ).alias(f.name)
-                for f in schema
-            )
-        )
+        fields = {f.name: conform(value, f.dataType, f"{path}.{f.name}") for f in schema}
+        return F.struct(*named(fields))
     if isinstance(schema, T.ArrayType):
-        return F.transform(elements(value), lambda element: conform(element, schema.elementType))
-    return _LEAVES[schema](value)
+        return F.transform(elements(value, path), lambda item: conform(item, schema.elementType))
+    return _LEAVES[schema](value, path)

@@ -15,7 +15,7 @@ MESSAGE_LIMIT = 1900
 
 def decimal_number(text: ColumnOrName) -> Column:
     """Plain decimal text such as ``-1.5`` as a double; null for ``1e3``, ``NaN`` or ``19C``."""
-    return F.when(column(text).rlike(DECIMAL_TEXT), column(text).try_cast("double"))
+    return F.regexp_substr(text, F.lit(DECIMAL_TEXT)).cast("double")
 
 
 def name_key(name: ColumnOrName) -> Column:

@@ -12,7 +12,15 @@ from cellarscope.plans.analysis import (
 )
 from cellarscope.plans.chat import orders, slash_commands, status, stop_summary, text_commands
 from cellarscope.plans.features import alignment, control, gaps, series, state, trends
-from cellarscope.plans.health import alerts, audits, freshness, pairing, sensors, tracking
+from cellarscope.plans.health import (
+    alerts,
+    audits,
+    constraints,
+    freshness,
+    pairing,
+    sensors,
+    tracking,
+)
 from cellarscope.plans.ingest import export, fetches, sync, telemetry
 from cellarscope.plans.learning import (
     beer_temperature,
@@ -108,7 +116,7 @@ JOBS_BY_AREA = {
     "health": (
         alerts.sensor_watchdog,
         alerts.error_alerts,
-        audits.constraint_audit,
+        constraints.constraint_audit,
         audits.stored_schema_conformance,
         audits.table_row_counts,
         pairing.device_pairing,

@@ -13,10 +13,24 @@ from pyspark.sql import functions as F
 from cellarscope.functions.clock import DAY, elapsed, floor_div, shifted
 from cellarscope.functions.columns import ColumnOrName, column, is_true, named, stamped
 from cellarscope.operators.keyed import union_all
-from cellarscope.operators.ordered import Following, Previous, Running, Total, along
-from cellarscope.operators.sizing import affordable_copies
-
-_TICKS_PER_DAY = 2 * DAY
+from cellarscope.operators.ordered import (
+    SLICE,
+    WANTED,
+    Following,
+    Previous,
+    Running,
+    Slicer,
+    Total,
+    along,
+    every,
+)
+from cellarscope.operators.sizing import affordable_copies, map_entry, source_bytes
+
+# Events take the even ticks of a timeline and probes the odd ones: a probe sees its own instant.
+TICKS_PER_DAY = 2 * DAY
+
+# Finding out where the probes lie pays once the events are this many times larger.
+SPARSE_PROBES_RATIO = 4
 
 
 @dataclass(frozen=True)
@@ -29,49 +43,54 @@ class Events:
 
 
 def as_of_join(
-    probes: DataFrame,
-    key: str,
-    at: ColumnOrName,
-    events: Events,
-    every_day: bool = False,
-    **learn: Running,
+    probes: DataFrame, key: str, at: ColumnOrName, events: Events, **learn: Running
 ) -> DataFrame:
     """Every probe row, with what it learns from its key's events.
 
     ``Previous``, ``Highest`` and ``Total`` see the events at or before ``at``; ``Following`` sees
     those after it. Their values are expressions over the events. Null keys match nothing.
 
-    Events of days without a probe are only summarised, never shuffled, so a few questions about
-    a long history stay cheap. ``every_day`` says that looking for such days would not pay.
+    Events that lie far from every probe are only summarised, never shuffled, so a few questions
+    about a long history stay cheap.
     """
-    # Events take the even ticks and probes the odd ones: a probe sees its own instant.
-    happened = events.rows.dropna(subset=[events.key, events.time]).select(
-        F.col(events.key).alias("_key"),
-        (F.unix_micros(events.time) * 2).alias("_tick"),
-        *named({f"_{name}": running.value for name, running in learn.items()}),
+    happened = events.rows.dropna(subset=[events.key, events.time]).withColumns(
+        {"_key": F.col(events.key), "_tick": F.unix_micros(events.time) * 2}
     )
     asked = probes.select(
         F.when(column(at).isNotNull(), F.col(key)).alias("_key"),
-        F.coalesce(F.unix_micros(at) * 2 + 1, F.lit(0)).alias("_tick"),
+        F.coalesce(F.unix_micros(at) * 2 + 1, F.lit(1)).alias("_tick"),
         F.struct(*probes.columns).alias("_probe"),
     )
-    swept = along(
-        union_all([happened, asked]),
-        ["_key"],
-        F.col("_tick"),
-        {name: replace(running, value=f"_{name}") for name, running in learn.items()},
-        width=_TICKS_PER_DAY,
-        narrow=lambda rows: rows if every_day else _on_days_asked_about(rows, asked),
-    )
-    return swept.where(F.col("_probe").isNotNull()).select("_probe.*", *learn)
-
+    is_event = F.col("_tick") % 2 == 0
+    of_events = {
+        f"_{name}": replace(running, value=F.when(is_event, column(running.value)))
+        for name, running in learn.items()
+    }
+    is_sparse = source_bytes(events.rows) > SPARSE_PROBES_RATIO * source_bytes(probes)
+    slicer = _around(asked) if is_sparse else every(TICKS_PER_DAY)
+    swept = along(union_all([happened, asked]), ["_key"], F.col("_tick"), of_events, slicer=slicer)
+    return swept.where(~is_event).select("_probe.*", *named({name: f"_{name}" for name in learn}))
+
+
+def _around(asked: DataFrame) -> Slicer:
+    """Slices that are either one slot of a day with a probe in it, or a stretch without any.
+
+    A broadcast map holds one bit per slot. Keys share its entries by hash, which only ever makes
+    a slot look wanted. Many probes would fill every slot, so for them a slot is a whole day.
+    """
+    by_key = affordable_copies(asked) > 0
+    slot_ticks = TICKS_PER_DAY // (60 if by_key else 1)
+    day = floor_div(F.col("_tick"), TICKS_PER_DAY)
+    slot = floor_div(F.pmod("_tick", F.lit(TICKS_PER_DAY)), slot_ticks).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot)
+    entry = (map_entry(day, "_key") if by_key else map_entry(day)).alias("_entry")
+    probe_map = F.broadcast(asked.groupBy(entry).agg(F.bit_or(bit).alias("_slots")))
 
-def _on_days_asked_about(timeline: DataFrame, asked: DataFrame) -> DataFrame:
-    """Days are told apart by key if the probes are few; the calendar bounds the days alone."""
-    day = floor_div(F.col("_tick"), _TICKS_PER_DAY)
-    cell = (F.xxhash64("_key", day) if affordable_copies(asked) else day).alias("_asked")
-    wanted = F.broadcast(asked.select(cell).distinct())
-    return timeline.select("*", cell).join(wanted, "_asked", "left_semi").drop("_asked")
+    slots = F.coalesce("_slots", F.lit(0))
+    wanted = slots.bitwiseAND(bit) != 0
+    place = 2 * F.bit_count(slots.bitwiseAND(bit - 1)) + wanted.cast("long")
+    marks = {SLICE: day * TICKS_PER_DAY + place * (slot_ticks // 2), WANTED: wanted}
+    return lambda rows: rows.select("*", entry).join(probe_map, "_entry", "left").withColumns(marks)
 
 
 def after_is_nearer(at: ColumnOrName, before: Column, after: Column) -> Column:
@@ -91,7 +110,7 @@ def nearest_join(
     before, after = F.col("before"), F.col("after")
     neighbours = {"before": Previous(event), "after": Following(event)}
     return (
-        as_of_join(probes.dropna(subset=[key]), key, at, events, every_day=True, **neighbours)
+        as_of_join(probes.dropna(subset=[key]), key, at, events, **neighbours)
         .withColumn("nearest", F.when(after_is_nearer(at, before, after), after).otherwise(before))
         .where(F.col("nearest").isNotNull())
         .drop("before", "after")

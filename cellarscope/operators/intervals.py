@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cellarscope.functions.clock import DAY, bucket, count_up, shifted
 from cellarscope.functions.columns import ColumnOrName, column
-from cellarscope.operators.sizing import affordable_copies, join_side
+from cellarscope.operators.sizing import affordable_copies, join_side, map_entry
 
 # Long spans are matched by day, with days taking turns on this many lanes.
 LANES = 32
@@ -27,6 +27,11 @@ def _join_buckets(
     return points.join(spans, [*equal, inside]).drop("_point_bucket", "_span_bucket")
 
 
+def _per_bucket(windows: DataFrame, span: Span, width: int) -> DataFrame:
+    first, last = (bucket(edge, width) for edge in span)
+    return windows.withColumn("_span_bucket", F.explode(count_up(first, last)))
+
+
 def window_join(
     points: DataFrame, time: str, windows: DataFrame, span: Span, on: Mapping[str, str], width: int
 ) -> DataFrame:
@@ -36,17 +41,26 @@ def window_join(
     share column names. Each window is copied to every bucket of ``width`` that it touches, so
     windows should be a few buckets long at most.
     """
-    start, end = map(column, span)
-    buckets = F.explode(count_up(bucket(start, width), bucket(end, width)))
     return _join_buckets(
         points.withColumn("_point_bucket", bucket(time, width)),
         # Spark's size estimate overlooks the copies, so it must not choose to broadcast them.
-        windows.withColumn("_span_bucket", buckets).hint("merge"),
+        _per_bucket(windows, span, width).hint("merge"),
         on,
-        F.col(time).between(start, end),
+        F.col(time).between(*map(column, span)),
     )
 
 
+def near_windows(
+    points: DataFrame, time: str, windows: DataFrame, span: Span, on: Mapping[str, str], width: int
+) -> DataFrame:
+    """Every point that ``window_join`` would pair, and few others, found without shuffling them."""
+    by_key = affordable_copies(windows) > 0
+    point_keys, window_keys = (on.keys(), on.values()) if by_key else ((), ())
+    touched = _per_bucket(windows, span, width).select(map_entry("_span_bucket", *window_keys))
+    is_touched = map_entry(bucket(time, width), *point_keys) == F.col("_touched")
+    return points.join(F.broadcast(touched.toDF("_touched").distinct()), is_touched, "left_semi")
+
+
 def band_join(
     left: DataFrame,
     left_time: str,

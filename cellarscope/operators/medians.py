@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellarscope.operators.ordered import Total, along
+from cellarscope.operators.ordered import Total, along, every
 from cellarscope.operators.sizing import lookup
 
 _STEPS_PER_SLICE = 1_000_000
@@ -20,7 +20,8 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, slice_width: fl
     counts = df.dropna(subset=[value]).groupBy(*keys, value).agg(F.count("*").alias("_equal"))
     step = F.col(value) / slice_width * _STEPS_PER_SLICE
     position = F.floor(F.least(F.greatest(step, F.lit(-_FARTHEST_STEP)), F.lit(_FARTHEST_STEP)))
-    ranked = along(counts, keys, position, {"_below": Total("_equal")}, [value], _STEPS_PER_SLICE)
+    smaller = {"_below": Total("_equal")}
+    ranked = along(counts, keys, position, smaller, [value], every(_STEPS_PER_SLICE))
     sizes = counts.groupBy(*keys).agg(F.sum("_equal").alias("_all"))
     below = F.col("_below")
     return (

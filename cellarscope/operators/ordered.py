@@ -18,38 +18,55 @@ from cellarscope.operators.sizing import source_bytes
 from cellarscope.settings import GROUP_ROWS, MEASURE_ABOVE_BYTES, SLICE_ABOVE_BYTES
 from cellarscope.sources.files import materialized
 
-POSITION, SLICE = "_position", "_slice"
+POSITION, SLICE, WANTED = "_position", "_slice", "_wanted"
 
 # Only the fullest slices are cut finer, which bounds their broadcast. Any other slice holds
 # less than one part in this many of all rows.
 MOST_CROWDED = 100_000
 
+# Adds ``SLICE``, a number that never falls as a key's ``POSITION`` rises, and ``WANTED``: whether
+# the caller needs the slice's rows. The numbers up to the next slice are left free for its parts.
+Slicer = Callable[[DataFrame], DataFrame]
 
-def sliced(df: DataFrame, keys: Sequence[str], width: int) -> DataFrame:
-    """Add ``SLICE``, a number that never falls as a key's ``POSITION`` rises.
 
-    Slices are ``width`` wide. In a large input the rows are counted first, and a slice that is
-    too full for one task is divided into as many parts as it needs.
+def every(width: int) -> Slicer:
+    """Slices of one width, all of them wanted."""
+    return lambda rows: rows.withColumns(
+        {SLICE: F.col(POSITION) - F.pmod(POSITION, F.lit(width)), WANTED: F.lit(True)}
+    )
+
+
+DAILY = every(DAY)
+
+
+def sliced(df: DataFrame, keys: Sequence[str], slicer: Slicer = DAILY) -> DataFrame:
+    """The rows in slices that fit one task each.
+
+    In a large input the rows are counted first, and a wanted slice that is too full is divided
+    into as many parts as it needs.
     """
-    spark, position = df.sparkSession, F.col(POSITION)
-    coarse = df.withColumn(SLICE, position - F.pmod(position, F.lit(width)))
+    spark, position, coarse = df.sparkSession, F.col(POSITION), slicer(df)
     if source_bytes(df) <= MEASURE_ABOVE_BYTES.get(spark):
         return coarse
     cell, budget = [*keys, SLICE], GROUP_ROWS.get(spark)
     extent = F.max(position) - F.min(position) + 1
     crowded = materialized(
-        coarse.groupBy(*cell)
-        .agg(F.count("*").alias("_rows"), extent.alias("_extent"))
+        coarse.where(WANTED)
+        .groupBy(*cell)
+        .agg(
+            F.count("*").alias("_rows"),
+            F.min(position).alias("_first"),
+            F.ceil(extent / F.count("*") * budget).alias("_step"),
+        )
         .where(F.col("_rows") > budget)
         .orderBy(F.desc("_rows"))
         .limit(MOST_CROWDED)
-        .select(*cell, F.ceil(F.col("_extent") / F.col("_rows") * budget).alias("_step"))
     )
-    finer = position - F.pmod(position - F.col(SLICE), F.col("_step"))
+    part = F.call_function("div", position - F.col("_first"), F.col("_step"))
     return (
         coarse.join(F.broadcast(crowded), cell, "left")
-        .withColumn(SLICE, F.coalesce(finer, SLICE))
-        .drop("_step")
+        .withColumn(SLICE, F.col(SLICE) + F.coalesce(part, F.lit(0)))
+        .drop("_rows", "_first", "_step")
     )
 
 
@@ -140,35 +157,42 @@ def along(
     position: Column,
     learn: Mapping[str, Running],
     ties: Sequence[str] = (),
-    width: int = DAY,
-    narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    slicer: Slicer = DAILY,
 ) -> DataFrame:
     """Add one column per entry of ``learn``, looking along each key's rows.
 
-    Rows are ordered by the whole number ``position``, then by ``ties``; ``width`` is the slice
-    width in units of position. Rows with a null key must not carry values. ``narrow`` may leave
-    out whole slices whose rows the caller does not need; they count through their summaries.
+    Rows are ordered by the whole number ``position``, then by ``ties``. Rows with a null key must
+    not carry values. Slices that the slicer does not want count through their summaries alone:
+    their rows are not shuffled and may be missing from the result.
     """
     values = {name: column(running.value) for name, running in learn.items()}
-    rows = df.withColumns({POSITION: position, **values})
+    placed = df.withColumn(POSITION, position)
+
+    def learnt_over(window: WindowSpec) -> dict[str, Column]:
+        return {name: running.over(name, window) for name, running in learn.items()}
+
     if source_bytes(df) <= SLICE_ABOVE_BYTES.get(df.sparkSession):
         whole = Window.partitionBy(*keys).orderBy(POSITION, *ties)
-        return rows.select(*df.columns, *named({n: r.over(n, whole) for n, r in learn.items()}))
+        return placed.withColumns(values).select(*df.columns, *named(learnt_over(whole)))
 
-    rows, cell = sliced(rows, keys, width), [*keys, SLICE]
+    rows, cell = sliced(placed, keys, slicer), [*keys, SLICE]
+    valued = rows.withColumns(values)
     order = F.struct(POSITION, *ties) if ties else F.col(POSITION)
-    inside = Window.partitionBy(*cell).orderBy(POSITION, *ties)
-    across = Window.partitionBy(*keys).orderBy(SLICE)
-    summaries = {n: r.summary(n, rows.schema[n].dataType, order) for n, r in learn.items()}
+    summaries = {n: r.summary(n, valued.schema[n].dataType, order) for n, r in learn.items()}
+    across = learnt_over(Window.partitionBy(*keys).orderBy(SLICE))
     outside = (
-        rows.groupBy(*cell)
+        valued.groupBy(*cell, WANTED)
         .agg(*named(summaries))
-        .select(*cell, *named({f"_outside_{n}": r.over(n, across) for n, r in learn.items()}))
+        .select(*cell, WANTED, F.struct(*named(across)).alias("_outside"))
+        .where(WANTED)
     )
-    learnt = {n: r.combine(F.col(n), F.col(f"_outside_{n}")) for n, r in learn.items()}
+    learnt = {n: r.combine(F.col(n), F.col("_outside")[n]) for n, r in learn.items()}
+    # The values are built after the shuffle, since several often repeat the same columns.
     return (
-        narrow(rows)
-        .withColumns({n: r.over(n, inside) for n, r in learn.items()})
+        rows.where(WANTED)
+        .repartition(*cell)
+        .withColumns(values)
+        .withColumns(learnt_over(Window.partitionBy(*cell).orderBy(POSITION, *ties)))
         .join(outside.hint("merge"), cell, "left")
         .select(*df.columns, *named(learnt))
     )
@@ -217,7 +241,7 @@ def stretches(
             )
         )
 
-    points = sliced(df.withColumn(POSITION, F.unix_micros(time)), keys, DAY).withColumns(
+    points = sliced(df.withColumn(POSITION, F.unix_micros(time)), keys).withColumns(
         {"from_at": F.col(time), "to_at": F.col(time), "rows": F.lit(1)}
     )
     parts = join_up(points, [*keys, SLICE], F.lit(True))

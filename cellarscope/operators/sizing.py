@@ -5,13 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarscope.settings import BROADCAST_BYTES, GROUP_ROWS, SLICE_ABOVE_BYTES
+from cellarscope.functions.columns import ColumnOrName
+from cellarscope.settings import BROADCAST_BYTES, GROUP_ROWS, MEASURE_ABOVE_BYTES
 from cellarscope.sources.files import materialized
 
 # Below this many file bytes per core, a scan leaves cores idle.
 _BYTES_PER_CORE = 16 * 1024 * 1024
 _BYTES_PER_TASK = 128 * 1024
 
+MAP_ENTRIES = 2**21
+
 
 def source_bytes(df: DataFrame) -> int:
     """The total size of the files that the rows come from. No Spark job runs.
@@ -27,6 +30,15 @@ def affordable_copies(df: DataFrame) -> int:
     return BROADCAST_BYTES.get(df.sparkSession) // max(source_bytes(df), 1)
 
 
+def map_entry(*values: ColumnOrName) -> Column:
+    """The values hashed to one of ``MAP_ENTRIES`` numbers.
+
+    A table with one narrow row per entry fits a broadcast however many values there are. Values
+    that share an entry share its row, so it suits filters that may let too much through.
+    """
+    return F.pmod(F.xxhash64(*values), F.lit(MAP_ENTRIES))
+
+
 def join_side(df: DataFrame, copies: int = 1) -> DataFrame:
     """Mark the smaller side of a join: broadcast if its files are small, shuffled otherwise.
 
@@ -56,7 +68,7 @@ def spread(df: DataFrame, key: str) -> DataFrame:
 def split_by_group_size(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the keys that fit one task each, and those of the others, if there are any."""
     spark = df.sparkSession
-    if source_bytes(df) <= SLICE_ABOVE_BYTES.get(spark):
+    if source_bytes(df) <= MEASURE_ABOVE_BYTES.get(spark):
         return df, None
     sizes = df.groupBy(key).agg(F.count("*").alias("_rows"))
     oversized = materialized(sizes.where(F.col("_rows") > GROUP_ROWS.get(spark)).select(key))

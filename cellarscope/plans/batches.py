@@ -18,7 +18,7 @@ from cellarscope.operators.asof import Events, as_of_join
 from cellarscope.operators.intervals import period_join
 from cellarscope.operators.ordered import Following
 from cellarscope.sources.catalog import Catalog
-from cellarscope.sources.sensors import CONTROLLER_ID, PILL_ID, SENSORS, Sensor
+from cellarscope.sources.sensors import CONTROLLER_ID, PILL_ID, Sensor, one_row_per_sensor
 
 ACTIVE, DONE = "active", "done"
 
@@ -33,7 +33,7 @@ def is_active() -> Column:
 
 
 def daily_cutoffs(batches: DataFrame, as_of: datetime, *carried: str) -> DataFrame:
-    """Each batch at every ``cutoff`` of a replay: its start, then every 24 hours through ``as_of``."""
+    """Each batch at every ``cutoff`` of a replay: its start, then daily through ``as_of``."""
     steps = count_up(F.unix_micros("start_date"), F.unix_micros(instant(as_of)), DAY)
     days = batches.select(*BATCH, *carried, F.explode(steps).alias("cutoff"))
     return days.withColumn("cutoff", F.timestamp_micros("cutoff"))
@@ -42,19 +42,14 @@ def daily_cutoffs(batches: DataFrame, as_of: datetime, *carried: str) -> DataFra
 def scheduled_runs(batches: DataFrame, as_of: datetime) -> DataFrame:
     """Each batch at every ``run`` from its start through ``as_of``, with its time ``run_at``."""
     runs = count_up(run_at_or_after("start_date"), run_at_or_before(instant(as_of)))
-    return batches.select(
-        *BATCH, F.explode(runs).alias("run")
-    ).withColumn("run_at", run_time("run"))
+    numbered = batches.select(*BATCH, F.explode(runs).alias("run"))
+    return numbered.withColumn("run_at", run_time("run"))
 
 
 def batch_devices(batches: DataFrame) -> DataFrame:
     """One row per batch and ``sensor`` for which it names a ``device_id``."""
-    devices = (
-        F.struct(F.lit(sensor.name).alias("sensor"), F.col(sensor.batch_column).alias("device_id"))
-        for sensor in SENSORS
-    )
-    listed = batches.select("batch_id", "start_date", F.inline(F.array(*devices)))
-    return listed.where(F.col("device_id").isNotNull())
+    devices = one_row_per_sensor(batches).dropna(subset=["device_id"])
+    return devices.select("batch_id", "start_date", "sensor", "device_id")
 
 
 def ownership(batches: DataFrame, sensor: Sensor) -> DataFrame:
@@ -67,7 +62,7 @@ def ownership(batches: DataFrame, sensor: Sensor) -> DataFrame:
     equipped = batches.select(*BATCH).dropna(subset=[device])
     starts = Events(equipped, device, "start_date")
     ends = Following(shifted("start_date", -1))
-    return as_of_join(equipped, device, "start_date", starts, every_day=True, owned_through=ends)
+    return as_of_join(equipped, device, "start_date", starts, owned_through=ends)
 
 
 def assign_to_owners(readings: DataFrame, periods: DataFrame, sensor: Sensor) -> DataFrame:

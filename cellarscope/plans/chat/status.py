@@ -7,16 +7,11 @@ from cellarscope.functions.brewing import is_stale
 from cellarscope.operators.asof import Events, as_of_join
 from cellarscope.operators.ordered import Highest
 from cellarscope.plans.chat import inbox
-from cellarscope.plans.features.state import (
-    CONTROLLER_STATE,
-    PILL_STATE,
-    with_controller_state,
-    with_pill_state,
-)
+from cellarscope.plans.features.state import STATE, with_device_state
 from cellarscope.plans.phases.log import verdict_log
 from cellarscope.sources.catalog import Catalog, Source
 from cellarscope.sources.files import materialized
-from cellarscope.sources.sensors import PILL_ID
+from cellarscope.sources.sensors import CONTROLLER, PILL, PILL_ID
 
 
 def status_requests(spark: SparkSession, source: Source) -> DataFrame:
@@ -38,16 +33,14 @@ def status_requests(spark: SparkSession, source: Source) -> DataFrame:
         Events(verdict_log(catalog), "batch_id", "checked_at"),
         verdict=Highest(F.struct("checked_at", "log_id", "phase")),
     )
-    chambers = with_controller_state(catalog, requests, "received_at")
     return (
-        with_pill_state(catalog, requests, "received_at")
-        .join(chambers.select("message_id", *CONTROLLER_STATE), "message_id")
+        with_device_state(catalog, requests, "received_at")
         .join(phases.select("message_id", "verdict.phase"), "message_id")
         .select(
             "message_id",
             "batch_id",
-            *PILL_STATE,
-            *CONTROLLER_STATE,
+            *STATE[PILL],
+            *STATE[CONTROLLER],
             "phase",
             F.when(has_batch, is_stale("pill_at", "received_at")).alias("pill_is_stale"),
         )

@@ -19,7 +19,7 @@ from cellarscope.functions.clock import (
 from cellarscope.functions.columns import named, stamped
 from cellarscope.functions.text import decimal_number
 from cellarscope.operators.asof import Events, as_of_join
-from cellarscope.operators.intervals import period_join, window_join
+from cellarscope.operators.intervals import near_windows, period_join, window_join
 from cellarscope.operators.keyed import collect_in_order
 from cellarscope.operators.ordered import Following, Highest, Previous, along, stretches
 from cellarscope.plans.batches import BATCH, PROBE, daily_cutoffs
@@ -84,15 +84,12 @@ def control_log_reconciliation(spark: SparkSession, source: Source) -> DataFrame
         decimal_number("new_value").alias("ordered_c"),
     )
     obeys = target_level("target_temperature_c") == target_level("ordered_c")
+    windows = orders.dropna()
+    span, on = ("changed_at", shifted("changed_at", CONFIRM_WITHIN)), {"device_id": CONTROLLER_ID}
+    readings = catalog.controller_readings.dropna(subset=["target_temperature_c"])
+    nearby = near_windows(readings, "time_utc", windows, span, on, CONFIRM_WITHIN)
     answers = (
-        window_join(
-            catalog.controller_readings.dropna(subset=["target_temperature_c"]),
-            "time_utc",
-            orders.dropna(),
-            ("changed_at", shifted("changed_at", CONFIRM_WITHIN)),
-            {"device_id": CONTROLLER_ID},
-            width=CONFIRM_WITHIN,
-        )
+        window_join(nearby, "time_utc", windows, span, on, CONFIRM_WITHIN)
         .groupBy("log_id")
         .agg(
             F.count("*").alias("readings"),
@@ -128,7 +125,7 @@ def target_step_response(spark: SparkSession, source: Source) -> DataFrame:
     starts = Events(catalog.batches, CONTROLLER_ID, "start_date")
     in_chamber = Highest(F.struct("start_date", "batch_id", PILL_ID))
     placed = (
-        as_of_join(large, CONTROLLER_ID, "changed_at", starts, every_day=True, batch=in_chamber)
+        as_of_join(large, CONTROLLER_ID, "changed_at", starts, batch=in_chamber)
         .where(F.col("batch").isNotNull())
         .select("log_id", "changed_at", "step_c", "batch.batch_id", f"batch.{PILL_ID}")
     )
@@ -140,15 +137,11 @@ def target_step_response(spark: SparkSession, source: Source) -> DataFrame:
         name: F.min(F.when(progress >= share * F.abs("step_c"), hours))
         for name, share in RESPONSE_SHARES.items()
     }
+    windows, on, width = steps.dropna(), {"device_id": PILL_ID}, DAY // 2
+    span = (shifted("changed_at", 1), shifted("changed_at", RESPONSE_WITHIN))
+    nearby = near_windows(catalog.pill_readings, "time_utc", windows, span, on, width)
     responses = (
-        window_join(
-            catalog.pill_readings,
-            "time_utc",
-            steps.dropna(),
-            (shifted("changed_at", 1), shifted("changed_at", RESPONSE_WITHIN)),
-            {"device_id": PILL_ID},
-            width=DAY // 2,
-        )
+        window_join(nearby, "time_utc", windows, span, on, width)
         .groupBy("log_id")
         .agg(*named(reached))
     )
@@ -170,14 +163,8 @@ def orders_since_start(catalog: Catalog, batches: DataFrame, as_of: datetime) ->
 
 def with_order_state(catalog: Catalog, probes: DataFrame) -> DataFrame:
     """Add ``last_order_at``: when the controller was last given a target, as of the cutoff."""
-    return as_of_join(
-        probes,
-        CONTROLLER_ID,
-        "cutoff",
-        Events(target_orders(catalog), time="changed_at"),
-        every_day=True,
-        last_order_at=Previous("changed_at"),
-    )
+    orders = Events(target_orders(catalog), time="changed_at")
+    return as_of_join(probes, CONTROLLER_ID, "cutoff", orders, last_order_at=Previous("changed_at"))
 
 
 def with_fresh_temperature(catalog: Catalog, probes: DataFrame, at: str, name: str) -> DataFrame:

@@ -5,22 +5,24 @@ a wanted beer temperature into a chamber target. The *fallback* gap stands in fo
 """
 
 from datetime import datetime
+from enum import IntEnum
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellarscope.functions.brewing import is_stale, target_level
-from cellarscope.functions.clock import DAY, HOUR, hours_between, shifted
-from cellarscope.functions.columns import count_or_zero, is_true, named
+from cellarscope.functions.clock import DAY, HOUR, floor_div, hours_between, shifted
+from cellarscope.functions.columns import is_true, named
+from cellarscope.functions.statistics import moments, pooled_deviation, pooled_mean
 from cellarscope.operators.asof import after_is_nearer
-from cellarscope.operators.intervals import period_join, window_join
+from cellarscope.operators.intervals import near_windows, period_join, window_join
 from cellarscope.operators.keyed import union_all
-from cellarscope.operators.ordered import Following, Previous, along
+from cellarscope.operators.ordered import Following, Previous, along, every
 from cellarscope.operators.sizing import lookup
 from cellarscope.plans.batches import PROBE, daily_cutoffs
-from cellarscope.plans.features.alignment import simultaneous_pairs
+from cellarscope.plans.features.alignment import PAIR_REACH, simultaneous_pairs
 from cellarscope.plans.features.control import with_order_state
-from cellarscope.plans.features.state import with_daily_state
+from cellarscope.plans.features.state import with_device_state
 from cellarscope.settings import DEFAULT_AS_OF
 from cellarscope.sources.catalog import Catalog, Source
 from cellarscope.sources.files import materialized
@@ -38,6 +40,15 @@ STABLE_COLUMNS = ("stable_gap_points", "stable_gap_c", "strict_gap_points", "str
 FALLBACK_COLUMNS = ("fallback_gap_points", "fallback_gap_c", "fallback_gap_sd")
 
 
+class _Moment(IntEnum):
+    """What a row of a rig's timeline is, in the order that holds within one instant."""
+
+    OPENING = 0
+    CHAMBER = 1
+    BEER = 2
+    CLOSING = 3
+
+
 def stable_gap(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Per replayed day, the mean gap over the last twelve hours in which the beer had settled.
 
@@ -45,7 +56,7 @@ def stable_gap(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS
     columns leave those out, so that nothing stored later can change them.
     """
     catalog = Catalog.of(spark, source)
-    probes = with_order_state(catalog, daily_cutoffs(catalog.batches, as_of))
+    probes = materialized(with_order_state(catalog, daily_cutoffs(catalog.batches, as_of)))
     return with_stable_gap(catalog, probes).select(*PROBE, "window_start", *STABLE_COLUMNS)
 
 
@@ -105,7 +116,7 @@ def estimate_error_backtest(
 
 def daily_state(catalog: Catalog, as_of: datetime) -> DataFrame:
     """Both devices' state at every replayed day, written down for repeated use."""
-    return materialized(with_daily_state(catalog, daily_cutoffs(catalog.batches, as_of)))
+    return materialized(with_device_state(catalog, daily_cutoffs(catalog.batches, as_of)))
 
 
 def usable_fallback_gap() -> Column:
@@ -115,29 +126,28 @@ def usable_fallback_gap() -> Column:
 
 def with_stable_gap(catalog: Catalog, probes: DataFrame) -> DataFrame:
     """Add ``window_start`` and ``STABLE_COLUMNS`` to distinct probes with their order state."""
+    earliest = shifted("cutoff", -STABLE_WINDOW)
     settled = shifted(F.coalesce("last_order_at", "start_date"), SETTLING_TIME)
-    probes = probes.withColumn(
-        "window_start", F.greatest(settled, shifted("cutoff", -STABLE_WINDOW))
-    )
-    beer = window_join(
-        catalog.pill_readings,
-        "time_utc",
-        probes.select(*PROBE, PILL_ID, CONTROLLER_ID, "window_start"),
-        ("window_start", "cutoff"),
-        {"device_id": PILL_ID},
-        width=STABLE_WINDOW // 2,
-    )
+    probes = probes.withColumn("window_start", F.greatest(settled, earliest))
+    windows = probes.select(*PROBE, PILL_ID, CONTROLLER_ID, "window_start")
+
+    def nearby(readings: DataFrame, device: str) -> DataFrame:
+        widest = (shifted(earliest, -PAIR_REACH), shifted("cutoff", PAIR_REACH))
+        return near_windows(readings, "time_utc", windows, widest, {"device_id": device}, width)
+
+    span, width = ("window_start", "cutoff"), STABLE_WINDOW // 2
+    pills = nearby(catalog.pill_readings, PILL_ID)
+    beer = window_join(pills, "time_utc", windows, span, {"device_id": PILL_ID}, width)
     in_time = F.col("controller_time") <= F.col("cutoff")
-    figures = (
-        F.count("*"),
-        F.avg("gap_c"),
-        F.count_if(in_time),
-        F.avg(F.when(in_time, F.col("gap_c"))),
-    )
     gaps = (
-        simultaneous_pairs(beer, catalog.controller_readings)
+        simultaneous_pairs(beer, nearby(catalog.controller_readings, CONTROLLER_ID))
         .groupBy(*PROBE)
-        .agg(*named(dict(zip(STABLE_COLUMNS, figures, strict=True))))
+        .agg(
+            F.count("*").alias("stable_gap_points"),
+            F.avg("gap_c").alias("stable_gap_c"),
+            F.count_if(in_time).alias("strict_gap_points"),
+            F.avg(F.when(in_time, F.col("gap_c"))).alias("strict_gap_c"),
+        )
     )
     return probes.join(gaps, PROBE, "left").fillna(0, ["stable_gap_points", "strict_gap_points"])
 
@@ -147,99 +157,102 @@ def with_fallback_gap(
 ) -> DataFrame:
     """Add ``FALLBACK_COLUMNS`` to probes with device state; they are valid where ``needed``.
 
-    The window ends at the pill's latest reading, so every cutoff after a pill's death asks about
-    the same window. Each window is summarised once. Only one thing still depends on the cutoff:
-    whether the controller's first reading after the window is known yet and has taken over the
-    last few points. Both outcomes are summarised, and each cutoff picks its own.
+    Windows overlap, and every cutoff after a pill's death asks about the same one. So readings are
+    matched once and summarised between the windows' edges, and each probe pools a few summaries.
     """
-    rigs = (
-        catalog.batches.groupBy(PILL_ID, CONTROLLER_ID).agg(F.min("batch_id").alias("rig")).dropna()
+    devices = [PILL_ID, CONTROLLER_ID]
+    rigs = catalog.batches.groupBy(*devices).agg(F.min("batch_id").alias("rig"))
+    asked = state if needed is None else state.where(needed)
+    windows = lookup(asked.dropna(subset=["pill_at", "target_c"]), rigs, devices, "inner").select(
+        *PROBE,
+        "rig",
+        *devices,
+        target_level("target_c").alias("level"),
+        shifted("pill_at", -FALLBACK_WINDOW).alias("opens_at"),
+        "pill_at",
     )
-    probes = lookup(
-        state, rigs, [PILL_ID, CONTROLLER_ID]
-    ).withColumn("level", target_level("target_c"))
-    window = ["rig", "level", "pill_at"]
-    asked = (probes if needed is None else probes.where(needed)).dropna(subset=window)
-    windows = asked.select(*window).distinct()
-    opens_at = shifted("pill_at", -FALLBACK_WINDOW)
-    rigs_asked = asked.groupBy("rig", PILL_ID, CONTROLLER_ID).agg(
-        F.min(opens_at).alias("asked_from"), F.max("pill_at").alias("asked_through")
+    span, on = ("opens_at", "pill_at"), {"piece_rig": "rig", "piece_level": "level"}
+    not_known_yet = is_true(F.col("known_at") > F.col("cutoff"))
+    gaps = (
+        window_join(_steady_pieces(catalog, windows), "at", windows, span, on, width=DAY)
+        .where((F.col("previous_at") >= F.col("opens_at")) & (F.col("stand_in") == not_known_yet))
+        .withColumn("mean_c", pooled_mean(F.col("gaps"), Window.partitionBy(*PROBE)))
+        .groupBy(*PROBE)
+        .agg(
+            F.sum("points").alias("fallback_gap_points"),
+            F.max("mean_c").alias("fallback_gap_c"),
+            pooled_deviation(F.col("gaps"), F.col("mean_c")).alias("fallback_gap_sd"),
+        )
     )
+    return state.join(gaps, PROBE, "left").fillna({"fallback_gap_points": 0})
 
-    pending = is_true(F.col("known_at") > F.col("pill_at"))
-    stand_in = F.col("stand_in")
 
-    def figures(counts: Column) -> Column:
-        gap = F.when(counts, F.col("gap_c"))
-        values = (F.count_if(counts), F.avg(gap), F.stddev_samp(gap))
-        return F.struct(*named(dict(zip(FALLBACK_COLUMNS, values, strict=True))))
+def _steady_pieces(catalog: Catalog, windows: DataFrame) -> DataFrame:
+    """The gaps of the steady pill readings, in pieces that no window takes only a part of.
 
-    on = {"point_rig": "rig", "point_level": "level"}
-    summaries = (
-        window_join(
-            _steady_matches(catalog, rigs_asked), "at", windows, (opens_at, "pill_at"), on, DAY // 2
-        )
-        .where((F.col("previous_at") >= opens_at) & (pending | ~stand_in))
-        .groupBy(*window)
+    A reading is matched to the nearest controller reading. If that one lies beyond an edge, it is
+    only ``known_at`` its own time, and a second piece offers the earlier one as a ``stand_in``.
+    """
+    kind, tick = F.col("kind"), F.col("tick")
+    at = F.timestamp_micros(floor_div(tick, len(_Moment))).alias("at")
+    air = F.when(kind == _Moment.CHAMBER, F.struct(at, "temperature_c", "level"))
+    edge = F.when(kind.isin(_Moment.OPENING, _Moment.CLOSING), at)
+    neighbours = {
+        "previous": Previous(F.when(kind == _Moment.BEER, F.struct(at, "temperature_c"))),
+        "before": Previous(air),
+        "after": Following(air),
+        "last_edge": Previous(edge),
+        "next_edge": Following(edge),
+    }
+    days = every(len(_Moment) * DAY)
+    swept = along(_rig_timelines(catalog, windows), ["rig"], tick, neighbours, slicer=days)
+
+    beer_c, before, after = F.col("temperature_c"), F.col("before"), F.col("after")
+    is_steady = F.abs(beer_c - F.col("previous.temperature_c")) < STEADY_BELOW_C
+    looks_ahead = after_is_nearer(at, before, after)
+    known_at = F.when(looks_ahead & (after["at"] > F.col("next_edge")), after["at"])
+    choices = F.when(known_at.isNull(), F.lit([False])).otherwise(F.lit([False, True]))
+    match = F.when(looks_ahead & ~F.col("stand_in"), after).otherwise(before)
+    piece = {
+        "piece_rig": "rig",
+        "piece_level": match["level"],
+        "known_at": known_at,
+        "crosses_edge": F.col("previous.at") < F.col("last_edge"),
+    }
+    return (
+        swept.where((kind == _Moment.BEER) & is_steady)
+        .withColumn("stand_in", F.explode(choices))
+        .groupBy(*named(piece), "stand_in", "last_edge", "next_edge")
         .agg(
-            F.max("known_at").alias("final_from"),
-            figures(stand_in | ~pending).alias("provisional"),
-            figures(~stand_in).alias("final"),
+            F.min("previous.at").alias("previous_at"),
+            F.max(at).alias("at"),
+            F.count("*").alias("points"),
+            moments(beer_c - match["temperature_c"]).alias("gaps"),
         )
     )
-    too_early = F.col("cutoff") < F.col("final_from")
-    chosen = F.when(too_early, F.col("provisional")).otherwise(F.col("final"))
-    return (
-        probes.join(summaries, window, "left")
-        .select(*state.columns, *named({name: chosen[name] for name in FALLBACK_COLUMNS}))
-        .withColumn("fallback_gap_points", count_or_zero("fallback_gap_points"))
-    )
 
 
-def _steady_matches(catalog: Catalog, rigs: DataFrame) -> DataFrame:
-    """The steady pill readings of each rig, a pill and controller used together, with their gap.
+def _rig_timelines(catalog: Catalog, windows: DataFrame) -> DataFrame:
+    """Per rig, a pill and controller used together: their readings and its windows' edges."""
 
-    A reading is matched to the nearest controller reading. If that one comes later, it is only
-    ``known_at`` its own time, and a second row offers the earlier one as a ``stand_in``.
-    """
+    def moments_of(rows: DataFrame, kind: _Moment, time: str, *values: Column | str) -> DataFrame:
+        tick = F.unix_micros(time) * len(_Moment) + kind.value
+        return rows.select("rig", F.lit(kind.value).alias("kind"), tick.alias("tick"), *values)
+
+    rigs = windows.groupBy("rig", PILL_ID, CONTROLLER_ID).agg(
+        F.min("opens_at").alias("asked_from"), F.max("pill_at").alias("asked_through")
+    )
     asked, always = ("asked_from", "asked_through"), (F.lit(None).cast("timestamp"),) * 2
-    at, tick = F.col("time_utc").alias("at"), F.unix_micros("time_utc") * 2
     beer = period_join(catalog.pill_readings, "time_utc", rigs, asked, {"device_id": PILL_ID})
     chamber = period_join(
         catalog.controller_readings, "time_utc", rigs, always, {"device_id": CONTROLLER_ID}
     )
     level = target_level("target_temperature_c").alias("level")
-    timeline = union_all(
+    return union_all(
         [
-            chamber.select(
-                "rig", tick.alias("tick"), F.struct(at, "temperature_c", level).alias("air")
-            ),
-            beer.select(
-                "rig", (tick + 1).alias("tick"), F.struct(at, "temperature_c").alias("beer")
-            ),
+            moments_of(windows, _Moment.OPENING, "opens_at"),
+            moments_of(chamber, _Moment.CHAMBER, "time_utc", "temperature_c", level),
+            moments_of(beer, _Moment.BEER, "time_utc", "temperature_c"),
+            moments_of(windows, _Moment.CLOSING, "pill_at"),
         ]
     )
-    neighbours = {
-        "previous": Previous("beer"),
-        "before": Previous("air"),
-        "after": Following("air"),
-    }
-    before, after = F.col("before"), F.col("after")
-    looks_ahead = after_is_nearer("beer.at", before, after)
-    matches = F.when(looks_ahead, F.array(after, before)).otherwise(F.array(before))
-    return (
-        along(timeline, ["rig"], F.col("tick"), neighbours, width=2 * DAY)
-        .where(
-            F.abs(F.col("beer.temperature_c") - F.col("previous.temperature_c")) < STEADY_BELOW_C
-        )
-        .select("*", F.posexplode(matches).alias("choice", "match"))
-        .select(
-            F.col("rig").alias("point_rig"),
-            F.col("match.level").alias("point_level"),
-            "beer.at",
-            F.col("previous.at").alias("previous_at"),
-            (F.col("beer.temperature_c") - F.col("match.temperature_c")).alias("gap_c"),
-            F.when(looks_ahead, after["at"]).alias("known_at"),
-            (F.col("choice") == 1).alias("stand_in"),
-        )
-    )

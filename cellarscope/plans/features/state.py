@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,41 +22,51 @@ from cellarscope.operators.ordered import Following, Previous, Total
 from cellarscope.plans.batches import PROBE, daily_cutoffs, scheduled_runs
 from cellarscope.settings import DEFAULT_AS_OF
 from cellarscope.sources.catalog import Catalog, Source
-from cellarscope.sources.sensors import CONTROLLER_ID, PILL_ID
+from cellarscope.sources.sensors import (
+    CONTROLLER,
+    PILL,
+    PILL_ID,
+    SENSORS,
+    Sensor,
+    all_readings,
+    one_row_per_sensor,
+)
 
 # What a device's latest reading is called once it stands beside the other device's.
-PILL_STATE = {"pill_at": "time_utc", "gravity_sg": "gravity_sg", "pill_temp_c": "temperature_c"}
-CONTROLLER_STATE = {
-    "controller_at": "time_utc",
-    "controller_temp_c": "temperature_c",
-    "target_c": "target_temperature_c",
+STATE = {
+    PILL: {"pill_at": "time_utc", "gravity_sg": "gravity_sg", "pill_temp_c": "temperature_c"},
+    CONTROLLER: {
+        "controller_at": "time_utc",
+        "controller_temp_c": "temperature_c",
+        "target_c": "target_temperature_c",
+    },
 }
 
+# Values that a reading without them does not erase.
+STICKY = {PILL: ("battery_percent",), CONTROLLER: ()}
+
 
 def latest_readings_as_of(
     spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
     """Each batch's latest pill and controller values, and their age, at every scheduled run."""
     catalog = Catalog.of(spark, source)
-    pill = _state_per_run(catalog.pill_readings, PILL_ID, PILL_STATE, as_of, ["battery_percent"])
-    controller = _state_per_run(catalog.controller_readings, CONTROLLER_ID, CONTROLLER_STATE, as_of)
-    return (
-        scheduled_runs(catalog.batches, as_of)
-        .join(pill, [PILL_ID, "run"], "left")
-        .join(controller, [CONTROLLER_ID, "run"], "left")
-        .select(
-            "batch_id",
-            "run_at",
-            hours_between("start_date", "run_at").alias("hours_since_start"),
-            "gravity_sg",
-            "pill_temp_c",
-            hours_between("pill_at", "run_at").alias("pill_stale_hours"),
-            "battery_percent",
-            "controller_temp_c",
-            "target_c",
-            hours_between("controller_at", "run_at").alias("controller_stale_hours"),
-            (F.col("pill_temp_c") - F.col("controller_temp_c")).alias("temp_difference_c"),
-        )
+    runs = scheduled_runs(catalog.batches, as_of)
+    for sensor in SENSORS:
+        states = _state_per_run(catalog, sensor, as_of)
+        runs = runs.join(states, [sensor.batch_column, "run"], "left")
+    return runs.select(
+        "batch_id",
+        "run_at",
+        hours_between("start_date", "run_at").alias("hours_since_start"),
+        "gravity_sg",
+        "pill_temp_c",
+        hours_between("pill_at", "run_at").alias("pill_stale_hours"),
+        "battery_percent",
+        "controller_temp_c",
+        "target_c",
+        hours_between("controller_at", "run_at").alias("controller_stale_hours"),
+        (F.col("pill_temp_c") - F.col("controller_temp_c")).alias("temp_difference_c"),
     )
 
 
@@ -75,58 +86,41 @@ def attenuation_abv(
     )
 
 
-def with_pill_state(
-    catalog: Catalog, probes: DataFrame, at: str, every_day: bool = False
+def with_device_state(
+    catalog: Catalog, probes: DataFrame, at: str = "cutoff", sensors: Sequence[Sensor] = SENSORS
 ) -> DataFrame:
-    """Add ``PILL_STATE``, the last known ``battery_percent`` and the ``pill_points`` so far."""
-    seen = as_of_join(
-        probes,
-        PILL_ID,
-        at,
-        Events(catalog.pill_readings),
-        every_day,
-        latest=Previous(F.struct(*named(PILL_STATE))),
-        battery_percent=Previous("battery_percent"),
-        pill_points=Total(F.lit(1)),
-    )
-    return seen.select("*", "latest.*").drop("latest")
-
+    """Add to distinct probes what the sensors of their batch had reported by then.
 
-def with_controller_state(
-    catalog: Catalog, probes: DataFrame, at: str, every_day: bool = False
-) -> DataFrame:
-    """Add ``CONTROLLER_STATE`` and the ``controller_points`` so far."""
+    That is each sensor's ``STATE``, its ``STICKY`` values and the ``<sensor>_points`` so far.
+    """
+    device = F.concat("sensor", "device_id")
+    readings = Events(all_readings(catalog.read, sensors).withColumn("device", device), "device")
+    measures = dict.fromkeys(measure for sensor in sensors for measure in STATE[sensor].values())
     seen = as_of_join(
-        probes,
-        CONTROLLER_ID,
+        one_row_per_sensor(probes, sensors).withColumn("device", device),
+        "device",
         at,
-        Events(catalog.controller_readings),
-        every_day,
-        latest=Previous(F.struct(*named(CONTROLLER_STATE))),
-        controller_points=Total(F.lit(1)),
+        readings,
+        latest=Previous(F.struct(*measures)),
+        points=Total(F.lit(1)),
+        **{name: Previous(name) for sensor in sensors for name in STICKY[sensor]},
     )
-    return seen.select("*", "latest.*").drop("latest")
 
+    def state_of(sensor: Sensor) -> list[Column]:
+        values = {name: f"latest.{measure}" for name, measure in STATE[sensor].items()}
+        values |= {f"{sensor.name}_points": "points", **{name: name for name in STICKY[sensor]}}
+        own = F.col("sensor") == sensor.name
+        return named({name: F.max(F.when(own, F.col(value))) for name, value in values.items()})
 
-def with_daily_state(catalog: Catalog, cutoffs: DataFrame) -> DataFrame:
-    """Add both devices' state to daily cutoffs. The two lookups run side by side."""
-    pill = with_pill_state(catalog, cutoffs, "cutoff", every_day=True)
-    asked = cutoffs.select(*PROBE, CONTROLLER_ID)
-    controller = with_controller_state(catalog, asked, "cutoff", every_day=True)
-    return pill.join(controller.drop(CONTROLLER_ID), PROBE)
+    return seen.groupBy(*probes.columns).agg(*chain.from_iterable(map(state_of, sensors)))
 
 
 def with_current_state(catalog: Catalog, batches: DataFrame, as_of: datetime) -> DataFrame:
     """Add both devices' state at one ``cutoff`` for all, which a plain aggregate can answer."""
-
-    def latest(readings: DataFrame, device: str, state: dict[str, str], *sticky: str) -> DataFrame:
-        known = readings.where(F.col("time_utc") <= instant(as_of))
-        return known.groupBy(F.col("device_id").alias(device)).agg(*_latest(state, sticky))
-
-    pill = latest(catalog.pill_readings, PILL_ID, PILL_STATE, "battery_percent")
-    controller = latest(catalog.controller_readings, CONTROLLER_ID, CONTROLLER_STATE)
-    both = batches.join(pill, PILL_ID, "left").join(controller, CONTROLLER_ID, "left")
-    return both.withColumn("cutoff", instant(as_of))
+    for sensor in SENSORS:
+        latest = _known_readings(catalog, sensor, as_of).groupBy(sensor.batch_column)
+        batches = batches.join(latest.agg(*_latest(sensor)), sensor.batch_column, "left")
+    return batches.withColumn("cutoff", instant(as_of))
 
 
 def pill_curve_ends(catalog: Catalog, cutoffs: DataFrame, values: Sequence[str]) -> DataFrame:
@@ -141,7 +135,6 @@ def pill_curve_ends(catalog: Catalog, cutoffs: DataFrame, values: Sequence[str])
         PILL_ID,
         "cutoff",
         Events(catalog.pill_readings.dropna(subset=list(values))),
-        every_day=True,
         before=Previous(point),
         after=Following(point),
     )
@@ -160,30 +153,30 @@ def pill_curve_ends(catalog: Catalog, cutoffs: DataFrame, values: Sequence[str])
     return around.withColumns(ends).select(*PROBE, "start_date", *named(since_start))
 
 
-def _latest(state: dict[str, str], sticky: Sequence[str]) -> list[Column]:
-    newest = {name: F.max_by(value, "time_utc") for name, value in state.items()}
-    return named(newest | {name: latest_known(name) for name in sticky})
+def _known_readings(catalog: Catalog, sensor: Sensor, as_of: datetime) -> DataFrame:
+    is_known = F.col("device_id").isNotNull() & (F.col("time_utc") <= instant(as_of))
+    readings = catalog.read(sensor.readings).where(is_known)
+    return readings.withColumnRenamed("device_id", sensor.batch_column)
 
 
-def _state_per_run(
-    readings: DataFrame,
-    device: str,
-    state: dict[str, str],
-    as_of: datetime,
-    sticky: Sequence[str] = (),
-) -> DataFrame:
-    """A device's state at every run from its first reading on; ``sticky`` values outlive nulls.
+def _latest(sensor: Sensor) -> list[Column]:
+    newest = {name: F.max_by(measure, "time_utc") for name, measure in STATE[sensor].items()}
+    return named(newest | {name: latest_known(name) for name in STICKY[sensor]})
+
+
+def _state_per_run(catalog: Catalog, sensor: Sensor, as_of: datetime) -> DataFrame:
+    """A device's state at every run from its first reading on.
 
     Runs are the same for all batches, so readings shrink to one row per run before any shuffle.
     """
     per_run = (
-        readings.where(F.col("device_id").isNotNull() & (F.col("time_utc") <= instant(as_of)))
-        .groupBy(F.col("device_id").alias(device), run_at_or_after("time_utc").alias("run"))
-        .agg(*_latest(state, sticky))
+        _known_readings(catalog, sensor, as_of)
+        .groupBy(sensor.batch_column, run_at_or_after("time_utc").alias("run"))
+        .agg(*_latest(sensor))
     )
-    runs = Window.partitionBy(device).orderBy("run")
+    runs = Window.partitionBy(sensor.batch_column).orderBy("run")
     holds_through = F.coalesce(F.lead("run").over(runs) - 1, run_at_or_before(instant(as_of)))
-    carried = {name: F.last(name, ignorenulls=True).over(runs) for name in sticky}
+    carried = {name: F.last(name, ignorenulls=True).over(runs) for name in STICKY[sensor]}
     return (
         per_run.withColumns({"holds_through": holds_through, **carried})
         .withColumn("run", F.explode(count_up(F.col("run"), F.col("holds_through"))))

@@ -1,70 +1,13 @@
-"""Audits of the stored tables. Parquet enforces no constraints, so they are checked here."""
-
-from collections.abc import Iterator
-from dataclasses import dataclass
+"""How much the stored tables hold, and whether their files still have the declared columns."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cellarscope.functions.columns import count_or_zero, is_true, named
+from cellarscope.functions.columns import named
 from cellarscope.operators.keyed import union_all
-from cellarscope.operators.sizing import lookup
-from cellarscope.plans.batches import is_active
-from cellarscope.sources import schemas
 from cellarscope.sources.catalog import Catalog, Source
 from cellarscope.sources.schemas import STORED_TABLES, TableSpec
-from cellarscope.sources.sensors import CONTROLLER_ID, PILL_ID, SENSORS
-
-# Columns that must be filled, beyond each table's id.
-REQUIRED = {
-    schemas.DEVICES: ("device_name", "device_type"),
-    schemas.RECIPES: ("name",),
-    schemas.YEASTS: ("name",),
-    schemas.BATCHES: ("start_date",),
-    schemas.PILL_READINGS: ("time_utc",),
-    schemas.CONTROLLER_READINGS: ("time_utc",),
-    schemas.CONTROL_LOG: ("action",),
-}
-
-# Columns that hold another table's id.
-REFERENCES = {
-    schemas.BATCHES: {
-        PILL_ID: schemas.DEVICES,
-        CONTROLLER_ID: schemas.DEVICES,
-        "recipe_id": schemas.RECIPES,
-    },
-    schemas.PILL_READINGS: {"device_id": schemas.DEVICES},
-    schemas.CONTROLLER_READINGS: {"device_id": schemas.DEVICES},
-    schemas.PHASE_LOG: {"batch_id": schemas.BATCHES},
-    schemas.CONTROL_LOG: {"device_id": schemas.DEVICES},
-}
-
-RULE = ["kind", "table_name", "column_name"]
-
-# ``rows`` exceeds 1 only where the offence is that several rows have this id.
-VIOLATIONS = TableSpec(
-    "constraint_violations",
-    (*RULE, "row_id"),
-    "kind string, table_name string, column_name string, row_id string, rows bigint",
-)
-
-
-@dataclass(frozen=True)
-class Rule:
-    """A named constraint, and the ``row_id`` and ``rows`` that break it."""
-
-    kind: str
-    table: TableSpec
-    column: str
-    offenders: DataFrame
-
-    @property
-    def name(self) -> Column:
-        parts = (self.kind, self.table.name, self.column)
-        return F.struct(
-            *(F.lit(part).alias(field) for part, field in zip(parts, RULE, strict=True))
-        )
 
 
 def table_row_counts(spark: SparkSession, source: Source) -> DataFrame:
@@ -78,25 +21,6 @@ def table_row_counts(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def constraint_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """Check every key, null, reference and value rule; write the offenders, return the counts."""
-    catalog = Catalog.of(spark, source)
-    rules = list(_rules({spec: catalog.read(spec) for spec in STORED_TABLES}))
-    found = union_all(rule.offenders.withColumn("rule", rule.name) for rule in rules)
-    written = catalog.table(VIOLATIONS).replace(
-        found.select("rule.*", "row_id", "rows").hint("rebalance")
-    )
-
-    names = F.array(*(rule.name for rule in rules))
-    own = F.filter(names, lambda name: name["table_name"] == F.col("table_name"))
-    return (
-        table_row_counts(spark, catalog)
-        .select(F.inline(own), F.col("row_count").alias("checked"))
-        .join(written.groupBy(*RULE).agg(F.sum("rows").alias("violations")), RULE, "left")
-        .withColumn("violations", count_or_zero("violations"))
-    )
-
-
 def stored_schema_conformance(spark: SparkSession, source: Source) -> DataFrame:
     """Compare the stored tables' files with their declared schemas, column by column.
 
@@ -142,51 +66,3 @@ def _conformance(catalog: Catalog, spec: TableSpec) -> DataFrame:
 
     findings = F.array(*map(finding, declared | found))
     return rows.agg(findings.alias("findings")).select(F.inline("findings"))
-
-
-def _rules(tables: dict[TableSpec, DataFrame]) -> Iterator[Rule]:
-    def rule(
-        kind: str, spec: TableSpec, name: str, offenders: DataFrame, rows: Column | None = None
-    ) -> Rule:
-        row_id = F.col(spec.id_column).cast("string").alias("row_id")
-        count = (F.lit(1) if rows is None else rows).cast("long").alias("rows")
-        return Rule(kind, spec, name, offenders.select(row_id, count))
-
-    for spec, rows in tables.items():
-        yield rule(
-            "unique", spec, spec.id_column, _repeated(rows, [spec.id_column]), F.col("count")
-        )
-        for name in (spec.id_column, *REQUIRED.get(spec, ())):
-            yield rule("not_null", spec, name, rows.where(F.isnull(name)))
-        for name, parent in REFERENCES.get(spec, {}).items():
-            ids = tables[parent].select(F.col(parent.id_column).alias(name))
-            yield rule("linked", spec, name, rows.where(F.isnull(name)))
-            yield rule(
-                "refers", spec, name, lookup(rows.where(F.isnotnull(name)), ids, name, "left_anti")
-            )
-
-    for sensor in SENSORS:
-        yield rule(
-            "unique",
-            sensor.readings,
-            "time_utc",
-            _sharing(tables[sensor.readings], ["device_id", "time_utc"]),
-        )
-    known_type = is_true(F.col("device_type").isin(*(sensor.device_type for sensor in SENSORS)))
-    yield rule(
-        "allowed", schemas.DEVICES, "device_type", tables[schemas.DEVICES].where(~known_type)
-    )
-    yield rule(
-        "one_active",
-        schemas.BATCHES,
-        PILL_ID,
-        _sharing(tables[schemas.BATCHES].where(is_active()), [PILL_ID]),
-    )
-
-
-def _repeated(rows: DataFrame, key: list[str]) -> DataFrame:
-    return rows.dropna(subset=key).groupBy(*key).count().where(F.col("count") > 1)
-
-
-def _sharing(rows: DataFrame, key: list[str]) -> DataFrame:
-    return lookup(rows, _repeated(rows, key), key, "left_semi")

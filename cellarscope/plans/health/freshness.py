@@ -18,6 +18,7 @@ from cellarscope.operators.sizing import lookup
 from cellarscope.plans.batches import PROBE, daily_cutoffs, readings_since_start
 from cellarscope.settings import DEFAULT_AS_OF
 from cellarscope.sources.catalog import Catalog, Source
+from cellarscope.sources.files import materialized
 from cellarscope.sources.sensors import PILL, all_readings
 
 DEVICE = ["sensor", "device_id"]
@@ -46,34 +47,39 @@ def run_slot_coverage(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def visibility_gap(spark: SparkSession, source: Source) -> DataFrame:
-    """Per device and storing run, how far behind an analysis would be if it read too early."""
+    """Per device and storing run, how far behind an analysis would be if it read too early.
+
+    Few runs bring late rows, and only the readings of those are looked at a second time.
+    """
     run = [*DEVICE, "fetched_at"]
     readings = all_readings(Catalog.of(spark, source).read).dropna(subset=["fetched_at"])
     earlier_runs = (
         Window.partitionBy(*DEVICE).orderBy("fetched_at").rowsBetween(Window.unboundedPreceding, -1)
     )
-    horizons = (
+    runs = materialized(
         readings.groupBy(*run)
-        .agg(F.max("time_utc").alias("newest"))
-        .select(*run, F.max("newest").over(earlier_runs).alias("newest_before"))
-    )
-    return (
-        lookup(readings, horizons, run, "inner")
-        .groupBy(*run)
         .agg(
             F.count("*").alias("stored_rows"),
-            F.max("newest_before").alias("newest_before"),
-            F.max(F.greatest("time_utc", "newest_before")).alias("newest_after"),
-            F.count_if(F.col("time_utc") < F.col("newest_before")).alias("late_rows"),
-        )
-        .select(
-            *run,
-            "stored_rows",
-            "newest_before",
-            "newest_after",
-            hours_between("newest_before", "newest_after").alias("gap_hours"),
-            "late_rows",
+            F.min("time_utc").alias("oldest"),
+            F.max("time_utc").alias("newest"),
         )
+        .withColumn("newest_before", F.max("newest").over(earlier_runs))
+    )
+    horizon = F.col("newest_before")
+    with_late_rows = materialized(runs.where(F.col("oldest") < horizon).select(*run, horizon))
+    late = (
+        lookup(readings, with_late_rows, run, "inner")
+        .groupBy(*run)
+        .agg(F.count_if(F.col("time_utc") < horizon).alias("late_rows"))
+    )
+    newest_after = F.greatest("newest", horizon)
+    return runs.join(late, run, "left").select(
+        *run,
+        "stored_rows",
+        "newest_before",
+        newest_after.alias("newest_after"),
+        hours_between(horizon, newest_after).alias("gap_hours"),
+        count_or_zero("late_rows").alias("late_rows"),
     )
 
 

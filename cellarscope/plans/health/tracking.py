@@ -1,74 +1,19 @@
 """How closely each controller holds its target once ramps and opened doors are left out."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarscope.functions.columns import named
-from cellarscope.operators.sizing import lookup, split_by_group_size
+from cellarscope.operators.clipping import ClippingRule, clipped_statistics
 from cellarscope.sources.catalog import Catalog, Source
-from cellarscope.sources.files import materialized
-
-MAX_PASSES = 10
-MAX_DEVIATIONS = 3
-
-# Keeps rounding error from discarding the values of a controller that never varies.
-SLACK_C = 1e-6
 
-# Sets columns to sums over the rows of each row's device.
-AttachSums = Callable[[DataFrame, dict[str, Column]], DataFrame]
+# The slack keeps rounding error from discarding the values of a controller that never varies.
+OUTLIERS = ClippingRule(deviations=3, slack=1e-6, most_passes=10)
 
 
 def controller_tracking_error(spark: SparkSession, source: Source) -> DataFrame:
-    """Each controller's bias and spread around its target, after repeated three-sigma clipping.
-
-    Equal errors are counted first, which shrinks most devices to a few hundred rows that are
-    clipped in one task. A device with more distinct errors than that allows is clipped by
-    aggregates over the whole cluster instead.
-    """
-    error = (F.col("temperature_c") - F.col("target_temperature_c")).alias("error")
-    readings = Catalog.of(spark, source).controller_readings.select("device_id", error).dropna()
-    errors = materialized(readings.groupBy("device_id", "error").agg(F.count("*").alias("weight")))
-    ordinary, oversized = split_by_group_size(errors, "device_id")
-    clipped = _clip(ordinary, _sums_by_window)
-    return clipped if oversized is None else clipped.unionByName(_clip(oversized, _sums_by_join))
-
-
-def _sums_by_window(rows: DataFrame, terms: dict[str, Column]) -> DataFrame:
-    device = Window.partitionBy("device_id")
-    return rows.withColumns({name: F.sum(term).over(device) for name, term in terms.items()})
-
-
-def _sums_by_join(rows: DataFrame, terms: dict[str, Column]) -> DataFrame:
-    sums = rows.groupBy("device_id").agg(
-        *named({name: F.sum(term) for name, term in terms.items()})
+    """Each controller's bias and spread around its target, after repeated three-sigma clipping."""
+    error = F.col("temperature_c") - F.col("target_temperature_c")
+    errors = Catalog.of(spark, source).controller_readings.withColumn("error_c", error)
+    return clipped_statistics(errors, "device_id", "error_c", OUTLIERS).withColumnsRenamed(
+        {"mean": "bias_c", "deviation": "spread_c", "passes": "rounds"}
     )
-    return lookup(rows.drop(*terms), materialized(sums), "device_id", "inner")
-
-
-def _clip(errors: DataFrame, attach_sums: AttachSums) -> DataFrame:
-    weight, kept = F.col("weight"), F.col("kept_points")
-    bias = F.col("total") / kept
-    spread = F.sqrt(F.try_divide("squares", kept - 1))
-    deviation = F.col("error") - bias
-    stays = spread.isNull() | (F.abs(deviation) <= MAX_DEVIATIONS * spread + SLACK_C)
-    sizes = F.array_append("sizes", kept)
-    counts = {"kept_points": weight, "total": weight * F.col("error")}
-    squares = {"squares": weight * deviation * deviation}
-
-    def describe(rows: DataFrame) -> DataFrame:
-        return attach_sums(attach_sums(rows, counts), squares).withColumn("sizes", sizes)
-
-    # A pass that discards nothing leaves every later pass the same values, so none stops early.
-    rows = describe(errors.withColumn("sizes", F.array().cast("array<long>")))
-    for _ in range(MAX_PASSES):
-        rows = describe(rows.where(stays))
-    return rows.select(
-        "device_id",
-        F.array_max("sizes").alias("points"),
-        kept,
-        bias.alias("bias_c"),
-        spread.alias("spread_c"),
-        (F.size(F.array_distinct("sizes")) - 1).alias("rounds"),
-    ).distinct()

@@ -131,7 +131,6 @@ def _history(
         sensor.batch_column,
         "look_at",
         Events(catalog.read(sensor.readings).dropna(subset=[value, "temperature_c"])),
-        every_day=True,
         before=Previous(reading),
         after=Following(reading),
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellarscope.functions.clock import day_label
-from cellarscope.operators.ordered import Total, along
+from cellarscope.operators.ordered import Total, along, every
 from cellarscope.operators.search import substring_join, with_sort_place
 from cellarscope.operators.sizing import join_side, lookup
 from cellarscope.plans.chat.inbox import LIST_RECIPES, deliveries, option, slash_commands
@@ -51,8 +51,8 @@ def recipe_listing(spark: SparkSession, source: Source) -> DataFrame:
     )
     recipes = with_sort_place(_searchable(catalog), "place", ["folded", "recipe_id"])
     matches = materialized(substring_join(searches, "search_text", recipes, "folded", "place"))
-    ahead = {"ahead": Total(F.lit(1))}
-    ranked = along(matches, ["search_text"], F.col("place"), ahead, width=GROUP_ROWS.get(spark))
+    ahead, slicer = {"ahead": Total(F.lit(1))}, every(GROUP_ROWS.get(spark))
+    ranked = along(matches, ["search_text"], F.col("place"), ahead, slicer=slicer)
     freshness = matches.groupBy("search_text").agg(
         day_label(F.max("last_synced_at")).alias("last_synced")
     )

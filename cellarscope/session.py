@@ -6,28 +6,40 @@ from collections.abc import Mapping
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-# Runtime options that the jobs rely on, whoever built the session.
+# Options without which results would be wrong. They are set on any session that runs a job.
 REQUIRED_OPTIONS = {
     # A JSON object may repeat a key; the last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+# Options that only affect speed. A session that has its own value for one keeps it.
+TUNING_OPTIONS = {
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Unlike the default INT96, this encoding has statistics, so time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A reading compresses to about ten bytes, so even a small file or shuffle is worth splitting.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
 }
 
-PREFERRED_OPTIONS = {
+# Options of the sessions that `build_session` starts.
+START_OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     # Recording the Python call site of every column expression triples planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Jobs and stream steps repeat many stages. These two let them reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the required options to an existing session."""
-    for key, value in REQUIRED_OPTIONS.items():
+    """Apply the required and tuning options to an existing session."""
+    unset = {key: value for key, value in TUNING_OPTIONS.items() if not spark.conf.get(key, None)}
+    for key, value in (REQUIRED_OPTIONS | unset).items():
         spark.conf.set(key, value)
     return spark
 
@@ -39,7 +51,7 @@ def build_session(
     builder = SparkSession.builder.appName("cellarscope")
     if master:
         builder = builder.master(master)
-    return prepare(builder.config(map={**PREFERRED_OPTIONS, **(options or {})}).getOrCreate())
+    return prepare(builder.config(map={**START_OPTIONS, **(options or {})}).getOrCreate())
 
 
 def ship_with_tasks(module_name: str) -> None:

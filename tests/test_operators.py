@@ -7,7 +7,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from cellarscope.functions.clock import DAY, HOUR
+from cellarscope.functions.clock import HOUR
 from cellarscope.operators import asof, intervals, ordered
 from cellarscope.operators.keyed import with_unused_ids
 from cellarscope.operators.medians import exact_median
@@ -110,7 +110,7 @@ def test_stretches_join_up_across_slices(frame, each_plan, max_gap_hours):
 
 def test_a_burst_on_one_key_is_cut_to_the_row_budget(spark, as_if_huge):
     burst = spark.range(4000).select(F.lit("hot").alias("key"), F.col("id").alias(ordered.POSITION))
-    sizes = ordered.sliced(burst, ["key"], DAY).groupBy(ordered.SLICE).count()
+    sizes = ordered.sliced(burst, ["key"]).groupBy(ordered.SLICE).count()
     assert sizes.agg(F.max("count"), F.sum("count")).first() == (40, 4000)
 
 

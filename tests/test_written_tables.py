@@ -14,7 +14,8 @@ from cellarscope.plans.chat.slash_commands import slash_batch_lifecycle, validat
 from cellarscope.plans.chat.stop_summary import stop_batch_summary
 from cellarscope.plans.chat.text_commands import BOT_STATE, text_command_intake
 from cellarscope.plans.health.alerts import sensor_watchdog
-from cellarscope.plans.health.audits import VIOLATIONS, constraint_audit, stored_schema_conformance
+from cellarscope.plans.health.audits import stored_schema_conformance
+from cellarscope.plans.health.constraints import VIOLATIONS, constraint_audit
 from cellarscope.plans.ingest.export import EXPORT, export_listed_readings
 from cellarscope.plans.ingest.sync import sync_recipes
 from cellarscope.plans.ingest.telemetry import ingest_pill_telemetry, merge_revised_readings
