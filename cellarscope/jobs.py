@@ -6,6 +6,7 @@ from cellarscope.plans.analysis import (
     backtest,
     judge,
     messages,
+    model_quality,
     prompts,
     replies,
     scheduled_run,
@@ -90,6 +91,7 @@ JOBS_BY_AREA = {
         orders.set_target_commands,
         orders.confirm_button_actions,
         status.status_requests,
+        status.status_answers,
     ),
     "phases": (
         log.phase_intervals,
@@ -111,7 +113,10 @@ JOBS_BY_AREA = {
         scheduled_run.scheduled_analysis_run,
         backtest.backtest_snapshot,
         backtest.backtest_series,
+        prompts.backtest_prompts,
         backtest.backtest_report,
+        model_quality.backtest_agreement,
+        model_quality.model_reply_audit,
     ),
     "health": (
         alerts.sensor_watchdog,
@@ -132,6 +137,7 @@ JOBS_BY_AREA = {
         curve_fit.fermentation_curve_fit,
         clusters.gravity_curve_clusters,
         phase_classifier.learned_phase_classifier,
+        phase_classifier.learned_phase_verdicts,
         beer_temperature.learned_beer_temperature,
         final_gravity.learned_final_gravity,
     ),

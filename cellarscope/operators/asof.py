@@ -10,7 +10,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cellarscope.functions.clock import DAY, elapsed, floor_div, shifted
+from cellarscope.functions.clock import DAY, elapsed, shifted
 from cellarscope.functions.columns import ColumnOrName, column, is_true, named, stamped
 from cellarscope.operators.keyed import union_all
 from cellarscope.operators.ordered import (
@@ -29,6 +29,9 @@ from cellarscope.operators.sizing import affordable_copies, map_entry, source_by
 # Events take the even ticks of a timeline and probes the odd ones: a probe sees its own instant.
 TICKS_PER_DAY = 2 * DAY
 
+# A slot of 2^31 ticks is about 18 minutes, and 64 slots make a block of about 19 hours.
+SLOT_BITS, BLOCK_BITS = 31, 37
+
 # Finding out where the probes lie pays once the events are this many times larger.
 SPARSE_PROBES_RATIO = 4
 
@@ -73,24 +76,28 @@ def as_of_join(
 
 
 def _around(asked: DataFrame) -> Slicer:
-    """Slices that are either one slot of a day with a probe in it, or a stretch without any.
+    """Slices that are either one slot with a probe in it, or a stretch of a block without any.
 
     A broadcast map holds one bit per slot. Keys share its entries by hash, which only ever makes
-    a slot look wanted. Many probes would fill every slot, so for them a slot is a whole day.
+    a slot look wanted. Very many probes would fill every slot, so for them a block is one slot.
     """
-    by_key = affordable_copies(asked) > 0
-    slot_ticks = TICKS_PER_DAY // (60 if by_key else 1)
-    day = floor_div(F.col("_tick"), TICKS_PER_DAY)
-    slot = floor_div(F.pmod("_tick", F.lit(TICKS_PER_DAY)), slot_ticks).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), slot)
-    entry = (map_entry(day, "_key") if by_key else map_entry(day)).alias("_entry")
-    probe_map = F.broadcast(asked.groupBy(entry).agg(F.bit_or(bit).alias("_slots")))
+    block = F.shiftright("_tick", BLOCK_BITS)
+    if affordable_copies(asked):
+        entry, slot = map_entry(block, "_key"), F.shiftright("_tick", SLOT_BITS).bitwiseAND(63)
+    else:
+        entry, slot = map_entry(block), F.lit(0)
+
+    def shifted_to_slot(bits: int) -> Column:
+        return F.call_function("shiftleft", F.lit(bits).cast("long"), slot.cast("int"))
 
+    own, earlier = shifted_to_slot(1), F.bitwise_not(shifted_to_slot(-1))
+    probe_map = F.broadcast(asked.groupBy(entry.alias("_entry")).agg(F.bit_or(own).alias("_slots")))
     slots = F.coalesce("_slots", F.lit(0))
-    wanted = slots.bitwiseAND(bit) != 0
-    place = 2 * F.bit_count(slots.bitwiseAND(bit - 1)) + wanted.cast("long")
-    marks = {SLICE: day * TICKS_PER_DAY + place * (slot_ticks // 2), WANTED: wanted}
-    return lambda rows: rows.select("*", entry).join(probe_map, "_entry", "left").withColumns(marks)
+    wanted = slots.bitwiseAND(own) != 0
+    place = 2 * F.bit_count(slots.bitwiseAND(earlier)) + wanted.cast("long")
+    number = F.shiftleft(block, BLOCK_BITS) + F.shiftleft(place, SLOT_BITS - 1)
+    marks = {SLICE: number, WANTED: wanted}
+    return lambda rows: rows.join(probe_map, entry == F.col("_entry"), "left").withColumns(marks)
 
 
 def after_is_nearer(at: ColumnOrName, before: Column, after: Column) -> Column:

@@ -6,13 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarscope.functions.columns import ColumnOrName
-from cellarscope.settings import BROADCAST_BYTES, GROUP_ROWS, MEASURE_ABOVE_BYTES
+from cellarscope.settings import BROADCAST_BYTES, GROUP_ROWS
 from cellarscope.sources.files import materialized
 
 # Below this many file bytes per core, a scan leaves cores idle.
 _BYTES_PER_CORE = 16 * 1024 * 1024
 _BYTES_PER_TASK = 128 * 1024
 
+# About what a reading takes in a file. It only decides whether counting rows is worthwhile.
+_BYTES_PER_ROW = 16
+
 MAP_ENTRIES = 2**21
 
 
@@ -67,11 +70,11 @@ def spread(df: DataFrame, key: str) -> DataFrame:
 
 def split_by_group_size(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the keys that fit one task each, and those of the others, if there are any."""
-    spark = df.sparkSession
-    if source_bytes(df) <= MEASURE_ABOVE_BYTES.get(spark):
+    budget = GROUP_ROWS.get(df.sparkSession)
+    if source_bytes(df) <= budget * _BYTES_PER_ROW:
         return df, None
     sizes = df.groupBy(key).agg(F.count("*").alias("_rows"))
-    oversized = materialized(sizes.where(F.col("_rows") > GROUP_ROWS.get(spark)).select(key))
+    oversized = materialized(sizes.where(F.col("_rows") > budget).select(key))
     if oversized.isEmpty():
         return df, None
     return lookup(df, oversized, key, "left_anti"), lookup(df, oversized, key, "left_semi")

@@ -12,13 +12,13 @@ from cellarscope.functions.columns import is_true
 from cellarscope.functions.text import fill, fixed, lines
 from cellarscope.operators.asof import Events, window_ends
 from cellarscope.operators.sizing import lookup
-from cellarscope.plans.analysis.alert_state import SCHEDULED
-from cellarscope.plans.analysis.replies import verdicts
+from cellarscope.plans.analysis.replies import SCHEDULED, verdicts
 from cellarscope.plans.batches import BATCH, PROBE
 from cellarscope.plans.features.control import MIN_STEP_C, with_order_state
 from cellarscope.plans.features.gaps import with_stable_gap
 from cellarscope.plans.features.state import with_device_state
 from cellarscope.plans.features.trends import MIN_RAMP_C_PER_HOUR, RAMP_WINDOW, ramp_per_hour
+from cellarscope.sources import outbox
 from cellarscope.sources.catalog import Catalog, Source
 from cellarscope.sources.files import materialized
 from cellarscope.sources.sensors import CONTROLLER, PILL_ID
@@ -40,11 +40,11 @@ def temperature_eta(spark: SparkSession, source: Source) -> DataFrame:
     Beer that stands still or moves the wrong way gets no estimate rather than an absurd one.
     """
     catalog = Catalog.of(spark, source)
-    return _arrivals(catalog, materialized(_goals(catalog)))
+    return _arrivals(catalog, materialized(_goals(catalog))).drop("cutoff")
 
 
 def target_offers(spark: SparkSession, source: Source) -> DataFrame:
-    """The offer for each target that a scheduled reply leads to, with its confirm button's id.
+    """Queue and return the offer of each target that a scheduled reply leads to, with its button.
 
     No target is ever set unasked: it becomes an order when ``confirm_button_actions`` sees the id.
     """
@@ -61,14 +61,20 @@ def target_offers(spark: SparkSession, source: Source) -> DataFrame:
         ),
         F.coalesce(arrival, F.lit("The beer is not heading there yet.")),
     )
-    return offered.join(_arrivals(catalog, goals), "reply_id").select(
-        "reply_id",
-        "batch_id",
-        "recommended_target_c",
-        "eta_at",
-        fill("settemp|{batch_id}|{target}|{next_phase}", target=target).alias("custom_id"),
-        content.alias("content"),
+    button = fill("settemp|{batch_id}|{target}|{next_phase}", target=target)
+    offers = materialized(
+        offered.join(_arrivals(catalog, goals), "reply_id").select(
+            "reply_id",
+            "batch_id",
+            "cutoff",
+            "recommended_target_c",
+            "eta_at",
+            button.alias("custom_id"),
+            content.alias("content"),
+        )
     )
+    outbox.queue(catalog, "target_offer", offers, "reply_id", "cutoff")
+    return offers.drop("cutoff")
 
 
 def _recommendations(catalog: Catalog, goals: DataFrame) -> DataFrame:
@@ -109,6 +115,7 @@ def _arrivals(catalog: Catalog, goals: DataFrame) -> DataFrame:
     eta_micros = F.try_add(F.unix_micros("cutoff"), F.rint(eta_hours * HOUR).try_cast("long"))
     return recent.select(
         "reply_id",
+        "cutoff",
         "goal_c",
         F.col("latest.value").alias("current_c"),
         rate.alias("rate_c_per_hour"),

@@ -11,12 +11,11 @@ from pyspark.sql import functions as F
 from cellarscope.functions.columns import count_or_zero, differs, is_true
 from cellarscope.operators.ordered import Previous, along
 from cellarscope.operators.sizing import lookup
-from cellarscope.plans.analysis.replies import last_attempts, verdicts
+from cellarscope.plans.analysis.replies import SCHEDULED, last_attempts, verdicts
 from cellarscope.sources.catalog import Catalog, Source
 from cellarscope.sources.files import materialized
 from cellarscope.sources.schemas import BATCHES
 
-SCHEDULED = "cron"
 STATE_COLUMNS = ("current_phase", "last_alert_at", "prep_alerted_for_phase", "last_prep_alert_at")
 
 
@@ -66,9 +65,7 @@ def with_alert_flags(rows: DataFrame) -> DataFrame:
         .withColumn("phase_changed", differs("phase", "phase_before"))
     )
     settles = F.when(F.col("phase_changed") | F.col("proposal").isNotNull(), F.struct("proposal"))
-    announced = F.when(
-        F.isnull("settled"), F.col("prep_alerted_for_phase")
-    ).otherwise(F.col("settled.proposal"))
+    announced = F.nvl2("settled", "settled.proposal", "prep_alerted_for_phase")
     return (
         with_previous(changes, "settled", settles)
         .withColumn("announces", announces(announced))
@@ -82,7 +79,7 @@ def announces(announced: Column) -> Column:
 
 
 def after_verdicts(batches: DataFrame, flagged: DataFrame) -> DataFrame:
-    """The batches after their flagged verdicts, with ``phase_changes`` and ``prep_alerts`` counted."""
+    """The batches after their flagged verdicts, with ``phase_changes`` and ``prep_alerts``."""
     at, changed, announced = F.col("analysis_time"), F.col("phase_changed"), F.col("announces")
     events = flagged.groupBy("batch_id").agg(
         F.max(F.when(changed, F.struct(at, "phase"))).alias("change"),
@@ -92,13 +89,10 @@ def after_verdicts(batches: DataFrame, flagged: DataFrame) -> DataFrame:
         F.count_if(changed).alias("phase_changes"),
         F.count_if(announced).alias("prep_alerts"),
     )
-    untouched = F.isnull("standing")
     state = {
         "current_phase": F.coalesce("change.phase", "current_phase"),
         "last_alert_at": F.coalesce("change.analysis_time", "last_alert_at"),
-        "prep_alerted_for_phase": F.when(untouched, F.col("prep_alerted_for_phase")).otherwise(
-            F.col("standing.proposal")
-        ),
+        "prep_alerted_for_phase": F.nvl2("standing", "standing.proposal", "prep_alerted_for_phase"),
         "last_prep_alert_at": F.coalesce("announced_at", "last_prep_alert_at"),
         "last_verdict_at": F.greatest("verdict_at", "last_verdict_at"),
         "phase_changes": count_or_zero("phase_changes"),

@@ -19,12 +19,14 @@ from cellarscope.functions.clock import (
     instant,
     shifted,
 )
-from cellarscope.functions.columns import count_or_zero, named
+from cellarscope.functions.columns import count_or_zero
 from cellarscope.functions.text import fill, first_filled, lines, truncated
 from cellarscope.operators.intervals import period_join
+from cellarscope.plans.analysis.judge import Model, ask_model
 from cellarscope.plans.analysis.messages import packaging_line, readings_line, stale_warning
-from cellarscope.plans.analysis.replies import last_attempts, read_replies
-from cellarscope.plans.batches import PROBE, batch_devices, daily_cutoffs
+from cellarscope.plans.analysis.prompts import backtest_prompts
+from cellarscope.plans.analysis.replies import REPLAYED, last_attempts, read_replies
+from cellarscope.plans.batches import PROBE, batch_devices, daily_cutoffs, replayed_batches
 from cellarscope.plans.features.control import orders_since_start, with_order_state
 from cellarscope.plans.features.gaps import with_fallback_gap, with_stable_gap
 from cellarscope.plans.features.state import with_device_state
@@ -36,8 +38,6 @@ from cellarscope.sources.files import materialized
 from cellarscope.sources.schemas import TableSpec
 from cellarscope.sources.sensors import all_readings
 
-REPLAYED = "backtest"
-
 SNAPSHOTS = TableSpec(
     "backtest_snapshots",
     ("batch_id", "cutoff", "yeast_id"),
@@ -60,9 +60,7 @@ def backtest_snapshot(
     ``start_override`` replays every batch as if it had been started at that time.
     """
     catalog = Catalog.of(spark, source)
-    batches = catalog.batches
-    if start_override is not None:
-        batches = batches.withColumn("start_date", instant(start_override))
+    batches = replayed_batches(catalog, start_override)
     table = catalog.table(SNAPSHOTS)
     return table.replace(snapshots(catalog, batches, as_of).select(*table.schema.names))
 
@@ -94,81 +92,83 @@ def snapshots(catalog: Catalog, batches: DataFrame, as_of: datetime) -> DataFram
 
 
 def backtest_series(
-    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    source: Source,
+    as_of: datetime = DEFAULT_AS_OF,
+    start_override: datetime | None = None,
 ) -> DataFrame:
-    """The curves that go with the snapshots: per batch and sensor, the points each day adds.
+    """The curves that go with the snapshots: each point under the first cutoff that sees it.
 
-    The curve at a cutoff is the rows up to that cutoff, end to end. Repeating it for every day
-    would grow with the square of a batch's age. Days before the start have negative numbers.
+    The curve at a cutoff is the rows up to that cutoff. Repeating it for every day would grow
+    with the square of a batch's age. Days before the start have negative numbers.
     """
     catalog = Catalog.of(spark, source)
+    begun = replayed_batches(catalog, start_override).where(F.col("start_date") <= instant(as_of))
     last_cutoff = daily_step_at_or_after("start_date", shifted(instant(as_of), 1 - DAY))
-    devices = batch_devices(catalog.batches.where(F.col("start_date") <= instant(as_of)))
-    readings = period_join(
+    cutoff = daily_step_at_or_after("start_date", "time_utc")
+    on = {"sensor": "role", "device_id": "device"}
+    return period_join(
         all_readings(catalog.read),
         "time_utc",
-        devices.withColumnsRenamed({"sensor": "role", "device_id": "device"}),
+        batch_devices(begun).withColumnsRenamed(on),
         (F.lit(None).cast("timestamp"), last_cutoff),
-        {"sensor": "role", "device_id": "device"},
-    )
-    fields = {
-        "t": "time_utc",
-        "sg": "gravity_sg",
-        "temp": "temperature_c",
-        "target": "target_temperature_c",
-    }
-    cutoff = daily_step_at_or_after("start_date", "time_utc")
-    day = days_between("start_date", cutoff).cast("int")
-    return readings.groupBy("batch_id", "sensor", cutoff.alias("cutoff"), day.alias("day")).agg(
-        F.count("*").alias("points"),
-        F.sort_array(F.collect_list(F.struct(*named(fields)))).alias("series"),
+        on,
+    ).select(
+        "batch_id",
+        "sensor",
+        "time_utc",
+        cutoff.alias("cutoff"),
+        days_between("start_date", cutoff).cast("int").alias("day"),
+        "gravity_sg",
+        "temperature_c",
+        "target_temperature_c",
     )
 
 
 def backtest_report(
-    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession,
+    source: Source,
+    as_of: datetime = DEFAULT_AS_OF,
+    start_override: datetime | None = None,
+    model: Model | None = None,
 ) -> DataFrame:
-    """Queue and return one test message per batch and day, from readings and recorded replies."""
+    """Queue and return one test message per batch and day, from readings and recorded replies.
+
+    ``model``, if given, is first asked about the days that have no reply yet.
+    """
     catalog = Catalog.of(spark, source)
-    replies = read_replies(catalog.model_replies.where(F.col("caller") == REPLAYED)).select(
-        "batch_id",
-        "analysis_time",
-        "reply_id",
-        "phase",
-        "next_phase",
-        "reasoning",
-        "ready_to_package",
-    )
-    days = with_device_state(catalog, daily_cutoffs(catalog.batches, as_of, "beer_name"))
-    shown = (
-        "detected_phase",
-        "next_phase",
-        "gravity_sg",
-        "pill_temp_c",
-        "controller_temp_c",
-        "target_c",
-        "pill_is_stale",
-    )
+    if model is not None:
+        ask_model(catalog, model, backtest_prompts(spark, catalog, as_of, start_override), REPLAYED)
+    cutoffs = daily_cutoffs(replayed_batches(catalog, start_override), as_of, "beer_name")
     report = materialized(
-        days.join(
-            last_attempts(replies).withColumnRenamed("analysis_time", "cutoff"), PROBE, "left"
-        )
-        .withColumns(
-            {
-                "detected_phase": F.coalesce("phase", F.lit("unknown")),
-                "pill_is_stale": is_stale("pill_at", "cutoff"),
-            }
-        )
+        with_device_state(catalog, cutoffs)
+        .join(replayed_verdicts(catalog), PROBE, "left")
+        .withColumn("detected_phase", F.coalesce("phase", F.lit("unknown")))
         .select(
             *PROBE,
-            *shown,
+            "detected_phase",
+            "next_phase",
+            "gravity_sg",
+            "pill_temp_c",
+            "controller_temp_c",
+            "target_c",
+            is_stale("pill_at", "cutoff").alias("pill_is_stale"),
             _test_message().alias("content"),
+            outbox.thread_of("batch_id", F.unix_micros("start_date")).alias("replay"),
             (days_between("start_date", "cutoff") + 1).cast("int").alias("seq"),
             (elapsed("cutoff", instant(as_of)) < DAY).alias("is_last"),
         )
     )
-    outbox.queue(catalog, "backtest", report, "batch_id", "cutoff", is_test=True)
-    return report.drop("seq", "is_last")
+    outbox.queue(catalog, "backtest", report, "replay", "cutoff", is_test=True)
+    return report.drop("replay", "seq", "is_last")
+
+
+def replayed_verdicts(catalog: Catalog) -> DataFrame:
+    """What the model last said about each batch at each replayed ``cutoff``."""
+    said = ("phase", "next_phase", "reasoning", "ready_to_package")
+    replies = read_replies(catalog.model_replies.where(F.col("caller") == REPLAYED))
+    newest = last_attempts(replies.select("batch_id", "analysis_time", "reply_id", *said))
+    return newest.withColumnRenamed("analysis_time", "cutoff")
 
 
 def _test_message() -> Column:

@@ -8,9 +8,6 @@ WITH placed AS (
   JOIN {{device_readings}} r ON sensor = role AND device_id = device
   WHERE start_date <= {{as_of}}
 )
-SELECT batch_id, sensor, cutoff, day, count(*) AS points,
-       list({'t': time_utc, 'sg': gravity_sg, 'temp': temperature_c, 'target': target_temperature_c}
-            ORDER BY time_utc) AS series
+SELECT batch_id, sensor, time_utc, cutoff, day, gravity_sg, temperature_c, target_temperature_c
 FROM placed
 WHERE cutoff <= {{as_of}}
-GROUP BY ALL

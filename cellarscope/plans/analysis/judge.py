@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 
 from cellarscope.functions.clock import instant
 from cellarscope.operators.keyed import with_unused_ids
-from cellarscope.plans.analysis.alert_state import SCHEDULED
 from cellarscope.plans.analysis.prompts import build_analysis_prompts
-from cellarscope.plans.analysis.replies import last_attempts, read_replies
+from cellarscope.plans.analysis.replies import SCHEDULED, last_attempts, read_replies
 from cellarscope.plans.analysis.rule_judge import rule_verdicts
 from cellarscope.session import ship_with_tasks
 from cellarscope.settings import DEFAULT_AS_OF
@@ -50,51 +49,43 @@ def model_phase_verdicts(
     if model is None:
         judged = judged.withColumn("by_model", F.lit(None))
     else:
-        ask_model(catalog, model, as_of)
+        ask_model(catalog, model, build_analysis_prompts(spark, catalog, as_of), SCHEDULED)
         answers = replies_of_run(catalog, as_of).dropna(subset=["phase"])
-        judged = judged.join(
-            answers.select("batch_id", verdict.alias("by_model")), "batch_id", "left"
-        )
-    return (
-        judged.select(
-            "batch_id",
-            instant(as_of).alias("analysis_time"),
-            F.when(F.isnull("by_model"), "rules").otherwise("model").alias("judged_by"),
-            F.inline(F.array(F.coalesce("by_model", "by_rules"))),
-        )
-        .withColumnsRenamed({"phase": "detected_phase", "goal_c": "recommended_pill_temp_c"})
-    )
+        by_model = answers.select("batch_id", verdict.alias("by_model"))
+        judged = judged.join(by_model, "batch_id", "left")
+    return judged.select(
+        "batch_id",
+        instant(as_of).alias("analysis_time"),
+        F.when(F.isnull("by_model"), "rules").otherwise("model").alias("judged_by"),
+        F.inline(F.array(F.coalesce("by_model", "by_rules"))),
+    ).withColumnsRenamed({"phase": "detected_phase", "goal_c": "recommended_pill_temp_c"})
 
 
-def ask_model(catalog: Catalog, model: Model, as_of: datetime) -> None:
-    """Send the run's prompts to the model and append its raw replies to ``model_replies``.
+def ask_model(catalog: Catalog, model: Model, prompts: DataFrame, caller: str) -> None:
+    """Send the prompts to the model and append its raw replies to ``model_replies``.
 
-    Batches that have a reply for this run are not asked about again.
+    The model is not asked about a batch and time for which this caller has a reply already.
     """
+    question = ["batch_id", "analysis_time"]
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = pa.array(map(model, batch["prompt"].to_pylist()), pa.string())
-            yield pa.record_batch({"batch_id": batch["batch_id"], "text": texts})
+            yield batch.select(question).append_column("text", texts)
 
-    prompts = build_analysis_prompts(catalog.spark, catalog, as_of).select("batch_id", "prompt")
-    unasked = prompts.join(_raw_replies_of_run(catalog, as_of), "batch_id", "left_anti")
-    answers = materialized(unasked.mapInArrow(ask, "batch_id long, text string").dropna())
-    replies = answers.select(
-        "batch_id",
-        F.lit(SCHEDULED).alias("caller"),
-        instant(as_of).alias("analysis_time"),
+    table = catalog.table(MODEL_REPLIES)
+    answered = table.read().where(F.col("caller") == caller)
+    unasked = prompts.select(*question, "prompt").join(answered, question, "left_anti")
+    answers = unasked.mapInArrow(ask, "batch_id long, analysis_time timestamp, text string")
+    replies = materialized(answers.dropna()).select(
+        *question,
+        F.lit(caller).alias("caller"),
         F.array(F.struct(F.lit("text").alias("type"), "text")).alias("content"),
     )
-    table = catalog.table(MODEL_REPLIES)
-    table.append(with_unused_ids(replies, "reply_id", table.read(), ["batch_id"]))
+    table.append(with_unused_ids(replies, "reply_id", table.read(), question))
 
 
 def replies_of_run(catalog: Catalog, as_of: datetime) -> DataFrame:
     """Each batch's newest reply for the run at that time, read."""
-    return read_replies(last_attempts(_raw_replies_of_run(catalog, as_of)))
-
-
-def _raw_replies_of_run(catalog: Catalog, as_of: datetime) -> DataFrame:
     of_run = (F.col("caller") == SCHEDULED) & (F.col("analysis_time") == instant(as_of))
-    return catalog.model_replies.where(of_run)
+    return read_replies(last_attempts(catalog.model_replies.where(of_run)))

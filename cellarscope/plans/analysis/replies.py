@@ -22,6 +22,9 @@ from cellarscope.sources.catalog import Catalog, Source
 from cellarscope.sources.files import materialized
 from cellarscope.sources.schemas import TableSpec
 
+# The callers of the model whose replies the jobs act on.
+SCHEDULED, REPLAYED = "cron", "backtest"
+
 TIMELINE_FIELDS = ("phase", "from", "to", "summary")
 
 # The JSON object that the model is asked for.
@@ -79,8 +82,9 @@ def read_replies(replies: DataFrame) -> DataFrame:
 
     The model wraps its JSON in prose or code fences, and is sometimes cut off. ``parse_path``
     tells whether the JSON between the outermost braces was whole, whether only a ``phase`` could
-    be picked from the text, or neither. All other fields need whole JSON. Self-contradictions are
-    dropped: a next phase equal to the present one, or readiness to package outside a cold crash.
+    be picked from the text, or neither. All other fields need whole JSON. Two self-contradictions
+    are flagged and overruled: a next phase equal to the present one, and readiness to package
+    outside a cold crash.
     """
     text = F.get(F.filter("content", lambda block: block["type"] == "text"), 0)["text"]
     texts = spread(replies, "reply_id").withColumn("text", text).drop("content")
@@ -91,22 +95,21 @@ def read_replies(replies: DataFrame) -> DataFrame:
     said, is_whole = conform("document", VERDICT), F.col("document").isNotNull()
     salvaged = F.when(F.col("text").rlike(PHASE_FIELD), F.regexp_extract("text", PHASE_FIELD, 1))
     next_phase = F.nullif(said["next_phase"], said["phase"])
+    path = F.when(is_whole, JSON).when(salvaged.isNotNull(), PATTERN).otherwise(PREVIOUS)
+    says_approaching, says_ready = said["approaching_transition"], said["batch_ready_to_package"]
+    is_cold = said["phase"] == "cold_crash"
     fields = {
-        "parse_path": F.when(is_whole, JSON)
-        .when(salvaged.isNotNull(), PATTERN)
-        .otherwise(PREVIOUS),
+        "parse_path": path,
         "raw_text": F.when(~is_whole, F.col("text")),
         "phase": F.coalesce(said["phase"], salvaged),
         "reasoning": said["reasoning"],
         "next_phase": next_phase,
-        "approaching": is_true(said["approaching_transition"]) & next_phase.isNotNull(),
-        "ready_to_package": is_true(
-            said["batch_ready_to_package"] & (said["phase"] == "cold_crash")
-        ),
+        "repeats_phase": is_true(said["next_phase"] == said["phase"]),
+        "approaching": is_true(says_approaching) & next_phase.isNotNull(),
+        "ready_to_package": is_true(says_ready & is_cold),
+        "ready_too_early": is_true(says_ready & ~is_cold),
         "goal_c": json_number(said["recommended_pill_temp_c"]),
-        "prep_actions": F.when(
-            said["approaching_transition"], F.array_compact(said["prep_actions"])
-        ),
+        "prep_actions": F.when(says_approaching, F.array_compact(said["prep_actions"])),
         "timeline": F.transform(said["phase_timeline"], _timeline_line),
     }
     return documents.select(*(name for name in texts.columns if name != "text"), *named(fields))
@@ -119,9 +122,8 @@ def verdicts(replies: DataFrame) -> DataFrame:
 
 def last_attempts(replies: DataFrame) -> DataFrame:
     """Of the retries for one batch and instant, the newest."""
-    return last_per_key(
-        replies.dropna(subset=["batch_id"]), ["batch_id", "analysis_time"], ["reply_id"]
-    )
+    of_batches = replies.dropna(subset=["batch_id"])
+    return last_per_key(of_batches, ["batch_id", "analysis_time"], ["reply_id"])
 
 
 def _timeline_line(entry: Column) -> Column:

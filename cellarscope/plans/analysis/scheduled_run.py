@@ -19,6 +19,8 @@ from cellarscope.plans.analysis.messages import (
     routine_update,
     stale_warning,
 )
+from cellarscope.plans.analysis.prompts import build_analysis_prompts
+from cellarscope.plans.analysis.replies import SCHEDULED
 from cellarscope.plans.batches import is_active
 from cellarscope.plans.features.state import with_current_state
 from cellarscope.plans.features.trends import gravity_progress
@@ -58,7 +60,7 @@ def scheduled_analysis_run(
     catalog = Catalog.of(spark, source)
     ingest(catalog)
     if model is not None:
-        ask_model(catalog, model, as_of)
+        ask_model(catalog, model, build_analysis_prompts(spark, catalog, as_of), SCHEDULED)
 
     run = f"run_{epoch_micros(as_of)}"
     judged = catalog.table(JUDGEMENTS).append(_judge(catalog, as_of), run)
@@ -72,9 +74,8 @@ def scheduled_analysis_run(
     catalog.table(BATCHES).replace(alert_state.after_verdicts(catalog.batches, verdicts), run)
 
     updates = one_row_per_part(judged.select("batch_id", "checked_at", "parts"))
-    outbox.queue(
-        catalog, "run_update", updates, outbox.thread_of("batch_id", F.lit(run)), "checked_at"
-    )
+    thread = outbox.thread_of("batch_id", F.lit(run))
+    outbox.queue(catalog, "run_update", updates, thread, "checked_at")
     queue_sensor_alerts(catalog, silent_sensors(judged, as_of), as_of)
     return judged.select(*JUDGEMENTS.column_names)
 
@@ -82,12 +83,11 @@ def scheduled_analysis_run(
 def _judge(catalog: Catalog, as_of: datetime) -> DataFrame:
     batches = catalog.batches.where(is_active())
     detected = F.coalesce("phase", "current_phase")
+    is_applied = is_true(F.col("cutoff") <= F.col("last_verdict_at"))
     status = lines(
         fill("{beer} (batch {batch_id})", beer=or_dash("beer_name")),
         fill("phase: {now}", now=or_dash("detected_phase")),
-        F.when(
-            F.col("phase_changed"), fill("changed from: {before}", before=or_dash("current_phase"))
-        ),
+        F.when(F.col("phase_changed"), fill("changed from: {old}", old=or_dash("current_phase"))),
         F.when(F.col("announces"), fill("get ready for: {proposal}")),
         packaging_line(),
         stale_warning(),
@@ -102,8 +102,7 @@ def _judge(catalog: Catalog, as_of: datetime) -> DataFrame:
                 "detected_phase": detected,
                 "phase_changed": differs(detected, "current_phase"),
                 "proposal": alert_state.proposal(),
-                "is_news": F.col("phase").isNotNull()
-                & ~is_true(F.col("cutoff") <= F.col("last_verdict_at")),
+                "is_news": F.col("phase").isNotNull() & ~is_applied,
             }
         )
         .withColumn("announces", alert_state.announces(F.col("prep_alerted_for_phase")))

@@ -32,11 +32,22 @@ def is_active() -> Column:
     return F.col("status") == ACTIVE
 
 
+def replayed_batches(catalog: Catalog, start_override: datetime | None) -> DataFrame:
+    """The batches as a replay sees them: without their stored phase, and from any given start."""
+    start = F.col("start_date") if start_override is None else instant(start_override)
+    no_phase = F.lit(None).cast("string")
+    return catalog.batches.withColumns({"start_date": start, "current_phase": no_phase})
+
+
 def daily_cutoffs(batches: DataFrame, as_of: datetime, *carried: str) -> DataFrame:
     """Each batch at every ``cutoff`` of a replay: its start, then daily through ``as_of``."""
-    steps = count_up(F.unix_micros("start_date"), F.unix_micros(instant(as_of)), DAY)
-    days = batches.select(*BATCH, *carried, F.explode(steps).alias("cutoff"))
-    return days.withColumn("cutoff", F.timestamp_micros("cutoff"))
+    return repeated_daily(batches.select(*BATCH, *carried), F.col("start_date"), instant(as_of))
+
+
+def repeated_daily(rows: DataFrame, first: Column, through: Column) -> DataFrame:
+    """Each row at every ``cutoff`` from its first one on, 24 hours apart."""
+    steps = F.explode(count_up(F.unix_micros(first), F.unix_micros(through), DAY))
+    return rows.withColumn("cutoff", steps).withColumn("cutoff", F.timestamp_micros("cutoff"))
 
 
 def scheduled_runs(batches: DataFrame, as_of: datetime) -> DataFrame:

@@ -1,47 +1,77 @@
-"""Answer status commands. Asking changes nothing."""
+"""Answer status commands. Asking never changes a batch or its log."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarscope.functions.brewing import is_stale
+from cellarscope.functions.clock import minute_label
+from cellarscope.functions.text import fill, lines, or_dash, truncated
 from cellarscope.operators.asof import Events, as_of_join
 from cellarscope.operators.ordered import Highest
+from cellarscope.operators.sizing import lookup
+from cellarscope.plans.analysis.messages import estimate_line, readings_line, stale_warning
+from cellarscope.plans.batches import PROBE
 from cellarscope.plans.chat import inbox
+from cellarscope.plans.features.gaps import FALLBACK_COLUMNS, with_fallback_gap
 from cellarscope.plans.features.state import STATE, with_device_state
 from cellarscope.plans.phases.log import verdict_log
+from cellarscope.sources import outbox
 from cellarscope.sources.catalog import Catalog, Source
 from cellarscope.sources.files import materialized
-from cellarscope.sources.sensors import CONTROLLER, PILL, PILL_ID
+from cellarscope.sources.sensors import CONTROLLER, CONTROLLER_ID, PILL, PILL_ID
 
 
 def status_requests(spark: SparkSession, source: Source) -> DataFrame:
     """For each status command, its batch's readings and phase as they were when it arrived."""
+    return _statuses(Catalog.of(spark, source)).select(
+        "message_id",
+        "batch_id",
+        *STATE[PILL],
+        *STATE[CONTROLLER],
+        "phase",
+        F.when(F.isnotnull("batch_id"), is_stale("pill_at", "cutoff")).alias("pill_is_stale"),
+    )
+
+
+def status_answers(spark: SparkSession, source: Source) -> DataFrame:
+    """Queue and return the chat answer to each status command.
+
+    Where the pill has gone silent, the answer says so and estimates the beer from its chamber.
+    """
     catalog = Catalog.of(spark, source)
-    has_batch = F.col("batch_id").isNotNull()
+    statuses = materialized(_statuses(catalog))
+    silent = statuses.where(is_stale("pill_at", "cutoff"))
+    probes = silent.select(*PROBE, PILL_ID, CONTROLLER_ID, "pill_at", "target_c").distinct()
+    gaps = with_fallback_gap(catalog, probes).select(*PROBE, *FALLBACK_COLUMNS)
+    report = lines(
+        fill("Batch {batch_id} at {time}", time=minute_label("cutoff")),
+        fill("phase: {latest}", latest=or_dash("phase")),
+        stale_warning(),
+        estimate_line(),
+        readings_line(),
+    )
+    nothing = fill("Pill {pill} has no active batch.", pill=or_dash("pill"))
+    content = truncated(F.nvl2("batch_id", report, nothing)).alias("content")
+    answers = materialized(lookup(statuses, gaps, PROBE).select("message_id", *PROBE, content))
+    outbox.queue(catalog, "command_answer", answers, "message_id", "cutoff")
+    return answers.drop("cutoff")
+
+
+def _statuses(catalog: Catalog) -> DataFrame:
+    """Each status command with its batch's state at ``cutoff``, the time of its arrival."""
     commands = inbox.slash_commands(
-        catalog, [inbox.STATUS], pill=inbox.option("pill"), received_at="received_at"
+        catalog, [inbox.STATUS], pill=inbox.option("pill"), cutoff="received_at"
     )
+    pill_in_use = F.when(F.isnotnull("batch_id"), F.col(PILL_ID))
     requests = materialized(
-        inbox.with_active_batch(catalog, commands).withColumn(
-            PILL_ID, F.when(has_batch, F.col(PILL_ID))
-        )
+        inbox.with_active_batch(catalog, commands).withColumn(PILL_ID, pill_in_use)
     )
     phases = as_of_join(
-        requests.select("message_id", "batch_id", "received_at"),
+        requests.select("message_id", *PROBE),
         "batch_id",
-        "received_at",
+        "cutoff",
         Events(verdict_log(catalog), "batch_id", "checked_at"),
         verdict=Highest(F.struct("checked_at", "log_id", "phase")),
     )
-    return (
-        with_device_state(catalog, requests, "received_at")
-        .join(phases.select("message_id", "verdict.phase"), "message_id")
-        .select(
-            "message_id",
-            "batch_id",
-            *STATE[PILL],
-            *STATE[CONTROLLER],
-            "phase",
-            F.when(has_batch, is_stale("pill_at", "received_at")).alias("pill_is_stale"),
-        )
-    )
+    states = with_device_state(catalog, requests)
+    return states.join(phases.select("message_id", "verdict.phase"), "message_id")

@@ -44,18 +44,8 @@ def control_history(
 ) -> DataFrame:
     """Per replayed day, the target orders given since the batch's start, oldest first."""
     catalog = Catalog.of(spark, source)
-    per_day = (
-        orders_since_start(catalog, catalog.batches, as_of)
-        .groupBy("batch_id", daily_step_at_or_after("start_date", "changed_at").alias("cutoff"))
-        .agg(collect_in_order(["changed_at", "log_id"], F.struct(*ORDER_FIELDS)).alias("orders"))
-    )
-    so_far = F.collect_list("orders").over(Window.partitionBy("batch_id").orderBy("cutoff"))
-    return (
-        daily_cutoffs(catalog.batches, as_of)
-        .join(per_day, PROBE, "left")
-        .withColumn("history", F.flatten(so_far))
-        .select(*PROBE, F.size("history").cast("long").alias("changes"), "history")
-    )
+    history = order_histories(catalog, catalog.batches, as_of)
+    return history.select(*PROBE, F.size("history").cast("long").alias("changes"), "history")
 
 
 def target_changes(spark: SparkSession, source: Source) -> DataFrame:
@@ -115,13 +105,9 @@ def control_log_reconciliation(spark: SparkSession, source: Source) -> DataFrame
 def target_step_response(spark: SparkSession, source: Source) -> DataFrame:
     """Hours until the beer had covered half, and three quarters, of each large change of target."""
     catalog = Catalog.of(spark, source)
-    large = (
-        target_orders(catalog)
-        .select(
-            "log_id", F.col("device_id").alias(CONTROLLER_ID), "changed_at", _step().alias("step_c")
-        )
-        .where(F.abs("step_c") >= MIN_STEP_C)
-    )
+    orders = target_orders(catalog).withColumnRenamed("device_id", CONTROLLER_ID)
+    changes = orders.select("log_id", CONTROLLER_ID, "changed_at", _step().alias("step_c"))
+    large = changes.where(F.abs("step_c") >= MIN_STEP_C)
     starts = Events(catalog.batches, CONTROLLER_ID, "start_date")
     in_chamber = Highest(F.struct("start_date", "batch_id", PILL_ID))
     placed = (
@@ -161,6 +147,23 @@ def orders_since_start(catalog: Catalog, batches: DataFrame, as_of: datetime) ->
     return period_join(target_orders(catalog), "changed_at", batches.select(*BATCH), span, on)
 
 
+def order_list() -> Column:
+    """Aggregate: the ``ORDER_FIELDS`` of target orders, oldest first."""
+    return collect_in_order(["changed_at", "log_id"], F.struct(*ORDER_FIELDS))
+
+
+def order_histories(catalog: Catalog, batches: DataFrame, as_of: datetime) -> DataFrame:
+    """Per batch and daily cutoff, its ``history``: the ``order_list`` since its start."""
+    per_day = (
+        orders_since_start(catalog, batches, as_of)
+        .groupBy("batch_id", daily_step_at_or_after("start_date", "changed_at").alias("cutoff"))
+        .agg(order_list().alias("orders"))
+    )
+    so_far = F.collect_list("orders").over(Window.partitionBy("batch_id").orderBy("cutoff"))
+    days = daily_cutoffs(batches, as_of).join(per_day, PROBE, "left")
+    return days.select(*PROBE, F.flatten(so_far).alias("history"))
+
+
 def with_order_state(catalog: Catalog, probes: DataFrame) -> DataFrame:
     """Add ``last_order_at``: when the controller was last given a target, as of the cutoff."""
     orders = Events(target_orders(catalog), time="changed_at")

@@ -74,8 +74,7 @@ def estimated_beer_temp(
     Gravity is never estimated; a silent pill's last value is passed on with its age.
     """
     catalog = Catalog.of(spark, source)
-    stale = is_stale("pill_at", "cutoff")
-    estimate = F.col("controller_temp_c") + usable_fallback_gap()
+    stale, estimate = is_stale("pill_at", "cutoff"), beer_estimate()
     origin = (
         F.when(F.col("pill_at").isNull(), "no_pill")
         .when(~stale, "measured")
@@ -96,9 +95,8 @@ def estimate_error_backtest(
 ) -> DataFrame:
     """How far off the estimate would have been, had each living pill died a day earlier."""
     catalog = Catalog.of(spark, source)
-    gap_a_day_ago = F.lag(usable_fallback_gap()).over(
-        Window.partitionBy("batch_id").orderBy("cutoff")
-    )
+    days = Window.partitionBy("batch_id").orderBy("cutoff")
+    gap_a_day_ago = F.lag(usable_fallback_gap()).over(days)
     both_fresh = ~is_stale("pill_at", "cutoff") & ~is_stale("controller_at", "cutoff")
     error = F.abs(F.col("controller_temp_c") + gap_a_day_ago - F.col("pill_temp_c"))
     return (
@@ -124,18 +122,23 @@ def usable_fallback_gap() -> Column:
     return F.when(F.col("fallback_gap_points") >= MIN_FALLBACK_POINTS, F.col("fallback_gap_c"))
 
 
+def beer_estimate() -> Column:
+    """The beer's temperature as told from its chamber's; null without a usable gap."""
+    return F.col("controller_temp_c") + usable_fallback_gap()
+
+
 def with_stable_gap(catalog: Catalog, probes: DataFrame) -> DataFrame:
     """Add ``window_start`` and ``STABLE_COLUMNS`` to distinct probes with their order state."""
     earliest = shifted("cutoff", -STABLE_WINDOW)
     settled = shifted(F.coalesce("last_order_at", "start_date"), SETTLING_TIME)
     probes = probes.withColumn("window_start", F.greatest(settled, earliest))
     windows = probes.select(*PROBE, PILL_ID, CONTROLLER_ID, "window_start")
+    span, width = ("window_start", "cutoff"), STABLE_WINDOW // 2
 
     def nearby(readings: DataFrame, device: str) -> DataFrame:
         widest = (shifted(earliest, -PAIR_REACH), shifted("cutoff", PAIR_REACH))
         return near_windows(readings, "time_utc", windows, widest, {"device_id": device}, width)
 
-    span, width = ("window_start", "cutoff"), STABLE_WINDOW // 2
     pills = nearby(catalog.pill_readings, PILL_ID)
     beer = window_join(pills, "time_utc", windows, span, {"device_id": PILL_ID}, width)
     in_time = F.col("controller_time") <= F.col("cutoff")

@@ -14,6 +14,7 @@ from cellarscope.functions.columns import named
 from cellarscope.functions.json_values import conform
 from cellarscope.functions.text import stored_text, wide_commas
 from cellarscope.operators.keyed import last_per_key, merged
+from cellarscope.operators.sizing import spread
 from cellarscope.sources import payloads, schemas
 from cellarscope.sources.catalog import Catalog, Source
 from cellarscope.sources.files import cached
@@ -34,7 +35,7 @@ def sync_devices(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def sync_recipes(spark: SparkSession, source: Source) -> DataFrame:
-    """Flatten nested recipes, taking their first yeast and step, and merge them into ``recipes``."""
+    """Merge the recipes into ``recipes``, each flattened to its first yeast and first step."""
     recipe = F.col("fields")
     columns = {
         "recipe_id": recipe["_id"],
@@ -78,7 +79,8 @@ def _sync(
     columns: Mapping[str, Column],
 ) -> DataFrame:
     (key,) = spec.keys
-    responses = catalog.api_responses.where(F.col("endpoint").isin(*endpoints))
+    listings = catalog.api_responses.where(F.col("endpoint").isin(*endpoints))
+    responses = spread(listings, "response_id")
     items = payloads.response_items(responses).withColumn("fields", conform("item", item_schema))
     flaw = F.when(columns[key].isNull(), "no_id").when(F.col("fields.name").isNull(), "no_name")
     stored_as = {**columns, "last_synced_at": F.col("fetched_at"), "raw_data": F.to_json("item")}

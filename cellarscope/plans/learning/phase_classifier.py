@@ -1,18 +1,22 @@
 """A stand-in for the language model: a random forest that learns the phase from its verdicts."""
 
-from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
+from datetime import datetime
+
+from pyspark.ml.classification import RandomForestClassificationModel as Forest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarscope.functions.brewing import PHASES, attenuation_percent, phase_number
-from cellarscope.functions.clock import HOUR, hours_between, shifted
+from cellarscope.functions.clock import HOUR, hours_between, instant, shifted
 from cellarscope.operators.asof import Events, as_of_join
 from cellarscope.operators.ordered import Following, Previous
 from cellarscope.operators.sizing import lookup
-from cellarscope.plans.batches import BATCH
+from cellarscope.plans.batches import BATCH, is_active
 from cellarscope.plans.learning.training import FEATURE_LIMIT, feature_list, is_held_out
 from cellarscope.plans.phases.log import verdict_log
+from cellarscope.settings import DEFAULT_AS_OF
 from cellarscope.sources.catalog import Catalog, Source
 from cellarscope.sources.files import Folder, cached, materialized
 from cellarscope.sources.sensors import CONTROLLER, PILL, Sensor
@@ -34,25 +38,8 @@ FOREST = {
 def learned_phase_classifier(spark: SparkSession, source: Source) -> DataFrame:
     """Train on the logged verdicts, save the model, and return its answer beside each verdict."""
     catalog = Catalog.of(spark, source)
-    checks = verdict_log(catalog).where(F.col("phase").isin(*PHASES))
-    examples = materialized(with_phase_features(catalog, checks))
-    # The forest samples by partition and place, so a fixed layout makes training repeatable.
-    training = (
-        examples.where(~is_held_out())
-        .repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), "log_id")
-        .sortWithinPartitions("log_id")
-        .select(
-            array_to_vector("features").alias("features"),
-            (phase_number("phase") - 1).alias(
-                "label", metadata={"ml_attr": {"type": "nominal", "vals": PHASES}}
-            ),
-        )
-    )
-    with cached(training):
-        model = None if training.isEmpty() else RandomForestClassifier(**FOREST).fit(training)
-    if model is not None:
-        _save(catalog, model)
-    return with_predicted_phase(examples, model).select(
+    examples = _examples(catalog)
+    return with_predicted_phase(examples, _train_and_save(catalog, examples)).select(
         "log_id",
         "batch_id",
         is_held_out().alias("is_test"),
@@ -61,35 +48,49 @@ def learned_phase_classifier(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def saved_phase_model(catalog: Catalog) -> RandomForestClassificationModel | None:
+def learned_phase_verdicts(
+    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
+) -> DataFrame:
+    """Each active batch's phase according to the saved classifier, and the forest's confidence.
+
+    If the warehouse holds no classifier yet, one is trained and saved first.
+    """
+    catalog = Catalog.of(spark, source)
+    model = saved_phase_model(catalog) or _train_and_save(catalog, _examples(catalog))
+    active = catalog.batches.where(is_active())
+    checks = active.select("batch_id", instant(as_of).alias("checked_at"))
+    judged = with_predicted_phase(with_phase_features(catalog, checks), model)
+    return judged.select("batch_id", "checked_at", "predicted_phase", "confidence")
+
+
+def saved_phase_model(catalog: Catalog) -> Forest | None:
     """The newest completely saved model of the warehouse."""
-    versions = Folder(catalog.spark, _models_path(catalog))
+    versions = _versions(catalog)
     complete = [name for name in versions.names() if versions.holds(f"{name}/{MARKER}")]
-    return (
-        RandomForestClassificationModel.load(f"{_models_path(catalog)}/{complete[-1]}")
-        if complete
-        else None
-    )
+    return Forest.load(f"{versions.path}/{complete[-1]}") if complete else None
 
 
-def with_predicted_phase(
-    examples: DataFrame, model: RandomForestClassificationModel | None
-) -> DataFrame:
-    """Add ``predicted_phase`` to rows with features; without a model it is the first phase."""
+def with_predicted_phase(examples: DataFrame, model: Forest | None) -> DataFrame:
+    """Add ``predicted_phase`` and its ``confidence`` to rows with features.
+
+    Without a model, the answer is the first phase, with no confidence at all.
+    """
     if model is None:
-        return examples.withColumn("predicted_phase", F.lit(PHASES[0]))
+        return examples.withColumns({"predicted_phase": F.lit(PHASES[0]), "confidence": F.lit(0.0)})
     scored = model.transform(examples.withColumn("features", array_to_vector("features")))
-    return scored.withColumn(
-        "predicted_phase", F.get(F.lit(list(PHASES)), F.col("prediction").cast("int"))
+    return scored.withColumns(
+        {
+            "predicted_phase": F.get(F.lit(list(PHASES)), F.col("prediction").cast("int")),
+            "confidence": F.array_max(vector_to_array(F.col("probability"))),
+        }
     )
 
 
 def with_phase_features(catalog: Catalog, checks: DataFrame) -> DataFrame:
     """Add ``features`` to rows of known batches, from the telemetry up to their ``checked_at``."""
     moment = ["batch_id", "checked_at"]
-    moments = lookup(
-        checks.select(*moment).distinct(), catalog.batches.select(*BATCH), "batch_id", "inner"
-    )
+    batches = catalog.batches.select(*BATCH)
+    moments = lookup(checks.select(*moment).distinct(), batches, "batch_id", "inner")
     pill = _history(catalog, moments, PILL, "gravity_sg", PILL_LOOKBACKS)
     chamber = _history(catalog, moments, CONTROLLER, "target_temperature_c", CONTROLLER_LOOKBACKS)
 
@@ -117,17 +118,16 @@ def with_phase_features(catalog: Catalog, checks: DataFrame) -> DataFrame:
 def _history(
     catalog: Catalog, moments: DataFrame, sensor: Sensor, value: str, lookbacks: tuple[int, ...]
 ) -> DataFrame:
-    """Per moment, the batch's ``<sensor>_first`` reading and its latest ``<sensor>_<hours>`` ago."""
+    """Per moment, the batch's ``<sensor>_first`` reading and that of ``<sensor>_<hours>`` ago."""
     times = {str(back): shifted("checked_at", -back * HOUR) for back in lookbacks}
     times["first"] = shifted("start_date", -1)
     looks = F.array(
         *(F.struct(F.lit(name).alias("look"), at.alias("look_at")) for name, at in times.items())
     )
     reading = F.struct(F.col("time_utc").alias("at"), F.col(value).alias("value"), "temperature_c")
+    moment = ["batch_id", "checked_at", "start_date"]
     seen = as_of_join(
-        moments.select(
-            "batch_id", "checked_at", "start_date", sensor.batch_column, F.inline(looks)
-        ),
+        moments.select(*moment, sensor.batch_column, F.inline(looks)),
         sensor.batch_column,
         "look_at",
         Events(catalog.read(sensor.readings).dropna(subset=[value, "temperature_c"])),
@@ -137,24 +137,43 @@ def _history(
 
     def pick(name: str) -> Column:
         found = F.col("after" if name == "first" else "before")
-        usable = (
-            (F.col("look") == name) & found["at"].between(F.col("start_date"), F.col("checked_at"))
-        )
+        in_batch = found["at"].between(F.col("start_date"), F.col("checked_at"))
+        usable = (F.col("look") == name) & in_batch
         fields = (
             F.max(F.when(usable, found[field])).alias(field)
             for field in ("at", "value", "temperature_c")
         )
         return F.struct(*fields).alias(f"{sensor.name}_{name}")
 
-    return seen.groupBy("batch_id", "checked_at", "start_date").agg(*map(pick, times))
+    return seen.groupBy(*moment).agg(*map(pick, times))
 
 
-def _models_path(catalog: Catalog) -> str:
-    return f"{catalog.warehouse}/models/phase_classifier"
+def _examples(catalog: Catalog) -> DataFrame:
+    checks = verdict_log(catalog).where(F.col("phase").isin(*PHASES))
+    return materialized(with_phase_features(catalog, checks))
 
 
-def _save(catalog: Catalog, model: RandomForestClassificationModel) -> None:
-    versions = Folder(catalog.spark, _models_path(catalog))
+def _train_and_save(catalog: Catalog, examples: DataFrame) -> Forest | None:
+    """The newly saved model, or None if there is nothing to learn from."""
+    classes = {"ml_attr": {"type": "nominal", "vals": PHASES}}
+    label = (phase_number("phase") - 1).alias("label", metadata=classes)
+    # The forest samples by partition and place, so a fixed layout makes training repeatable.
+    training = (
+        examples.where(~is_held_out())
+        .repartition(int(catalog.spark.conf.get("spark.sql.shuffle.partitions")), "log_id")
+        .sortWithinPartitions("log_id")
+        .select(array_to_vector("features").alias("features"), label)
+    )
+    with cached(training):
+        if training.isEmpty():
+            return None
+        model = RandomForestClassifier(**FOREST).fit(training)
+    versions = _versions(catalog)
     name = f"{max(map(int, versions.names()), default=0) + 1:010d}"
-    model.save(f"{_models_path(catalog)}/{name}")
+    model.save(f"{versions.path}/{name}")
     versions.touch(f"{name}/{MARKER}")
+    return model
+
+
+def _versions(catalog: Catalog) -> Folder:
+    return Folder(catalog.spark, f"{catalog.warehouse}/models/phase_classifier")
