@@ -82,7 +82,8 @@ def _sync(
     listings = catalog.api_responses.where(F.col("endpoint").isin(*endpoints))
     responses = spread(listings, "response_id")
     items = payloads.response_items(responses).withColumn("fields", conform("item", item_schema))
-    flaw = F.when(columns[key].isNull(), "no_id").when(F.col("fields.name").isNull(), "no_name")
+    lack = F.when(columns[key].isNull(), "no_id").when(F.col("fields.name").isNull(), "no_name")
+    flaw = F.when(F.col("item").isNotNull(), lack)
     stored_as = {**columns, "last_synced_at": F.col("fetched_at"), "raw_data": F.to_json("item")}
     flat = payloads.reject(items, flaw).select("*", *named(stored_as)).drop("item", "fields")
 
