@@ -1,80 +1,112 @@
-"""The command line: one subcommand per job."""
+"""The command line: one subcommand per job, and a few for looking after the tables."""
 
-import argparse
 import inspect
 import pkgutil
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 
 from cellarscope.jobs import JOBS
 from cellarscope.session import build_session
+from cellarscope.sources import imports
 from cellarscope.sources.catalog import Catalog
 from cellarscope.sources.files import temporary_stages
 from cellarscope.sources.schemas import INPUT_TABLES
 from cellarscope.streaming.runner import Pace
 
-COMPACT = "compact"
+TABLES = {spec.name: spec for spec in INPUT_TABLES}
+
+
+def moment(text: str) -> datetime:
+    """An ISO 8601 time, or the present one for ``now``."""
+    return datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
+
 
 # How the jobs' own parameters are read from the command line.
 JOB_OPTIONS = {
-    "as_of": (datetime.fromisoformat, "the time taken as now, in ISO 8601"),
-    "start_override": (datetime.fromisoformat, "replay every batch as if started at this time"),
-    "first_cursor": (int, "the message id to read on from while no cursor is stored"),
-    "model": (pkgutil.resolve_name, "module:function that answers a prompt"),
+    "as_of": {"type": moment, "required": True, "help": 'the run\'s time in ISO 8601, or "now"'},
+    "start_override": {"type": moment, "help": "replay every batch as if started at this time"},
+    "first_cursor": {"type": int, "help": "the message id to start from if no cursor is stored"},
+    "model": {"type": pkgutil.resolve_name, "help": "module:function that answers a prompt"},
 }
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job, then print or write its result."""
+    """Run one subcommand."""
     args = _parser().parse_args(argv)
     spark = build_session(args.master)
-    catalog = Catalog(spark, args.data, args.warehouse)
-    if args.job == COMPACT:
-        for spec in INPUT_TABLES:
-            if spec.name in args.tables:
-                catalog.table(spec).compact()
-        return
-
-    given = {name: value for name, value in vars(args).items() if name in JOB_OPTIONS}
+    with temporary_stages(spark):
+        args.run(Catalog(spark, args.data, args.warehouse), args)
+
+
+def _run_job(catalog: Catalog, args: Namespace) -> None:
+    given = {name: vars(args)[name] for name in JOB_OPTIONS if vars(args).get(name) is not None}
     if "every" in args:
         given["pace"] = Pace(args.files_per_step, args.every)
-    with temporary_stages(spark):
-        result = JOBS[args.job](spark, catalog, **given)
-        if args.output:
-            result.write.parquet(args.output)
-        else:
-            result.show(args.show, truncate=60)
+    result = JOBS[args.command](catalog.spark, catalog, **given)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(args.show, truncate=60)
+
+
+def _import_table(catalog: Catalog, args: Namespace) -> None:
+    """Create an input table from a CSV or JSON lines dump."""
+    if args.format == "csv":
+        imports.import_csv(catalog, TABLES[args.table], args.path, args.multi_line)
+    else:
+        imports.import_json_lines(catalog, TABLES[args.table], args.path)
 
 
-def _parser() -> argparse.ArgumentParser:
-    places = argparse.ArgumentParser(add_help=False)
-    places.add_argument("--data", required=True, help="folder of the input tables")
-    places.add_argument("--warehouse", help="folder of the written tables; default: a new one")
-    places.add_argument("--master", help="Spark master, such as local[8]")
+def _import_responses(catalog: Catalog, args: Namespace) -> None:
+    """Add service responses saved as <endpoint>/[<batch id>/]<file> to the input."""
+    imports.import_responses(catalog, args.folder)
+
+
+def _create_missing_tables(catalog: Catalog, _: Namespace) -> None:
+    """Create, empty, each input table that the data folder lacks."""
+    imports.create_missing_tables(catalog)
+
+
+def _compact(catalog: Catalog, args: Namespace) -> None:
+    """Rewrite stored tables that many writes have fragmented."""
+    for name in args.tables:
+        catalog.table(TABLES[name]).compact()
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser("cellarscope", description="Fermentation analytics on Spark.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
+
+    def add(name: str, run: Callable, described_by: Callable | None = None) -> ArgumentParser:
+        about = inspect.getdoc(described_by or run)
+        command = commands.add_parser(name, help=about.splitlines()[0], description=about)
+        command.set_defaults(run=run)
+        command.add_argument("--data", required=True, help="folder of the input tables")
+        command.add_argument("--warehouse", help="folder of the written tables; default: a new one")
+        command.add_argument("--master", help="Spark master, such as local[8]")
+        return command
 
-    parser = argparse.ArgumentParser("cellarscope", description="Fermentation analytics on Spark.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in JOBS.items():
-        about = inspect.getdoc(job)
-        command = commands.add_parser(
-            name, parents=[places], help=about.splitlines()[0], description=about
-        )
-        _add_job_options(command, job)
-    compact = commands.add_parser(
-        COMPACT, parents=[places], help="Rewrite stored tables that many writes have fragmented."
-    )
-    compact.add_argument("tables", nargs="+", choices=[spec.name for spec in INPUT_TABLES])
+        _add_job_options(add(name, _run_job, job), job)
+
+    dump = add("import_table", _import_table)
+    dump.add_argument("table", choices=TABLES)
+    dump.add_argument("path", help="file or folder of the dump")
+    dump.add_argument("--format", choices=["csv", "json"], default="csv")
+    dump.add_argument("--multi-line", action="store_true", help="CSV values hold line breaks")
+    add("import_responses", _import_responses).add_argument("folder")
+    add("create_missing_tables", _create_missing_tables)
+    add("compact", _compact).add_argument("tables", nargs="+", choices=TABLES)
     return parser
 
 
-def _add_job_options(command: argparse.ArgumentParser, job: Callable) -> None:
+def _add_job_options(command: ArgumentParser, job: Callable) -> None:
     command.add_argument("--output", help="new folder for the result as Parquet")
     command.add_argument("--show", type=int, default=20, help="rows to print without --output")
-    for name, parameter in inspect.signature(job).parameters.items():
+    for name in inspect.signature(job).parameters:
         if name in JOB_OPTIONS:
-            read, about = JOB_OPTIONS[name]
-            flag = f"--{name.replace('_', '-')}"
-            command.add_argument(flag, type=read, default=parameter.default, help=about)
+            command.add_argument(f"--{name.replace('_', '-')}", **JOB_OPTIONS[name])
         elif name == "pace":
             command.add_argument("--files-per-step", type=int, help="input files per micro-batch")
             command.add_argument("--every", help='keep running at this interval, as in "1 minute"')

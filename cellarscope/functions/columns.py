@@ -35,15 +35,32 @@ def count_or_zero(count: ColumnOrName) -> Column:
 
 def stamped(value: str, time: str = "time_utc") -> Column:
     """``struct(at, value)`` where the value is known, else null, so that lookups skip it."""
-    known = F.col(value).isNotNull()
-    return F.when(known, F.struct(F.col(time).alias("at"), F.col(value).alias("value")))
+    return _stamp(F.col(time), F.col(value))
 
 
 def latest_known(value: str, time: str = "time_utc") -> Column:
     """Aggregate: the non-null value with the greatest time."""
-    return F.max_by(value, F.when(F.col(value).isNotNull(), F.col(time)))
+    return F.max_by(value, _known_at(value, time))
 
 
 def earliest_known(value: str, time: str = "time_utc") -> Column:
     """Aggregate: the non-null value with the smallest time."""
-    return F.min_by(value, F.when(F.col(value).isNotNull(), F.col(time)))
+    return F.min_by(value, _known_at(value, time))
+
+
+def latest_stamped(value: str, time: str = "time_utc") -> Column:
+    """Aggregate: the last ``stamped`` value."""
+    return _stamp(F.max(_known_at(value, time)), latest_known(value, time))
+
+
+def earliest_stamped(value: str, time: str = "time_utc") -> Column:
+    """Aggregate: the first ``stamped`` value."""
+    return _stamp(F.min(_known_at(value, time)), earliest_known(value, time))
+
+
+def _known_at(value: str, time: str) -> Column:
+    return F.when(F.isnotnull(value), F.col(time))
+
+
+def _stamp(at: Column, value: Column) -> Column:
+    return F.when(value.isNotNull(), F.struct(at.alias("at"), value.alias("value")))

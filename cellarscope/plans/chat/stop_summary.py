@@ -45,22 +45,16 @@ def stop_batch_summary(spark: SparkSession, source: Source) -> DataFrame:
             catalog, [inbox.STOP], pill=inbox.option("pill"), stopped_at="received_at"
         )
         stops = materialized(inbox.with_named_device(catalog, journal.unseen(commands), PILL))
-        first = first_per_key(
-            stops.withColumn("number", inbox.message_number()), [PILL_ID], ["number"]
-        )
+        numbered = stops.withColumn("number", inbox.message_number())
+        first = first_per_key(numbered, [PILL_ID], ["number"])
         stopped = lookup(catalog.batches.where(is_active()).select(*BATCH), first, PILL_ID, "inner")
         return stops.join(_summaries(catalog, materialized(stopped)), "message_id", "left")
 
     def apply(summaries: DataFrame, label: str) -> None:
         start_and_stop(catalog, None, summaries.dropna(subset=["batch_id"]), label)
         thread = outbox.thread_of("message_id", "batch_id")
-        outbox.queue(
-            catalog,
-            "stop_summary",
-            summaries.withColumn("content", _report()),
-            thread,
-            "stopped_at",
-        )
+        reports = summaries.withColumn("content", _report())
+        outbox.queue(catalog, "stop_summary", reports, thread, "stopped_at")
 
     decide_then_apply(journal, decide, apply)
     return journal.read().dropna(subset=["batch_id"]).drop("pill", PILL_ID)
@@ -81,19 +75,15 @@ def _summaries(catalog: Catalog, stopped: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("target_changes"))
     )
     log = verdict_log(catalog).withColumnRenamed("batch_id", "logged_for")
+    phases = collect_in_order(["from_at", "log_id"], F.col("phase"))
     timelines = (
         phase_stretches(during(log, "checked_at", {"logged_for": "batch_id"}))
         .groupBy("batch_id")
-        .agg(
-            F.concat_ws(
-                ">", collect_in_order(["from_at", "log_id"], F.col("phase"))
-            ).alias("timeline")
-        )
+        .agg(F.concat_ws(">", phases).alias("timeline"))
     )
+    days = days_between("start_date", "stopped_at").alias("days")
     return (
-        stopped.select(
-            "batch_id", "message_id", days_between("start_date", "stopped_at").alias("days")
-        )
+        stopped.select("batch_id", "message_id", days)
         .join(gravities.withColumn("abv_percent", abv_percent("og", "fg")), "batch_id", "left")
         .join(orders, "batch_id", "left")
         .join(timelines, "batch_id", "left")

@@ -24,7 +24,7 @@ from cellarscope.sources.sensors import CONTROLLER, CONTROLLER_ID, PILL, PILL_ID
 from cellarscope.sources.table import Table, decide_then_apply
 
 # The grammar: a command fills one line, and its arguments are key=word or key="any text".
-COMMAND = r"(?i)\A!ferment\s+(start|stop)\s++([^\n\r  ]*)\z"
+COMMAND = r"(?i)\A!ferment\s+(start|stop)\s++([^\n\r\u2028\u2029]*)\z"
 ARGUMENT = r'(\w+)=(?:"([^"]*)"|(\S+))'
 OUTER_WHITE_SPACE = r"\A\s+|(?<!\s)\s+\z"
 
@@ -115,6 +115,7 @@ def _read_messages(catalog: Catalog, only: Column | None = None) -> DataFrame:
     arguments = F.regexp_extract_all(
         F.regexp_extract("text", COMMAND, 2), F.lit(rf"(?<!\w){ARGUMENT}"), 0
     )
+    typed_start = parse_typed_date(argument("date"), r"\s+")
     return (
         deliveries(catalog, "message", only, received_at="received_at", text=text)
         .withColumn("arguments", arguments)
@@ -123,21 +124,15 @@ def _read_messages(catalog: Catalog, only: Column | None = None) -> DataFrame:
             "received_at",
             non_empty(F.lower(F.regexp_extract("text", COMMAND, 1))).alias("action"),
             *named({key: argument(key) for key in ("pill", "controller", "beer")}),
-            F.coalesce(
-                parse_typed_date(argument("date"), r"\s+"), "received_at"
-            ).alias("start_date"),
+            F.coalesce(typed_start, "received_at").alias("start_date"),
         )
     )
 
 
 def _confirmation() -> Column:
     names = {"pill": or_dash("pill"), "beer": or_dash("beer_name")}
-    return truncated(
-        F.when(
-            F.col("action") == "start", fill('Now following "{beer}" with pill {pill}.', **names)
-        )
-        .when(
-            F.col(PILL_ID).isNull(), fill("No pill is called {pill}; nothing was stopped.", **names)
-        )
-        .otherwise(fill("Pill {pill} has no active batch any more.", **names))
-    )
+    started = fill('Now following "{beer}" with pill {pill}.', **names)
+    stopped = fill("Pill {pill} has no active batch any more.", **names)
+    unknown = fill("No pill is called {pill}; nothing was stopped.", **names)
+    is_start = F.col("action") == "start"
+    return truncated(F.when(is_start, started).when(F.isnull(PILL_ID), unknown).otherwise(stopped))

@@ -1,8 +1,9 @@
 """How complete and how late the stored readings are, seen from the runs that use them."""
 
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellarscope.functions.clock import (
@@ -12,16 +13,14 @@ from cellarscope.functions.clock import (
     run_at_or_after,
     run_time,
 )
-from cellarscope.functions.columns import count_or_zero, latest_known, named
+from cellarscope.functions.columns import count_or_zero, latest_stamped, named
 from cellarscope.operators.keyed import union_all
 from cellarscope.operators.sizing import lookup
 from cellarscope.plans.batches import PROBE, daily_cutoffs, readings_since_start
 from cellarscope.settings import DEFAULT_AS_OF
 from cellarscope.sources.catalog import Catalog, Source
 from cellarscope.sources.files import materialized
-from cellarscope.sources.sensors import PILL, all_readings
-
-DEVICE = ["sensor", "device_id"]
+from cellarscope.sources.sensors import DEVICE, PILL, all_readings
 
 
 def run_slot_coverage(spark: SparkSession, source: Source) -> DataFrame:
@@ -93,7 +92,6 @@ def late_data_replay(
     catalog = Catalog.of(spark, source)
     stored_by = F.when(F.col("fetched_at").isNotNull(), F.greatest("time_utc", "fetched_at"))
     views = {"replay": F.col("time_utc"), "known": stored_by}
-    gravity_at = F.max(F.when(F.col("gravity_sg").isNotNull(), F.col("time_utc")))
     cohorts = (
         readings_since_start(catalog, catalog.batches, PILL, as_of)
         .groupBy(
@@ -103,9 +101,7 @@ def late_data_replay(
         .agg(
             F.count("*").alias("points"),
             F.max("time_utc").alias("newest"),
-            F.struct(
-                gravity_at.alias("at"), latest_known("gravity_sg").alias("value")
-            ).alias("gravity"),
+            latest_stamped("gravity_sg").alias("gravity"),
         )
     )
     # Each cohort of readings enters the two views on its own two days.
@@ -115,7 +111,7 @@ def late_data_replay(
     days = daily_cutoffs(catalog.batches, as_of).select(*PROBE)
     so_far = Window.partitionBy("batch_id").orderBy("cutoff")
 
-    def running(aggregate, view: str, name: str):
+    def running(aggregate: Callable[[Column], Column], view: str, name: str) -> Column:
         return aggregate(F.when(F.col("view") == view, F.col(name))).over(so_far)
 
     figures = {

@@ -35,29 +35,24 @@ def sensor_spikes(spark: SparkSession, source: Source) -> DataFrame:
         for side, look in (("previous", Previous), ("next", Following))
     }
     spikes = F.array(*(_spike(measure, *rule) for measure, rule in SPIKE_MEASURES.items()))
+    points = readings.select("device_id", "time_utc", *columns)
     return (
-        along(
-            readings.select("device_id", "time_utc", *columns),
-            ["device_id"],
-            F.unix_micros("time_utc"),
-            neighbours,
-        )
+        along(points, ["device_id"], F.unix_micros("time_utc"), neighbours)
         .select("device_id", "time_utc", F.inline(spikes))
         .where(F.col("measure").isNotNull())
     )
 
 
 def fleet_daily_health(spark: SparkSession, source: Source) -> DataFrame:
-    """Per sensor and local day: readings, and sketches of device count, signal and storing delay."""
+    """Per sensor and local day: readings, and sketches of devices, signal and storing delay."""
     delay = hours_between("time_utc", "fetched_at")
+    devices = F.hll_sketch_agg("device_id", DEVICE_SKETCH_BITS)
     return (
         all_readings(Catalog.of(spark, source).read)
         .groupBy("sensor", local_day("time_utc").alias("local_day"))
         .agg(
             F.count("*").alias("readings"),
-            F.hll_sketch_estimate(
-                F.hll_sketch_agg("device_id", DEVICE_SKETCH_BITS)
-            ).alias("devices"),
+            F.hll_sketch_estimate(devices).alias("devices"),
             F.percentile_approx("rssi_dbm", 0.5, QUANTILE_ACCURACY).alias("rssi_p50_dbm"),
             F.percentile_approx(delay, 0.95, QUANTILE_ACCURACY).alias("delay_p95_hours"),
         )
@@ -67,7 +62,7 @@ def fleet_daily_health(spark: SparkSession, source: Source) -> DataFrame:
 def battery_life_forecast(
     spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """For each active batch, its pill's drain per day by least squares, and the days that leaves."""
+    """For each active batch, its pill's drain per day by least squares, and the days left."""
     catalog = Catalog.of(spark, source)
     batches = catalog.batches.where(is_active())
     charge = F.col("battery_percent")

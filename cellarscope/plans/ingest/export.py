@@ -20,9 +20,8 @@ def export_listed_readings(spark: SparkSession, source: Source) -> DataFrame:
     takes the previous one's place only once it is complete. Returns what its files hold per day.
     """
     catalog = Catalog.of(spark, source)
-    keep_list = (
-        catalog.batches.where(is_active()).select(F.col(PILL_ID).alias("device_id")).dropna()
-    )
+    active = catalog.batches.where(is_active())
+    keep_list = active.select(F.col(PILL_ID).alias("device_id")).dropna()
     readings = catalog.pill_readings
     if not keep_list.isEmpty():
         readings = lookup(readings, keep_list, "device_id", "left_semi")

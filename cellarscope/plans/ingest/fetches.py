@@ -13,7 +13,7 @@ from cellarscope.plans.ingest.telemetry import stored_around, telemetry_items
 from cellarscope.sources import payloads
 from cellarscope.sources.catalog import Catalog, Source
 from cellarscope.sources.files import materialized
-from cellarscope.sources.sensors import all_readings
+from cellarscope.sources.sensors import DEVICE, all_readings
 
 # The fields without which an endpoint's items cannot be stored.
 REQUIRED_FIELDS = {
@@ -25,11 +25,9 @@ REQUIRED_FIELDS = {
     "controller_telemetry": ["createdOn"],
 }
 
-# What the services write when they mean that there is no value.
-NULL_WORDS = ("null", "undefined")
 VALUE_KINDS = ("null", "number", "numeric_text", "text", "other")
 
-_INSTANT = ["sensor", "device_id", "time_utc"]
+_INSTANT = [*DEVICE, "time_utc"]
 
 
 def incremental_fetch_plan(spark: SparkSession, source: Source) -> DataFrame:
@@ -40,15 +38,17 @@ def incremental_fetch_plan(spark: SparkSession, source: Source) -> DataFrame:
     """
     catalog = Catalog.of(spark, source)
     batches, readings = catalog.batches.where(is_active()), all_readings(catalog.read)
-    newest = readings.groupBy("sensor", "device_id").agg(F.max("time_utc").alias("newest"))
-    plan = batch_devices(batches).join(newest, ["sensor", "device_id"], "left").select(
-        "batch_id", "sensor", "device_id", F.coalesce("newest", "start_date").alias("fetch_after")
+    newest = readings.groupBy(*DEVICE).agg(F.max("time_utc").alias("newest"))
+    plan = (
+        batch_devices(batches)
+        .join(newest, DEVICE, "left")
+        .select("batch_id", *DEVICE, F.coalesce("newest", "start_date").alias("fetch_after"))
     )
     items = payloads.accepted(telemetry_items(catalog.api_responses, batches))
     offers = _with_is_stored(items.select("batch_id", *_INSTANT).distinct(), readings)
     is_newer = F.col("time_utc") > F.col("fetch_after")
     return (
-        lookup(offers, plan, ["batch_id", "sensor", "device_id"], "inner")
+        lookup(offers, plan, ["batch_id", *DEVICE], "inner")
         .unionByName(plan, allowMissingColumns=True)
         .groupBy(*plan.columns)
         .agg(
@@ -96,11 +96,10 @@ def payload_schema_drift(spark: SparkSession, source: Source) -> DataFrame:
     A renamed, new or retyped field shows here before it silently turns into nulls in a table.
     """
     items = payloads.response_items(spread(Catalog.of(spark, source).api_responses, "response_id"))
+    each_field = F.posexplode_outer(members(F.col("item"))).alias("nth", "field", "value")
     tally = materialized(
         items.where(F.col("item").isNotNull())
-        .select(
-            "endpoint", F.posexplode_outer(members(F.col("item"))).alias("nth", "field", "value")
-        )
+        .select("endpoint", each_field)
         .groupBy("endpoint", "field", _value_kind(F.col("value")).alias("kind"))
         .agg(F.count("*").alias("found"), F.count_if(count_or_zero("nth") == 0).alias("leading"))
     )
@@ -129,7 +128,7 @@ def payload_schema_drift(spark: SparkSession, source: Source) -> DataFrame:
 def _value_kind(value: Column) -> Column:
     text = as_text(value)
     return (
-        F.when(text.isNull() | text.isin(*NULL_WORDS), "null")
+        F.when(text.isNull() | text.isin(*payloads.NULL_WORDS), "null")
         .when(is_string(value), F.when(text.rlike(DECIMAL_TEXT), "numeric_text").otherwise("text"))
         .when(json_number(value).isNotNull(), "number")
         .otherwise("other")
@@ -138,7 +137,7 @@ def _value_kind(value: Column) -> Column:
 
 def _with_is_stored(offers: DataFrame, readings: DataFrame) -> DataFrame:
     offers = materialized(offers)
-    instants = readings.select(*_INSTANT, F.lit(True).alias("is_stored")).distinct()
-    return offers.join(
-        stored_around(instants, offers), _INSTANT, "left"
-    ).fillna({"is_stored": False})
+    stored = stored_around(readings, offers)
+    for name in _INSTANT:
+        stored = stored.where(F.col(name) == F.col(f"offer.{name}").outer())
+    return offers.alias("offer").withColumn("is_stored", stored.exists())

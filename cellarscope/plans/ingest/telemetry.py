@@ -94,12 +94,11 @@ def telemetry_items(
     """
     is_pill = F.col("endpoint") == PILL.telemetry_endpoint
     fetches = responses.where(F.col("endpoint").isin(*(s.telemetry_endpoint for s in sensors)))
-    addressed = (
-        lookup(fetches, batches.select("batch_id", PILL_ID, CONTROLLER_ID), "batch_id").select(
-            *responses.columns,
-            F.when(is_pill, PILL.name).otherwise(CONTROLLER.name).alias("sensor"),
-            F.when(is_pill, F.col(PILL_ID)).otherwise(F.col(CONTROLLER_ID)).alias("device_id"),
-        )
+    devices = batches.select("batch_id", PILL_ID, CONTROLLER_ID)
+    addressed = lookup(fetches, devices, "batch_id").select(
+        *responses.columns,
+        F.when(is_pill, PILL.name).otherwise(CONTROLLER.name).alias("sensor"),
+        F.when(is_pill, F.col(PILL_ID)).otherwise(F.col(CONTROLLER_ID)).alias("device_id"),
     )
     fields = conform("item", payloads.TELEMETRY_ITEM)
     items = payloads.response_items(spread(addressed, "response_id")).withColumns(
@@ -129,6 +128,5 @@ def _controller_names(catalog: Catalog) -> DataFrame:
         F.col("device_id").alias(CONTROLLER_ID),
         F.col("device_name").alias("paired_temp_controller"),
     )
-    return lookup(
-        catalog.batches, names, CONTROLLER_ID
-    ).select("batch_id", "paired_temp_controller")
+    named_batches = lookup(catalog.batches, names, CONTROLLER_ID)
+    return named_batches.select("batch_id", "paired_temp_controller")

@@ -59,7 +59,7 @@ def gravity_curve_clusters(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def attenuation_profiles(catalog: Catalog) -> DataFrame:
-    """Per batch with gravity on each of its first six days: days 2 to 6's attenuation from day 1."""
+    """Per batch with gravity on all its first six days: each later one's attenuation from day 1."""
     day = floor_div(elapsed("start_date", "time_utc"), DAY)
     first, *later = names = [f"day_{number}" for number in range(DAYS)]
     return (

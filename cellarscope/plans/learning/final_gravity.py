@@ -51,9 +51,11 @@ def learned_final_gravity(spark: SparkSession, source: Source) -> DataFrame:
 
 def _examples(catalog: Catalog) -> DataFrame:
     gravity, age = F.col("gravity_sg"), F.col("age")
-    readings = owned_readings(catalog, PILL).select(
-        "batch_id", gravity, elapsed("start_date", "time_utc").alias("age")
-    ).where(gravity.isNotNull())
+    readings = (
+        owned_readings(catalog, PILL)
+        .where(gravity.isNotNull())
+        .select("batch_id", gravity, elapsed("start_date", "time_utc").alias("age"))
+    )
     part = EARLY // EARLY_PARTS
     means = (
         F.avg(F.when(age.between(n * part, (n + 1) * part), gravity)) for n in range(EARLY_PARTS)
@@ -65,12 +67,10 @@ def _examples(catalog: Catalog) -> DataFrame:
     )
 
     done = catalog.batches.where(F.col("status") == DONE)
-    finished = lookup(
-        curves.where(F.col("last_age") >= MIN_DURATION), done, "batch_id", "left_semi"
-    )
-    closing = lookup(
-        readings, finished, "batch_id", "inner"
-    ).where(age >= F.col("last_age") - CLOSING)
+    long_enough = curves.where(F.col("last_age") >= MIN_DURATION)
+    finished = lookup(long_enough, done, "batch_id", "left_semi")
+    is_closing = age >= F.col("last_age") - CLOSING
+    closing = lookup(readings, finished, "batch_id", "inner").where(is_closing)
     finals = exact_median(closing, ["batch_id"], "gravity_sg", slice_width=1 / POINTS)
 
     plans = lookup(catalog.batches, catalog.recipes, "recipe_id").select("batch_id", "og", "fg")

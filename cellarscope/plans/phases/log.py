@@ -31,6 +31,7 @@ def phase_intervals(spark: SparkSession, source: Source) -> DataFrame:
     runs = materialized(phase_stretches(verdict_log(Catalog.of(spark, source))))
     neighbours = {"earlier": Total(F.lit(1)), "next_from": Following("from_at")}
     until = F.coalesce("next_from", "to_at")
+    line = fill("• {phase}: {since} - {until}", since=day_label("from_at"), until=day_label(until))
     return along(runs, ["batch_id"], F.unix_micros("from_at"), neighbours, ["log_id"]).select(
         "batch_id",
         (F.col("earlier") + 1).cast("int").alias("seq"),
@@ -40,9 +41,7 @@ def phase_intervals(spark: SparkSession, source: Source) -> DataFrame:
         F.col("next_from").alias("to_at"),
         F.col("rows").alias("checks"),
         hours_between("from_at", until).alias("hours"),
-        fill(
-            "• {phase}: {since} - {until}", since=day_label("from_at"), until=day_label(until)
-        ).alias("timeline_line"),
+        line.alias("timeline_line"),
     )
 
 
@@ -112,11 +111,8 @@ def phase_durations_by_style(spark: SparkSession, source: Source) -> DataFrame:
         .agg((F.sum(elapsed("checked_at", "next_check")) / HOUR).alias("hours"))
     )
     style = first_filled(name_key("style_name"), default="unknown").alias("style")
-    totals = materialized(
-        lookup(
-            per_batch, batch_styles(catalog), "batch_id", "inner"
-        ).select(style, "phase", "hours")
-    )
+    styled = lookup(per_batch, batch_styles(catalog), "batch_id", "inner")
+    totals = materialized(styled.select(style, "phase", "hours"))
     group = ["style", "phase"]
     figures = totals.groupBy(*group).agg(
         F.count("*").alias("batch_count"),
@@ -133,17 +129,16 @@ def ready_to_package(spark: SparkSession, source: Source) -> DataFrame:
     catalog = Catalog.of(spark, source)
     log = verdict_log(catalog)
     closing = last_per_key(phase_stretches(log), ["batch_id"], ["from_at", "log_id"])
-    cold = (
-        lookup(closing.where(F.col("phase") == "cold_crash"), batch_styles(catalog), "batch_id", "inner").select(
-            "batch_id",
-            F.col("from_at").alias("cold_since"),
-            hours_between("from_at", "to_at").alias("cold_hours"),
-            required_cold_hours().alias("required_hours"),
-        )
+    is_cold = F.col("phase") == "cold_crash"
+    cold = lookup(closing.where(is_cold), batch_styles(catalog), "batch_id", "inner").select(
+        "batch_id",
+        F.col("from_at").alias("cold_since"),
+        hours_between("from_at", "to_at").alias("cold_hours"),
+        required_cold_hours().alias("required_hours"),
     )
     long_enough = hours_between("cold_since", "checked_at") >= F.col("required_hours")
     return (
-        lookup(log.where(F.col("phase") == "cold_crash"), cold, "batch_id", "inner")
+        lookup(log.where(is_cold), cold, "batch_id", "inner")
         .groupBy(*cold.columns)
         .agg(F.min(F.when(long_enough, F.col("checked_at"))).alias("ready_at"))
         .withColumn("ready", F.col("ready_at").isNotNull())

@@ -24,21 +24,14 @@ SLOWING_FROM_PERCENT = 60
 
 
 def phase_rules(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
-    """Each batch's phase per replayed day, flagging beer that went flat with too much sugar left."""
-    catalog = Catalog.of(spark, source)
-    labelled = label_by_rules(catalog, daily_cutoffs(catalog.batches, as_of))
-    return labelled.select(*PROBE, "attenuation_percent", "phase", "stuck")
-
-
-def label_by_rules(catalog: Catalog, cutoffs: DataFrame) -> DataFrame:
-    """``pill_curve_ends`` with ``attenuation_percent``, the day's ``drop``, ``phase`` and ``stuck``.
+    """Each batch's phase per replayed day, flagging beer that went flat with sugar left.
 
     A silent pill repeats its last gravity, so its line is never taken for flat. Rest and crash
     need an earlier flat day and are told from the beer's temperature, not from the target.
     """
-    attenuation, drop, beer = (
-        F.col("attenuation_percent"), F.col("drop"), F.col("last.temperature_c")
-    )
+    catalog = Catalog.of(spark, source)
+    cutoffs = daily_cutoffs(catalog.batches, as_of)
+    attenuation, drop, beer = map(F.col, ("attenuation_percent", "drop", "last.temperature_c"))
     spans_enough = elapsed("day_first.at", "last.at") >= MIN_DROP_SPAN
     measured = pill_curve_ends(catalog, cutoffs, ["gravity_sg", "temperature_c"]).withColumns(
         {
@@ -66,4 +59,5 @@ def label_by_rules(catalog: Catalog, cutoffs: DataFrame) -> DataFrame:
         .otherwise("active_ferment")
     )
     stuck = is_true((F.col("phase") == "fg_stable") & (attenuation < STUCK_BELOW_PERCENT))
-    return measured.withColumn("phase", phase).withColumn("stuck", stuck)
+    labelled = measured.withColumn("phase", phase)
+    return labelled.select(*PROBE, attenuation, "phase", stuck.alias("stuck"))

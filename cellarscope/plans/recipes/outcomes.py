@@ -68,21 +68,14 @@ def batch_outcomes(spark: SparkSession, source: Source) -> DataFrame:
 def yeast_range_excursions(spark: SparkSession, source: Source) -> DataFrame:
     """The stretches in which a batch was warmer or colder than its yeast likes, and by how much."""
     catalog = Catalog.of(spark, source)
-    named_yeasts = lookup(
-        catalog.batches, catalog.recipes.select("recipe_id", "yeast_name"), "recipe_id"
-    )
-    yeasts = with_yeast(catalog, named_yeasts, one_yeast=True).dropna(subset=["yeast_id"])
-    periods = lookup(
-        ownership(catalog.batches, PILL),
-        yeasts.select("batch_id", *YEAST_COLUMNS),
-        "batch_id",
-        "inner",
-    )
+    recipes = catalog.recipes.select("recipe_id", "yeast_name")
+    yeasts = with_yeast(catalog, lookup(catalog.batches, recipes, "recipe_id"), one_yeast=True)
+    ranges = yeasts.dropna(subset=["yeast_id"]).select("batch_id", *YEAST_COLUMNS)
+    periods = lookup(ownership(catalog.batches, PILL), ranges, "batch_id", "inner")
     over = F.col("temperature_c") - F.col("max_temp_c")
     under = F.col("min_temp_c") - F.col("temperature_c")
-    readings = assign_to_owners(
-        catalog.pill_readings.dropna(subset=["temperature_c"]), periods, PILL
-    ).withColumns(
+    temperatures = catalog.pill_readings.dropna(subset=["temperature_c"])
+    readings = assign_to_owners(temperatures, periods, PILL).withColumns(
         {
             "side": F.when(over > 0, "above").when(under > 0, "below").otherwise("inside"),
             "worst_c": F.when(over > 0, over).otherwise(under),

@@ -21,21 +21,14 @@ def recipe_autocomplete(spark: SparkSession, source: Source) -> DataFrame:
     catalog = Catalog.of(spark, source)
     typed = F.get(F.filter("options", lambda entry: entry["focused"]), 0)["value"]
     requests = deliveries(catalog, "autocomplete", search_text=_search_text(typed))
-    matches = substring_join(
-        requests.select("search_text").distinct(),
-        "search_text",
-        _searchable(catalog),
-        "folded",
-        "recipe_id",
-    )
+    texts = requests.select("search_text").distinct()
+    matches = substring_join(texts, "search_text", _searchable(catalog), "folded", "recipe_id")
     # Spark ranks within each task before the shuffle, so no task receives all of a text's matches.
     position = F.row_number().over(Window.partitionBy("search_text").orderBy("folded", "recipe_id"))
-    suggestions = matches.select(
-        "search_text", position.alias("position"), "recipe_id", "name"
-    ).where(F.col("position") <= MAX_SUGGESTIONS)
-    return requests.join(join_side(suggestions, copies=MAX_SUGGESTIONS), "search_text").select(
-        "message_id", "position", "recipe_id", "name"
-    )
+    ranked = matches.select("search_text", position.alias("position"), "recipe_id", "name")
+    suggestions = ranked.where(F.col("position") <= MAX_SUGGESTIONS)
+    offers = requests.join(join_side(suggestions, copies=MAX_SUGGESTIONS), "search_text")
+    return offers.select("message_id", "position", "recipe_id", "name")
 
 
 def recipe_listing(spark: SparkSession, source: Source) -> DataFrame:

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-# Jobs never read the wall clock. This is their "now" unless the caller passes another.
+# Jobs take their "now" as an argument, so that any run can be repeated. This is its default.
 DEFAULT_AS_OF = datetime(2025, 4, 7, 5, tzinfo=UTC)
 
 

@@ -18,8 +18,8 @@ def _current_rows(spec: TableSpec) -> property:
 class Catalog:
     """Input tables in ``data_dir``, and written tables in ``warehouse``.
 
-    ``data_dir`` holds one Parquet file or folder per table, named ``<table>.parquet``, and is
-    never changed. Jobs that share a warehouse see each other's writes and resume after a stop.
+    ``data_dir`` holds one Parquet file or folder per table, named ``<table>.parquet``, and no job
+    changes it. Jobs that share a warehouse see each other's writes and resume after a stop.
     Without one, writes go to a new folder under ``spark.checkpoint.dir``.
     """
 

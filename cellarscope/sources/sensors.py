@@ -13,6 +13,9 @@ from cellarscope.sources.schemas import CONTROLLER_READINGS, PILL_READINGS, Tabl
 PILL_ID = "pill_device_id"
 CONTROLLER_ID = "temp_controller_device_id"
 
+# What tells devices apart once the readings of both kinds are together.
+DEVICE = ["sensor", "device_id"]
+
 
 @dataclass(frozen=True)
 class Sensor:

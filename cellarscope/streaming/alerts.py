@@ -16,11 +16,9 @@ from cellarscope.settings import DEFAULT_AS_OF
 from cellarscope.sources.catalog import Catalog, Source
 from cellarscope.sources.files import materialized
 from cellarscope.sources.schemas import ERROR_EVENTS, MODEL_REPLIES, TableSpec
-from cellarscope.sources.sensors import all_readings
+from cellarscope.sources.sensors import DEVICE, all_readings
 from cellarscope.streaming.runner import CATCH_UP, Pace, accumulate, run_stream
 
-DEVICE = ["sensor", "device_id"]
-
 CONTACTS = TableSpec(
     "device_contacts",
     (*DEVICE, "first_at"),
@@ -68,33 +66,34 @@ def stream_silence_watchdog(
     """Keep one alert for each silence of more than six hours, up to ``as_of``.
 
     All that is remembered of a device is its spells of unbroken contact. New readings extend or
-    merge those, so a late one shortens, splits or withdraws an alert without any history being read.
+    merge those, so a late one shortens, splits or withdraws an alert without old readings being
+    read. In a stream that keeps running, ``as_of`` moves on with the clock.
     """
-    catalog = Catalog.of(spark, source)
+    catalog, now = Catalog.of(spark, source), pace.clock(as_of)
     contacts, alerts = catalog.table(CONTACTS), catalog.table(SILENCES)
+    raised_before = alerts.last_write()
+
+    def raise_alerts() -> None:
+        alerts.replace(_silences(contacts.read(), now()))
 
     def step(readings: DataFrame, label: str) -> None:
         # No silence fits inside a period of its own length, so each shrinks to its two ends.
         periods = readings.groupBy(*DEVICE, bucket("time_utc", SILENT_AFTER)).agg(
             F.min("time_utc").alias("first_at"), F.max("time_utc").alias("last_at")
         )
-        heard = materialized(periods.select(*CONTACTS.column_names), spark)
-        known, raised = (
-            lookup(table.read(), heard, DEVICE, "left_semi") for table in (contacts, alerts)
-        )
-        spells = _merge_spells(heard.unionByName(known))
-        contacts.upsert(spells, label, replacing=known)
-        alerts.upsert(_silences(spells, as_of), label, replacing=raised)
-
-    if not contacts.is_new():
-        # Time has passed since the last run, also for the devices that send nothing.
-        alerts.replace(_silences(contacts.read(), as_of))
-    run_stream(
-        all_readings(pace.reader(catalog)).select(*DEVICE, "time_utc"),
-        step,
-        [alerts, contacts],
-        pace,
-    )
+        heard, known = periods.select(*CONTACTS.column_names), None
+        if not contacts.is_new():
+            heard = materialized(heard, spark)
+            known = lookup(contacts.read(), heard, DEVICE, "left_semi")
+            heard = heard.unionByName(known)
+        contacts.upsert(_merge_spells(heard), label, replacing=known)
+        raise_alerts()
+
+    stream = all_readings(pace.reader(catalog)).select(*DEVICE, "time_utc")
+    run_stream(stream, step, [alerts, contacts], pace)
+    if alerts.last_write() == raised_before:
+        # Nothing has arrived, but time has passed.
+        raise_alerts()
     return alerts.read()
 
 
@@ -116,9 +115,8 @@ def stream_phase_alerts(spark: SparkSession, source: Source, pace: Pace = CATCH_
             lookup(table.read(), new, "batch_id", "left_semi") for table in (received, alerts)
         )
         verdicts = alert_state.with_stored_state(last_attempts(history), origins.read())
-        alerts.upsert(
-            _phase_alerts(alert_state.with_alert_flags(verdicts)), label, replacing=raised
-        )
+        flagged = alert_state.with_alert_flags(verdicts)
+        alerts.upsert(_phase_alerts(flagged), label, replacing=raised)
 
     run_stream(pace.reader(catalog)(MODEL_REPLIES), step, [alerts], pace)
     return alerts.read()
@@ -139,22 +137,13 @@ def stream_failure_counts(spark: SparkSession, source: Source, pace: Pace = CATC
             received.append(events, label)
             .groupBy(local_midnight("failed_at").alias("day_start"), "workflow_name", "node_name")
             .agg(
-                *named(
-                    {
-                        "failures": F.count("*"),
-                        "first_at": F.min("failed_at"),
-                        "last_at": F.max("failed_at"),
-                    }
-                )
+                F.count("*").alias("failures"),
+                F.min("failed_at").alias("first_at"),
+                F.max("failed_at").alias("last_at"),
             )
         )
-        accumulate(
-            counts,
-            partials,
-            "day_start",
-            {"failures": F.sum, "first_at": F.min, "last_at": F.max},
-            label,
-        )
+        merge = {"failures": F.sum, "first_at": F.min, "last_at": F.max}
+        accumulate(counts, partials, "day_start", merge, label)
 
     stream = failures(pace.reader(catalog)(ERROR_EVENTS)).select(*RECEIVED_FAILURES.column_names)
     run_stream(stream, step, [counts], pace)
@@ -196,6 +185,5 @@ def _phase_alerts(flagged: DataFrame) -> DataFrame:
         )
         for kind, (flag, before, after) in kinds.items()
     )
-    return flagged.select(
-        "batch_id", "analysis_time", F.inline(F.array(*raised))
-    ).dropna(subset=["kind"])
+    alerts = flagged.select("batch_id", "analysis_time", F.inline(F.array(*raised)))
+    return alerts.dropna(subset=["kind"])

@@ -5,8 +5,8 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarscope.functions.clock import hour_start
-from cellarscope.operators.intervals import time_range
+from cellarscope.functions.clock import HOUR, hour_start, shifted
+from cellarscope.operators.intervals import near_windows, time_range
 from cellarscope.operators.keyed import union_all
 from cellarscope.operators.sizing import lookup
 from cellarscope.operators.thinning import thin
@@ -16,7 +16,7 @@ from cellarscope.plans.features.series import PILL_THINNING
 from cellarscope.sources.catalog import Catalog, Source
 from cellarscope.sources.files import materialized
 from cellarscope.sources.schemas import PILL_READINGS, TableSpec
-from cellarscope.sources.sensors import CONTROLLER, PILL, all_readings
+from cellarscope.sources.sensors import CONTROLLER, CONTROLLER_ID, PILL, all_readings
 from cellarscope.streaming.runner import CATCH_UP, Pace, accumulate, run_stream
 
 # A stream has no closing hours to keep whole, only a latest reading.
@@ -56,10 +56,10 @@ def stream_decimation(spark: SparkSession, source: Source, pace: Pace = CATCH_UP
         if not kept.is_new():
             resume = materialized(_resume_points(points, kept.read()))
             earliest, _ = time_range(resume, "resume_at")
+            at = F.col("time_utc")
+            is_redone = (at >= earliest) & (at >= F.col("resume_at"))
             points, outdated = (
-                lookup(
-                    table.read().where(F.col("time_utc") >= earliest), resume, "device_id", "inner"
-                ).where(F.col("time_utc") >= F.col("resume_at"))
+                lookup(table.read(), resume, "device_id", "inner").where(is_redone)
                 for table in (received, kept)
             )
         kept.upsert(thin(points, "device_id", "time_utc", STREAM_THINNING), label, outdated)
@@ -72,39 +72,42 @@ def stream_decimation(spark: SparkSession, source: Source, pace: Pace = CATCH_UP
 def stream_hourly_gap(spark: SparkSession, source: Source, pace: Pace = CATCH_UP) -> DataFrame:
     """Keep each batch's hourly mean gap from the two telemetry streams.
 
-    A pair is counted in the step that brings its second half, whichever side that is: new pill
-    readings meet all controller readings, and new controller readings meet the older pill readings.
+    A pair is counted in the step that brings its second half, whichever side that is: new
+    readings meet each other, and the older readings of the other side that lie within reach.
     """
     catalog = Catalog.of(spark, source)
     received, hourly = catalog.table(RECEIVED_TEMPERATURES), catalog.table(HOURLY_GAPS)
     periods = ownership(catalog.batches, PILL)
 
-    def pairs(pill_side: DataFrame, controller_side: DataFrame) -> DataFrame:
-        beer = assign_to_owners(pill_side.where(F.col("sensor") == PILL.name), periods, PILL)
-        return simultaneous_pairs(beer, controller_side.where(F.col("sensor") == CONTROLLER.name))
+    def sides(readings: DataFrame) -> tuple[DataFrame, DataFrame]:
+        pills, chambers = (readings.where(F.col("sensor") == s.name) for s in (PILL, CONTROLLER))
+        return assign_to_owners(pills, periods, PILL), chambers
+
+    def within_reach(stored: DataFrame, new: DataFrame, on: dict[str, str]) -> DataFrame:
+        reach = (shifted("time_utc", -PAIR_REACH), shifted("time_utc", PAIR_REACH))
+        return near_windows(stored, "time_utc", new, reach, on, HOUR)
 
     def step(readings: DataFrame, label: str) -> None:
-        is_first = received.is_new()
+        has_history = not received.is_new()
         new = received.append(readings.withColumn("step", F.lit(label)), label)
-        if is_first:
-            found = pairs(new, new)
-        else:
-            near = received.read().where(
-                F.col("time_utc").between(*time_range(new, "time_utc", PAIR_REACH))
-            )
-            found = union_all([pairs(new, near), pairs(near.where(F.col("step") != label), new)])
-        partials = found.groupBy("batch_id", hour_start("pill_time").alias("hour_start")).agg(
+        beer, chambers = sides(new)
+        meetings = [(beer, chambers)]
+        if has_history:
+            in_period = F.col("time_utc").between(*time_range(new, "time_utc", PAIR_REACH))
+            older = received.read().where(in_period & (F.col("step") != label))
+            old_beer, old_chambers = sides(older)
+            meetings += [
+                (beer, within_reach(old_chambers, beer, {"device_id": CONTROLLER_ID})),
+                (within_reach(old_beer, chambers, {CONTROLLER_ID: "device_id"}), chambers),
+            ]
+        pairs = union_all(simultaneous_pairs(*meeting) for meeting in meetings)
+        partials = pairs.groupBy("batch_id", hour_start("pill_time").alias("hour_start")).agg(
             F.count("*").alias("pairs"),
             F.count("gap_c").alias("gap_count"),
             F.sum("gap_c").alias("gap_sum"),
         )
-        accumulate(
-            hourly,
-            partials,
-            "hour_start",
-            dict.fromkeys(("pairs", "gap_count", "gap_sum"), F.sum),
-            label,
-        )
+        merge = {"pairs": F.sum, "gap_count": F.sum, "gap_sum": F.sum}
+        accumulate(hourly, partials, "hour_start", merge, label)
 
     stream = all_readings(pace.reader(catalog)).select(*RECEIVED_TEMPERATURES.column_names)
     run_stream(stream, step, [hourly], pace)

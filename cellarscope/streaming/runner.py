@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from datetime import datetime, timedelta
+from time import monotonic
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +36,11 @@ class Pace:
         """Opens the catalog's input tables as streams at this pace."""
         return lambda spec: catalog.stream(spec, self.files_per_step)
 
+    def clock(self, start: datetime) -> Callable[[], datetime]:
+        """The stream's own time: ``start``, moving on only if the stream keeps running."""
+        began = monotonic()
+        return lambda: start + timedelta(seconds=monotonic() - began if self.every else 0)
+
 
 CATCH_UP = Pace()
 
@@ -41,7 +48,7 @@ CATCH_UP = Pace()
 def run_stream(
     stream: DataFrame, step: Step, tables: Sequence[Table], pace: Pace, mode: str = "append"
 ) -> None:
-    """Feed the stream to ``step``, which maintains the tables; the first one names the checkpoint."""
+    """Feed the stream to ``step``, which keeps the tables. The first one holds the checkpoint."""
 
     def handle(rows: DataFrame, number: int) -> None:
         with temporary_stages(stream.sparkSession):
@@ -76,11 +83,10 @@ def accumulate(
     merge: Mapping[str, Callable[[str], Column]],
     label: str,
 ) -> None:
-    """Fold partial aggregates into the table's; ``merge`` names each column's aggregate function."""
+    """Fold partial aggregates into the table's; ``merge`` says how for each column."""
     if not table.is_new():
         partials = materialized(partials, table.spark)
         both = partials.unionByName(stored_counterparts(table, partials, time))
-        partials = both.groupBy(*table.keys).agg(
-            *(fold(name).alias(name) for name, fold in merge.items())
-        )
+        folded = (fold(name).alias(name) for name, fold in merge.items())
+        partials = both.groupBy(*table.keys).agg(*folded)
     table.upsert(partials, label)

@@ -1,10 +1,16 @@
 """Streams that keep readings and their per-device summaries."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarscope.functions.clock import run_at_or_after, run_time
-from cellarscope.functions.columns import is_true, latest_known, named
+from cellarscope.functions.columns import (
+    earliest_stamped,
+    is_true,
+    latest_known,
+    latest_stamped,
+    named,
+)
 from cellarscope.operators.keyed import first_per_key
 from cellarscope.plans.ingest.telemetry import telemetry_items
 from cellarscope.sources import payloads
@@ -64,12 +70,10 @@ def stream_telemetry_ingest(
         offers = payloads.accepted(items).select(*table.schema.names)
         winners = first_per_key(offers, table.keys, payloads.ARRIVAL)
         if not table.is_new():
-            held = stored_counterparts(table, offers, "time_utc").select(
-                *table.keys, arrival.alias("held")
-            )
-            winners = winners.join(held, table.keys, "left").where(
-                ~is_true(F.col("held") <= arrival)
-            )
+            stored = stored_counterparts(table, offers, "time_utc")
+            held = stored.select(*table.keys, arrival.alias("held"))
+            is_beaten = is_true(F.col("held") <= arrival)
+            winners = winners.join(held, table.keys, "left").where(~is_beaten)
         table.upsert(winners, label)
 
     run_stream(pace.reader(catalog)(API_RESPONSES), step, [table], pace)
@@ -102,36 +106,23 @@ def stream_slot_features(spark: SparkSession, source: Source, pace: Pace = CATCH
     """Keep each pill's statistics for the uneven windows that end at the scheduled runs."""
     catalog = Catalog.of(spark, source)
     table = catalog.table(SLOT_FEATURES)
-    gravity_at = F.when(F.col("gravity_sg").isNotNull(), F.col("time_utc"))
-
-    def gravity(when, pick) -> Column:
-        point = F.struct(
-            when(gravity_at).alias("at"), pick("gravity_sg", gravity_at).alias("value")
-        )
-        return F.when(when(gravity_at).isNotNull(), point)
+    run_at = run_time(run_at_or_after("time_utc")).alias("run_at")
 
     def step(readings: DataFrame, label: str) -> None:
-        partials = (
-            readings.groupBy("device_id", run_time(run_at_or_after("time_utc")).alias("run_at")).agg(
-                F.count("*").alias("readings"),
-                F.count("temperature_c").alias("temp_count"),
-                F.sum("temperature_c").alias("temp_sum"),
-                F.min("temperature_c").alias("min_temp_c"),
-                F.max("temperature_c").alias("max_temp_c"),
-                gravity(F.min, F.min_by).alias("first_gravity"),
-                gravity(F.max, F.max_by).alias("last_gravity"),
-            )
+        partials = readings.groupBy("device_id", run_at).agg(
+            F.count("*").alias("readings"),
+            F.count("temperature_c").alias("temp_count"),
+            F.sum("temperature_c").alias("temp_sum"),
+            F.min("temperature_c").alias("min_temp_c"),
+            F.max("temperature_c").alias("max_temp_c"),
+            earliest_stamped("gravity_sg").alias("first_gravity"),
+            latest_stamped("gravity_sg").alias("last_gravity"),
         )
         accumulate(table, partials, "run_at", _SLOT_MERGE, label)
 
-    run_stream(
-        pace.reader(catalog)(PILL_READINGS)
-        .select("device_id", "time_utc", "temperature_c", "gravity_sg")
-        .dropna(subset=["device_id"]),
-        step,
-        [table],
-        pace,
-    )
+    pills = pace.reader(catalog)(PILL_READINGS).dropna(subset=["device_id"])
+    stream = pills.select("device_id", "time_utc", "temperature_c", "gravity_sg")
+    run_stream(stream, step, [table], pace)
     return table.read().select(
         *table.keys,
         "readings",

@@ -119,9 +119,8 @@ def _devices() -> list[dict]:
 
 def _recipe_item(rng: random.Random) -> dict:
     def hop() -> dict | None:
-        use, name = rng.choice(
-            ["Dry Hop", "DRY", "Boil", None]
-        ), rng.choice(["Saaz", "Émile", "null", None])
+        use = rng.choice(["Dry Hop", "DRY", "Boil", None])
+        name = rng.choice(["Saaz", "Émile", "null", None])
         day = rng.choice([0, 1, 2, 2, "2", 2.5, -1, 1e30, "null", None])
         return _sometimes_null(
             rng, _some_fields(rng, use=use, name=name, time=day, amount=rng.choice(NUMBERS))

@@ -17,7 +17,7 @@ NOW = DEFAULT_AS_OF
 
 
 def write_tables(folder: Path, **rows: list[dict]) -> str:
-    """Add one file of rows to each named table. Other tables exist, empty; absent columns are null."""
+    """Add one file of rows to each named table. Others exist, empty; absent columns are null."""
     assert set(rows) <= {spec.name for spec in INPUT_TABLES}
     for spec in INPUT_TABLES:
         table_dir = folder / f"{spec.name}.parquet"

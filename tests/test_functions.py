@@ -140,9 +140,8 @@ def test_json_is_valid_exactly_when_a_strict_parser_says_so(spark):
         }
     texts = spark.createDataFrame([(candidate,) for candidate in candidates], "text string")
     parsed = json_values.with_json(texts, "value", "text").where(F.col("value").isNotNull())
-    assert {
-        row["text"] for row in parsed.select("text").collect()
-    } == set(filter(is_valid, candidates))
+    accepted = {row["text"] for row in parsed.select("text").collect()}
+    assert accepted == set(filter(is_valid, candidates))
 
 
 def test_fields_count_only_with_their_declared_type(spark):
@@ -154,17 +153,15 @@ def test_fields_count_only_with_their_declared_type(spark):
         nested=json_values.record(name=json_values.TEXT),
     )
     values = '["1.5", 17.3434753417969, 1e-7, "1e3", true, "true", null, [1]]'
-    document = f'{{"texts": {values}, "numbers": {values}, "flags": {values}, "twice": 1, "twice": 2, "Twice": 3, "nested": 4}}'
-    parsed = json_values.with_json(
-        spark.createDataFrame([(document,)], "text string"), "value", "text"
-    )
-    assert (
-        rows_of(parsed.select(json_values.conform("value", schema).alias("read")))[0]["read"]
-        == {
-            "texts": ["1.5", None, None, "1e3", None, "true", None, None],
-            "numbers": [1.5, 17.3434753417969, 1e-7, None, None, None, None, None],
-            "flags": [None, None, None, None, True, None, None, None],
-            "twice": 2.0,
-            "nested": {"name": None},
-        }
-    )
+    lists = f'"texts": {values}, "numbers": {values}, "flags": {values}'
+    document = f'{{{lists}, "twice": 1, "twice": 2, "Twice": 3, "nested": 4}}'
+    texts = spark.createDataFrame([(document,)], "text string")
+    parsed = json_values.with_json(texts, "value", "text")
+    (row,) = rows_of(parsed.select(json_values.conform("value", schema).alias("read")))
+    assert row["read"] == {
+        "texts": ["1.5", None, None, "1e3", None, "true", None, None],
+        "numbers": [1.5, 17.3434753417969, 1e-7, None, None, None, None, None],
+        "flags": [None, None, None, None, True, None, None, None],
+        "twice": 2.0,
+        "nested": {"name": None},
+    }

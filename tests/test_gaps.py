@@ -5,9 +5,11 @@ import pytest
 from cellarscope.plans.analysis.advice import target_offers, target_recommendations, temperature_eta
 from cellarscope.plans.analysis.backtest import backtest_series, backtest_snapshot
 from cellarscope.plans.chat.orders import confirm_button_actions
+from cellarscope.plans.chat.status import status_answers
 from cellarscope.plans.features.gaps import estimated_beer_temp, fallback_gap, stable_gap
+from cellarscope.sources.outbox import OUTBOX
 from tests.comparing import keyed, rows_of
-from tests.tables import NOW, ago, batch, chamber, chat, order, pill, reply
+from tests.tables import NOW, ago, batch, chamber, chat, device, order, pill, reply, slash
 
 
 def wish(goal: float, next_phase: str = "cold_crash") -> dict:
@@ -44,10 +46,9 @@ def test_a_dead_pills_last_points_move_to_a_controller_reading_once_it_is_known(
             chamber(NOW, 10.0),
         ],
     )
-    gaps = keyed(fallback_gap(spark, catalog), "cutoff")
-    assert [
-        (gaps[day]["fallback_gap_points"], gaps[day]["fallback_gap_c"]) for day in sorted(gaps)
-    ] == [(0, None), (4, 1.0), (4, 2.5)]
+    gaps = fallback_gap(spark, catalog).orderBy("cutoff")
+    figures = gaps.select("fallback_gap_points", "fallback_gap_c").collect()
+    assert figures == [(0, None), (4, 1.0), (4, 2.5)]
     estimates = rows_of(estimated_beer_temp(spark, catalog).orderBy("cutoff"))
     assert [(row["source"], row["beer_temp_c"]) for row in estimates] == [
         ("no_pill", None),
@@ -78,6 +79,7 @@ def test_an_offered_target_becomes_an_order_when_its_button_is_pressed(spark, ce
     assert (etas[1]["eta_at"], etas[2]["eta_at"]) == (ago(-132), None)
 
     offer = keyed(target_offers(spark, catalog), "reply_id")[1]
+    assert keyed(catalog.read(OUTBOX), "thread")["1"]["custom_id"] == offer["custom_id"]
     confirm_button_actions(
         spark, cellar(chat_inbox=[chat(NOW, "button", custom_id=offer["custom_id"])])
     )
@@ -101,14 +103,50 @@ def test_a_replay_can_start_at_another_time(spark, cellar):
 
 
 def test_the_daily_series_add_up_to_each_snapshots_points(spark, awkward_dir):
-    parts = rows_of(backtest_series(spark, awkward_dir))
+    points = rows_of(backtest_series(spark, awkward_dir))
     for day in rows_of(backtest_snapshot(spark, awkward_dir)):
         so_far = [
-            part
-            for part in parts
-            if part["batch_id"] == day["batch_id"] and part["cutoff"] <= day["cutoff"]
+            point["sensor"]
+            for point in points
+            if point["batch_id"] == day["batch_id"] and point["cutoff"] <= day["cutoff"]
         ]
         for sensor in ("pill", "controller"):
-            assert day[f"{sensor}_points"] == sum(
-                len(part["series"]) for part in so_far if part["sensor"] == sensor
-            )
+            assert day[f"{sensor}_points"] == so_far.count(sensor)
+
+
+def test_a_constant_gap_has_no_spread_however_windows_cut_it(spark, cellar):
+    catalog = cellar(
+        batches=[batch(number, ago(48 + 5 * number)) for number in range(5)],
+        pill_readings=[pill(ago(hour), 20.1) for hour in range(80)],
+        temp_controller_readings=[chamber(ago(hour, 10), 2.3) for hour in range(80)],
+    )
+    for day in rows_of(fallback_gap(spark, catalog)):
+        assert day["fallback_gap_c"] == pytest.approx(17.8)
+        assert day["fallback_gap_sd"] < 1e-12
+
+
+def test_a_status_answer_estimates_the_beer_only_for_a_silent_pill(spark, cellar):
+    asked = {20: "Bob", 1: "Bob", 0: "Nobody"}
+    catalog = cellar(
+        devices=[device("p", "Bob")],
+        batches=[batch(1, ago(48))],
+        pill_readings=[pill(ago(hour)) for hour in range(20, 30)],
+        temp_controller_readings=[chamber(ago(25)), chamber(ago(2), 17.5)],
+        phase_log=[{"batch_id": 1, "checked_at": ago(4), "detected_phase": "fg_stable"}],
+        chat_inbox=[slash(ago(hour), "ferment_status", pill=name) for hour, name in asked.items()],
+    )
+    for _ in range(2):
+        answers = rows_of(status_answers(spark, catalog).orderBy("message_id"))
+    fresh, stale, unknown = (answer["content"].splitlines() for answer in answers)
+    assert fresh == [
+        "Batch 1 at 06/04 16:00",
+        "phase: -",
+        "gravity: 1.050 SG, beer: 20.00 °C, chamber: 18.00 °C (target 18.00 °C)",
+    ]
+    assert stale[1:4] == [
+        "phase: fg_stable",
+        "Warning: stale pill, silent for 19.0 h",
+        "Estimated from the chamber, the beer is at 19.50 °C.",
+    ]
+    assert unknown == ["Pill Nobody has no active batch."]
+    assert catalog.read(OUTBOX).count() == 3

@@ -7,12 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellarscope.functions.brewing import PHASES
+from cellarscope.plans.analysis.backtest import backtest_report
 from cellarscope.plans.analysis.judge import model_phase_verdicts
-from cellarscope.plans.analysis.prompts import build_analysis_prompts
+from cellarscope.plans.analysis.prompts import backtest_prompts, build_analysis_prompts
 from cellarscope.plans.analysis.scheduled_run import scheduled_analysis_run
 from cellarscope.session import ship_with_tasks
 from cellarscope.sources.outbox import OUTBOX
-from tests.comparing import defined_rows, keyed, rows_of
+from tests.awkward import awkward_rows
+from tests.comparing import assert_same_rows, defined_rows, keyed, rows_of
 from tests.tables import NOW, ago, batch, chamber, device, order, pill, reply, response
 
 ship_with_tasks(__name__)
@@ -21,7 +23,8 @@ ship_with_tasks(__name__)
 def scripted_model(prompt: str) -> str | None:
     """A made-up model that knows one beer, rambles about another and ignores the rest."""
     if "beer: Known" in prompt:
-        return 'Sure!\n```json\n{"phase": "high_krausen", "next_phase": "high_krausen", "reasoning": "Steep."}\n```'
+        verdict = {"phase": "high_krausen", "next_phase": "high_krausen", "reasoning": "Steep."}
+        return f"Sure!\n```json\n{json.dumps(verdict)}\n```"
     return "Hard to say." if "beer: Puzzling" in prompt else None
 
 
@@ -82,9 +85,8 @@ def test_a_prompt_holds_the_batch_its_plan_and_its_thinned_curves(spark, cellar)
     assert set(prompts) == {1, 2}
     full, bare = prompts[1]["prompt"], prompts[2]["prompt"]
     assert all(phase in bare for phase in PHASES)
-    assert "never reported" in bare and section(
-        bare, "Pill curve"
-    ) == section(bare, "Recipe") == ["none"]
+    assert "never reported" in bare
+    assert section(bare, "Pill curve") == section(bare, "Recipe") == ["none"]
 
     curve = section(full, "Pill curve")
     assert curve[:4] == [
@@ -94,9 +96,8 @@ def test_a_prompt_holds_the_batch_its_plan_and_its_thinned_curves(spark, cellar)
         "06/04 14:00 1.0400 20.00",
     ]
     assert len(curve) == prompts[1]["pill_points"] == 12
-    assert [
-        line for line in section(full, "Chamber curve") if "target" in line
-    ] == ["06/04 06:00 18.00 target→18.00"]
+    targets = [line for line in section(full, "Chamber curve") if "target" in line]
+    assert targets == ["06/04 06:00 18.00 target→18.00"]
     assert section(full, "Target orders") == ["06/04 07:00 20→18 by ann: too warm"]
     assert prompts[1]["pill_is_stale"] and prompts[1]["prompt_chars"] == len(full)
     for expected in (
@@ -150,13 +151,14 @@ def test_the_rules_judge_and_advise_along_a_fermentation(spark, cellar):
 
 
 def test_the_rules_mostly_agree_with_the_recorded_replies(spark, sample_dir):
-    verdicts = keyed(model_phase_verdicts(spark, sample_dir), "batch_id")
+    verdicts = model_phase_verdicts(spark, sample_dir)
+    by_rules = dict(verdicts.select("batch_id", "detected_phase").collect())
     steps_apart = [
-        abs(PHASES.index(row["phase"]) - PHASES.index(verdicts[row["batch_id"]]["detected_phase"]))
+        abs(PHASES.index(row["phase"]) - PHASES.index(by_rules[row["batch_id"]]))
         for row in defined_rows("reply_verdicts", sample_dir)
-        if row["analysis_time"] == NOW and row["phase"] in PHASES and verdicts.get(
-            row["batch_id"], {}
-        ).get("detected_phase") in PHASES
+        if row["analysis_time"] == NOW
+        and row["phase"] in PHASES
+        and by_rules.get(row["batch_id"]) in PHASES
     ]
     assert len(steps_apart) > 20
     assert steps_apart.count(0) >= 0.6 * len(steps_apart)
@@ -181,6 +183,30 @@ def test_a_model_is_asked_once_and_the_rules_cover_for_it(spark, cellar):
         assert catalog.model_replies.count() == 2
 
 
+@pytest.mark.parametrize("days_ago", [0, 3])
+def test_a_replayed_prompt_is_the_one_that_a_live_run_would_have_sent(spark, cellar, days_ago):
+    rows, cutoff = awkward_rows(seed=4), ago(24 * days_ago)
+    for row in rows["batches"]:
+        row.update(status="active", current_phase=None)
+        row["start_date"] = ago(24 * (3 + row["batch_id"] % 6))
+    catalog = cellar(**rows)
+    replayed = backtest_prompts(spark, catalog).where(F.col("analysis_time") == cutoff)
+    assert_same_rows(rows_of(replayed), rows_of(build_analysis_prompts(spark, catalog, cutoff)))
+
+
+def test_a_replay_asks_the_model_only_about_days_without_a_reply(spark, cellar):
+    catalog = cellar(
+        batches=[batch(1, ago(10), beer_name="Known")],
+        pill_readings=fermentation("p", 48),
+        model_replies=[reply(1, ago(48), {"phase": "lag"}, "backtest")],
+    )
+    report = backtest_report(spark, catalog, start_override=ago(48), model=scripted_model)
+    phases = [row["detected_phase"] for row in report.orderBy("cutoff").collect()]
+    assert phases == ["lag", "high_krausen", "high_krausen"]
+    assert catalog.model_replies.count() == 3
+    assert catalog.batches.first()["current_phase"] == "lag"
+
+
 def test_a_run_judges_the_readings_that_it_has_just_stored(spark, cellar):
     fetched = {
         "createdOn": ago(0.5).isoformat(),
@@ -224,7 +250,6 @@ def test_a_run_judges_the_readings_that_it_has_just_stored(spark, cellar):
 
     *update, alert = rows_of(catalog.read(OUTBOX).orderBy("topic", "seq"))
     assert "get ready for: cold_crash" in update[0]["content"]
-    assert [
-        (len(row["content"]), row["is_last"]) for row in update[1:]
-    ] == [(1900, False), (100, True)]
+    sizes = [(len(row["content"]), row["is_last"]) for row in update[1:]]
+    assert sizes == [(1900, False), (100, True)]
     assert alert["content"] == "Batch 1: the controller has been silent for 7.2 hours."

@@ -44,6 +44,14 @@ def test_the_phase_classifier_beats_the_commonest_label_and_is_saved(spark, samp
     answers = dict(again.select("log_id", "predicted_phase").collect())
     assert list(test.log_id.map(answers)) == list(test.predicted_phase)
 
+    verdicts = keyed(phase_classifier.learned_phase_verdicts(spark, catalog), "batch_id")
+    recorded = defined_rows("scheduled_analysis_run", sample_dir)
+    assert set(verdicts) == {row["batch_id"] for row in recorded}
+    agrees = [verdicts[r["batch_id"]]["predicted_phase"] == r["detected_phase"] for r in recorded]
+    assert np.mean(agrees) >= 0.6
+    assert all(1 / len(PHASES) <= row["confidence"] <= 1 for row in verdicts.values())
+    assert len(list(tmp_path.glob("models/phase_classifier/*"))) == 1
+
 
 def test_beer_temperature_beats_a_fixed_offset(spark, sample_dir):
     result = learned_beer_temperature(spark, sample_dir)
@@ -165,14 +173,12 @@ def test_few_distinct_profiles_get_a_cluster_each(spark, cellar, shapes):
         for number, shape in enumerate(shapes)
         for day in range(6)
     ]
-    unusable = [
-        pill(ago(200 - 24 * day), gravity=1.0, device_id="water") for day in range(6)
-    ] + [pill(ago(200), device_id="brief")]
+    water = [pill(ago(200 - 24 * day), gravity=1.0, device_id="water") for day in range(6)]
+    unusable = [*water, pill(ago(200), device_id="brief")]
     devices = [*map(str, range(len(shapes))), "water", "brief"]
     catalog = cellar(
         batches=[batch(number, ago(200), name) for number, name in enumerate(devices)],
         pill_readings=readings + unusable,
     )
-    assert dict(
-        gravity_curve_clusters(spark, catalog).select("batch_id", "cluster").collect()
-    ) == dict(enumerate(shapes))
+    clusters = gravity_curve_clusters(spark, catalog).select("batch_id", "cluster")
+    assert dict(clusters.collect()) == dict(enumerate(shapes))

@@ -1,5 +1,6 @@
 """The general operators against brute force, under each of the plans that sizes can select."""
 
+import math
 import random
 import statistics
 from datetime import timedelta
@@ -8,10 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellarscope.functions.clock import HOUR
-from cellarscope.operators import asof, intervals, ordered
+from cellarscope.operators import asof, intervals, ordered, sizing
+from cellarscope.operators.clipping import ClippingRule, clipped_statistics
 from cellarscope.operators.keyed import with_unused_ids
 from cellarscope.operators.medians import exact_median
 from cellarscope.operators.search import LONGEST_KEY, substring_join
+from cellarscope.sources.files import materialized
 from tests.comparing import assert_same_rows, keyed, rows_of
 from tests.tables import ago
 
@@ -39,7 +42,9 @@ TIED = [row for row in random_rows(3, 900) if row["key"]]
 
 @pytest.fixture
 def frame(spark):
-    return lambda rows: spark.createDataFrame(rows, "id long, key string, at timestamp, value long")
+    """Rows as a frame that is read from files, so that operators can tell its size."""
+    schema = "id long, key string, at timestamp, value long"
+    return lambda rows: materialized(spark.createDataFrame(rows, schema))
 
 
 def events_of(key: str | None) -> list[dict]:
@@ -114,7 +119,12 @@ def test_a_burst_on_one_key_is_cut_to_the_row_budget(spark, as_if_huge):
     assert sizes.agg(F.max("count"), F.sum("count")).first() == (40, 4000)
 
 
-def test_as_of_join_sees_its_own_instant_and_keeps_every_probe(frame, each_plan):
+@pytest.mark.parametrize("map_entries", [None, 3, sizing.MAP_ENTRIES])
+def test_as_of_join_sees_its_own_instant_and_keeps_every_probe(
+    frame, each_plan, monkeypatch, map_entries
+):
+    monkeypatch.setattr(asof, "SPARSE_PROBES_RATIO", 0 if map_entries else math.inf)
+    monkeypatch.setattr(sizing, "MAP_ENTRIES", map_entries)
     found = asof.as_of_join(
         frame(PROBES),
         "key",
@@ -177,6 +187,55 @@ def test_band_join_finds_each_close_pair_once(frame):
     )
 
 
+def test_near_windows_keeps_every_point_inside_one_and_drops_most_others(frame, each_plan):
+    few, length = PROBES[:12], timedelta(minutes=150)
+    windows = frame(few).toDF("window", "of", "end", "other_value")
+    span = (F.col("end") - length, "end")
+    near = intervals.near_windows(frame(EVENTS), "at", windows, span, {"key": "of"}, HOUR)
+    inside = {
+        row["id"]
+        for probe in few
+        for row in events_of(probe["key"])
+        if probe["at"] - length <= row["at"] <= probe["at"]
+    }
+    assert inside and inside <= set(keyed(near, "id"))
+    assert near.count() < len(EVENTS) / 3
+
+
+@pytest.mark.parametrize("most_passes", [1, 4])
+def test_clipping_discards_for_good_whether_or_not_a_key_fits_a_task(spark, each_plan, most_passes):
+    rng, rule = random.Random(5), ClippingRule(2, 1e-6, most_passes)
+    groups = {
+        "heavy tails": [rng.gauss(0, 1) ** 3 for _ in range(300)],
+        "one outlier": [0.1] * 99 + [50.0],
+        "constant": [0.1] * 60,
+        "few": [1.0] * 8 + [9.0],
+        "single": [4.0],
+    }
+    expected = []
+    for key, values in groups.items():
+        kept, passes = values, 0
+        while passes < most_passes and len(kept) > 1:
+            mean, reach = statistics.mean(kept), 2 * statistics.stdev(kept) + 1e-6
+            remaining = [value for value in kept if abs(value - mean) <= reach]
+            if remaining == kept:
+                break
+            kept, passes = remaining, passes + 1
+        expected.append(
+            {
+                "key": key,
+                "points": len(values),
+                "kept_points": len(kept),
+                "mean": statistics.mean(kept),
+                "deviation": statistics.stdev(kept) if len(kept) > 1 else None,
+                "passes": passes,
+            }
+        )
+    rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
+    values = spark.createDataFrame([*rows, (None, 1.0)], "key string, value double")
+    assert_same_rows(rows_of(clipped_statistics(values, "key", "value", rule)), expected)
+
+
 def test_period_join_takes_open_long_and_reversed_periods(spark, frame, each_plan):
     edges = [None, ago(24 * 400), ago(24 * intervals.LANES + 10), ago(200), ago(10), ago(-24 * 90)]
     periods = [(f"{start}-{end}", "hot", start, end) for start in edges for end in edges]

@@ -1,4 +1,4 @@
-"""Streams end at their SQL definition, in whatever order rows come and wherever they are stopped."""
+"""Streams end at their SQL definition, in whatever order rows come and wherever they stop."""
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -86,3 +86,11 @@ def test_raised_alerts_stay_when_another_job_moves_the_stored_phase(spark, cella
         .select("from_phase", "to_phase")
     )
     assert alerts.collect() == [("lag", "active_ferment"), ("active_ferment", "high_krausen")]
+
+
+def test_only_a_stream_that_keeps_running_sees_time_pass(monkeypatch):
+    seconds = 100.0
+    monkeypatch.setattr(runner, "monotonic", lambda: seconds)
+    clocks = [pace.clock(ago(7)) for pace in (runner.CATCH_UP, runner.Pace(every="1 minute"))]
+    seconds += 3600
+    assert [now() for now in clocks] == [ago(7), ago(6)]

@@ -81,8 +81,7 @@ def test_a_cluster_must_name_a_shared_folder():
             conf=conf, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
         )
 
-    assert scratch_folder(
-        cluster({"spark.checkpoint.dir": "hdfs://shared/"}), "x"
-    ).startswith("hdfs://shared/cellarscope/x-")
+    folder = scratch_folder(cluster({"spark.checkpoint.dir": "hdfs://shared/"}), "x")
+    assert folder.startswith("hdfs://shared/cellarscope/x-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(cluster({}), "x")

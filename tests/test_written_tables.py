@@ -100,9 +100,8 @@ def test_an_export_takes_everything_until_there_is_a_keep_list(spark, cellar):
     first = catalog.read(EXPORT)
     assert folders_of(first) == {"local_day=2025-04-06", "local_day=2025-04-07"}
     export_listed_readings(spark, cellar(batches=[batch(1, NOW), batch(2, NOW)]))
-    assert rows_of(
-        catalog.read(EXPORT).drop("local_day")
-    ) == rows_of(catalog.pill_readings.where("id = 1"))
+    second = catalog.read(EXPORT).drop("local_day")
+    assert rows_of(second) == rows_of(catalog.pill_readings.where("id = 1"))
     assert first.count() == 3
 
 
@@ -123,12 +122,8 @@ def test_the_cursor_passes_mere_talk_and_old_commands_stay_unread(spark, cellar)
     )
     text_command_intake(spark, catalog)
     old, new = rows_of(catalog.batches.orderBy("batch_id"))
-    assert (
-        old["status"],
-        new["status"],
-        new["beer_name"],
-        new["current_phase"],
-    ) == ("done", "active", "Pale Ale", "lag")
+    assert (old["status"], new["status"]) == ("done", "active")
+    assert (new["beer_name"], new["current_phase"]) == ("Pale Ale", "lag")
     assert catalog.read(BOT_STATE).first()["value"] == talk["message_id"]
 
     text_command_intake(spark, cellar(chat_inbox=[said(1, "!ferment stop pill=Bob")]))
@@ -147,9 +142,8 @@ def test_slash_commands_never_leave_two_active_batches_on_a_pill(spark, cellar):
         chat_inbox=[start(9), start(8), slash(ago(7), "ferment_stop", pill="Bob"), start(6)],
     )
     slash_batch_lifecycle(spark, catalog)
-    outcomes = slash_batch_lifecycle(
-        spark, cellar(chat_inbox=[start(6), start(5)])
-    ).orderBy("message_id")
+    cellar(chat_inbox=[start(6), start(5)])
+    outcomes = slash_batch_lifecycle(spark, catalog).orderBy("message_id")
     assert [row["outcome"] for row in outcomes.collect()] == [
         "started",
         "already_active",
@@ -159,10 +153,8 @@ def test_slash_commands_never_leave_two_active_batches_on_a_pill(spark, cellar):
     ]
     batches = keyed(catalog.batches, "status")
     assert (batches["done"]["beer_name"], batches["active"]["beer_name"]) == ("Ale 9", "Ale 6")
-    assert (
-        batches["active"]["temp_controller_device_id"],
-        batches["active"]["start_date"],
-    ) == ("c", NOW)
+    assert batches["active"]["temp_controller_device_id"] == "c"
+    assert batches["active"]["start_date"] == NOW
     assert outbox_texts(catalog)[4:] == [
         f"Pill Bob is still in batch {batches['active']['batch_id']}. Stop that first."
     ]
@@ -198,9 +190,8 @@ def test_damaged_replies_are_kept_raw(spark, cellar):
     texts = ['Here: ```{"phase": "lag"}```', '{"phase": "fg_stable", "reaso', "I cannot tell."]
     catalog = cellar(model_replies=[reply(1, NOW, text) for text in texts])
     parse_model_replies(spark, catalog)
-    assert dict(
-        catalog.read(DAMAGED_REPLIES).select("parse_path", "raw_text").collect()
-    ) == {"pattern": texts[1], "previous": texts[2]}
+    damaged = catalog.read(DAMAGED_REPLIES).select("parse_path", "raw_text")
+    assert dict(damaged.collect()) == {"pattern": texts[1], "previous": texts[2]}
 
 
 def test_replay_messages_are_marked_as_tests_and_lie_in_day_order(spark, cellar):
@@ -233,18 +224,16 @@ def test_the_audit_names_each_offending_row(spark, cellar):
     )
     broken = constraint_audit(spark, catalog).where(F.col("violations") > 0)
     assert broken.agg(F.sum("violations")).first()[0] == 8
-    assert (
-        sorted(catalog.read(VIOLATIONS).select("kind", "column_name", "row_id", "rows").collect())
-        == [
-            ("linked", "device_id", "4", 1),
-            ("not_null", "device_name", "p", 1),
-            ("not_null", "time_utc", "4", 1),
-            ("refers", "device_id", "3", 1),
-            ("unique", "device_id", "p", 2),
-            ("unique", "time_utc", "1", 1),
-            ("unique", "time_utc", "2", 1),
-        ]
-    )
+    written = catalog.read(VIOLATIONS).select("kind", "column_name", "row_id", "rows")
+    assert sorted(written.collect()) == [
+        ("linked", "device_id", "4", 1),
+        ("not_null", "device_name", "p", 1),
+        ("not_null", "time_utc", "4", 1),
+        ("refers", "device_id", "3", 1),
+        ("unique", "device_id", "p", 2),
+        ("unique", "time_utc", "1", 1),
+        ("unique", "time_utc", "2", 1),
+    ]
 
 
 def test_files_that_drifted_from_their_schema_are_reported(spark, tmp_path):
