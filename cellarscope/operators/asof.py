@@ -6,35 +6,35 @@ both, even where many probes ask about the same busy device.
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellarscope.functions.clock import DAY, elapsed, shifted
-from cellarscope.functions.columns import ColumnOrName, column, is_true, named, stamped
+from cellarscope.functions.clock import DAY, daily_step_at_or_after, elapsed, floor_div, shifted
+from cellarscope.functions.columns import ColumnOrName, column, is_true, named
+from cellarscope.operators.intervals import ALWAYS, period_join
 from cellarscope.operators.keyed import union_all
 from cellarscope.operators.ordered import (
-    SLICE,
-    WANTED,
     Following,
     Previous,
     Running,
-    Slicer,
     Total,
     along,
-    every,
+    learnt_over,
+    summarised,
 )
-from cellarscope.operators.sizing import affordable_copies, map_entry, source_bytes
+from cellarscope.operators.sizing import affordable_copies, map_entry, on_map, source_bytes
 
 # Events take the even ticks of a timeline and probes the odd ones: a probe sees its own instant.
 TICKS_PER_DAY = 2 * DAY
 
-# A slot of 2^31 ticks is about 18 minutes, and 64 slots make a block of about 19 hours.
-SLOT_BITS, BLOCK_BITS = 31, 37
-
-# Finding out where the probes lie pays once the events are this many times larger.
+# Looking for days without probes pays once the events are this many times larger.
 SPARSE_PROBES_RATIO = 4
 
+# Beyond this, sorting a key's events once is cheaper than summarising them for each schedule.
+MOST_SCHEDULES_PER_KEY = 16
+
 
 @dataclass(frozen=True)
 class Events:
@@ -45,6 +45,15 @@ class Events:
     time: str = "time_utc"
 
 
+@dataclass(frozen=True)
+class Schedules:
+    """Rows that each ask about their key daily from a start. The defaults fit the batches."""
+
+    rows: DataFrame
+    id: str = "batch_id"
+    start: str = "start_date"
+
+
 def as_of_join(
     probes: DataFrame, key: str, at: ColumnOrName, events: Events, **learn: Running
 ) -> DataFrame:
@@ -53,8 +62,8 @@ def as_of_join(
     ``Previous``, ``Highest`` and ``Total`` see the events at or before ``at``; ``Following`` sees
     those after it. Their values are expressions over the events. Null keys match nothing.
 
-    Events that lie far from every probe are only summarised, never shuffled, so a few questions
-    about a long history stay cheap.
+    Events of days without a probe are only summarised, never shuffled, so a few questions about
+    a long history stay cheap.
     """
     happened = events.rows.dropna(subset=[events.key, events.time]).withColumns(
         {"_key": F.col(events.key), "_tick": F.unix_micros(events.time) * 2}
@@ -65,39 +74,50 @@ def as_of_join(
         F.struct(*probes.columns).alias("_probe"),
     )
     is_event = F.col("_tick") % 2 == 0
-    of_events = {
-        f"_{name}": replace(running, value=F.when(is_event, column(running.value)))
-        for name, running in learn.items()
-    }
+    of_events = {f"_{name}": replace(running, among=is_event) for name, running in learn.items()}
     is_sparse = source_bytes(events.rows) > SPARSE_PROBES_RATIO * source_bytes(probes)
-    slicer = _around(asked) if is_sparse else every(TICKS_PER_DAY)
-    swept = along(union_all([happened, asked]), ["_key"], F.col("_tick"), of_events, slicer=slicer)
+    swept = along(
+        union_all([happened, asked]),
+        ["_key"],
+        F.col("_tick"),
+        of_events,
+        width=TICKS_PER_DAY,
+        narrow=partial(_on_days_asked_about, asked) if is_sparse else None,
+    )
     return swept.where(~is_event).select("_probe.*", *named({name: f"_{name}" for name in learn}))
 
 
-def _around(asked: DataFrame) -> Slicer:
-    """Slices that are either one slot with a probe in it, or a stretch of a block without any.
+def _on_days_asked_about(asked: DataFrame, timeline: DataFrame) -> DataFrame:
+    """Days are told apart by key only if the probes are too few to fill the whole map."""
+    day = floor_div(F.col("_tick"), TICKS_PER_DAY)
+    entry = map_entry(day, "_key") if affordable_copies(asked) else map_entry(day)
+    return on_map(timeline, entry, asked.select(entry))
 
-    A broadcast map holds one bit per slot. Keys share its entries by hash, which only ever makes
-    a slot look wanted. Very many probes would fill every slot, so for them a block is one slot.
-    """
-    block = F.shiftright("_tick", BLOCK_BITS)
-    if affordable_copies(asked):
-        entry, slot = map_entry(block, "_key"), F.shiftright("_tick", SLOT_BITS).bitwiseAND(63)
-    else:
-        entry, slot = map_entry(block), F.lit(0)
 
-    def shifted_to_slot(bits: int) -> Column:
-        return F.call_function("shiftleft", F.lit(bits).cast("long"), slot.cast("int"))
+def daily_as_of_join(
+    probes: DataFrame, key: str, at: str, events: Events, schedules: Schedules, **learn: Running
+) -> DataFrame:
+    """``as_of_join`` for probes that each lie whole days after the start of their schedule.
 
-    own, earlier = shifted_to_slot(1), F.bitwise_not(shifted_to_slot(-1))
-    probe_map = F.broadcast(asked.groupBy(entry.alias("_entry")).agg(F.bit_or(own).alias("_slots")))
-    slots = F.coalesce("_slots", F.lit(0))
-    wanted = slots.bitwiseAND(own) != 0
-    place = 2 * F.bit_count(slots.bitwiseAND(earlier)) + wanted.cast("long")
-    number = F.shiftleft(block, BLOCK_BITS) + F.shiftleft(place, SLOT_BITS - 1)
-    marks = {SLICE: number, WANTED: wanted}
-    return lambda rows: rows.join(probe_map, entry == F.col("_entry"), "left").withColumns(marks)
+    Events are then summarised per schedule and day as they are scanned. That handles an event once
+    for every schedule of its key, so it is only done where no key has more than a few.
+    """
+    sharing = schedules.rows.dropna(subset=[key]).groupBy(key).count()
+    if not sharing.where(F.col("count") > MOST_SCHEDULES_PER_KEY).isEmpty():
+        return as_of_join(probes, key, at, events, **learn)
+
+    starts = schedules.rows.select(schedules.id, key, schedules.start).toDF("_id", "_key", "_start")
+    met = period_join(events.rows, events.time, starts, ALWAYS, {events.key: "_key"})
+    first_seen = F.greatest(daily_step_at_or_after("_start", events.time), "_start").alias("_at")
+    days = summarised(met, ["_id", first_seen], F.col(events.time), learn)
+    asked = probes.select(schedules.id, at, F.struct(*probes.columns)).toDF("_id", "_at", "_probe")
+    is_probe = F.col("_probe").isNotNull()
+    return (
+        union_all([days, asked])
+        .withColumns(learnt_over(Window.partitionBy("_id").orderBy("_at", is_probe), learn))
+        .where(is_probe)
+        .select("_probe.*", *learn)
+    )
 
 
 def after_is_nearer(at: ColumnOrName, before: Column, after: Column) -> Column:
@@ -144,7 +164,7 @@ def window_ends(
         *named({"_of": key, "_start": start, "_end": end}),
         F.explode(F.lit([True, False])).alias("_opening"),
     )
-    point = stamped(value, events.time)
+    point = F.struct(*named({"at": events.time, "value": value}))
     seen = as_of_join(
         ends,
         "_of",

@@ -11,13 +11,17 @@ from pyspark.sql import functions as F
 
 from cellarscope.functions.clock import DAY, bucket, count_up, shifted
 from cellarscope.functions.columns import ColumnOrName, column
-from cellarscope.operators.sizing import affordable_copies, join_side, map_entry
+from cellarscope.operators.sizing import affordable_copies, join_side, map_entry, on_map
 
 # Long spans are matched by day, with days taking turns on this many lanes.
 LANES = 32
 
 Span = tuple[ColumnOrName, ColumnOrName]
 
+# A span whose start or end is open where it is None, or null in a row.
+Period = tuple[ColumnOrName | None, ColumnOrName | None]
+ALWAYS = (None, None)
+
 
 def _join_buckets(
     points: DataFrame, spans: DataFrame, on: Mapping[str, str], inside: Column
@@ -57,8 +61,7 @@ def near_windows(
     by_key = affordable_copies(windows) > 0
     point_keys, window_keys = (on.keys(), on.values()) if by_key else ((), ())
     touched = _per_bucket(windows, span, width).select(map_entry("_span_bucket", *window_keys))
-    is_touched = map_entry(bucket(time, width), *point_keys) == F.col("_touched")
-    return points.join(F.broadcast(touched.toDF("_touched").distinct()), is_touched, "left_semi")
+    return on_map(points, map_entry(bucket(time, width), *point_keys), touched)
 
 
 def band_join(
@@ -75,15 +78,15 @@ def band_join(
 
 
 def period_join(
-    points: DataFrame, time: str, periods: DataFrame, span: Span, on: Mapping[str, str]
+    points: DataFrame, time: str, periods: DataFrame, span: Period, on: Mapping[str, str]
 ) -> DataFrame:
-    """Like ``window_join``, for periods of any length; a null start or end is open.
+    """Like ``window_join``, for periods of any length.
 
     However long it is, a period is copied to no more than ``LANES`` lanes. Fewer lanes are used
     where that lets the periods be broadcast, because the points then need no shuffle at all.
     """
     lanes = min(affordable_copies(periods), LANES) or LANES
-    start, end = map(column, span)
+    start, end = (F.lit(None).cast("timestamp") if edge is None else column(edge) for edge in span)
     first = F.coalesce(bucket(start, DAY), bucket(end, DAY) - lanes, F.lit(0))
     days = F.explode(count_up(first, F.least(bucket(end, DAY), first + lanes - 1)))
     copies = periods.withColumn("_span_bucket", days)

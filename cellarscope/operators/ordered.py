@@ -5,6 +5,7 @@ timeline is cut into slices. Windows run inside a slice, and what crosses slice
 out on one summary row per slice.
 """
 
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -18,55 +19,38 @@ from cellarscope.operators.sizing import source_bytes
 from cellarscope.settings import GROUP_ROWS, MEASURE_ABOVE_BYTES, SLICE_ABOVE_BYTES
 from cellarscope.sources.files import materialized
 
-POSITION, SLICE, WANTED = "_position", "_slice", "_wanted"
+POSITION, SLICE = "_position", "_slice"
 
 # Only the fullest slices are cut finer, which bounds their broadcast. Any other slice holds
 # less than one part in this many of all rows.
 MOST_CROWDED = 100_000
 
-# Adds ``SLICE``, a number that never falls as a key's ``POSITION`` rises, and ``WANTED``: whether
-# the caller needs the slice's rows. The numbers up to the next slice are left free for its parts.
-Slicer = Callable[[DataFrame], DataFrame]
 
+def sliced(df: DataFrame, keys: Sequence[str], width: int = DAY) -> DataFrame:
+    """Add ``SLICE``, a number that never falls as a key's ``POSITION`` rises.
 
-def every(width: int) -> Slicer:
-    """Slices of one width, all of them wanted."""
-    return lambda rows: rows.withColumns(
-        {SLICE: F.col(POSITION) - F.pmod(POSITION, F.lit(width)), WANTED: F.lit(True)}
-    )
-
-
-DAILY = every(DAY)
-
-
-def sliced(df: DataFrame, keys: Sequence[str], slicer: Slicer = DAILY) -> DataFrame:
-    """The rows in slices that fit one task each.
-
-    In a large input the rows are counted first, and a wanted slice that is too full is divided
-    into as many parts as it needs.
+    Slices are ``width`` wide. In a large input the rows are counted first, and a slice that is
+    too full for one task is divided into as many parts as it needs.
     """
-    spark, position, coarse = df.sparkSession, F.col(POSITION), slicer(df)
+    spark, position = df.sparkSession, F.col(POSITION)
+    coarse = df.withColumn(SLICE, position - F.pmod(position, F.lit(width)))
     if source_bytes(df) <= MEASURE_ABOVE_BYTES.get(spark):
         return coarse
     cell, budget = [*keys, SLICE], GROUP_ROWS.get(spark)
     extent = F.max(position) - F.min(position) + 1
     crowded = materialized(
-        coarse.where(WANTED)
-        .groupBy(*cell)
-        .agg(
-            F.count("*").alias("_rows"),
-            F.min(position).alias("_first"),
-            F.ceil(extent / F.count("*") * budget).alias("_step"),
-        )
+        coarse.groupBy(*cell)
+        .agg(F.count("*").alias("_rows"), extent.alias("_extent"))
         .where(F.col("_rows") > budget)
         .orderBy(F.desc("_rows"))
         .limit(MOST_CROWDED)
+        .select(*cell, F.ceil(F.col("_extent") / F.col("_rows") * budget).alias("_step"))
     )
-    part = F.call_function("div", position - F.col("_first"), F.col("_step"))
+    finer = position - F.pmod(position - F.col(SLICE), F.col("_step"))
     return (
         coarse.join(F.broadcast(crowded), cell, "left")
-        .withColumn(SLICE, F.col(SLICE) + F.coalesce(part, F.lit(0)))
-        .drop("_rows", "_first", "_step")
+        .withColumn(SLICE, F.coalesce(finer, SLICE))
+        .drop("_step")
     )
 
 
@@ -75,22 +59,34 @@ def _earlier_rows(window: WindowSpec) -> WindowSpec:
 
 
 @dataclass(frozen=True)
-class Running:
-    """Something that each row learns about ``value`` in the other rows of its key."""
+class Running(ABC):
+    """Something that each row learns about ``value`` in the other rows of its key.
+
+    Given ``among``, only the rows that meet that condition have a say.
+    """
 
     value: ColumnOrName
+    among: Column | None = None
 
+    @abstractmethod
     def over(self, name: str, window: WindowSpec) -> Column:
-        """What a row learns from the other rows of its window."""
-        raise NotImplementedError
+        """What a row learns from its window, where column ``name`` holds each ``offer``."""
 
-    def summary(self, name: str, kind: DataType, order: Column) -> Column:
-        """Aggregate: the one value that stands for a slice in the eyes of other slices."""
-        raise NotImplementedError
+    @abstractmethod
+    def summary(self, kind: DataType, order: Column) -> Column:
+        """Aggregate: the one offer that stands for consecutive rows in the eyes of all others."""
 
+    @abstractmethod
     def combine(self, inside: Column, outside: Column) -> Column:
         """Join what was learnt inside the slice with what the other slices tell."""
-        raise NotImplementedError
+
+    @property
+    def offer(self) -> Column:
+        """What a row tells the others."""
+        return self._if_among(column(self.value))
+
+    def _if_among(self, value: Column) -> Column:
+        return value if self.among is None else F.when(self.among, value)
 
 
 class _Neighbour(Running):
@@ -100,9 +96,9 @@ class _Neighbour(Running):
     def over(self, name, window):
         return F.expr(f"{self.offset_function}(`{name}`) IGNORE NULLS").over(window)
 
-    def summary(self, name, kind, order):
-        value = F.col(name)
-        rank = F.when(value.isNotNull(), order)
+    def summary(self, kind, order):
+        value = column(self.value)
+        rank = self._if_among(F.when(value.isNotNull(), order))
         if not isinstance(kind, StructType):
             return F.call_function(self.pick_function, value, rank)
         # Picked field by field, numbers stay in a hash aggregate; a struct would force a sort.
@@ -131,8 +127,8 @@ class Highest(Running):
     def over(self, name, window):
         return F.max(name).over(_earlier_rows(window))
 
-    def summary(self, name, kind, order):
-        return F.max(name)
+    def summary(self, kind, order):
+        return F.max(self.offer)
 
     def combine(self, inside, outside):
         return F.greatest(inside, outside)
@@ -144,55 +140,60 @@ class Total(Running):
     def over(self, name, window):
         return F.coalesce(F.sum(name).over(_earlier_rows(window)), F.lit(0))
 
-    def summary(self, name, kind, order):
-        return F.sum(name)
+    def summary(self, kind, order):
+        return F.sum(self.offer)
 
     def combine(self, inside, outside):
         return inside + F.coalesce(outside, F.lit(0))
 
 
+def summarised(
+    rows: DataFrame, groups: Sequence[ColumnOrName], order: Column, learn: Mapping[str, Running]
+) -> DataFrame:
+    """One row per group of consecutive rows, with the ``summary`` of each entry of ``learn``."""
+    values = rows.select(*named({name: running.value for name, running in learn.items()}))
+    summaries = {f.name: learn[f.name].summary(f.dataType, order) for f in values.schema}
+    return rows.groupBy(*groups).agg(*named(summaries))
+
+
+def learnt_over(window: WindowSpec, learn: Mapping[str, Running]) -> dict[str, Column]:
+    """What rows learn from the offers or summaries in the columns of the same names."""
+    return {name: running.over(name, window) for name, running in learn.items()}
+
+
 def along(
     df: DataFrame,
     keys: Sequence[str],
     position: Column,
     learn: Mapping[str, Running],
     ties: Sequence[str] = (),
-    slicer: Slicer = DAILY,
+    width: int = DAY,
+    narrow: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Add one column per entry of ``learn``, looking along each key's rows.
 
-    Rows are ordered by the whole number ``position``, then by ``ties``. Rows with a null key must
-    not carry values. Slices that the slicer does not want count through their summaries alone:
-    their rows are not shuffled and may be missing from the result.
+    Rows are ordered by the whole number ``position``, then by ``ties``; ``width`` is the slice
+    width in units of position. Rows with a null key must not carry values. ``narrow`` may leave
+    out whole slices whose rows the caller does not need; they count through their summaries.
     """
-    values = {name: column(running.value) for name, running in learn.items()}
+    offers = {name: running.offer for name, running in learn.items()}
     placed = df.withColumn(POSITION, position)
-
-    def learnt_over(window: WindowSpec) -> dict[str, Column]:
-        return {name: running.over(name, window) for name, running in learn.items()}
-
     if source_bytes(df) <= SLICE_ABOVE_BYTES.get(df.sparkSession):
         whole = Window.partitionBy(*keys).orderBy(POSITION, *ties)
-        return placed.withColumns(values).select(*df.columns, *named(learnt_over(whole)))
+        return placed.withColumns(offers).select(*df.columns, *named(learnt_over(whole, learn)))
 
-    rows, cell = sliced(placed, keys, slicer), [*keys, SLICE]
-    valued = rows.withColumns(values)
+    rows, cell = sliced(placed, keys, width), [*keys, SLICE]
     order = F.struct(POSITION, *ties) if ties else F.col(POSITION)
-    summaries = {n: r.summary(n, valued.schema[n].dataType, order) for n, r in learn.items()}
-    across = learnt_over(Window.partitionBy(*keys).orderBy(SLICE))
-    outside = (
-        valued.groupBy(*cell, WANTED)
-        .agg(*named(summaries))
-        .select(*cell, WANTED, F.struct(*named(across)).alias("_outside"))
-        .where(WANTED)
-    )
+    across = learnt_over(Window.partitionBy(*keys).orderBy(SLICE), learn)
+    summaries = summarised(rows, cell, order, learn)
+    outside = summaries.select(*cell, F.struct(*named(across)).alias("_outside"))
     learnt = {n: r.combine(F.col(n), F.col("_outside")[n]) for n, r in learn.items()}
-    # The values are built after the shuffle, since several often repeat the same columns.
+    # The offers are built after the shuffle, since several often repeat the same columns.
     return (
-        rows.where(WANTED)
+        (narrow(rows) if narrow else rows)
         .repartition(*cell)
-        .withColumns(values)
-        .withColumns(learnt_over(Window.partitionBy(*cell).orderBy(POSITION, *ties)))
+        .withColumns(offers)
+        .withColumns(learnt_over(Window.partitionBy(*cell).orderBy(POSITION, *ties), learn))
         .join(outside.hint("merge"), cell, "left")
         .select(*df.columns, *named(learnt))
     )

@@ -34,12 +34,17 @@ def affordable_copies(df: DataFrame) -> int:
 
 
 def map_entry(*values: ColumnOrName) -> Column:
-    """The values hashed to one of ``MAP_ENTRIES`` numbers.
+    """The values hashed to one of ``MAP_ENTRIES`` numbers."""
+    return F.pmod(F.xxhash64(*values), F.lit(MAP_ENTRIES))
+
 
-    A table with one narrow row per entry fits a broadcast however many values there are. Values
-    that share an entry share its row, so it suits filters that may let too much through.
+def on_map(rows: DataFrame, entry: Column, entries: DataFrame) -> DataFrame:
+    """The rows whose ``map_entry`` is among the entries: a semi-join that may let too much through.
+
+    The rows are not shuffled, and the broadcast is at most 16 MiB of numbers whatever the input.
     """
-    return F.pmod(F.xxhash64(*values), F.lit(MAP_ENTRIES))
+    marked = F.broadcast(entries.toDF("_entry").distinct())
+    return rows.join(marked, entry == F.col("_entry"), "left_semi")
 
 
 def join_side(df: DataFrame, copies: int = 1) -> DataFrame:

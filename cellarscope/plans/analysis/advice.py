@@ -16,7 +16,7 @@ from cellarscope.plans.analysis.replies import SCHEDULED, verdicts
 from cellarscope.plans.batches import BATCH, PROBE
 from cellarscope.plans.features.control import MIN_STEP_C, with_order_state
 from cellarscope.plans.features.gaps import with_stable_gap
-from cellarscope.plans.features.state import with_device_state
+from cellarscope.plans.features.state import with_sensor_state
 from cellarscope.plans.features.trends import MIN_RAMP_C_PER_HOUR, RAMP_WINDOW, ramp_per_hour
 from cellarscope.sources import outbox
 from cellarscope.sources.catalog import Catalog, Source
@@ -79,8 +79,8 @@ def target_offers(spark: SparkSession, source: Source) -> DataFrame:
 
 def _recommendations(catalog: Catalog, goals: DataFrame) -> DataFrame:
     probes = materialized(with_order_state(catalog, goals.select(*BATCH, "cutoff").distinct()))
-    gaps = with_stable_gap(catalog, probes).select(*PROBE, "stable_gap_c")
-    targets = with_device_state(catalog, probes, sensors=[CONTROLLER]).select(*PROBE, "target_c")
+    gaps = with_stable_gap(catalog, probes, sparse=True).select(*PROBE, "stable_gap_c")
+    targets = with_sensor_state(catalog, probes, CONTROLLER, "cutoff").select(*PROBE, "target_c")
 
     candidate = F.floor(10 * (F.col("goal_c") - F.col("stable_gap_c")) + 0.5) / 10
     outcome = (

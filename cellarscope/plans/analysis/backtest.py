@@ -22,6 +22,7 @@ from cellarscope.functions.clock import (
 from cellarscope.functions.columns import count_or_zero
 from cellarscope.functions.text import fill, first_filled, lines, truncated
 from cellarscope.operators.intervals import period_join
+from cellarscope.operators.sizing import lookup
 from cellarscope.plans.analysis.judge import Model, ask_model
 from cellarscope.plans.analysis.messages import packaging_line, readings_line, stale_warning
 from cellarscope.plans.analysis.prompts import backtest_prompts
@@ -29,7 +30,7 @@ from cellarscope.plans.analysis.replies import REPLAYED, last_attempts, read_rep
 from cellarscope.plans.batches import PROBE, batch_devices, daily_cutoffs, replayed_batches
 from cellarscope.plans.features.control import orders_since_start, with_order_state
 from cellarscope.plans.features.gaps import with_fallback_gap, with_stable_gap
-from cellarscope.plans.features.state import with_device_state
+from cellarscope.plans.features.state import daily_state
 from cellarscope.plans.recipes.context import with_context
 from cellarscope.settings import DEFAULT_AS_OF
 from cellarscope.sources import outbox
@@ -67,7 +68,6 @@ def backtest_snapshot(
 
 def snapshots(catalog: Catalog, batches: DataFrame, as_of: datetime) -> DataFrame:
     """Device state, order counts, both gaps and the recipe context per batch and replayed day."""
-    cutoffs = daily_cutoffs(batches, as_of, "recipe_id")
     orders_per_day = (
         orders_since_start(catalog, batches, as_of)
         .groupBy("batch_id", daily_step_at_or_after("start_date", "changed_at").alias("cutoff"))
@@ -75,13 +75,17 @@ def snapshots(catalog: Catalog, batches: DataFrame, as_of: datetime) -> DataFram
     )
     so_far = count_or_zero(F.sum("count").over(Window.partitionBy("batch_id").orderBy("cutoff")))
     orders = (
-        with_order_state(catalog, cutoffs)
+        with_order_state(catalog, daily_cutoffs(batches, as_of))
         .join(orders_per_day, PROBE, "left")
         .select(*PROBE, "last_order_at", so_far.alias("control_points"))
     )
-    state = materialized(with_device_state(catalog, cutoffs).join(orders, PROBE))
+    state = materialized(daily_state(catalog, batches, as_of).join(orders, PROBE))
     stable = with_stable_gap(catalog, state).select(*PROBE, "stable_gap_c", "stable_gap_points")
-    return with_context(catalog, with_fallback_gap(catalog, state).join(stable, PROBE)).withColumns(
+    context = with_context(catalog, batches).select(
+        "batch_id", "yeast_id", "controller_name", "recipe_name"
+    )
+    days = with_fallback_gap(catalog, state).join(stable, PROBE)
+    return lookup(days, context, "batch_id").withColumns(
         {
             "day_label": day_label("cutoff"),
             "pill_last_at": F.col("pill_at"),
@@ -111,7 +115,7 @@ def backtest_series(
         all_readings(catalog.read),
         "time_utc",
         batch_devices(begun).withColumnsRenamed(on),
-        (F.lit(None).cast("timestamp"), last_cutoff),
+        (None, last_cutoff),
         on,
     ).select(
         "batch_id",
@@ -139,9 +143,8 @@ def backtest_report(
     catalog = Catalog.of(spark, source)
     if model is not None:
         ask_model(catalog, model, backtest_prompts(spark, catalog, as_of, start_override), REPLAYED)
-    cutoffs = daily_cutoffs(replayed_batches(catalog, start_override), as_of, "beer_name")
     report = materialized(
-        with_device_state(catalog, cutoffs)
+        daily_state(catalog, replayed_batches(catalog, start_override), as_of, "beer_name")
         .join(replayed_verdicts(catalog), PROBE, "left")
         .withColumn("detected_phase", F.coalesce("phase", F.lit("unknown")))
         .select(

@@ -18,7 +18,7 @@ from cellarscope.operators.asof import Events, as_of_join
 from cellarscope.operators.intervals import period_join
 from cellarscope.operators.ordered import Following
 from cellarscope.sources.catalog import Catalog
-from cellarscope.sources.sensors import CONTROLLER_ID, PILL_ID, Sensor, one_row_per_sensor
+from cellarscope.sources.sensors import CONTROLLER_ID, DEVICE, PILL_ID, Sensor, one_row_per_device
 
 ACTIVE, DONE = "active", "done"
 
@@ -59,8 +59,7 @@ def scheduled_runs(batches: DataFrame, as_of: datetime) -> DataFrame:
 
 def batch_devices(batches: DataFrame) -> DataFrame:
     """One row per batch and ``sensor`` for which it names a ``device_id``."""
-    devices = one_row_per_sensor(batches).dropna(subset=["device_id"])
-    return devices.select("batch_id", "start_date", "sensor", "device_id")
+    return one_row_per_device(batches).select("batch_id", "start_date", *DEVICE)
 
 
 def ownership(batches: DataFrame, sensor: Sensor) -> DataFrame:

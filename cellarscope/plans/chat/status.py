@@ -13,12 +13,12 @@ from cellarscope.plans.analysis.messages import estimate_line, readings_line, st
 from cellarscope.plans.batches import PROBE
 from cellarscope.plans.chat import inbox
 from cellarscope.plans.features.gaps import FALLBACK_COLUMNS, with_fallback_gap
-from cellarscope.plans.features.state import STATE, with_device_state
+from cellarscope.plans.features.state import STATE, with_sensor_state
 from cellarscope.plans.phases.log import verdict_log
 from cellarscope.sources import outbox
 from cellarscope.sources.catalog import Catalog, Source
 from cellarscope.sources.files import materialized
-from cellarscope.sources.sensors import CONTROLLER, CONTROLLER_ID, PILL, PILL_ID
+from cellarscope.sources.sensors import CONTROLLER, CONTROLLER_ID, PILL, PILL_ID, SENSORS
 
 
 def status_requests(spark: SparkSession, source: Source) -> DataFrame:
@@ -66,12 +66,10 @@ def _statuses(catalog: Catalog) -> DataFrame:
     requests = materialized(
         inbox.with_active_batch(catalog, commands).withColumn(PILL_ID, pill_in_use)
     )
-    phases = as_of_join(
-        requests.select("message_id", *PROBE),
-        "batch_id",
-        "cutoff",
-        Events(verdict_log(catalog), "batch_id", "checked_at"),
-        verdict=Highest(F.struct("checked_at", "log_id", "phase")),
-    )
-    states = with_device_state(catalog, requests)
-    return states.join(phases.select("message_id", "verdict.phase"), "message_id")
+    log = Events(verdict_log(catalog), "batch_id", "checked_at")
+    newest = Highest(F.struct("checked_at", "log_id", "phase"))
+    statuses = as_of_join(requests, "batch_id", "cutoff", log, verdict=newest)
+    for sensor in SENSORS:
+        state = with_sensor_state(catalog, requests, sensor, "cutoff")
+        statuses = statuses.join(state.select("message_id", *STATE[sensor]), "message_id")
+    return statuses.select("*", "verdict.phase")

@@ -16,7 +16,7 @@ from cellarscope.functions.clock import (
     instant,
     shifted,
 )
-from cellarscope.functions.columns import named, stamped
+from cellarscope.functions.columns import named
 from cellarscope.functions.text import decimal_number
 from cellarscope.operators.asof import Events, as_of_join
 from cellarscope.operators.intervals import near_windows, period_join, window_join
@@ -172,8 +172,9 @@ def with_order_state(catalog: Catalog, probes: DataFrame) -> DataFrame:
 
 def with_fresh_temperature(catalog: Catalog, probes: DataFrame, at: str, name: str) -> DataFrame:
     """Add the pill's last known temperature at that time, or null if it is stale by then."""
-    known = {name: Previous(stamped("temperature_c"))}
-    seen = as_of_join(probes, PILL_ID, at, Events(catalog.pill_readings), **known)
+    readings = Events(catalog.pill_readings.dropna(subset=["temperature_c"]))
+    latest = Previous(F.struct(*named({"at": "time_utc", "value": "temperature_c"})))
+    seen = as_of_join(probes, PILL_ID, at, readings, **{name: latest})
     return seen.withColumn(name, F.when(~is_stale(f"{name}.at", at), F.col(f"{name}.value")))
 
 

@@ -11,18 +11,18 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellarscope.functions.brewing import is_stale, target_level
-from cellarscope.functions.clock import DAY, HOUR, floor_div, hours_between, shifted
+from cellarscope.functions.clock import DAY, HOUR, hours_between, shifted
 from cellarscope.functions.columns import is_true, named
 from cellarscope.functions.statistics import moments, pooled_deviation, pooled_mean
 from cellarscope.operators.asof import after_is_nearer
-from cellarscope.operators.intervals import near_windows, period_join, window_join
+from cellarscope.operators.intervals import ALWAYS, near_windows, period_join, window_join
 from cellarscope.operators.keyed import union_all
-from cellarscope.operators.ordered import Following, Previous, along, every
+from cellarscope.operators.ordered import Following, Previous, along
 from cellarscope.operators.sizing import lookup
 from cellarscope.plans.batches import PROBE, daily_cutoffs
 from cellarscope.plans.features.alignment import PAIR_REACH, simultaneous_pairs
 from cellarscope.plans.features.control import with_order_state
-from cellarscope.plans.features.state import with_device_state
+from cellarscope.plans.features.state import daily_state
 from cellarscope.settings import DEFAULT_AS_OF
 from cellarscope.sources.catalog import Catalog, Source
 from cellarscope.sources.files import materialized
@@ -40,7 +40,7 @@ STABLE_COLUMNS = ("stable_gap_points", "stable_gap_c", "strict_gap_points", "str
 FALLBACK_COLUMNS = ("fallback_gap_points", "fallback_gap_c", "fallback_gap_sd")
 
 
-class _Moment(IntEnum):
+class _Entry(IntEnum):
     """What a row of a rig's timeline is, in the order that holds within one instant."""
 
     OPENING = 0
@@ -56,14 +56,14 @@ def stable_gap(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS
     columns leave those out, so that nothing stored later can change them.
     """
     catalog = Catalog.of(spark, source)
-    probes = materialized(with_order_state(catalog, daily_cutoffs(catalog.batches, as_of)))
+    probes = with_order_state(catalog, daily_cutoffs(catalog.batches, as_of))
     return with_stable_gap(catalog, probes).select(*PROBE, "window_start", *STABLE_COLUMNS)
 
 
 def fallback_gap(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Per replayed day, the gap over the pill's last steady readings at the current target."""
     catalog = Catalog.of(spark, source)
-    return with_fallback_gap(catalog, daily_state(catalog, as_of)).select(*PROBE, *FALLBACK_COLUMNS)
+    return _daily_fallback_gaps(catalog, as_of).select(*PROBE, *FALLBACK_COLUMNS)
 
 
 def estimated_beer_temp(
@@ -81,7 +81,7 @@ def estimated_beer_temp(
         .when(estimate.isNotNull(), "estimated")
         .otherwise("not_estimable")
     )
-    return with_fallback_gap(catalog, daily_state(catalog, as_of), needed=stale).select(
+    return _daily_fallback_gaps(catalog, as_of, needed=stale).select(
         *PROBE,
         hours_between("pill_at", "cutoff").alias("pill_stale_hours"),
         origin.alias("source"),
@@ -100,7 +100,7 @@ def estimate_error_backtest(
     both_fresh = ~is_stale("pill_at", "cutoff") & ~is_stale("controller_at", "cutoff")
     error = F.abs(F.col("controller_temp_c") + gap_a_day_ago - F.col("pill_temp_c"))
     return (
-        with_fallback_gap(catalog, daily_state(catalog, as_of))
+        _daily_fallback_gaps(catalog, as_of)
         .select("batch_id", F.when(both_fresh, error).alias("error_c"))
         .dropna()
         .groupBy("batch_id")
@@ -112,11 +112,6 @@ def estimate_error_backtest(
     )
 
 
-def daily_state(catalog: Catalog, as_of: datetime) -> DataFrame:
-    """Both devices' state at every replayed day, written down for repeated use."""
-    return materialized(with_device_state(catalog, daily_cutoffs(catalog.batches, as_of)))
-
-
 def usable_fallback_gap() -> Column:
     """The fallback gap if enough points back it, else null."""
     return F.when(F.col("fallback_gap_points") >= MIN_FALLBACK_POINTS, F.col("fallback_gap_c"))
@@ -127,8 +122,11 @@ def beer_estimate() -> Column:
     return F.col("controller_temp_c") + usable_fallback_gap()
 
 
-def with_stable_gap(catalog: Catalog, probes: DataFrame) -> DataFrame:
-    """Add ``window_start`` and ``STABLE_COLUMNS`` to distinct probes with their order state."""
+def with_stable_gap(catalog: Catalog, probes: DataFrame, sparse: bool = False) -> DataFrame:
+    """Add ``window_start`` and ``STABLE_COLUMNS`` to distinct probes with their order state.
+
+    For ``sparse`` probes, which cover little of the history, the rest is dropped before the joins.
+    """
     earliest = shifted("cutoff", -STABLE_WINDOW)
     settled = shifted(F.coalesce("last_order_at", "start_date"), SETTLING_TIME)
     probes = probes.withColumn("window_start", F.greatest(settled, earliest))
@@ -136,6 +134,8 @@ def with_stable_gap(catalog: Catalog, probes: DataFrame) -> DataFrame:
     span, width = ("window_start", "cutoff"), STABLE_WINDOW // 2
 
     def nearby(readings: DataFrame, device: str) -> DataFrame:
+        if not sparse:
+            return readings
         widest = (shifted(earliest, -PAIR_REACH), shifted("cutoff", PAIR_REACH))
         return near_windows(readings, "time_utc", windows, widest, {"device_id": device}, width)
 
@@ -166,13 +166,15 @@ def with_fallback_gap(
     devices = [PILL_ID, CONTROLLER_ID]
     rigs = catalog.batches.groupBy(*devices).agg(F.min("batch_id").alias("rig"))
     asked = state if needed is None else state.where(needed)
-    windows = lookup(asked.dropna(subset=["pill_at", "target_c"]), rigs, devices, "inner").select(
-        *PROBE,
-        "rig",
-        *devices,
-        target_level("target_c").alias("level"),
-        shifted("pill_at", -FALLBACK_WINDOW).alias("opens_at"),
-        "pill_at",
+    windows = materialized(
+        lookup(asked.dropna(subset=["pill_at", "target_c"]), rigs, devices, "inner").select(
+            *PROBE,
+            "rig",
+            *devices,
+            target_level("target_c").alias("level"),
+            shifted("pill_at", -FALLBACK_WINDOW).alias("opens_at"),
+            "pill_at",
+        )
     )
     span, on = ("opens_at", "pill_at"), {"piece_rig": "rig", "piece_level": "level"}
     not_known_yet = is_true(F.col("known_at") > F.col("cutoff"))
@@ -190,25 +192,31 @@ def with_fallback_gap(
     return state.join(gaps, PROBE, "left").fillna({"fallback_gap_points": 0})
 
 
+def _daily_fallback_gaps(
+    catalog: Catalog, as_of: datetime, needed: Column | None = None
+) -> DataFrame:
+    state = materialized(daily_state(catalog, catalog.batches, as_of))
+    return with_fallback_gap(catalog, state, needed)
+
+
 def _steady_pieces(catalog: Catalog, windows: DataFrame) -> DataFrame:
     """The gaps of the steady pill readings, in pieces that no window takes only a part of.
 
     A reading is matched to the nearest controller reading. If that one lies beyond an edge, it is
     only ``known_at`` its own time, and a second piece offers the earlier one as a ``stand_in``.
     """
-    kind, tick = F.col("kind"), F.col("tick")
-    at = F.timestamp_micros(floor_div(tick, len(_Moment))).alias("at")
-    air = F.when(kind == _Moment.CHAMBER, F.struct(at, "temperature_c", "level"))
-    edge = F.when(kind.isin(_Moment.OPENING, _Moment.CLOSING), at)
+    kind, at = F.col("kind"), F.col("at")
+    air, is_air = F.struct(at, "temperature_c", "level"), kind == _Entry.CHAMBER
+    is_edge = kind.isin(_Entry.OPENING, _Entry.CLOSING)
     neighbours = {
-        "previous": Previous(F.when(kind == _Moment.BEER, F.struct(at, "temperature_c"))),
-        "before": Previous(air),
-        "after": Following(air),
-        "last_edge": Previous(edge),
-        "next_edge": Following(edge),
+        "previous": Previous(F.struct(at, "temperature_c"), among=kind == _Entry.BEER),
+        "before": Previous(air, among=is_air),
+        "after": Following(air, among=is_air),
+        "last_edge": Previous(at, among=is_edge),
+        "next_edge": Following(at, among=is_edge),
     }
-    days = every(len(_Moment) * DAY)
-    swept = along(_rig_timelines(catalog, windows), ["rig"], tick, neighbours, slicer=days)
+    tick, ticks_per_day = F.unix_micros(at) * len(_Entry) + kind, DAY * len(_Entry)
+    swept = along(_rig_timelines(catalog, windows), ["rig"], tick, neighbours, width=ticks_per_day)
 
     beer_c, before, after = F.col("temperature_c"), F.col("before"), F.col("after")
     is_steady = F.abs(beer_c - F.col("previous.temperature_c")) < STEADY_BELOW_C
@@ -223,7 +231,7 @@ def _steady_pieces(catalog: Catalog, windows: DataFrame) -> DataFrame:
         "crosses_edge": F.col("previous.at") < F.col("last_edge"),
     }
     return (
-        swept.where((kind == _Moment.BEER) & is_steady)
+        swept.where((kind == _Entry.BEER) & is_steady)
         .withColumn("stand_in", F.explode(choices))
         .groupBy(*named(piece), "stand_in", "last_edge", "next_edge")
         .agg(
@@ -238,24 +246,23 @@ def _steady_pieces(catalog: Catalog, windows: DataFrame) -> DataFrame:
 def _rig_timelines(catalog: Catalog, windows: DataFrame) -> DataFrame:
     """Per rig, a pill and controller used together: their readings and its windows' edges."""
 
-    def moments_of(rows: DataFrame, kind: _Moment, time: str, *values: Column | str) -> DataFrame:
-        tick = F.unix_micros(time) * len(_Moment) + kind.value
-        return rows.select("rig", F.lit(kind.value).alias("kind"), tick.alias("tick"), *values)
+    def entries(rows: DataFrame, kind: _Entry, time: str, *values: Column | str) -> DataFrame:
+        return rows.select("rig", F.lit(kind.value).alias("kind"), F.col(time).alias("at"), *values)
 
     rigs = windows.groupBy("rig", PILL_ID, CONTROLLER_ID).agg(
         F.min("opens_at").alias("asked_from"), F.max("pill_at").alias("asked_through")
     )
-    asked, always = ("asked_from", "asked_through"), (F.lit(None).cast("timestamp"),) * 2
+    asked = ("asked_from", "asked_through")
     beer = period_join(catalog.pill_readings, "time_utc", rigs, asked, {"device_id": PILL_ID})
     chamber = period_join(
-        catalog.controller_readings, "time_utc", rigs, always, {"device_id": CONTROLLER_ID}
+        catalog.controller_readings, "time_utc", rigs, ALWAYS, {"device_id": CONTROLLER_ID}
     )
     level = target_level("target_temperature_c").alias("level")
     return union_all(
         [
-            moments_of(windows, _Moment.OPENING, "opens_at"),
-            moments_of(chamber, _Moment.CHAMBER, "time_utc", "temperature_c", level),
-            moments_of(beer, _Moment.BEER, "time_utc", "temperature_c"),
-            moments_of(windows, _Moment.CLOSING, "pill_at"),
+            entries(windows, _Entry.OPENING, "opens_at"),
+            entries(chamber, _Entry.CHAMBER, "time_utc", "temperature_c", level),
+            entries(beer, _Entry.BEER, "time_utc", "temperature_c"),
+            entries(windows, _Entry.CLOSING, "pill_at"),
         ]
     )

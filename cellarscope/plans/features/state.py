@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,20 +16,12 @@ from cellarscope.functions.clock import (
     run_at_or_before,
 )
 from cellarscope.functions.columns import is_true, latest_known, named
-from cellarscope.operators.asof import Events, as_of_join
-from cellarscope.operators.ordered import Following, Previous, Total
+from cellarscope.operators.asof import Events, Schedules, as_of_join, daily_as_of_join
+from cellarscope.operators.ordered import Following, Previous, Running, Total
 from cellarscope.plans.batches import PROBE, daily_cutoffs, scheduled_runs
 from cellarscope.settings import DEFAULT_AS_OF
 from cellarscope.sources.catalog import Catalog, Source
-from cellarscope.sources.sensors import (
-    CONTROLLER,
-    PILL,
-    PILL_ID,
-    SENSORS,
-    Sensor,
-    all_readings,
-    one_row_per_sensor,
-)
+from cellarscope.sources.sensors import CONTROLLER, PILL, PILL_ID, SENSORS, Sensor
 
 # What a device's latest reading is called once it stands beside the other device's.
 STATE = {
@@ -76,7 +67,7 @@ def attenuation_abv(
     """Attenuation and alcohol per replayed day, from the first gravity measured since the start."""
     catalog = Catalog.of(spark, source)
     og, gravity = F.col("first.gravity_sg"), F.col("last.gravity_sg")
-    return pill_curve_ends(catalog, daily_cutoffs(catalog.batches, as_of), ["gravity_sg"]).select(
+    return pill_curve_ends(catalog, catalog.batches, as_of, ["gravity_sg"]).select(
         *PROBE,
         og.alias("og"),
         gravity.alias("gravity_sg"),
@@ -86,33 +77,23 @@ def attenuation_abv(
     )
 
 
-def with_device_state(
-    catalog: Catalog, probes: DataFrame, at: str = "cutoff", sensors: Sequence[Sensor] = SENSORS
-) -> DataFrame:
-    """Add to distinct probes what the sensors of their batch had reported by then.
-
-    That is each sensor's ``STATE``, its ``STICKY`` values and the ``<sensor>_points`` so far.
-    """
-    device = F.concat("sensor", "device_id")
-    readings = Events(all_readings(catalog.read, sensors).withColumn("device", device), "device")
-    measures = dict.fromkeys(measure for sensor in sensors for measure in STATE[sensor].values())
-    seen = as_of_join(
-        one_row_per_sensor(probes, sensors).withColumn("device", device),
-        "device",
-        at,
-        readings,
-        latest=Previous(F.struct(*measures)),
-        points=Total(F.lit(1)),
-        **{name: Previous(name) for sensor in sensors for name in STICKY[sensor]},
-    )
+def with_sensor_state(catalog: Catalog, probes: DataFrame, sensor: Sensor, at: str) -> DataFrame:
+    """Add the sensor's ``STATE`` at that time, its ``STICKY`` values and ``<sensor>_points``."""
+    readings = Events(catalog.read(sensor.readings))
+    seen = as_of_join(probes, sensor.batch_column, at, readings, **_so_far(sensor))
+    return seen.select("*", "latest.*").drop("latest")
 
-    def state_of(sensor: Sensor) -> list[Column]:
-        values = {name: f"latest.{measure}" for name, measure in STATE[sensor].items()}
-        values |= {f"{sensor.name}_points": "points", **{name: name for name in STICKY[sensor]}}
-        own = F.col("sensor") == sensor.name
-        return named({name: F.max(F.when(own, F.col(value))) for name, value in values.items()})
 
-    return seen.groupBy(*probes.columns).agg(*chain.from_iterable(map(state_of, sensors)))
+def daily_state(catalog: Catalog, batches: DataFrame, as_of: datetime, *carried: str) -> DataFrame:
+    """The ``daily_cutoffs`` with what ``with_sensor_state`` adds, for both sensors."""
+    days = daily_cutoffs(batches, as_of, *carried)
+    for sensor in SENSORS:
+        readings = Events(catalog.read(sensor.readings))
+        seen = daily_as_of_join(
+            days, sensor.batch_column, "cutoff", readings, Schedules(batches), **_so_far(sensor)
+        )
+        days = seen.select("*", "latest.*").drop("latest")
+    return days
 
 
 def with_current_state(catalog: Catalog, batches: DataFrame, as_of: datetime) -> DataFrame:
@@ -123,18 +104,21 @@ def with_current_state(catalog: Catalog, batches: DataFrame, as_of: datetime) ->
     return batches.withColumn("cutoff", instant(as_of))
 
 
-def pill_curve_ends(catalog: Catalog, cutoffs: DataFrame, values: Sequence[str]) -> DataFrame:
-    """The ends of each batch's pill curve at its daily cutoffs, the first being its start.
+def pill_curve_ends(
+    catalog: Catalog, batches: DataFrame, as_of: datetime, values: Sequence[str]
+) -> DataFrame:
+    """The ends of each batch's pill curve, from its start to each of its daily cutoffs.
 
     ``first`` and ``last`` span the whole curve so far, and ``day_first`` opens the part since the
     previous cutoff. Each is ``struct(at, *values)``, from the readings that have all the values.
     """
     point = F.struct(F.col("time_utc").alias("at"), *values)
-    around = as_of_join(
-        cutoffs,
+    around = daily_as_of_join(
+        daily_cutoffs(batches, as_of),
         PILL_ID,
         "cutoff",
         Events(catalog.pill_readings.dropna(subset=list(values))),
+        Schedules(batches),
         before=Previous(point),
         after=Following(point),
     )
@@ -153,6 +137,14 @@ def pill_curve_ends(catalog: Catalog, cutoffs: DataFrame, values: Sequence[str])
     return around.withColumns(ends).select(*PROBE, "start_date", *named(since_start))
 
 
+def _so_far(sensor: Sensor) -> dict[str, Running]:
+    return {
+        "latest": Previous(F.struct(*named(STATE[sensor]))),
+        f"{sensor.name}_points": Total(F.lit(1)),
+        **{name: Previous(name) for name in STICKY[sensor]},
+    }
+
+
 def _known_readings(catalog: Catalog, sensor: Sensor, as_of: datetime) -> DataFrame:
     is_known = F.col("device_id").isNotNull() & (F.col("time_utc") <= instant(as_of))
     readings = catalog.read(sensor.readings).where(is_known)

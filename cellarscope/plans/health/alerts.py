@@ -14,7 +14,7 @@ from cellarscope.settings import DEFAULT_AS_OF
 from cellarscope.sources import outbox
 from cellarscope.sources.catalog import Catalog, Source
 from cellarscope.sources.files import materialized
-from cellarscope.sources.sensors import SENSORS
+from cellarscope.sources.sensors import DEVICE, PILL, one_row_per_device
 
 SILENT_AFTER = 6 * HOUR
 
@@ -32,20 +32,15 @@ def sensor_watchdog(
 
 def silent_sensors(state: DataFrame, as_of: datetime) -> DataFrame:
     """One row per batch and sensor in trouble, from batches with their devices' state."""
-    sensors = (
-        F.struct(
-            F.lit(sensor.name).alias("sensor"),
-            F.col(sensor.batch_column).alias("device_id"),
-            F.col(f"{sensor.name}_at").alias("last_at"),
-        )
-        for sensor in SENSORS
-    )
+    is_pill = F.col("sensor") == PILL.name
+    last_at = F.when(is_pill, F.col("pill_at")).otherwise(F.col("controller_at"))
     is_silent = elapsed("last_at", instant(as_of)) > SILENT_AFTER
     reason = F.when(F.isnull("last_at"), "never_reported").when(is_silent, "silent")
     return (
-        state.select("batch_id", F.inline(F.array(*sensors)))
+        one_row_per_device(state)
+        .select("batch_id", *DEVICE, last_at.alias("last_at"))
         .withColumns({"silent_hours": hours_between("last_at", instant(as_of)), "reason": reason})
-        .dropna(subset=["device_id", "reason"])
+        .dropna(subset=["reason"])
     )
 
 

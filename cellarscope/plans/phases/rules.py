@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cellarscope.functions.brewing import STUCK_BELOW_PERCENT, attenuation_percent, is_stale
 from cellarscope.functions.clock import HOUR, elapsed
 from cellarscope.functions.columns import is_true
-from cellarscope.plans.batches import PROBE, daily_cutoffs
+from cellarscope.plans.batches import PROBE
 from cellarscope.plans.features.state import pill_curve_ends
 from cellarscope.plans.phases.log import COLD_CRASH_C, REST_RISE_C
 from cellarscope.settings import DEFAULT_AS_OF
@@ -30,10 +30,10 @@ def phase_rules(spark: SparkSession, source: Source, as_of: datetime = DEFAULT_A
     need an earlier flat day and are told from the beer's temperature, not from the target.
     """
     catalog = Catalog.of(spark, source)
-    cutoffs = daily_cutoffs(catalog.batches, as_of)
+    ends = pill_curve_ends(catalog, catalog.batches, as_of, ["gravity_sg", "temperature_c"])
     attenuation, drop, beer = map(F.col, ("attenuation_percent", "drop", "last.temperature_c"))
     spans_enough = elapsed("day_first.at", "last.at") >= MIN_DROP_SPAN
-    measured = pill_curve_ends(catalog, cutoffs, ["gravity_sg", "temperature_c"]).withColumns(
+    measured = ends.withColumns(
         {
             "attenuation_percent": attenuation_percent("first.gravity_sg", "last.gravity_sg"),
             "drop": F.when(spans_enough, F.col("day_first.gravity_sg") - F.col("last.gravity_sg")),

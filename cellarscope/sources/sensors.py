@@ -1,6 +1,6 @@
 """The two kinds of device, and what each is called in the tables and feeds."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -41,18 +41,16 @@ CONTROLLER = Sensor(
 SENSORS = (PILL, CONTROLLER)
 
 
-def all_readings(
-    read: Callable[[TableSpec], DataFrame], sensors: Sequence[Sensor] = SENSORS
-) -> DataFrame:
-    """The sensors' readings that name a device, told apart by ``sensor``."""
-    tagged = (read(sensor.readings).withColumn("sensor", F.lit(sensor.name)) for sensor in sensors)
+def all_readings(read: Callable[[TableSpec], DataFrame]) -> DataFrame:
+    """The readings of both tables that name a device, told apart by ``sensor``."""
+    tagged = (read(sensor.readings).withColumn("sensor", F.lit(sensor.name)) for sensor in SENSORS)
     return union_all(tagged).where(F.col("device_id").isNotNull())
 
 
-def one_row_per_sensor(batches: DataFrame, sensors: Sequence[Sensor] = SENSORS) -> DataFrame:
-    """Each row once per ``sensor``, with the ``device_id`` that it names for it, or null."""
+def one_row_per_device(batches: DataFrame) -> DataFrame:
+    """Each row once per ``sensor`` for which it names a ``device_id``."""
     devices = (
         F.struct(F.lit(sensor.name).alias("sensor"), F.col(sensor.batch_column).alias("device_id"))
-        for sensor in sensors
+        for sensor in SENSORS
     )
-    return batches.select("*", F.inline(F.array(*devices)))
+    return batches.select("*", F.inline(F.array(*devices))).dropna(subset=["device_id"])

@@ -39,6 +39,12 @@ EVENTS = random_rows(1, 550, distinct_times=True)
 PROBES = [*random_rows(2, 120), {"id": 120, "key": "unheard", "at": ago(1), "value": 1}]
 TIED = [row for row in random_rows(3, 900) if row["key"]]
 
+AROUND_A_PROBE = {
+    "latest": ordered.Previous("id"),
+    "upcoming": ordered.Following("id"),
+    "seen": ordered.Total("one"),
+}
+
 
 @pytest.fixture
 def frame(spark):
@@ -51,6 +57,12 @@ def events_of(key: str | None) -> list[dict]:
     return sorted((row for row in EVENTS if key and row["key"] == key), key=lambda row: row["at"])
 
 
+def with_events_around(probe: dict) -> dict:
+    ids = [None, *(row["id"] for row in events_of(probe["key"])), None]
+    seen = sum(row["at"] <= probe["at"] for row in events_of(probe["key"]))
+    return probe | {"latest": ids[seen], "upcoming": ids[seen + 1], "seen": seen}
+
+
 def in_order(rows: list[dict]) -> list[dict]:
     return sorted(rows, key=lambda row: (row["key"], row["at"], row["id"]))
 
@@ -125,21 +137,25 @@ def test_as_of_join_sees_its_own_instant_and_keeps_every_probe(
 ):
     monkeypatch.setattr(asof, "SPARSE_PROBES_RATIO", 0 if map_entries else math.inf)
     monkeypatch.setattr(sizing, "MAP_ENTRIES", map_entries)
-    found = asof.as_of_join(
-        frame(PROBES),
+    events = asof.Events(frame(EVENTS).withColumn("one", F.lit(1)), "key", "at")
+    found = asof.as_of_join(frame(PROBES), "key", "at", events, **AROUND_A_PROBE)
+    assert_same_rows(rows_of(found), list(map(with_events_around, PROBES)))
+
+
+@pytest.mark.parametrize("most_schedules", [1, 16])
+def test_daily_probes_learn_the_same_by_either_plan(frame, each_plan, monkeypatch, most_schedules):
+    monkeypatch.setattr(asof, "MOST_SCHEDULES_PER_KEY", most_schedules)
+    starts = [*PROBES[:15], PROBES[-1]]
+    probes = [row | {"at": row["at"] + timedelta(days=day)} for row in starts for day in (0, 1, 5)]
+    found = asof.daily_as_of_join(
+        frame(probes),
         "key",
         "at",
-        asof.Events(frame(EVENTS), "key", "at"),
-        latest=ordered.Previous("id"),
-        upcoming=ordered.Following("id"),
-        seen=ordered.Total(F.lit(1)),
+        asof.Events(frame(EVENTS).withColumn("one", F.lit(1)), "key", "at"),
+        asof.Schedules(frame(starts), "id", "at"),
+        **AROUND_A_PROBE,
     )
-    expected = []
-    for probe in PROBES:
-        ids = [None, *(row["id"] for row in events_of(probe["key"])), None]
-        seen = sum(row["at"] <= probe["at"] for row in events_of(probe["key"]))
-        expected.append(probe | {"latest": ids[seen], "upcoming": ids[seen + 1], "seen": seen})
-    assert_same_rows(rows_of(found), expected)
+    assert_same_rows(rows_of(found), list(map(with_events_around, probes)))
 
 
 def test_nearest_join_takes_the_earlier_of_two_equally_near(frame, each_plan):
