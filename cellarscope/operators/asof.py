@@ -63,7 +63,7 @@ def as_of_join(
     those after it. Their values are expressions over the events. Null keys match nothing.
 
     Events of days without a probe are only summarised, never shuffled, so a few questions about
-    a long history stay cheap.
+    a long history stay cheap. The probes are read several times; materialize costly ones first.
     """
     happened = events.rows.dropna(subset=[events.key, events.time]).withColumns(
         {"_key": F.col(events.key), "_tick": F.unix_micros(events.time) * 2}

@@ -47,7 +47,11 @@ JUDGEMENTS = TableSpec(
 
 
 def scheduled_analysis_run(
-    spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF, model: Model | None = None
+    spark: SparkSession,
+    source: Source,
+    as_of: datetime = DEFAULT_AS_OF,
+    model: Model | None = None,
+    fetched_since: datetime | None = None,
 ) -> DataFrame:
     """Store new telemetry, then judge, log, update and report on every active batch.
 
@@ -58,7 +62,7 @@ def scheduled_analysis_run(
     so a run that is started again completes what is missing and repeats nothing.
     """
     catalog = Catalog.of(spark, source)
-    ingest(catalog)
+    ingest(catalog, fetched_since)
     if model is not None:
         ask_model(catalog, model, build_analysis_prompts(spark, catalog, as_of), SCHEDULED)
 

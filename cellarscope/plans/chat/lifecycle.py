@@ -1,17 +1,25 @@
-"""Open and close batches in the batches table."""
+"""Open and close batches in the batches table.
+
+A batch remembers the messages that started and stopped it. Jobs that read the same commands at
+different times therefore agree on which batch a stop was meant for.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarscope.functions.brewing import PHASES
 from cellarscope.operators.keyed import union_all, with_unused_ids
+from cellarscope.operators.ordered import Following
 from cellarscope.operators.sizing import lookup
 from cellarscope.plans.batches import ACTIVE, DONE, is_active
-from cellarscope.plans.chat.inbox import message_number
+from cellarscope.plans.chat.inbox import along_messages, message_number
 from cellarscope.sources.catalog import Catalog
 from cellarscope.sources.schemas import BATCHES
 from cellarscope.sources.sensors import PILL_ID
 
+# A batch that no message started is older than every command.
+_BEFORE_ALL_MESSAGES = -1
+
 
 def start_and_stop(
     catalog: Catalog, starts: DataFrame | None, stops: DataFrame, label: str
@@ -19,24 +27,31 @@ def start_and_stop(
     """Write the batches table as it stands after these commands, taken in message order.
 
     A start brings its ``message_id`` and any columns of the new batch; a stop its ``message_id``
-    and pill. A batch ends up done if any stop of its pill follows its start, so only each pill's
-    last stop matters and the commands need not be walked one by one.
+    and pill.
     """
     table = catalog.table(BATCHES)
-    stored = table.read()
-    batches = stored.withColumn("opened", F.lit(-1))
+    batches = table.read()
     if starts is not None:
         opened = starts.select(
-            *(name for name in starts.columns if name in stored.columns and name != "started_by"),
+            *(name for name in starts.columns if name in batches.columns and name != "started_by"),
             F.col("message_id").alias("started_by"),
-            message_number().alias("opened"),
             F.lit(ACTIVE).alias("status"),
             F.lit(PHASES[0]).alias("current_phase"),
         )
-        batches = union_all([batches, with_unused_ids(opened, "batch_id", stored, ["started_by"])])
-    last_stops = stops.groupBy(PILL_ID).agg(F.max(message_number()).alias("closed"))
-    is_stopped = is_active() & (F.col("closed") > F.col("opened"))
-    updated = lookup(batches, last_stops, PILL_ID).withColumn(
-        "status", F.when(is_stopped, DONE).otherwise(F.col("status"))
-    )
-    table.replace(updated.select(*stored.columns), label)
+        batches = union_all([batches, with_unused_ids(opened, "batch_id", batches, ["started_by"])])
+    table.replace(after_stops(batches, stops), label)
+
+
+def after_stops(batches: DataFrame, stops: DataFrame) -> DataFrame:
+    """The batches, each active one ``stopped_by`` its pill's first stop since its start."""
+    opened = F.coalesce(message_number("started_by"), F.lit(_BEFORE_ALL_MESSAGES))
+    numbered = batches.withColumn("number", F.when(is_active(), opened))
+    openings = numbered.select(PILL_ID, "number").dropna().distinct()
+    closings = stops.select(PILL_ID, message_number().alias("number"), "message_id").dropna()
+    timeline = along_messages(union_all([openings, closings]), stop=Following("message_id"))
+    ends = timeline.where(F.isnull("message_id"))
+    changes = {
+        "status": F.nvl2("stop", F.lit(DONE), "status"),
+        "stopped_by": F.coalesce("stop", "stopped_by"),
+    }
+    return lookup(numbered, ends, [PILL_ID, "number"]).withColumns(changes).select(*batches.columns)

@@ -9,7 +9,7 @@ from cellarscope.functions.clock import parse_typed_date
 from cellarscope.functions.columns import is_true
 from cellarscope.functions.text import decimal_number, fill, lines, name_key, truncated
 from cellarscope.operators.asof import Events, as_of_join
-from cellarscope.operators.ordered import Previous, along
+from cellarscope.operators.ordered import Previous
 from cellarscope.operators.sizing import lookup
 from cellarscope.plans.batches import is_active
 from cellarscope.plans.chat import inbox
@@ -97,9 +97,8 @@ def slash_batch_lifecycle(spark: SparkSession, source: Source) -> DataFrame:
     journal = catalog.table(LIFECYCLE_OUTCOMES)
 
     def apply(outcomes: DataFrame, label: str) -> None:
-        starts, stops = (
-            outcomes.where(F.col("outcome") == done) for done in ("started", "stopped")
-        )
+        starts = outcomes.where(F.col("outcome") == "started")
+        stops = outcomes.where(F.col("outcome") == "stopped")
         start_and_stop(catalog, starts, stops, label)
         answers = outcomes.withColumn("content", _answer())
         outbox.queue(catalog, "command_answer", answers, "message_id", "received_at")
@@ -147,23 +146,14 @@ def _outcomes(commands: DataFrame, batches: DataFrame) -> DataFrame:
 
     So the state before a command follows from the pill's previous command alone.
     """
-
-    def with_previous(rows: DataFrame, name: str, value: Column) -> DataFrame:
-        return along(
-            rows, [PILL_ID], F.unix_micros(inbox.sent_at()), {name: Previous(value)}, ["number"]
-        )
-
-    stored = (
-        batches.where(is_active()).groupBy(PILL_ID).agg(F.min("batch_id").alias("stored_batch_id"))
-    )
+    active = batches.where(is_active())
+    stored = active.groupBy(PILL_ID).agg(F.min("batch_id").alias("stored_batch_id"))
     usable = commands.withColumns(
         {PILL_ID: F.when(F.isnull("missing"), F.col(PILL_ID)), "number": inbox.message_number()}
     )
     has_pill = F.col(PILL_ID).isNotNull()
-    ordered = with_previous(
-        materialized(lookup(usable, stored, PILL_ID)),
-        "previous",
-        F.when(has_pill, F.col("command")),
+    ordered = inbox.along_messages(
+        materialized(lookup(usable, stored, PILL_ID)), previous=Previous("command", among=has_pill)
     )
     busy = F.coalesce(F.col("previous") == START, F.col("stored_batch_id").isNotNull())
     outcome = (
@@ -172,8 +162,8 @@ def _outcomes(commands: DataFrame, batches: DataFrame) -> DataFrame:
         .when(F.col("command") == START, F.when(busy, "already_active").otherwise("started"))
         .otherwise(F.when(busy, "stopped").otherwise("not_active"))
     )
-    opener = F.when(F.col("outcome") == "started", F.col("message_id"))
-    return with_previous(ordered.withColumn("outcome", outcome), "opener", opener).withColumns(
+    opener = Previous("message_id", among=F.col("outcome") == "started")
+    return inbox.along_messages(ordered.withColumn("outcome", outcome), opener=opener).withColumns(
         {
             "stored_batch_id": F.when(busy & F.isnull("opener"), F.col("stored_batch_id")),
             "started_by": F.when(busy, F.col("opener")),

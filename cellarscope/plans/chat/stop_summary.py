@@ -8,11 +8,11 @@ from cellarscope.functions.clock import days_between
 from cellarscope.functions.columns import earliest_known, latest_known
 from cellarscope.functions.text import fill, fixed, lines, or_dash, truncated
 from cellarscope.operators.intervals import period_join
-from cellarscope.operators.keyed import collect_in_order, first_per_key
+from cellarscope.operators.keyed import collect_in_order
 from cellarscope.operators.sizing import lookup
-from cellarscope.plans.batches import BATCH, is_active
+from cellarscope.plans.batches import BATCH
 from cellarscope.plans.chat import inbox
-from cellarscope.plans.chat.lifecycle import start_and_stop
+from cellarscope.plans.chat.lifecycle import after_stops, start_and_stop
 from cellarscope.plans.features.control import target_orders
 from cellarscope.plans.phases.log import phase_stretches, verdict_log
 from cellarscope.sources import outbox
@@ -35,7 +35,8 @@ STOP_SUMMARIES = TableSpec(
 def stop_batch_summary(spark: SparkSession, source: Source) -> DataFrame:
     """Stop each named pill's active batches; return their gravities, length, orders and phases.
 
-    Every command is answered in the outbox, also one that found nothing to stop.
+    Every command is answered in the outbox, also one that found nothing to stop. Where
+    ``slash_batch_lifecycle`` is used too, run that first; the batches it stopped are summarised.
     """
     catalog = Catalog.of(spark, source)
     journal = catalog.table(STOP_SUMMARIES)
@@ -45,9 +46,9 @@ def stop_batch_summary(spark: SparkSession, source: Source) -> DataFrame:
             catalog, [inbox.STOP], pill=inbox.option("pill"), stopped_at="received_at"
         )
         stops = materialized(inbox.with_named_device(catalog, journal.unseen(commands), PILL))
-        numbered = stops.withColumn("number", inbox.message_number())
-        first = first_per_key(numbered, [PILL_ID], ["number"])
-        stopped = lookup(catalog.batches.where(is_active()).select(*BATCH), first, PILL_ID, "inner")
+        ended = after_stops(catalog.batches, stops).withColumnRenamed("stopped_by", "message_id")
+        times = stops.select("message_id", "stopped_at")
+        stopped = lookup(ended.select(*BATCH, "message_id"), times, "message_id", "inner")
         return stops.join(_summaries(catalog, materialized(stopped)), "message_id", "left")
 
     def apply(summaries: DataFrame, label: str) -> None:

@@ -2,13 +2,16 @@
 
 The service answers with everything since a batch's start, so most items are known already. The
 jobs here compare them only with the stored period they cover, and write only what changes.
+Given ``fetched_since``, they do not even read the responses that earlier runs have dealt with.
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellarscope.functions.clock import instant
 from cellarscope.functions.columns import differs, named
 from cellarscope.functions.json_values import conform
 from cellarscope.operators.intervals import time_range
@@ -25,17 +28,23 @@ READING = ["device_id", "time_utc"]
 GRAVITY_SCALE = 1000
 
 
-def ingest_pill_telemetry(spark: SparkSession, source: Source) -> DataFrame:
+def ingest_pill_telemetry(
+    spark: SparkSession, source: Source, fetched_since: datetime | None = None
+) -> DataFrame:
     """Append the pill readings that are not stored yet, and return them."""
-    return ingest(Catalog.of(spark, source), [PILL])[PILL].drop("id", "fetched_at")
+    return ingest(Catalog.of(spark, source), fetched_since, [PILL])[PILL].drop("id", "fetched_at")
 
 
-def ingest_controller_telemetry(spark: SparkSession, source: Source) -> DataFrame:
+def ingest_controller_telemetry(
+    spark: SparkSession, source: Source, fetched_since: datetime | None = None
+) -> DataFrame:
     """Append the controller readings that are not stored yet, and return them."""
-    return ingest(Catalog.of(spark, source), [CONTROLLER])[CONTROLLER].drop("id")
+    return ingest(Catalog.of(spark, source), fetched_since, [CONTROLLER])[CONTROLLER].drop("id")
 
 
-def merge_revised_readings(spark: SparkSession, source: Source) -> DataFrame:
+def merge_revised_readings(
+    spark: SparkSession, source: Source, fetched_since: datetime | None = None
+) -> DataFrame:
     """Let the service's latest temperature and gravity replace the stored ones.
 
     Returns the readings that were inserted or updated, beside the values they had before.
@@ -43,8 +52,8 @@ def merge_revised_readings(spark: SparkSession, source: Source) -> DataFrame:
     catalog = Catalog.of(spark, source)
     table = catalog.table(PILL.readings)
     revised = ("temperature_c", "gravity_sg")
-    items = payloads.accepted(telemetry_items(catalog.api_responses, catalog.batches, [PILL]))
-    offers = items.select(*READING, *payloads.ARRIVAL, *revised)
+    items = telemetry_items(_responses(catalog, fetched_since), catalog.batches, [PILL])
+    offers = payloads.accepted(items).select(*READING, *payloads.ARRIVAL, *revised)
     newest = materialized(last_per_key(offers, READING, payloads.ARRIVAL))
 
     stored = stored_around(table.read(), newest).select(*READING, F.struct("*").alias("old"))
@@ -64,13 +73,16 @@ def merge_revised_readings(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def ingest(catalog: Catalog, sensors: Sequence[Sensor] = SENSORS) -> dict[Sensor, DataFrame]:
+def ingest(
+    catalog: Catalog, fetched_since: datetime | None, sensors: Sequence[Sensor] = SENSORS
+) -> dict[Sensor, DataFrame]:
     """Store each sensor's new readings and set bad items aside; returns what was added.
 
     Of several items for one device and instant the first to arrive counts, and a stored reading
     beats them all. Running again therefore adds nothing.
     """
-    items = materialized(telemetry_items(catalog.api_responses, catalog.batches, sensors))
+    responses = _responses(catalog, fetched_since)
+    items = materialized(telemetry_items(responses, catalog.batches, sensors))
     payloads.set_aside(catalog, items)
     added = {}
     for sensor in sensors:
@@ -123,6 +135,12 @@ def stored_around(stored: DataFrame, offers: DataFrame) -> DataFrame:
     return stored.where(F.col("time_utc").between(*time_range(offers, "time_utc"))).hint("merge")
 
 
+def _responses(catalog: Catalog, fetched_since: datetime | None) -> DataFrame:
+    if fetched_since is None:
+        return catalog.api_responses
+    return catalog.api_responses.where(F.col("fetched_at") >= instant(fetched_since))
+
+
 def _controller_names(catalog: Catalog) -> DataFrame:
     names = catalog.devices.select(
         F.col("device_id").alias(CONTROLLER_ID),

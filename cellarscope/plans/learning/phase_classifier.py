@@ -90,7 +90,7 @@ def with_phase_features(catalog: Catalog, checks: DataFrame) -> DataFrame:
     """Add ``features`` to rows of known batches, from the telemetry up to their ``checked_at``."""
     moment = ["batch_id", "checked_at"]
     batches = catalog.batches.select(*BATCH)
-    moments = lookup(checks.select(*moment).distinct(), batches, "batch_id", "inner")
+    moments = materialized(lookup(checks.select(*moment).distinct(), batches, "batch_id", "inner"))
     pill = _history(catalog, moments, PILL, "gravity_sg", PILL_LOOKBACKS)
     chamber = _history(catalog, moments, CONTROLLER, "target_temperature_c", CONTROLLER_LOOKBACKS)
 

@@ -73,7 +73,8 @@ def phase_gate_audit(spark: SparkSession, source: Source) -> DataFrame:
     """
     catalog = Catalog.of(spark, source)
     relevant = verdict_log(catalog).where(F.col("phase").isin("fg_stable", *TEMPERATURE_PHASES))
-    of_batches = lookup(relevant, catalog.batches.select("batch_id", PILL_ID), "batch_id", "inner")
+    pills = catalog.batches.select("batch_id", PILL_ID)
+    of_batches = materialized(lookup(relevant, pills, "batch_id", "inner"))
     checks = materialized(with_fresh_temperature(catalog, of_batches, "checked_at", "pill_temp_c"))
 
     order, is_stable = ["checked_at", "log_id"], F.col("phase") == "fg_stable"

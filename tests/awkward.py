@@ -54,7 +54,7 @@ def awkward_rows(seed: int) -> dict[str, list[dict]]:
         "phase_log": _phase_log(rng),
         "control_log": _control_log(rng),
         "api_responses": [_response(rng) for _ in range(150)],
-        "model_replies": [_reply(rng, batches) for _ in range(300)],
+        "model_replies": [_reply(rng, batches) for _ in range(300)] + _sound_advice(),
         "chat_inbox": _delivered_twice(rng, [_chat(rng, number) for number in range(400)]),
         "error_events": _delivered_twice(rng, [_failure(rng, number) for number in range(40)]),
     }
@@ -384,6 +384,16 @@ def _reply(rng: random.Random, batches: list[dict]) -> dict:
     return {**row, "content": rng.choice([None, [], [None]])} if rng.random() < 0.05 else row
 
 
+def _sound_advice() -> list[dict]:
+    """Few random replies pass every guard, so these make sure that some lead to an offer."""
+    said = {"phase": "fg_stable", "approaching_transition": True, "next_phase": "diacetyl_rest"}
+    return [
+        tables.reply(batch_id, ago(hours), said | {"recommended_pill_temp_c": 22.05})
+        for batch_id in (1, 2)
+        for hours in (1, 25, 49, 73)
+    ]
+
+
 def _chat(rng: random.Random, number: int) -> dict:
     choices = {
         "pill": ["Bob", "Bob", " Bob ", "bob", "ทุ่น", "Float 2", "Spare", "", None],

@@ -177,6 +177,34 @@ def test_a_stop_that_finds_nothing_is_answered_too(spark, cellar):
     assert catalog.batches.first()["status"] == "done"
 
 
+def test_a_stop_is_summarised_for_its_own_batch_and_never_ends_a_later_one(spark, cellar):
+    def start(hours: int) -> dict:
+        return slash(ago(hours), "ferment_start", pill="Bob", beer=f"Ale {hours}", date="today")
+
+    stops = [slash(ago(hours), "ferment_stop", pill="Bob") for hours in (48, 12)]
+    catalog = cellar(
+        devices=[device("p", "Bob")],
+        batches=[batch(1, ago(120))],
+        chat_inbox=[*stops, start(36), start(6)],
+    )
+    slash_batch_lifecycle(spark, catalog)
+    summaries = stop_batch_summary(spark, catalog).select("message_id", "days")
+    assert dict(summaries.collect()) == {stops[0]["message_id"]: 3, stops[1]["message_id"]: 1}
+
+    cellar(chat_inbox=[chat(ago(9), "message", content="!ferment stop pill=Bob")])
+    text_command_intake(spark, catalog)
+    assert catalog.batches.where("status = 'active'").select("beer_name").collect() == [("Ale 6",)]
+
+
+def test_responses_of_earlier_runs_can_be_skipped(spark, cellar):
+    def fetched(hours: int) -> dict:
+        return response("pill_telemetry", {"createdOn": ago(hours).isoformat()}, ago(hours))
+
+    catalog = cellar(batches=[batch(1, ago(9))], api_responses=[fetched(8), fetched(4), fetched(0)])
+    added = ingest_pill_telemetry(spark, catalog, fetched_since=ago(4))
+    assert set(keyed(added, "time_utc")) == {ago(4), NOW}
+
+
 def test_accepted_and_rejected_commands_are_written_apart(spark, cellar):
     catalog = cellar(chat_inbox=[slash(ago(2), "ferment_recipes"), slash(ago(1), "ferment_stop")])
     assert folders_of(validate_slash_commands(spark, catalog)) == {
