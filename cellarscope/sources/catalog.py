@@ -40,11 +40,18 @@ class Catalog:
         self.spark = prepare(spark)
         self.data_dir = str(data_dir).rstrip("/")
         self._warehouse = str(warehouse).rstrip("/") if warehouse else None
+        self._inputs: dict[TableSpec, DataFrame] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, source: "Source") -> "Catalog":
-        """The catalog itself, or one over that data folder."""
-        return source if isinstance(source, cls) else cls(spark, source)
+        """The catalog for one job: the given one, refreshed, or one over that data folder."""
+        catalog = source if isinstance(source, cls) else cls(spark, source)
+        catalog.refresh()
+        return catalog
+
+    def refresh(self) -> None:
+        """See the input files that have arrived. In between, each table is listed only once."""
+        self._inputs = {}
 
     @property
     def warehouse(self) -> str:
@@ -83,7 +90,10 @@ class Catalog:
         return reader.parquet(f"{folder}/{{{spec.name}.parquet}}")
 
     def _input(self, spec: TableSpec) -> DataFrame:
-        return self.spark.read.schema(spec.schema).parquet(self.input_path(spec))
+        inputs = self._inputs
+        if spec not in inputs:
+            inputs[spec] = self.spark.read.schema(spec.schema).parquet(self.input_path(spec))
+        return inputs[spec]
 
 
 # What every job takes: a data folder, or a catalog that also names a warehouse.

@@ -53,10 +53,12 @@ def import_responses(catalog: Catalog, folder: str) -> None:
         written_at.alias("fetched_at"),
         F.col("value").alias("body"),
     )
+    catalog.refresh()
     if catalog.has_input(API_RESPONSES):
         unseen = responses.join(catalog.api_responses, ["response_id", "fetched_at"], "left_anti")
         responses = unseen.select(*responses.columns)
     responses.write.parquet(catalog.input_path(API_RESPONSES), mode="append")
+    catalog.refresh()
 
 
 def create_missing_tables(catalog: Catalog) -> None:

@@ -108,6 +108,7 @@ def stream_phase_alerts(spark: SparkSession, source: Source, pace: Pace = CATCH_
     origins = catalog.table(STARTING_STATES)
 
     def step(replies: DataFrame, label: str) -> None:
+        catalog.refresh()
         new = received.append(alert_state.scheduled_verdicts(replies), label)
         # Other jobs move a batch's stored phase on, so its state on first sight is written down.
         origins.append(origins.unseen(lookup(catalog.batches, new, "batch_id", "left_semi")), label)

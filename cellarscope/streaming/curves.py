@@ -9,7 +9,7 @@ from cellarscope.functions.clock import HOUR, hour_start, shifted
 from cellarscope.operators.intervals import near_windows, time_range
 from cellarscope.operators.keyed import union_all
 from cellarscope.operators.sizing import lookup
-from cellarscope.operators.thinning import thin
+from cellarscope.operators.thinning import kept_points
 from cellarscope.plans.batches import assign_to_owners, ownership
 from cellarscope.plans.features.alignment import PAIR_REACH, simultaneous_pairs
 from cellarscope.plans.features.series import PILL_THINNING
@@ -54,15 +54,8 @@ def stream_decimation(spark: SparkSession, source: Source, pace: Pace = CATCH_UP
     def step(readings: DataFrame, label: str) -> None:
         points, outdated = received.append(readings, label), None
         if not kept.is_new():
-            resume = materialized(_resume_points(points, kept.read()))
-            earliest, _ = time_range(resume, "resume_at")
-            at = F.col("time_utc")
-            is_redone = (at >= earliest) & (at >= F.col("resume_at"))
-            points, outdated = (
-                lookup(table.read(), resume, "device_id", "inner").where(is_redone)
-                for table in (received, kept)
-            )
-        kept.upsert(thin(points, "device_id", "time_utc", STREAM_THINNING), label, outdated)
+            points, outdated = _to_redo(points, received.read(), kept.read())
+        kept.upsert(kept_points(points, "device_id", "time_utc", STREAM_THINNING), label, outdated)
 
     stream = pace.reader(catalog)(PILL_READINGS).select(*RECEIVED_POINTS.column_names).dropna()
     run_stream(stream, step, [kept], pace)
@@ -116,15 +109,24 @@ def stream_hourly_gap(spark: SparkSession, source: Source, pace: Pace = CATCH_UP
     )
 
 
-def _resume_points(new: DataFrame, kept: DataFrame) -> DataFrame:
-    """Per device with new points, the time from which its thinning must be redone."""
-    since = new.groupBy("device_id").agg(F.min("time_utc").alias("since"))
+def _to_redo(new: DataFrame, received: DataFrame, kept: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The received points that must be thinned again, and the kept points that this replaces.
+
+    Nothing older than a heartbeat matters: after so long, a new reading is kept in any case.
+    """
+    at, heartbeat = F.col("time_utc"), STREAM_THINNING.heartbeat
+    since = materialized(new.groupBy("device_id").agg(F.min(at).alias("since")))
+    earliest, _ = time_range(since, "since", heartbeat)
+    is_provisional = F.isnull("reason")
     anchors = (
-        lookup(kept.where(F.col("reason") != "tail"), since, "device_id", "inner")
-        .where(F.col("time_utc") < F.col("since"))
+        lookup(kept.where((at >= earliest) & ~is_provisional), since, "device_id", "inner")
+        .where(at < F.col("since"))
         .groupBy("device_id")
-        .agg(F.max("time_utc").alias("anchor"))
+        .agg(F.max(at).alias("anchor"))
     )
-    return since.join(anchors, "device_id", "left").select(
-        "device_id", F.coalesce("anchor", "since").alias("resume_at")
+    resume = materialized(since.join(anchors, "device_id", "left"))
+    is_redone = (at >= earliest) & (at >= F.coalesce("anchor", "since"))
+    return (
+        lookup(received, resume, "device_id", "inner").where(is_redone),
+        lookup(kept, resume, "device_id", "inner").where(is_redone | is_provisional),
     )

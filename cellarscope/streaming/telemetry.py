@@ -65,6 +65,7 @@ def stream_telemetry_ingest(
     arrival = F.struct(*payloads.ARRIVAL)
 
     def step(responses: DataFrame, label: str) -> None:
+        catalog.refresh()
         items = materialized(telemetry_items(responses, catalog.batches), spark)
         payloads.set_aside(catalog, items)
         offers = payloads.accepted(items).select(*table.schema.names)

@@ -8,6 +8,7 @@ from cellarscope.plans.analysis.alert_state import batch_state_catchup
 from cellarscope.sources.files import Folder
 from cellarscope.streaming import runner
 from cellarscope.streaming.alerts import stream_phase_alerts, stream_silence_watchdog
+from cellarscope.streaming.curves import stream_decimation
 from tests.awkward import awkward_rows
 from tests.comparing import assert_same_rows, defined_rows, rows_of
 from tests.tables import ago, batch, pill, reply
@@ -59,6 +60,13 @@ def test_shuffled_rows_with_stops_in_between(spark, cellar, monkeypatch, name):
     assert_same_rows(rows_of(result), defined_rows(name, catalog.data_dir))
 
 
+def test_thinning_resumes_after_short_pauses_long_silences_and_late_rows(spark, cellar):
+    for hours in ([30, 29], [28, 26.5], [26], [12], [11, 10], [27.5], [13, 1]):
+        catalog = cellar(pill_readings=[pill(ago(hour)) for hour in hours])
+        kept = rows_of(stream_decimation(spark, catalog))
+        assert_same_rows(kept, defined_rows("stream_decimation", catalog.data_dir))
+
+
 def test_late_readings_split_and_withdraw_a_silence_and_time_raises_one(spark, cellar):
     def silences(hours: list[int], now: int = 0) -> list[tuple]:
         catalog = cellar(
