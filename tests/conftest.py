@@ -1,6 +1,8 @@
 """Shared fixtures: one Spark session, the sample tables, and small hand-built cellars."""
 
 import os
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -44,6 +46,17 @@ def options(spark, values: dict[str, str]):
                 spark.conf.set(key, value)
 
 
+def side_by_side(request: pytest.FixtureRequest, run: Callable) -> dict[str, Future]:
+    """Call ``run`` with the ``name`` of every selected test that uses the requesting fixture.
+
+    A job over small tables leaves most cores idle, so several run at once.
+    """
+    users = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    names = [item.callspec.params["name"] for item in users]
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(

@@ -14,7 +14,7 @@ from cellarscope.operators.thinning import thin
 from cellarscope.plans.features.series import PILL_THINNING
 from cellarscope.settings import BROADCAST_BYTES, GROUP_ROWS
 from cellarscope.sources.files import materialized
-from tests.conftest import AS_IF_HUGE, options
+from tests.conftest import AS_IF_HUGE, options, side_by_side
 from tests.tables import write_tables
 
 # All-pairs joins and row-at-a-time Python.
@@ -28,18 +28,23 @@ MANY_TASKS = AS_IF_HUGE | {
 }
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(df: DataFrame) -> str:
-        df.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
+def plan_of(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 @pytest.fixture(scope="module")
-def empty_dir(spark, tmp_path_factory) -> str:
-    return write_tables(tmp_path_factory.mktemp("empty"))
+def on_empty_tables(request, spark, tmp_path_factory):
+    """Each job's rows. Everything that it writes or returns must have an acceptable plan."""
+    empty_dir = write_tables(tmp_path_factory.mktemp("empty"))
+
+    def checked(df: DataFrame) -> DataFrame:
+        assert not FORBIDDEN.findall(plan_of(df))
+        return df
+
+    checked_write = property(lambda df: DataFrameWriter(checked(df)))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(type(spark.range(0)), "write", checked_write)
+        return side_by_side(request, lambda name: checked(JOBS[name](spark, empty_dir)).collect())
 
 
 @pytest.fixture(scope="module")
@@ -55,26 +60,18 @@ def one_device(spark) -> DataFrame:
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_jobs_take_empty_tables_and_plan_nothing_forbidden(
-    spark, empty_dir, plan_of, monkeypatch, name
-):
-    def checked_write(df: DataFrame) -> DataFrameWriter:
-        assert not FORBIDDEN.findall(plan_of(df))
-        return DataFrameWriter(df)
-
-    monkeypatch.setattr(type(spark.range(0)), "write", property(checked_write))
-    result = JOBS[name](spark, empty_dir)
-    assert not FORBIDDEN.findall(plan_of(result))
-    assert len(result.collect()) == COUNTING_JOBS.get(name, 0)
+def test_jobs_take_empty_tables_and_plan_nothing_forbidden(on_empty_tables, name):
+    assert len(on_empty_tables[name].result()) == COUNTING_JOBS.get(name, 0)
 
 
-def test_the_time_limit_and_the_choice_of_columns_reach_the_scan(spark, sample_dir, plan_of):
-    plan = plan_of(JOBS["latest_readings_as_of"](spark, sample_dir))
+def test_the_time_limit_and_the_choice_of_columns_reach_the_scan(spark, sample_dir, capsys):
+    JOBS["latest_readings_as_of"](spark, sample_dir).explain("formatted")
+    plan = capsys.readouterr().out
     assert len(re.findall(r"PushedFilters: .*LessThanOrEqual\(time_utc", plan)) == 2
     assert "rssi_dbm" not in plan
 
 
-def test_a_lookup_is_broadcast_only_while_its_files_are_small(spark, one_device, plan_of):
+def test_a_lookup_is_broadcast_only_while_its_files_are_small(spark, one_device):
     def is_broadcast() -> bool:
         return "Broadcast" in plan_of(lookup(one_device, one_device, "time_utc", "left_semi"))
 
