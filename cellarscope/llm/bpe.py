@@ -60,6 +60,11 @@ class BytePairVocabulary:
         lines = filter(None, map(bytes.split, Path(path).read_bytes().splitlines()))
         return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
+    def encoder(self) -> BlockFunction:
+        """A function from texts to their ids, with a memory of its own for repeated words."""
+        memo = WordMemo(lambda stretches: _encode_stretches(stretches, self))
+        return lambda texts: memo.encode(*_stretches(texts, self.pattern))
+
     def pair_ranks(self, lefts: np.ndarray, rights: np.ndarray) -> np.ndarray:
         """The rank of each pair of tokens put together, or ``size`` if that is no token."""
         pairs = lefts.astype(np.int64) << 32 | rights
@@ -73,12 +78,8 @@ def encode(docs: DataFrame, vocabulary: BytePairVocabulary) -> DataFrame:
     There are no special tokens: their strings are ordinary text. A null or empty text has no ids.
     Every row is encoded, repeated or not. A column of that name is replaced; others pass through.
     """
-
-    def start() -> BlockFunction:
-        memo = WordMemo(lambda stretches: _encode_stretches(stretches, vocabulary))
-        return lambda texts: memo.encode(*_stretches(texts, vocabulary.pattern))
-
-    return docs.withColumn("token_ids", map_texts(docs, start, "array<int>", BATCH_BYTES))
+    ids = map_texts(docs, vocabulary.encoder, "array<int>", BATCH_BYTES)
+    return docs.withColumn("token_ids", ids)
 
 
 def decode(docs: DataFrame, vocabulary: BytePairVocabulary) -> DataFrame:

@@ -48,6 +48,8 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# A decimal reference far beyond Unicode, whose digits Python may refuse to convert.
+_ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # A name such as "has-sidebar" describes the article's wrapper, so it yields no words.
 _NAME_WORD = re.compile(r"\b(?:has|no|with|without)[-_]\S*|([a-z]+)")
@@ -147,7 +149,7 @@ class _PageLines:
 
     def _add_text(self, text: str) -> None:
         if text and not self._open[-1].is_furniture:
-            self._parts.append(text := html.unescape(text))
+            self._parts.append(text := html.unescape(_ENDLESS_NUMBER.sub("\ufffd", text)))
             self._link_chars += self._open[-1].is_link * len(text.strip())
 
     def _start(self, tag: str, attributes: str) -> None:
