@@ -11,10 +11,12 @@ from pyspark.sql import types as T
 
 from cellarscope.functions.clock import parse_instant
 from cellarscope.functions.columns import ColumnOrName, column, named
+from cellarscope.functions.large_json import is_large, large_values
 from cellarscope.functions.text import decimal_number
 
 ROOT = "$"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_WORKING_COLUMNS = ("_json_text", "_json_sealed", "_json_value", "_json_large")
 
 # Leaf types for declaring documents; see `conform` for what each accepts.
 TEXT = T.StringType()
@@ -30,21 +32,46 @@ def record(**fields: T.DataType) -> T.StructType:
 
 
 def with_json(df: DataFrame, name: str, text: ColumnOrName) -> DataFrame:
-    """Add the text's JSON value as a variant column; null unless all of the text is valid.
+    """Add the text's JSON value as a variant column; null unless all of the text is valid."""
+    parsed = _parsed(df, text, split_array=False)
+    value = F.coalesce("_json_value", F.get("_json_large", 0))
+    return parsed.withColumn(name, value).drop(*_WORKING_COLUMNS)
+
+
+def with_json_items(df: DataFrame, name: str, text: ColumnOrName) -> DataFrame:
+    """Add ``is_json``, and the elements of the text's array or a list of its one object.
+
+    The list is null for any other text. An array may be of any size; an element is null only if
+    it alone is too large for a variant.
+    """
+    value, large = F.col("_json_value"), F.col("_json_large")
+    is_container = large.isNotNull() & F.col("_json_text").rlike(r"\A\s*[\[{]")
+    one_object = F.when(is_object(value), F.array(value))
+    columns = {
+        name: F.coalesce(elements(value), one_object, F.when(is_container, large)),
+        "is_json": value.isNotNull() | large.isNotNull(),
+    }
+    return _parsed(df, text, split_array=True).withColumns(columns).drop(*_WORKING_COLUMNS)
+
+
+def _parsed(df: DataFrame, text: ColumnOrName, split_array: bool) -> DataFrame:
+    """Add an ordinary text's ``_json_value`` and a large one's ``_json_large`` values.
 
     The text is parsed as the first element of an array whose second is the text's own hash.
     The parser reaches that hash only if exactly one value came before it. Going through a
     generator keeps the optimizer from repeating the parse in every later filter.
     """
-    source, parsed = F.col("_json_text"), F.col("_json_values")
+    source, parsed = F.col("_json_text"), F.col("_json_sealed")
     seal = F.xxhash64(source).cast("string")
-    sealed = F.concat(F.lit("["), source, F.lit(","), seal, F.lit("]"))
-    values = F.from_json(sealed, T.ArrayType(ANY), _STRICT)
+    sealed = F.when(~is_large(source), F.concat(F.lit("["), source, F.lit(","), seal, F.lit("]")))
+    both = F.struct(
+        F.from_json(sealed, T.ArrayType(ANY), _STRICT).alias("_json_sealed"),
+        large_values(source, split_array).alias("_json_large"),
+    )
     return (
         df.withColumn("_json_text", column(text))
-        .withColumn("_json_values", F.explode(F.array(values)))
-        .withColumn(name, F.when(as_text(F.get(parsed, 1)) == seal, F.get(parsed, 0)))
-        .drop("_json_text", "_json_values")
+        .select("*", F.inline(F.array(both)))
+        .withColumn("_json_value", F.when(as_text(F.get(parsed, 1)) == seal, F.get(parsed, 0)))
     )
 
 

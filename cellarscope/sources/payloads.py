@@ -9,10 +9,9 @@ from cellarscope.functions.json_values import (
     INSTANT,
     NUMBER,
     TEXT,
-    elements,
     is_object,
     record,
-    with_json,
+    with_json_items,
 )
 from cellarscope.sources.catalog import Catalog
 from cellarscope.sources.schemas import TableSpec
@@ -80,11 +79,10 @@ def response_items(responses: DataFrame) -> DataFrame:
     ``payload`` keeps the text. Every response keeps at least one row, so that audits can count
     it; that of an empty array has neither item nor reason.
     """
-    document, element = F.col("document"), F.col("element")
-    listed = F.coalesce(elements(document), F.when(is_object(document), F.array(document)))
-    parsed = with_json(responses, "document", "body").withColumn("listed", listed)
+    element = F.col("element")
+    parsed = with_json_items(responses, "listed", "body")
     unusable = F.col("listed").isNull()
-    body_reason = F.when(document.isNull(), INVALID_JSON).when(unusable, NOT_A_CONTAINER)
+    body_reason = F.when(~F.col("is_json"), INVALID_JSON).when(unusable, NOT_A_CONTAINER)
     exploded = parsed.select(
         *(name for name in responses.columns if name != "body"),
         body_reason.alias("reason"),
@@ -92,11 +90,12 @@ def response_items(responses: DataFrame) -> DataFrame:
         F.posexplode_outer("listed").alias("position", "element"),
     )
     stray = F.col("position").isNotNull() & ~is_object(element)
+    stray_reason = F.when(element.isNull(), "element_too_large").otherwise("element_not_object")
     return exploded.withColumns(
         {
             "position": F.coalesce("position", F.lit(WHOLE_BODY)),
             "item": F.when(is_object(element), element),
-            "reason": F.when(stray, "element_not_object").otherwise(F.col("reason")),
+            "reason": F.when(stray, stray_reason).otherwise(F.col("reason")),
             "payload": F.when(stray, F.to_json(element)).otherwise(F.col("payload")),
         }
     ).drop("element")
