@@ -4,7 +4,7 @@ Probes and events are merged into one timeline per key and swept once, so the wo
 both, even where many probes ask about the same busy device.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -24,7 +24,9 @@ from cellarscope.operators.ordered import (
     learnt_over,
     summarised,
 )
-from cellarscope.operators.sizing import affordable_copies, map_entry, on_map, source_bytes
+from cellarscope.operators.sizing import affordable_copies, lookup, map_entry, on_map, source_bytes
+from cellarscope.settings import GROUP_ROWS, MEASURE_ABOVE_BYTES
+from cellarscope.sources.files import materialized
 
 # Events take the even ticks of a timeline and probes the odd ones: a probe sees its own instant.
 TICKS_PER_DAY = 2 * DAY
@@ -64,7 +66,35 @@ def as_of_join(
 
     Events of days without a probe are only summarised, never shuffled, so a few questions about
     a long history stay cheap. The probes are read several times; materialize costly ones first.
+
+    An instant cannot be cut into slices. So where more probes share one than a task should take,
+    or have none, only the distinct instants are swept, and the answers are looked up.
     """
+    placed = probes.withColumn("_asked_at", F.when(F.isnotnull(key), column(at)))
+    if not _has_crowded_instant(placed, key):
+        return _sweep(probes, key, at, events, learn)
+    instant = [key, "_asked_at"]
+    instants = materialized(placed.select(*instant).dropna().distinct())
+    unlearnt = placed.drop(*learn)
+    answers = _sweep(instants, key, "_asked_at", events, learn)
+    unanswerable = unlearnt.where(F.isnull("_asked_at")).withColumns(
+        {name: F.lit(running.nothing) for name, running in learn.items()}
+    )
+    answered = lookup(unlearnt, answers, instant, "inner").unionByName(unanswerable)
+    return answered.select(*unanswerable.drop("_asked_at").columns)
+
+
+def _has_crowded_instant(placed: DataFrame, key: str) -> bool:
+    spark = placed.sparkSession
+    if source_bytes(placed) <= MEASURE_ABOVE_BYTES.get(spark):
+        return False
+    sizes = placed.groupBy(F.when(F.isnotnull("_asked_at"), F.col(key)), "_asked_at").count()
+    return not sizes.where(F.col("count") > GROUP_ROWS.get(spark)).isEmpty()
+
+
+def _sweep(
+    probes: DataFrame, key: str, at: ColumnOrName, events: Events, learn: Mapping[str, Running]
+) -> DataFrame:
     happened = events.rows.dropna(subset=[events.key, events.time]).withColumns(
         {"_key": F.col(events.key), "_tick": F.unix_micros(events.time) * 2}
     )

@@ -8,6 +8,7 @@ out on one summary row per slice.
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -44,13 +45,15 @@ def sliced(df: DataFrame, keys: Sequence[str], width: int = DAY) -> DataFrame:
         .where(F.col("_rows") > budget)
         .orderBy(F.desc("_rows"))
         .limit(MOST_CROWDED)
-        .select(*cell, F.ceil(F.col("_extent") / F.col("_rows") * budget).alias("_step"))
+        .select(F.struct(*cell), F.ceil(F.col("_extent") / F.col("_rows") * budget))
+        .toDF("_crowded", "_step")
     )
     finer = position - F.pmod(position - F.col(SLICE), F.col("_step"))
+    # Inside a struct, a null key equals a null key, so its slices are divided like any others.
     return (
-        coarse.join(F.broadcast(crowded), cell, "left")
+        coarse.join(F.broadcast(crowded), F.struct(*cell) == F.col("_crowded"), "left")
         .withColumn(SLICE, F.coalesce(finer, SLICE))
-        .drop("_step")
+        .drop("_crowded", "_step")
     )
 
 
@@ -68,6 +71,9 @@ class Running(ABC):
     value: ColumnOrName
     among: Column | None = None
 
+    # What a row learns if no other row has a say.
+    nothing: ClassVar[int | None] = None
+
     @abstractmethod
     def over(self, name: str, window: WindowSpec) -> Column:
         """What a row learns from its window, where column ``name`` holds each ``offer``."""
@@ -137,6 +143,8 @@ class Highest(Running):
 class Total(Running):
     """The sum over the earlier rows, 0 if there are none."""
 
+    nothing = 0
+
     def over(self, name, window):
         return F.coalesce(F.sum(name).over(_earlier_rows(window)), F.lit(0))
 

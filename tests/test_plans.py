@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cellarscope.functions.clock import MINUTE
 from cellarscope.jobs import JOBS
-from cellarscope.operators import asof, intervals
+from cellarscope.operators import asof, intervals, ordered
 from cellarscope.operators.sizing import lookup
 from cellarscope.operators.thinning import thin
 from cellarscope.plans.features.series import PILL_THINNING
@@ -104,3 +104,29 @@ def test_a_single_device_is_spread_over_many_tasks(spark, one_device, operator):
         tasks = operator(one_device).select("*", F.spark_partition_id().alias("task"))
         sizes = tasks.groupBy("task").agg(F.count("*").alias("rows"), F.max(F.hash("*"))).collect()
     assert max(task["rows"] for task in sizes) < 0.2 * sum(task["rows"] for task in sizes)
+
+
+def test_unresolved_probes_and_probes_at_one_instant_overfill_no_slice(
+    spark, one_device, monkeypatch
+):
+    third, fullest, cut = F.col("id") % 3, [], ordered.sliced
+    probes = spark.range(12_000).select(
+        "id",
+        F.when(third != 0, "hot").alias("key"),
+        F.timestamp_micros(F.when(third == 1, 7).otherwise(F.col("id")) * MINUTE).alias("at"),
+    )
+
+    def watched(rows: DataFrame, keys: list[str], width: int) -> DataFrame:
+        slices = cut(rows, keys, width)
+        fullest.append(slices.groupBy(*keys, ordered.SLICE).count().agg(F.max("count")).first()[0])
+        return slices
+
+    monkeypatch.setattr(ordered, "sliced", watched)
+    seen = {"seen": ordered.Total(F.lit(1))}
+    with options(spark, MANY_TASKS):
+        found = asof.as_of_join(probes, "key", "at", asof.Events(one_device), **seen)
+        assert dict(found.select("id", "seen").collect()) == {
+            number: (0, 8, number + 1)[number % 3] for number in range(12_000)
+        }
+        ordered.along(probes.where(third == 0), ["key"], F.col("id"), seen)
+    assert len(fullest) == 2 and max(fullest) <= 1.01 * 1000
