@@ -1,11 +1,13 @@
 """Time arithmetic in epoch microseconds, so that no result depends on the session's zone."""
 
+import warnings
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cellarscope.functions.columns import ColumnOrName, column
+from cellarscope.settings import DEFAULT_AS_OF
 
 SECOND = 1_000_000
 MINUTE = 60 * SECOND
@@ -22,6 +24,10 @@ TYPED_DATE, TYPED_TIME = r"\A(\d{1,2})/(\d{1,2})/(\d{4})", r"(\d{1,2}):(\d{2})\z
 _EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
+class DefaultTimeWarning(UserWarning):
+    """A job was not told its time, and fell back to that of the sample tables."""
+
+
 def epoch_micros(moment: datetime) -> int:
     """Microseconds since the epoch. A datetime without a zone is taken as UTC."""
     aware = moment if moment.tzinfo else moment.replace(tzinfo=UTC)
@@ -30,6 +36,8 @@ def epoch_micros(moment: datetime) -> int:
 
 def instant(moment: datetime) -> Column:
     """A timestamp literal."""
+    if moment is DEFAULT_AS_OF:
+        warnings.warn(f"no as_of was given, so all after {moment} is ignored", DefaultTimeWarning)
     return F.timestamp_micros(F.lit(epoch_micros(moment)))
 
 

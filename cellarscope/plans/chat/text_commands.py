@@ -1,11 +1,12 @@
 """Commands typed as plain messages: ``!ferment start pill=Bob beer="Pale Ale"``."""
 
+import warnings
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarscope.functions.clock import parse_typed_date
+from cellarscope.functions.clock import DefaultTimeWarning, parse_typed_date
 from cellarscope.functions.columns import named
 from cellarscope.functions.text import fill, non_empty, or_dash, truncated
 from cellarscope.plans.chat.inbox import (
@@ -28,8 +29,8 @@ COMMAND = r"(?i)\A!ferment\s+(start|stop)\s++([^\n\r\u2028\u2029]*)\z"
 ARGUMENT = r'(\w+)=(?:"([^"]*)"|(\S+))'
 OUTER_WHITE_SPACE = r"\A\s+|(?<!\s)\s+\z"
 
-# Where polling begins while no cursor is stored.
-FIRST_CURSOR = message_number_at(DEFAULT_AS_OF - timedelta(days=5))
+# Where polling begins, with a warning, if a cursor is neither stored nor given.
+DEFAULT_POLL_FROM = DEFAULT_AS_OF - timedelta(days=5)
 CURSOR_KEY = "last_message_id"
 
 BOT_STATE = TableSpec("bot_state", ("key",), "key string, value string")
@@ -59,7 +60,7 @@ def parse_text_commands(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def text_command_intake(
-    spark: SparkSession, source: Source, first_cursor: int = FIRST_CURSOR
+    spark: SparkSession, source: Source, first_cursor: int | None = None
 ) -> DataFrame:
     """Apply the typed commands past the stored cursor, confirm each, and advance the cursor.
 
@@ -97,9 +98,15 @@ def text_command_intake(
     )
 
 
-def _cursor(state: Table, first_cursor: int) -> str:
+def _cursor(state: Table, first_cursor: int | None) -> str:
     stored = None if state.is_new() else state.read().where(F.col("key") == CURSOR_KEY).first()
-    return stored["value"] if stored else str(first_cursor)
+    if stored:
+        return stored["value"]
+    if first_cursor is None:
+        skipped = f"no first_cursor was given, so chat before {DEFAULT_POLL_FROM} is skipped"
+        warnings.warn(skipped, DefaultTimeWarning)
+        return str(message_number_at(DEFAULT_POLL_FROM))
+    return str(first_cursor)
 
 
 def _read_messages(catalog: Catalog, only: Column | None = None) -> DataFrame:

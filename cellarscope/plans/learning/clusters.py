@@ -13,7 +13,6 @@ from cellarscope.sources.sensors import PILL
 
 DAYS = 6
 CLUSTERS = 4
-MAX_STEPS = 50
 
 # The grouping is final once no more than this share of the batches would still move.
 SETTLED_SHARE = 0.005
@@ -33,7 +32,8 @@ def gravity_curve_clusters(spark: SparkSession, source: Source) -> DataFrame:
     group = sum(((total > border).cast("int") for border in borders or []), F.lit(0))
 
     means, _ = _group_means(profiles, group, group)
-    for _ in range(MAX_STEPS if means else 0):
+    # Every step that moves a batch lowers the summed distances, so the search always settles.
+    while means:
         centres = _with_spare_centres(profiles, list(means.values()))
         nearest = _nearest(centres)
         next_means, moved = _group_means(profiles, nearest, group)

@@ -14,7 +14,7 @@ from cellarscope.operators.asof import Events, as_of_join
 from cellarscope.operators.ordered import Following, Previous
 from cellarscope.operators.sizing import lookup
 from cellarscope.plans.batches import BATCH, is_active
-from cellarscope.plans.learning.training import FEATURE_LIMIT, feature_list, is_held_out
+from cellarscope.plans.learning.training import BELOW_ALL_VALUES, feature_list, is_held_out
 from cellarscope.plans.phases.log import verdict_log
 from cellarscope.settings import DEFAULT_AS_OF
 from cellarscope.sources.catalog import Catalog, Source
@@ -110,7 +110,7 @@ def with_phase_features(catalog: Catalog, checks: DataFrame) -> DataFrame:
         *(air["value"] - F.col(f"controller_{then}.value") for then in (24, "first")),
     ]
     described = pill.join(chamber, [*moment, "start_date"]).select(
-        *moment, feature_list(features, missing=-FEATURE_LIMIT).alias("features")
+        *moment, feature_list(features, missing=BELOW_ALL_VALUES).alias("features")
     )
     return checks.join(described.hint("merge"), moment)
 

@@ -1,5 +1,6 @@
 """What the learned models share: the held-out batches, feature vectors and a linear learner."""
 
+import sys
 from collections.abc import Iterable, Sequence
 
 from pyspark.ml.functions import array_to_vector
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 # Whole batches are held out, since rows of one batch resemble each other too much to be a test.
 HOLD_OUT_EVERY = 5
 
-# No feature is meaningful beyond this size, and a wild reading must not overflow a fit.
-FEATURE_LIMIT = 1e6
+# Beyond this size a feature grows only by its logarithm, so that a wild reading cannot overflow a
+# fit. Values keep their order, and none gets as far as ``BELOW_ALL_VALUES``.
+LINEAR_UP_TO = 1e6
+BELOW_ALL_VALUES = -2 * LINEAR_UP_TO
 
 
 def is_held_out() -> Column:
@@ -20,9 +23,14 @@ def is_held_out() -> Column:
 
 
 def feature_list(features: Iterable[Column], missing: float = 0.0) -> Column:
-    """The features as one list of bounded doubles, with ``missing`` for null."""
-    low, high, default = F.lit(-FEATURE_LIMIT), F.lit(FEATURE_LIMIT), F.lit(missing)
-    return F.array(*(F.least(F.greatest(F.coalesce(f, default), low), high) for f in features))
+    """The features as one list of doubles of moderate size, with ``missing`` for null."""
+
+    def tamed(value: Column) -> Column:
+        excess = F.least(F.abs(value), F.lit(sys.float_info.max)) - LINEAR_UP_TO
+        damped = F.when(value < 0, -1).otherwise(1) * (LINEAR_UP_TO + F.log1p(excess))
+        return F.coalesce(F.when(F.abs(value) > LINEAR_UP_TO, damped), value, F.lit(missing))
+
+    return F.transform(F.array(*(feature.cast("double") for feature in features)), tamed)
 
 
 def tents(value: Column, knots: Sequence[float]) -> list[Column]:

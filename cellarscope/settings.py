@@ -5,7 +5,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
-# Jobs take their "now" as an argument, so that any run can be repeated. This is its default.
+# Jobs take their "now" as an argument, so that any run can be repeated. A job that is given none
+# warns and takes this instant, at which the sample tables end.
 DEFAULT_AS_OF = datetime(2025, 4, 7, 5, tzinfo=UTC)
 
 
@@ -31,3 +32,6 @@ GROUP_ROWS = Setting("spark.cellarscope.groupRows", 500_000)
 
 # The most file bytes that may stand behind the broadcast side of a join.
 BROADCAST_BYTES = Setting("spark.cellarscope.broadcastBytes", 10 * 1024 * 1024)
+
+# How many prompts a task has with the language model at the same time.
+MODEL_CALLS_PER_TASK = Setting("spark.cellarscope.modelCallsPerTask", 4)
