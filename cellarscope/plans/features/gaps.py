@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellarscope.functions.brewing import is_stale, target_level
-from cellarscope.functions.clock import DAY, HOUR, hours_between, shifted
+from cellarscope.functions.clock import DAY, HOUR, bucket, hours_between, shifted
 from cellarscope.functions.columns import is_true, named
 from cellarscope.functions.statistics import moments, pooled_deviation, pooled_mean
 from cellarscope.operators.asof import after_is_nearer
-from cellarscope.operators.intervals import ALWAYS, near_windows, period_join, window_join
+from cellarscope.operators.intervals import near_windows, period_join, window_join
 from cellarscope.operators.keyed import union_all
 from cellarscope.operators.ordered import Following, Previous, along
 from cellarscope.operators.sizing import lookup
@@ -74,18 +74,10 @@ def estimated_beer_temp(
     Gravity is never estimated; a silent pill's last value is passed on with its age.
     """
     catalog = Catalog.of(spark, source)
-    stale, estimate = is_stale("pill_at", "cutoff"), beer_estimate()
-    origin = (
-        F.when(F.col("pill_at").isNull(), "no_pill")
-        .when(~stale, "measured")
-        .when(estimate.isNotNull(), "estimated")
-        .otherwise("not_estimable")
-    )
-    return _daily_fallback_gaps(catalog, as_of, needed=stale).select(
+    return _daily_fallback_gaps(catalog, as_of, needed=is_stale("pill_at", "cutoff")).select(
         *PROBE,
         hours_between("pill_at", "cutoff").alias("pill_stale_hours"),
-        origin.alias("source"),
-        F.when(stale, estimate).otherwise(F.col("pill_temp_c")).alias("beer_temp_c"),
+        *named(best_beer_temperature()),
         "gravity_sg",
     )
 
@@ -122,6 +114,19 @@ def beer_estimate() -> Column:
     return F.col("controller_temp_c") + usable_fallback_gap()
 
 
+def best_beer_temperature() -> dict[str, Column]:
+    """The ``source`` and the value ``beer_temp_c``: the pill's own, or the estimate if stale."""
+    stale, estimate = is_stale("pill_at", "cutoff"), beer_estimate()
+    source = (
+        F.when(F.col("pill_at").isNull(), "no_pill")
+        .when(~stale, "measured")
+        .when(estimate.isNotNull(), "estimated")
+        .otherwise("not_estimable")
+    )
+    value = F.when(stale, estimate).otherwise(F.col("pill_temp_c"))
+    return {"source": source, "beer_temp_c": value}
+
+
 def with_stable_gap(catalog: Catalog, probes: DataFrame, sparse: bool = False) -> DataFrame:
     """Add ``window_start`` and ``STABLE_COLUMNS`` to distinct probes with their order state.
 
@@ -249,13 +254,11 @@ def _rig_timelines(catalog: Catalog, windows: DataFrame) -> DataFrame:
     def entries(rows: DataFrame, kind: _Entry, time: str, *values: Column | str) -> DataFrame:
         return rows.select("rig", F.lit(kind.value).alias("kind"), F.col(time).alias("at"), *values)
 
-    rigs = windows.groupBy("rig", PILL_ID, CONTROLLER_ID).agg(
-        F.min("opens_at").alias("asked_from"), F.max("pill_at").alias("asked_through")
-    )
-    asked = ("asked_from", "asked_through")
+    rigs = materialized(_rig_spans(catalog, windows))
+    asked, reach = ("asked_from", "asked_through"), ("reach_from", "reach_through")
     beer = period_join(catalog.pill_readings, "time_utc", rigs, asked, {"device_id": PILL_ID})
     chamber = period_join(
-        catalog.controller_readings, "time_utc", rigs, ALWAYS, {"device_id": CONTROLLER_ID}
+        catalog.controller_readings, "time_utc", rigs, reach, {"device_id": CONTROLLER_ID}
     )
     level = target_level("target_temperature_c").alias("level")
     return union_all(
@@ -266,3 +269,26 @@ def _rig_timelines(catalog: Catalog, windows: DataFrame) -> DataFrame:
             entries(windows, _Entry.CLOSING, "pill_at"),
         ]
     )
+
+
+def _rig_spans(catalog: Catalog, windows: DataFrame) -> DataFrame:
+    """Per rig, the span that is asked about, and its reach to a controller reading on each side.
+
+    The nearest reading may be any distance away, but never beyond one that lies outside the span.
+    The ends of the controller's days give such readings; without one, the reach stays open.
+    """
+    at = F.col("time_utc")
+    asked = windows.groupBy("rig", PILL_ID, CONTROLLER_ID).agg(
+        F.min("opens_at").alias("asked_from"), F.max("pill_at").alias("asked_through")
+    )
+    controller = F.col("device_id").alias(CONTROLLER_ID)
+    days = catalog.controller_readings.groupBy(controller, bucket(at, DAY)).agg(
+        F.min(at).alias("first_at"), F.max(at).alias("last_at")
+    )
+    before = F.when(F.col("last_at") <= F.col("asked_from"), F.col("last_at"))
+    after = F.when(F.col("first_at") > F.col("asked_through"), F.col("first_at"))
+    return (
+        lookup(days, asked, CONTROLLER_ID, "inner")
+        .groupBy(*asked.columns)
+        .agg(F.max(before).alias("reach_from"), F.min(after).alias("reach_through"))
+    )

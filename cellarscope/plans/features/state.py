@@ -8,19 +8,23 @@ from pyspark.sql import functions as F
 
 from cellarscope.functions.brewing import RELIABLE_OG_WITHIN, abv_percent, attenuation_percent
 from cellarscope.functions.clock import (
+    DAY,
     count_up,
     elapsed,
     hours_between,
     instant,
     run_at_or_after,
     run_at_or_before,
+    shifted,
 )
 from cellarscope.functions.columns import is_true, latest_known, named
 from cellarscope.operators.asof import Events, Schedules, as_of_join, daily_as_of_join
 from cellarscope.operators.ordered import Following, Previous, Running, Total
+from cellarscope.operators.sizing import lookup, source_bytes
 from cellarscope.plans.batches import PROBE, daily_cutoffs, scheduled_runs
-from cellarscope.settings import DEFAULT_AS_OF
+from cellarscope.settings import DEFAULT_AS_OF, MEASURE_ABOVE_BYTES
 from cellarscope.sources.catalog import Catalog, Source
+from cellarscope.sources.files import materialized
 from cellarscope.sources.sensors import CONTROLLER, PILL, PILL_ID, SENSORS, Sensor
 
 # What a device's latest reading is called once it stands beside the other device's.
@@ -36,6 +40,9 @@ STATE = {
 # Values that a reading without them does not erase.
 STICKY = {PILL: ("battery_percent",), CONTROLLER: ()}
 
+# A device in working order has reported within this time.
+RECENT = 2 * DAY
+
 
 def latest_readings_as_of(
     spark: SparkSession, source: Source, as_of: datetime = DEFAULT_AS_OF
@@ -98,10 +105,11 @@ def daily_state(catalog: Catalog, batches: DataFrame, as_of: datetime, *carried:
 
 def with_current_state(catalog: Catalog, batches: DataFrame, as_of: datetime) -> DataFrame:
     """Add both devices' state at one ``cutoff`` for all, which a plain aggregate can answer."""
+    state = batches
     for sensor in SENSORS:
-        latest = _known_readings(catalog, sensor, as_of).groupBy(sensor.batch_column)
-        batches = batches.join(latest.agg(*_latest(sensor)), sensor.batch_column, "left")
-    return batches.withColumn("cutoff", instant(as_of))
+        latest = _current_state(catalog, batches, sensor, as_of)
+        state = state.join(latest, sensor.batch_column, "left")
+    return state.withColumn("cutoff", instant(as_of))
 
 
 def pill_curve_ends(
@@ -145,6 +153,25 @@ def _so_far(sensor: Sensor) -> dict[str, Running]:
     }
 
 
+def _current_state(
+    catalog: Catalog, batches: DataFrame, sensor: Sensor, as_of: datetime
+) -> DataFrame:
+    """A long history is read beyond its last days only for devices that have been silent since."""
+    device, readings = sensor.batch_column, _known_readings(catalog, sensor, as_of)
+
+    def latest(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(device).agg(*_latest(sensor))
+
+    if source_bytes(readings) <= MEASURE_ABOVE_BYTES.get(catalog.spark):
+        return latest(readings)
+    recent = latest(readings.where(F.col("time_utc") > shifted(instant(as_of), -RECENT)))
+    heard = materialized(recent.dropna(subset=[device, *STICKY[sensor]]))
+    silent = materialized(batches.select(device).dropna().join(heard, device, "left_anti"))
+    if silent.isEmpty():
+        return heard
+    return heard.unionByName(latest(lookup(readings, silent, device, "left_semi")))
+
+
 def _known_readings(catalog: Catalog, sensor: Sensor, as_of: datetime) -> DataFrame:
     is_known = F.col("device_id").isNotNull() & (F.col("time_utc") <= instant(as_of))
     readings = catalog.read(sensor.readings).where(is_known)
