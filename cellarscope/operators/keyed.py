@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Ids that jobs hand out lie above this number, which no input's own counter comes near.
+OWN_IDS_ABOVE = 10**15
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames; columns that a frame lacks are null."""
@@ -46,10 +49,21 @@ def merged(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataF
     )
 
 
+def differences(stored: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The wanted rows that are not stored as such, and with ``is_gone`` the keys not wanted."""
+    values = F.struct(*(name for name in stored.columns if name not in keys))
+    return (
+        stored.select(*keys, values.alias("_old"))
+        .join(wanted.select(*keys, values.alias("_new")), list(keys), "full")
+        .where(~F.col("_old").eqNullSafe(F.col("_new")))
+        .select(*keys, "_new.*", F.isnull("_new").alias("is_gone"))
+    )
+
+
 def with_unused_ids(
     rows: DataFrame, name: str, stored: DataFrame, identity: Sequence[str]
 ) -> DataFrame:
-    """Give the rows distinct ids above every stored one.
+    """Give the rows distinct ids above every stored one and out of reach of later input.
 
     Rows are hashed into lanes by their ``identity`` and lanes take turns in the id sequence. No
     task numbers more than its lane, a retried task repeats its ids, and few ids are skipped.
@@ -57,7 +71,7 @@ def with_unused_ids(
     lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     lane = F.pmod(F.xxhash64(*identity), F.lit(lanes))
     turn = F.row_number().over(Window.partitionBy(lane).orderBy(*identity)).cast("long") - 1
-    highest = stored.agg(F.greatest(F.max(name), F.lit(0))).scalar()
+    highest = stored.agg(F.greatest(F.max(name), F.lit(OWN_IDS_ABOVE))).scalar()
     return rows.withColumn(name, turn * lanes + lane + 1).withColumn(name, F.col(name) + highest)
 
 

@@ -8,7 +8,7 @@ latest earlier verdict that changed the phase or proposed one, so no verdict wai
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarscope.functions.columns import count_or_zero, differs, is_true
+from cellarscope.functions.columns import count_or_zero, differs, named
 from cellarscope.operators.ordered import Previous, along
 from cellarscope.operators.sizing import lookup
 from cellarscope.plans.analysis.replies import SCHEDULED, last_attempts, verdicts
@@ -20,18 +20,24 @@ STATE_COLUMNS = ("current_phase", "last_alert_at", "prep_alerted_for_phase", "la
 
 
 def batch_state_catchup(spark: SparkSession, source: Source) -> DataFrame:
-    """Apply the scheduled verdicts that each batch has not seen; returns states and event counts.
+    """Bring each batch in line with all its scheduled verdicts; returns states and event counts.
 
-    A batch remembers its latest verdict's time in the same row as its state, so one write moves
-    both and a restart cannot apply a verdict twice.
+    A late or retried reply can change what was news afterwards. So a batch keeps its ``origin``,
+    the state before any verdict, and is worked out again from there whenever it has more replies
+    than last time. State and count lie in one row, so a restart applies nothing twice.
     """
     catalog = Catalog.of(spark, source)
-    batches = catalog.batches
-    applied = is_true(F.col("analysis_time") <= F.col("last_verdict_at"))
-    backlog = with_stored_state(scheduled_verdicts(catalog.model_replies), batches).where(~applied)
-    updated = after_verdicts(batches, with_alert_flags(materialized(backlog)))
-    written = catalog.table(BATCHES).replace(updated)
-    return written.select("batch_id", *STATE_COLUMNS, "phase_changes", "prep_alerts")
+    table = catalog.table(BATCHES)
+    replies = catalog.model_replies.where(F.col("caller") == SCHEDULED)
+    received = replies.groupBy("batch_id").agg(F.count("*").alias("replies"))
+    behind = table.read().join(received, "batch_id").where(differs("replies", "caught_up.replies"))
+    rewound = materialized(behind.withColumns({name: _origin()[name] for name in STATE_COLUMNS}))
+    history = scheduled_verdicts(lookup(replies, rewound, "batch_id", "left_semi"))
+    flagged = with_alert_flags(materialized(with_stored_state(history, rewound)))
+    caught_up = F.struct("replies", "phase_changes", "prep_alerts")
+    table.upsert(after_verdicts(rewound, flagged).withColumn("caught_up", caught_up))
+    counts = {name: count_or_zero(f"caught_up.{name}") for name in ("phase_changes", "prep_alerts")}
+    return table.read().select("batch_id", *STATE_COLUMNS, *named(counts))
 
 
 def proposal() -> Column:
@@ -49,7 +55,7 @@ def scheduled_verdicts(replies: DataFrame) -> DataFrame:
 
 def with_stored_state(rows: DataFrame, batches: DataFrame) -> DataFrame:
     """The rows of known batches, each with the state that its batch starts from."""
-    state = batches.select("batch_id", "current_phase", "prep_alerted_for_phase", "last_verdict_at")
+    state = batches.select("batch_id", "current_phase", "prep_alerted_for_phase")
     return lookup(rows, state, "batch_id", "inner")
 
 
@@ -90,6 +96,7 @@ def after_verdicts(batches: DataFrame, flagged: DataFrame) -> DataFrame:
         F.count_if(announced).alias("prep_alerts"),
     )
     state = {
+        "origin": _origin(),
         "current_phase": F.coalesce("change.phase", "current_phase"),
         "last_alert_at": F.coalesce("change.analysis_time", "last_alert_at"),
         "prep_alerted_for_phase": F.nvl2("standing", "standing.proposal", "prep_alerted_for_phase"),
@@ -100,3 +107,7 @@ def after_verdicts(batches: DataFrame, flagged: DataFrame) -> DataFrame:
     }
     moved = batches.join(events, "batch_id", "left").withColumns(state)
     return moved.select(*batches.columns, "phase_changes", "prep_alerts")
+
+
+def _origin() -> Column:
+    return F.coalesce("origin", F.struct(*STATE_COLUMNS))

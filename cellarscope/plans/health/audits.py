@@ -1,11 +1,14 @@
 """How much the stored tables hold, and whether their files still have the declared columns."""
 
+from itertools import starmap
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cellarscope.functions.columns import named
 from cellarscope.operators.keyed import union_all
+from cellarscope.operators.sizing import lookup
 from cellarscope.sources.catalog import Catalog, Source
 from cellarscope.sources.schemas import STORED_TABLES, TableSpec
 
@@ -27,6 +30,7 @@ def stored_schema_conformance(spark: SparkSession, source: Source) -> DataFrame:
     Reading by a declared schema turns a missing column into nulls without a word, so this is where
     a forgotten migration shows. ``status`` is ``ok``, ``missing``, ``retyped``, ``extra`` or
     ``no_table``, and ``uncastable`` counts the values that a cast to the declared type would lose.
+    The counts are of the table's current rows, those that jobs have written included.
     """
     catalog = Catalog.of(spark, source)
     return union_all(_conformance(catalog, spec) for spec in STORED_TABLES)
@@ -49,9 +53,29 @@ def _conformance(catalog: Catalog, spec: TableSpec) -> DataFrame:
             return "extra"
         return "ok" if found[name] == declared[name] else "retyped"
 
-    def finding(name: str) -> Column:
-        value = F.col(f"`{name}`") if name in found else F.lit(None)
-        cast = value.try_cast(declared[name]) if status(name) == "retyped" else value
+    names = list(declared | found)
+
+    def flags(files: DataFrame) -> DataFrame:
+        """Per row and column, whether it has a value and whether a cast would keep that."""
+        values = [F.col(f"`{name}`") if name in files.columns else F.lit(None) for name in names]
+        casts = (
+            value.try_cast(declared[name]) if status(name) == "retyped" else value
+            for name, value in zip(names, values, strict=True)
+        )
+        known, kept = (F.array(*map(F.isnotnull, columns)) for columns in (values, casts))
+        return files.select(known.alias("known"), kept.alias("kept"))
+
+    writes = catalog.writes(spec)
+    if writes.is_new():
+        current = flags(rows)
+    else:
+        written = writes.read()
+        if all(status(key) == "ok" for key in spec.keys):
+            rows = lookup(rows, written, spec.keys, "left_anti")
+        current = flags(rows).union(flags(written))
+
+    def finding(place: int, name: str) -> Column:
+        known, kept = F.col("known")[place], F.col("kept")[place]
         fields = {
             "table_name": F.lit(spec.name),
             "column_name": F.lit(name),
@@ -59,10 +83,10 @@ def _conformance(catalog: Catalog, spec: TableSpec) -> DataFrame:
             "declared_type": F.lit(declared.get(name)).cast("string"),
             "found_type": F.lit(found.get(name)).cast("string"),
             "row_count": F.count("*"),
-            "null_count": F.count("*") - F.count(value),
-            "uncastable": F.count(value) - F.count(cast),
+            "null_count": F.count_if(~known),
+            "uncastable": F.count_if(known & ~kept),
         }
         return F.struct(*named(fields))
 
-    findings = F.array(*map(finding, declared | found))
-    return rows.agg(findings.alias("findings")).select(F.inline("findings"))
+    findings = F.array(*starmap(finding, enumerate(names)))
+    return current.agg(findings.alias("findings")).select(F.inline("findings"))

@@ -1,7 +1,7 @@
 """Refresh the device, recipe and yeast tables from the services' full lists.
 
-Each job keeps the last acceptable item per id, writes the merged table anew and sets bad bodies
-and items aside. It returns the merged rows with ``change``: inserted, updated or kept.
+Each job upserts the last acceptable item per id, leaving all other rows as they are, and sets bad
+bodies and items aside. It returns the merged rows with ``change``: inserted, updated or kept.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,7 +17,7 @@ from cellarscope.operators.keyed import last_per_key, merged
 from cellarscope.operators.sizing import spread
 from cellarscope.sources import payloads, schemas
 from cellarscope.sources.catalog import Catalog, Source
-from cellarscope.sources.files import cached
+from cellarscope.sources.files import cached, materialized
 from cellarscope.sources.sensors import CONTROLLER, PILL, SENSORS
 
 
@@ -92,4 +92,6 @@ def _sync(
         payloads.set_aside(catalog, flat)
         candidates = payloads.accepted(flat).select(*stored_as, *payloads.ARRIVAL)
         newest = last_per_key(candidates, [key], payloads.ARRIVAL)
-        return table.replace(merged(table.read(), newest, [key]))
+        rows = materialized(merged(table.read(), newest, [key]))
+    table.upsert(rows.where(F.col("change") != "kept"))
+    return rows

@@ -1,8 +1,9 @@
 """Turn overlapping telemetry fetches into readings, one per device and instant.
 
 The service answers with everything since a batch's start, so most items are known already. The
-jobs here compare them only with the stored period they cover, and write only what changes.
-Given ``fetched_since``, they do not even read the responses that earlier runs have dealt with.
+jobs here compare them only with the stored days of the devices they cover, and write only what
+changes. The ingests note each response that they have dealt with and never parse it again. Given
+``fetched_since``, the jobs do not even look at older responses.
 """
 
 from collections.abc import Sequence
@@ -11,15 +12,16 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarscope.functions.clock import instant
+from cellarscope.functions.clock import DAY, instant
 from cellarscope.functions.columns import differs, named
 from cellarscope.functions.json_values import conform
-from cellarscope.operators.intervals import time_range
-from cellarscope.operators.keyed import first_per_key, last_per_key, union_all, with_unused_ids
+from cellarscope.operators.intervals import near_windows, time_range
+from cellarscope.operators.keyed import first_per_key, last_per_key, with_unused_ids
 from cellarscope.operators.sizing import lookup, spread
 from cellarscope.sources import payloads
 from cellarscope.sources.catalog import Catalog, Source
 from cellarscope.sources.files import materialized
+from cellarscope.sources.schemas import TableSpec
 from cellarscope.sources.sensors import CONTROLLER, CONTROLLER_ID, PILL, PILL_ID, SENSORS, Sensor
 
 READING = ["device_id", "time_utc"]
@@ -27,6 +29,8 @@ READING = ["device_id", "time_utc"]
 # The service reports gravity in thousandths: 1050 for 1.050.
 GRAVITY_SCALE = 1000
 
+HANDLED_RESPONSES = TableSpec("handled_responses", ("response_id",), "response_id bigint")
+
 
 def ingest_pill_telemetry(
     spark: SparkSession, source: Source, fetched_since: datetime | None = None
@@ -53,7 +57,8 @@ def merge_revised_readings(
     table = catalog.table(PILL.readings)
     revised = ("temperature_c", "gravity_sg")
     items = telemetry_items(_responses(catalog, fetched_since), catalog.batches, [PILL])
-    offers = payloads.accepted(items).select(*READING, *payloads.ARRIVAL, *revised)
+    others = ("gravity_velocity_sg_per_day", "battery_percent", "rssi_dbm", "batch_id")
+    offers = payloads.accepted(items).select(*READING, *payloads.ARRIVAL, *revised, *others)
     newest = materialized(last_per_key(offers, READING, payloads.ARRIVAL))
 
     stored = stored_around(table.read(), newest).select(*READING, F.struct("*").alias("old"))
@@ -63,8 +68,9 @@ def merge_revised_readings(
         newest.join(stored, READING, "left").where(is_new | differs(values, old_values))
     )
     untouched = (f"old.{name}" for name in table.schema.names if name not in revised)
-    inserted = with_unused_ids(changes.where(is_new).drop("old"), "id", table.read(), READING)
-    table.upsert(union_all([inserted, changes.where(~is_new).select(*revised, *untouched)]))
+    inserted = lookup(changes.where(is_new).drop("old"), _controller_names(catalog), "batch_id")
+    table.append(with_unused_ids(inserted, "id", table.read(), READING))
+    table.upsert(changes.where(~is_new).select(*revised, *untouched))
     return changes.select(
         *READING,
         F.when(is_new, "inserted").otherwise("updated").alias("change"),
@@ -78,12 +84,30 @@ def ingest(
 ) -> dict[Sensor, DataFrame]:
     """Store each sensor's new readings and set bad items aside; returns what was added.
 
-    Of several items for one device and instant the first to arrive counts, and a stored reading
-    beats them all. Running again therefore adds nothing.
+    A response for an unknown batch is read again next time, since its batch may only be late.
     """
-    responses = _responses(catalog, fetched_since)
+    handled = catalog.table(HANDLED_RESPONSES)
+    endpoints = [sensor.telemetry_endpoint for sensor in sensors]
+    responses = _responses(catalog, fetched_since).where(F.col("endpoint").isin(endpoints))
+    if not handled.is_new():
+        unread = materialized(handled.unseen(responses.select("response_id")))
+        responses = lookup(responses, unread, "response_id", "left_semi")
     items = materialized(telemetry_items(responses, catalog.batches, sensors))
     payloads.set_aside(catalog, items)
+    added = store_readings(catalog, items, sensors)
+    has_device = F.isnotnull("device_id")
+    handled.append(items.where(has_device & F.col("position").isin(payloads.WHOLE_BODY, 0)))
+    return added
+
+
+def store_readings(
+    catalog: Catalog, items: DataFrame, sensors: Sequence[Sensor] = SENSORS
+) -> dict[Sensor, DataFrame]:
+    """Append the ``telemetry_items`` that are new readings to their tables, and return them.
+
+    Of several items for one device and instant the first to arrive counts, and a stored reading
+    beats them all. Running again therefore adds nothing.
+    """
     added = {}
     for sensor in sensors:
         table = catalog.table(sensor.readings)
@@ -131,8 +155,10 @@ def telemetry_items(
 
 
 def stored_around(stored: DataFrame, offers: DataFrame) -> DataFrame:
-    """The stored readings of the period that the offers cover, ready to be joined to them."""
-    return stored.where(F.col("time_utc").between(*time_range(offers, "time_utc"))).hint("merge")
+    """The stored readings on the days and devices of the offers, ready to be joined to them."""
+    in_period = stored.where(F.col("time_utc").between(*time_range(offers, "time_utc")))
+    at, on = ("time_utc", "time_utc"), {"device_id": "device_id"}
+    return near_windows(in_period, "time_utc", offers, at, on, DAY).hint("merge")
 
 
 def _responses(catalog: Catalog, fetched_since: datetime | None) -> DataFrame:

@@ -78,16 +78,26 @@ class Catalog:
         seed = self._input(spec) if spec in schemas.INPUT_TABLES else None
         return Table(self.spark, f"{self.warehouse}/{spec.name}", spec, seed)
 
+    def writes(self, spec: TableSpec) -> Table:
+        """What jobs have written to a table, without its input files."""
+        return Table(self.spark, f"{self.warehouse}/{spec.name}", spec)
+
     def stream(self, spec: TableSpec, files_per_trigger: int | None = None) -> DataFrame:
-        """An input table as a stream of its files."""
+        """A table as a stream: its input files, and the appends that are complete by now."""
         if not self.has_input(spec):
             raise FileNotFoundError(self.input_path(spec))
-        reader = self.spark.readStream.schema(spec.columns)
-        if files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-        # Given as a pattern, the path may be a single file as well as a folder.
-        folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", self.data_dir)
-        return reader.parquet(f"{folder}/{{{spec.name}.parquet}}")
+
+        def files(folder: str, names: list[str]) -> DataFrame:
+            reader = self.spark.readStream.schema(spec.columns)
+            if files_per_trigger:
+                reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+            # Given as a pattern, a name may be a single file, a folder, or not there at all.
+            escaped = re.sub(r"([\\*?\[\]{}])", r"\\\1", folder)
+            return reader.parquet(f"{escaped}/{{{','.join(names)}}}")
+
+        table = self.writes(spec)
+        appended = files(table.path, [write.name for write in table.appends()] or ["none"])
+        return files(self.data_dir, [f"{spec.name}.parquet"]).union(appended)
 
     def _input(self, spec: TableSpec) -> DataFrame:
         inputs = self._inputs

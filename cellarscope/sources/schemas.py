@@ -61,7 +61,10 @@ BATCHES = TableSpec(
     start_date timestamp, target_fg double, beer_name string, current_phase string,
     last_alert_at timestamp, status string, prep_alerted_for_phase string,
     last_prep_alert_at timestamp, recipe_id string""",
-    added="started_by string, stopped_by string, last_verdict_at timestamp",
+    added="""started_by string, stopped_by string, last_verdict_at timestamp,
+    origin struct<current_phase: string, last_alert_at: timestamp,
+        prep_alerted_for_phase: string, last_prep_alert_at: timestamp>,
+    caught_up struct<replies: bigint, phase_changes: bigint, prep_alerts: bigint>""",
 )
 
 PILL_READINGS = TableSpec(

@@ -19,6 +19,8 @@ from cellarscope.sources.schemas import TableSpec
 
 MARKER = "_COMPLETE"
 FULL, APPEND, UPSERT = "full", "append", "upsert"
+# These stand for all writes before them, like a full one, but leave the seed in sight.
+ALL_APPENDS, ALL_UPSERTS = "appends", "upserts"
 _WRITE, _REMOVED = "_write", "_removed"
 
 
@@ -60,15 +62,15 @@ class Table:
     def read(self) -> DataFrame:
         """The table's current rows."""
         live = self._live_writes()
-        settled = next((i for i, w in enumerate(live) if w.kind == UPSERT), len(live))
+        upserts = (i for i, write in enumerate(live) if write.kind in (UPSERT, ALL_UPSERTS))
+        settled = next(upserts, len(live))
         parts = [self._scan(live[:settled], self.schema)] if settled else []
-        if self._seed is not None and not (live and live[0].kind == FULL):
+        if self._shows_seed(live):
             parts.append(self._seed)
         rows = union_all(parts) if parts else self._aligned(self.spark.range(1).drop("id").limit(0))
         if settled == len(live):
             return rows
-        tracked = StructType(self.schema.fields[:]).add(_WRITE, "long").add(_REMOVED, "boolean")
-        changes = self._scan(live[settled:], tracked)
+        changes = self._changes(live[settled:])
         current = last_per_key(changes, self.keys, [_WRITE]).where(~is_true(_REMOVED))
         untouched = rows.join(changes, self.keys, "left_anti")
         return untouched.unionByName(current.drop(_WRITE, _REMOVED)).select(*self.schema.names)
@@ -81,6 +83,18 @@ class Table:
         """The newest complete write."""
         return next(filter(self._is_complete, reversed(self._attempts())), None)
 
+    def has_write(self, label: str) -> bool:
+        """Whether the write with that label is complete."""
+        return self._labelled(label) is not None
+
+    def written(self, label: str) -> DataFrame:
+        """The rows of the complete write with that label."""
+        return self.rows_of(self._labelled(label))
+
+    def appends(self) -> list[Write]:
+        """Every complete append so far, compacted or not."""
+        return [w for w in self._attempts() if w.kind == APPEND and self._is_complete(w)]
+
     def rows_of(self, write: Write) -> DataFrame:
         """The rows that one append or replacement wrote."""
         return self._scan([write], self.schema)
@@ -88,7 +102,10 @@ class Table:
     def replace(
         self, rows: DataFrame, label: str = "", folders_by: Sequence[str] = ()
     ) -> DataFrame:
-        """Make these the table's rows, and return them as written, extra columns included."""
+        """Make these the table's rows, and return them as written, extra columns included.
+
+        This hides the seed for good, also the rows that join it later; ``upsert`` does not.
+        """
         return self._scan([self._write(rows, FULL, label, folders_by)], rows.schema)
 
     def append(self, rows: DataFrame, label: str = "") -> DataFrame:
@@ -117,9 +134,27 @@ class Table:
         self._write(change, UPSERT, label)
 
     def compact(self, after_writes: int = 1) -> None:
-        """Rewrite the table as one folder if reading it takes more than that many."""
-        if len(self._live_writes()) > after_writes:
+        """Rewrite the writes as one folder if there are more than that many. The seed stays."""
+        live = self._live_writes()
+        if len(live) <= after_writes:
+            return
+        if not self._shows_seed(live):
             self.replace(self.read())
+        elif all(write.kind in (APPEND, ALL_APPENDS) for write in live):
+            self._write(self._scan(live, self.schema), ALL_APPENDS, "")
+        else:
+            self._write(last_per_key(self._changes(live), self.keys, [_WRITE]), ALL_UPSERTS, "")
+
+    def _shows_seed(self, live: Sequence[Write]) -> bool:
+        return self._seed is not None and not (live and live[0].kind == FULL)
+
+    def _changes(self, writes: Sequence[Write]) -> DataFrame:
+        tracked = StructType(self.schema.fields[:]).add(_WRITE, "long").add(_REMOVED, "boolean")
+        return self._scan(writes, tracked)
+
+    def _labelled(self, label: str) -> Write | None:
+        attempts = (write for write in self._attempts() if write.label == label)
+        return next(filter(self._is_complete, attempts), None)
 
     def _aligned(self, rows: DataFrame) -> DataFrame:
         present = set(rows.columns)
@@ -150,10 +185,9 @@ class Table:
     def _write(
         self, rows: DataFrame, kind: str, label: str, folders_by: Sequence[str] = ()
     ) -> Write:
+        if label and (earlier := self._labelled(label)):
+            return earlier
         attempts = self._attempts()
-        for earlier in attempts:
-            if label and earlier.label == label and self._is_complete(earlier):
-                return earlier
         write = Write(attempts[-1].number + 1 if attempts else 1, kind, label)
         if kind != FULL:
             rows = rows.withColumn(_WRITE, F.lit(write.number).cast("long"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cellarscope.functions.clock import bucket, elapsed, instant, local_day, local_midnight, shifted
 from cellarscope.functions.columns import is_true, named
 from cellarscope.operators.intervals import time_range
+from cellarscope.operators.keyed import differences
 from cellarscope.operators.sizing import lookup
 from cellarscope.plans.analysis import alert_state
 from cellarscope.plans.analysis.replies import last_attempts
@@ -38,8 +39,7 @@ RECEIVED_VERDICTS = TableSpec(
 STARTING_STATES = TableSpec(
     "phase_alert_origins",
     ("batch_id",),
-    """batch_id bigint, current_phase string, prep_alerted_for_phase string,
-    last_verdict_at timestamp""",
+    "batch_id bigint, current_phase string, prep_alerted_for_phase string",
 )
 PHASE_ALERTS = TableSpec(
     "phase_alerts",
@@ -67,14 +67,26 @@ def stream_silence_watchdog(
 
     All that is remembered of a device is its spells of unbroken contact. New readings extend or
     merge those, so a late one shortens, splits or withdraws an alert without old readings being
-    read. In a stream that keeps running, ``as_of`` moves on with the clock.
+    read. A step looks only at the devices that it has heard from, and writes only the alerts that
+    change. In a stream that keeps running, ``as_of`` moves on with the clock.
     """
     catalog, now = Catalog.of(spark, source), pace.clock(as_of)
     contacts, alerts = catalog.table(CONTACTS), catalog.table(SILENCES)
-    raised_before = alerts.last_write()
-
-    def raise_alerts() -> None:
-        alerts.replace(_silences(contacts.read(), now()))
+    is_current = contacts.is_new() and not pace.every
+
+    def revise_alerts(spells: DataFrame, raised: DataFrame) -> None:
+        """Write those of these devices' alerts that are new, changed or withdrawn."""
+        due = _silences(spells, now()).select(*SILENCES.column_names)
+        if alerts.is_new():
+            alerts.upsert(due)
+            return
+        changes = materialized(differences(raised, due, alerts.keys))
+        if not changes.isEmpty():
+            alerts.upsert(changes.where(~F.col("is_gone")), replacing=changes)
+
+    def let_time_pass() -> None:
+        if not is_current:
+            revise_alerts(contacts.read(), alerts.read())
 
     def step(readings: DataFrame, label: str) -> None:
         # No silence fits inside a period of its own length, so each shrinks to its two ends.
@@ -87,13 +99,15 @@ def stream_silence_watchdog(
             known = lookup(contacts.read(), heard, DEVICE, "left_semi")
             heard = heard.unionByName(known)
         contacts.upsert(_merge_spells(heard), label, replacing=known)
-        raise_alerts()
+        spells, raised = contacts.read(), alerts.read()
+        if known is not None:
+            spells, raised = (lookup(rows, heard, DEVICE, "left_semi") for rows in (spells, raised))
+        revise_alerts(spells, raised)
+
+    def stream() -> DataFrame:
+        return all_readings(pace.reader(catalog)).select(*DEVICE, "time_utc")
 
-    stream = all_readings(pace.reader(catalog)).select(*DEVICE, "time_utc")
-    run_stream(stream, step, [alerts, contacts], pace)
-    if alerts.last_write() == raised_before:
-        # Nothing has arrived, but time has passed.
-        raise_alerts()
+    run_stream(stream, step, [alerts, contacts], pace, after_pass=let_time_pass)
     return alerts.read()
 
 
@@ -119,7 +133,8 @@ def stream_phase_alerts(spark: SparkSession, source: Source, pace: Pace = CATCH_
         flagged = alert_state.with_alert_flags(verdicts)
         alerts.upsert(_phase_alerts(flagged), label, replacing=raised)
 
-    run_stream(pace.reader(catalog)(MODEL_REPLIES), step, [alerts], pace)
+    tables = [alerts, received, origins]
+    run_stream(lambda: pace.reader(catalog)(MODEL_REPLIES), step, tables, pace)
     return alerts.read()
 
 
@@ -146,8 +161,10 @@ def stream_failure_counts(spark: SparkSession, source: Source, pace: Pace = CATC
         merge = {"failures": F.sum, "first_at": F.min, "last_at": F.max}
         accumulate(counts, partials, "day_start", merge, label)
 
-    stream = failures(pace.reader(catalog)(ERROR_EVENTS)).select(*RECEIVED_FAILURES.column_names)
-    run_stream(stream, step, [counts], pace)
+    def stream() -> DataFrame:
+        return failures(pace.reader(catalog)(ERROR_EVENTS)).select(*RECEIVED_FAILURES.column_names)
+
+    run_stream(stream, step, [counts, received], pace)
     return counts.read().select(
         local_day("day_start").alias("local_day"), *FAILURE_COUNTS.column_names[1:]
     )

@@ -57,8 +57,10 @@ def stream_decimation(spark: SparkSession, source: Source, pace: Pace = CATCH_UP
             points, outdated = _to_redo(points, received.read(), kept.read())
         kept.upsert(kept_points(points, "device_id", "time_utc", STREAM_THINNING), label, outdated)
 
-    stream = pace.reader(catalog)(PILL_READINGS).select(*RECEIVED_POINTS.column_names).dropna()
-    run_stream(stream, step, [kept], pace)
+    def stream() -> DataFrame:
+        return pace.reader(catalog)(PILL_READINGS).select(*RECEIVED_POINTS.column_names).dropna()
+
+    run_stream(stream, step, [kept, received], pace)
     return kept.read().select(*KEPT_POINTS.column_names)
 
 
@@ -102,8 +104,10 @@ def stream_hourly_gap(spark: SparkSession, source: Source, pace: Pace = CATCH_UP
         merge = {"pairs": F.sum, "gap_count": F.sum, "gap_sum": F.sum}
         accumulate(hourly, partials, "hour_start", merge, label)
 
-    stream = all_readings(pace.reader(catalog)).select(*RECEIVED_TEMPERATURES.column_names)
-    run_stream(stream, step, [hourly], pace)
+    def stream() -> DataFrame:
+        return all_readings(pace.reader(catalog)).select(*RECEIVED_TEMPERATURES.column_names)
+
+    run_stream(stream, step, [hourly, received], pace)
     return hourly.read().select(
         *hourly.keys, "pairs", F.try_divide("gap_sum", "gap_count").alias("mean_gap_c")
     )

@@ -1,13 +1,14 @@
 """Running a stream step by step into written tables."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
-from time import monotonic
+from time import monotonic, sleep
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellarscope.functions.clock import SECOND
 from cellarscope.operators.intervals import time_range
 from cellarscope.operators.sizing import lookup
 from cellarscope.sources.catalog import Catalog
@@ -33,9 +34,19 @@ class Pace:
     every: str | None = None
 
     def reader(self, catalog: Catalog) -> Callable[[TableSpec], DataFrame]:
-        """Opens the catalog's input tables as streams at this pace."""
+        """Opens the catalog's tables as streams at this pace."""
         return lambda spec: catalog.stream(spec, self.files_per_step)
 
+    def passes(self, spark: SparkSession) -> Iterator[None]:
+        """Yields once, and then after every interval if the stream keeps running."""
+        yield
+        if self.every:
+            end = F.timestamp_micros(F.lit(0)) + F.lit(self.every).cast("interval")
+            seconds = spark.range(1).select(F.unix_micros(end) / SECOND).first()[0]
+            while True:
+                sleep(seconds)
+                yield
+
     def clock(self, start: datetime) -> Callable[[], datetime]:
         """The stream's own time: ``start``, moving on only if the stream keeps running."""
         began = monotonic()
@@ -46,28 +57,41 @@ CATCH_UP = Pace()
 
 
 def run_stream(
-    stream: DataFrame, step: Step, tables: Sequence[Table], pace: Pace, mode: str = "append"
+    open_stream: Callable[[], DataFrame],
+    step: Step,
+    tables: Sequence[Table],
+    pace: Pace,
+    mode: str = "append",
+    after_pass: Callable[[], None] = lambda: None,
 ) -> None:
-    """Feed the stream to ``step``, which keeps the tables. The first one holds the checkpoint."""
+    """Feed a stream to ``step``, which keeps the tables. The first one holds the checkpoint.
+
+    Each pass opens the stream anew and takes all that has arrived. That way it sees the rows that
+    other jobs have appended meanwhile, and never those of a write that is not complete.
+    """
+    spark = tables[0].spark
 
     def handle(rows: DataFrame, number: int) -> None:
-        with temporary_stages(stream.sparkSession):
+        with temporary_stages(spark):
             step(rows, f"step_{number}")
             for table in tables:
                 table.compact(COMPACT_AFTER_WRITES)
 
-    trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    query = (
-        stream.writeStream.outputMode(mode)
-        .foreachBatch(handle)
-        .option("checkpointLocation", f"{tables[0].path}/_checkpoint")
-        .trigger(**trigger)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    for _ in pace.passes(spark):
+        query = (
+            open_stream()
+            .writeStream.outputMode(mode)
+            .foreachBatch(handle)
+            .option("checkpointLocation", f"{tables[0].path}/_checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+        with temporary_stages(spark):
+            after_pass()
 
 
 def stored_counterparts(table: Table, rows: DataFrame, time: str) -> DataFrame:

@@ -12,12 +12,12 @@ from cellarscope.functions.columns import (
     named,
 )
 from cellarscope.operators.keyed import first_per_key
-from cellarscope.plans.ingest.telemetry import telemetry_items
+from cellarscope.plans.ingest.telemetry import store_readings, telemetry_items
 from cellarscope.sources import payloads
 from cellarscope.sources.catalog import Catalog, Source
 from cellarscope.sources.files import materialized
 from cellarscope.sources.schemas import API_RESPONSES, PILL_READINGS, TableSpec
-from cellarscope.sources.sensors import all_readings
+from cellarscope.sources.sensors import SENSORS, all_readings
 from cellarscope.streaming.runner import CATCH_UP, Pace, accumulate, run_stream, stored_counterparts
 
 READINGS = TableSpec(
@@ -58,7 +58,8 @@ def stream_telemetry_ingest(
     """Keep one reading per sensor, device and instant from the stream of service responses.
 
     The item fetched first counts. Each reading remembers its item's place, so one that was
-    fetched earlier but delivered later still takes over.
+    fetched earlier but delivered later still takes over. New readings also go to the sensors' own
+    tables, where all other jobs and streams see them.
     """
     catalog = Catalog.of(spark, source)
     table = catalog.table(READINGS)
@@ -76,8 +77,9 @@ def stream_telemetry_ingest(
             is_beaten = is_true(F.col("held") <= arrival)
             winners = winners.join(held, table.keys, "left").where(~is_beaten)
         table.upsert(winners, label)
+        store_readings(catalog, items, [s for s in SENSORS if catalog.has_input(s.readings)])
 
-    run_stream(pace.reader(catalog)(API_RESPONSES), step, [table], pace)
+    run_stream(lambda: pace.reader(catalog)(API_RESPONSES), step, [table], pace)
     return table.read().select(*READINGS.column_names)
 
 
@@ -88,16 +90,16 @@ def stream_latest_device_state(
     catalog = Catalog.of(spark, source)
     table = catalog.table(DEVICE_STATE)
     values = ("temperature_c", "gravity_sg", "target_temperature_c")
-    states = (
-        all_readings(pace.reader(catalog))
-        .groupBy(*table.keys)
-        .agg(
+
+    def states() -> DataFrame:
+        devices = all_readings(pace.reader(catalog)).groupBy(*table.keys)
+        return devices.agg(
             F.max("time_utc").alias("last_at"),
             *named({name: F.max_by(name, "time_utc") for name in values}),
             latest_known("battery_percent").alias("battery_percent"),
             F.count("*").alias("readings"),
         )
-    )
+
     # Whole states may be written twice, and a repeated step must run for Spark to save its state.
     run_stream(states, lambda changed, _: table.upsert(changed), [table], pace, mode="update")
     return table.read()
@@ -121,8 +123,10 @@ def stream_slot_features(spark: SparkSession, source: Source, pace: Pace = CATCH
         )
         accumulate(table, partials, "run_at", _SLOT_MERGE, label)
 
-    pills = pace.reader(catalog)(PILL_READINGS).dropna(subset=["device_id"])
-    stream = pills.select("device_id", "time_utc", "temperature_c", "gravity_sg")
+    def stream() -> DataFrame:
+        pills = pace.reader(catalog)(PILL_READINGS).dropna(subset=["device_id"])
+        return pills.select("device_id", "time_utc", "temperature_c", "gravity_sg")
+
     run_stream(stream, step, [table], pace)
     return table.read().select(
         *table.keys,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cellarscope.functions.clock import HOUR
 from cellarscope.operators import asof, intervals, ordered, sizing
 from cellarscope.operators.clipping import ClippingRule, clipped_statistics
-from cellarscope.operators.keyed import with_unused_ids
+from cellarscope.operators.keyed import OWN_IDS_ABOVE, with_unused_ids
 from cellarscope.operators.medians import exact_median
 from cellarscope.operators.search import LONGEST_KEY, substring_join
 from cellarscope.sources.files import materialized
@@ -298,11 +298,10 @@ def test_substring_join_matches_whole_needles(spark):
     assert sorted(map(tuple, found.select("needle", "text").collect())) == sorted(expected)
 
 
-@pytest.mark.parametrize("stored", [0, 50])
+@pytest.mark.parametrize("stored", [0, 50, OWN_IDS_ABOVE + 50])
 def test_new_ids_are_distinct_unused_and_nearly_dense(spark, stored):
-    numbered = with_unused_ids(
-        spark.range(1000).toDF("name"), "id", spark.range(1, stored + 1), ["name"]
-    )
-    ids = {row["id"] for row in numbered.collect()}
+    used = spark.range(max(stored - 49, 1), stored + 1)
+    numbered = with_unused_ids(spark.range(1000).toDF("name"), "id", used, ["name"])
+    ids, highest = {row["id"] for row in numbered.collect()}, max(stored, OWN_IDS_ABOVE)
     assert len(ids) == 1000
-    assert stored < min(ids) <= max(ids) < stored + 1500
+    assert highest < min(ids) <= max(ids) < highest + 1500
