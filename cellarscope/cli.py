@@ -26,6 +26,7 @@ def moment(text: str) -> datetime:
 JOB_OPTIONS = {
     "as_of": {"type": moment, "required": True, "help": 'the run\'s time in ISO 8601, or "now"'},
     "start_override": {"type": moment, "help": "replay every batch as if started at this time"},
+    "batch_id": {"type": int, "help": "replay only this batch"},
     "fetched_since": {"type": moment, "help": "skip the responses fetched before this time"},
     "first_cursor": {"type": int, "help": "the message id to start from if no cursor is stored"},
     "model": {"type": pkgutil.resolve_name, "help": "module:function that answers a prompt"},

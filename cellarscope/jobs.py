@@ -4,6 +4,7 @@ from cellarscope.plans.analysis import (
     advice,
     alert_state,
     backtest,
+    follow_up,
     judge,
     messages,
     model_quality,
@@ -11,7 +12,7 @@ from cellarscope.plans.analysis import (
     replies,
     scheduled_run,
 )
-from cellarscope.plans.chat import orders, slash_commands, status, stop_summary, text_commands
+from cellarscope.plans.chat import desk, orders, slash_commands, status, stop_summary, text_commands
 from cellarscope.plans.features import alignment, control, gaps, series, state, trends
 from cellarscope.plans.health import (
     alerts,
@@ -92,6 +93,7 @@ JOBS_BY_AREA = {
         orders.confirm_button_actions,
         status.status_requests,
         status.status_answers,
+        desk.chat_interaction_desk,
     ),
     "phases": (
         log.phase_intervals,
@@ -111,12 +113,16 @@ JOBS_BY_AREA = {
         alert_state.batch_state_catchup,
         messages.routine_update_messages,
         scheduled_run.scheduled_analysis_run,
+        scheduled_run.scheduled_run_updates,
         backtest.backtest_snapshot,
         backtest.backtest_series,
         prompts.backtest_prompts,
         backtest.backtest_report,
+        backtest.backtest_advice,
         model_quality.backtest_agreement,
         model_quality.model_reply_audit,
+        follow_up.transition_warning_audit,
+        follow_up.advice_follow_up,
     ),
     "health": (
         alerts.sensor_watchdog,

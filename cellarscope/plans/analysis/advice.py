@@ -3,7 +3,7 @@
 The model only names the goal. The arithmetic is done here, where it can be checked.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarscope.functions.brewing import TEMPERATURE_PHASES
@@ -23,6 +23,9 @@ from cellarscope.sources.catalog import Catalog, Source
 from cellarscope.sources.files import materialized
 from cellarscope.sources.sensors import CONTROLLER, PILL_ID
 
+# What an offer belongs to. With the batch in the key, rows without a reply spread over all tasks.
+OFFER = ["reply_id", "batch_id"]
+
 
 def target_recommendations(spark: SparkSession, source: Source) -> DataFrame:
     """For each reply that announces a rest or crash, the target that would reach its goal.
@@ -31,7 +34,7 @@ def target_recommendations(spark: SparkSession, source: Source) -> DataFrame:
     is recommended.
     """
     catalog = Catalog.of(spark, source)
-    return _recommendations(catalog, materialized(_announced_goals(catalog)))
+    return _recommendations(catalog, materialized(announced_goals(catalog)))
 
 
 def temperature_eta(spark: SparkSession, source: Source) -> DataFrame:
@@ -49,32 +52,63 @@ def target_offers(spark: SparkSession, source: Source) -> DataFrame:
     No target is ever set unasked: it becomes an order when ``confirm_button_actions`` sees the id.
     """
     catalog = Catalog.of(spark, source)
-    goals = materialized(_announced_goals(catalog).where(F.col("caller") == SCHEDULED))
-    offered = _recommendations(catalog, goals).dropna(subset=["recommended_target_c"])
-    target = fixed("recommended_target_c", 1)
-    arrival = fill("At its present pace the beer gets there at {t}.", t=minute_label("eta_at"))
-    content = lines(
-        fill(
-            "For {next_phase}, set the chamber to {target} °C to bring the beer to {goal} °C.",
-            target=target,
-            goal=fixed("goal_c", 1),
-        ),
-        F.coalesce(arrival, F.lit("The beer is not heading there yet.")),
-    )
-    button = fill("settemp|{batch_id}|{target}|{next_phase}", target=target)
-    offers = materialized(
-        offered.join(_arrivals(catalog, goals), "reply_id").select(
+    goals = materialized(announced_goals(catalog).where(F.col("caller") == SCHEDULED))
+    made = materialized(
+        goals.join(offers(catalog, goals), OFFER).select(
             "reply_id",
             "batch_id",
             "cutoff",
             "recommended_target_c",
             "eta_at",
-            button.alias("custom_id"),
-            content.alias("content"),
+            confirm_button().alias("custom_id"),
+            offer_text().alias("content"),
         )
     )
-    outbox.queue(catalog, "target_offer", offers, "reply_id", "cutoff")
-    return offers.drop("cutoff")
+    outbox.queue(catalog, "target_offer", made, "reply_id", "cutoff")
+    return made.drop("cutoff")
+
+
+def wants_new_target() -> Column:
+    """Whether a read reply announces a rest or crash, and names the beer temperature for it."""
+    needs_one = F.col("approaching") & F.col("next_phase").isin(*TEMPERATURE_PHASES)
+    return needs_one & F.isnotnull("goal_c")
+
+
+def announced_goals(catalog: Catalog) -> DataFrame:
+    """The replies of known batches for which ``wants_new_target`` holds, ready for ``offers``."""
+    return _goals(catalog).where(wants_new_target())
+
+
+def offers(catalog: Catalog, verdicts: DataFrame) -> DataFrame:
+    """Per reply that leads to an ``OFFER``: ``recommended_target_c``, ``current_c`` and the ETA.
+
+    The rows are read replies with their batch's devices and their time as ``cutoff``. They are
+    read several times, so materialize them first.
+    """
+    goals = verdicts.where(wants_new_target()).select(
+        "reply_id", *BATCH, "cutoff", "goal_c", "next_phase"
+    )
+    targets = _recommendations(catalog, goals).select(*OFFER, "recommended_target_c").dropna()
+    arrivals = _arrivals(catalog, goals).select("reply_id", "current_c", "eta_hours", "eta_at")
+    return targets.join(arrivals, "reply_id")
+
+
+def offer_text(decimals: int = 1) -> Column:
+    """The wording of a verdict's offer, or null if it has none."""
+    advice = fill(
+        "For {next_phase}, set the chamber to {target} °C to bring the beer to {goal} °C.",
+        target=fixed("recommended_target_c", decimals),
+        goal=fixed("goal_c", decimals),
+    )
+    arrival = fill("At its present pace the beer gets there at {t}.", t=minute_label("eta_at"))
+    text = lines(advice, F.coalesce(arrival, F.lit("No clear trend towards that shows yet.")))
+    return F.when(F.isnotnull("recommended_target_c"), text)
+
+
+def confirm_button() -> Column:
+    """The id of the button that turns a verdict's offer into an order, or null if it has none."""
+    target = F.when(F.isnotnull("recommended_target_c"), fixed("recommended_target_c", 1))
+    return fill("settemp|{batch_id}|{target}|{next_phase}", target=target)
 
 
 def _recommendations(catalog: Catalog, goals: DataFrame) -> DataFrame:
@@ -136,8 +170,3 @@ def _goals(catalog: Catalog) -> DataFrame:
         "approaching",
         "next_phase",
     )
-
-
-def _announced_goals(catalog: Catalog) -> DataFrame:
-    needs_new_target = F.col("next_phase").isin(*TEMPERATURE_PHASES)
-    return _goals(catalog).where(F.col("approaching") & needs_new_target)

@@ -17,19 +17,17 @@ from cellarscope.functions.clock import (
     elapsed,
     hours_between,
     instant,
-    shifted,
 )
-from cellarscope.functions.columns import count_or_zero
-from cellarscope.functions.text import fill, first_filled, lines, truncated
-from cellarscope.operators.intervals import period_join
+from cellarscope.functions.columns import count_or_zero, is_true, named
+from cellarscope.functions.text import fill, first_filled, lines, non_empty, truncated
 from cellarscope.operators.sizing import lookup
-from cellarscope.plans.analysis.judge import Model, ask_model
-from cellarscope.plans.analysis.messages import packaging_line, readings_line, stale_warning
-from cellarscope.plans.analysis.prompts import backtest_prompts
+from cellarscope.plans.analysis import advice, messages
+from cellarscope.plans.analysis.model_calls import Model, ask_model, unanswered
+from cellarscope.plans.analysis.prompts import replay_prompts
 from cellarscope.plans.analysis.replies import REPLAYED, last_attempts, read_replies
-from cellarscope.plans.batches import PROBE, batch_devices, daily_cutoffs, replayed_batches
+from cellarscope.plans.batches import PROBE, daily_cutoffs, replayed_batches
 from cellarscope.plans.features.control import orders_since_start, with_order_state
-from cellarscope.plans.features.gaps import with_fallback_gap, with_stable_gap
+from cellarscope.plans.features.gaps import beer_estimate, with_fallback_gap, with_stable_gap
 from cellarscope.plans.features.state import daily_state
 from cellarscope.plans.recipes.context import with_context
 from cellarscope.settings import DEFAULT_AS_OF
@@ -37,7 +35,7 @@ from cellarscope.sources import outbox
 from cellarscope.sources.catalog import Catalog, Source
 from cellarscope.sources.files import materialized
 from cellarscope.sources.schemas import TableSpec
-from cellarscope.sources.sensors import all_readings
+from cellarscope.sources.sensors import PILL, one_row_per_device
 
 SNAPSHOTS = TableSpec(
     "backtest_snapshots",
@@ -55,13 +53,15 @@ def backtest_snapshot(
     source: Source,
     as_of: datetime = DEFAULT_AS_OF,
     start_override: datetime | None = None,
+    batch_id: int | None = None,
 ) -> DataFrame:
     """Write and return what the analysis would have been given for each batch on each day.
 
-    ``start_override`` replays every batch as if it had been started at that time.
+    ``start_override`` replays every batch as if it had been started at that time, and
+    ``batch_id`` replays that batch alone. All replay jobs take both.
     """
     catalog = Catalog.of(spark, source)
-    batches = replayed_batches(catalog, start_override)
+    batches = replayed_batches(catalog, start_override, batch_id)
     table = catalog.table(SNAPSHOTS)
     return table.replace(snapshots(catalog, batches, as_of).select(*table.schema.names))
 
@@ -100,33 +100,31 @@ def backtest_series(
     source: Source,
     as_of: datetime = DEFAULT_AS_OF,
     start_override: datetime | None = None,
+    batch_id: int | None = None,
 ) -> DataFrame:
-    """The curves that go with the snapshots: each point under the first cutoff that sees it.
+    """Where each snapshot's two curves lie in the readings tables, which hold every point once.
 
-    The curve at a cutoff is the rows up to that cutoff. Repeating it for every day would grow
-    with the square of a batch's age. Days before the start have negative numbers.
+    The curve at a cutoff is the device's ``points`` readings through ``last_at``. Its
+    ``new_points`` since the previous cutoff are those after ``previous_at``, or all if that is
+    null. Copying the points to every batch and day would grow with the square of a device's age.
     """
     catalog = Catalog.of(spark, source)
-    begun = replayed_batches(catalog, start_override).where(F.col("start_date") <= instant(as_of))
-    last_cutoff = daily_step_at_or_after("start_date", shifted(instant(as_of), 1 - DAY))
-    cutoff = daily_step_at_or_after("start_date", "time_utc")
-    on = {"sensor": "role", "device_id": "device"}
-    return period_join(
-        all_readings(catalog.read),
-        "time_utc",
-        batch_devices(begun).withColumnsRenamed(on),
-        (None, last_cutoff),
-        on,
-    ).select(
-        "batch_id",
-        "sensor",
-        "time_utc",
-        cutoff.alias("cutoff"),
-        days_between("start_date", cutoff).cast("int").alias("day"),
-        "gravity_sg",
-        "temperature_c",
-        "target_temperature_c",
-    )
+    state = daily_state(catalog, replayed_batches(catalog, start_override, batch_id), as_of)
+    days = Window.partitionBy("batch_id", "sensor").orderBy("cutoff")
+
+    def of_sensor(name: str) -> Column:
+        is_pill = F.col("sensor") == PILL.name
+        return F.when(is_pill, F.col(f"pill_{name}")).otherwise(F.col(f"controller_{name}"))
+
+    points, last_at = of_sensor("points"), of_sensor("at")
+    bounds = {
+        "day": days_between("start_date", "cutoff").cast("int"),
+        "points": points,
+        "last_at": last_at,
+        "new_points": points - F.lag(points, default=0).over(days),
+        "previous_at": F.lag(last_at).over(days),
+    }
+    return one_row_per_device(state).select(*PROBE, "sensor", "device_id", *named(bounds))
 
 
 def backtest_report(
@@ -134,6 +132,7 @@ def backtest_report(
     source: Source,
     as_of: datetime = DEFAULT_AS_OF,
     start_override: datetime | None = None,
+    batch_id: int | None = None,
     model: Model | None = None,
 ) -> DataFrame:
     """Queue and return one test message per batch and day, from readings and recorded replies.
@@ -141,48 +140,115 @@ def backtest_report(
     ``model``, if given, is first asked about the days that have no reply yet.
     """
     catalog = Catalog.of(spark, source)
-    if model is not None:
-        ask_model(catalog, model, backtest_prompts(spark, catalog, as_of, start_override), REPLAYED)
-    report = materialized(
-        daily_state(catalog, replayed_batches(catalog, start_override), as_of, "beer_name")
-        .join(replayed_verdicts(catalog), PROBE, "left")
-        .withColumn("detected_phase", F.coalesce("phase", F.lit("unknown")))
+    days = _judged_days(catalog, replayed_batches(catalog, start_override, batch_id), as_of, model)
+    report = days.select(
+        *PROBE,
+        "reply_id",
+        "detected_phase",
+        "next_phase",
+        "gravity_sg",
+        "pill_temp_c",
+        "controller_temp_c",
+        "target_c",
+        is_stale("pill_at", "cutoff").alias("pill_is_stale"),
+        _test_message(lines(messages.packaging_line(), messages.stale_warning())).alias("content"),
+    )
+    return _queued(catalog, "backtest", report, as_of)
+
+
+def backtest_advice(
+    spark: SparkSession,
+    source: Source,
+    as_of: datetime = DEFAULT_AS_OF,
+    start_override: datetime | None = None,
+    batch_id: int | None = None,
+    model: Model | None = None,
+) -> DataFrame:
+    """Like ``backtest_report``, with what a brewer would have been advised on each day.
+
+    That is the estimate for a silent pill, readiness to package, and the target to set with its
+    time of arrival. The advice is marked as simulated and has no button.
+    """
+    catalog = Catalog.of(spark, source)
+    batches = replayed_batches(catalog, start_override, batch_id)
+    days = materialized(_judged_days(catalog, batches, as_of, model))
+    stale = is_stale("pill_at", "cutoff")
+    content = _test_message(
+        lines(messages.stale_warning(), messages.estimate_line()),
+        messages.packaging_line(),
+        fill("[Simulated] {offer}", offer=advice.offer_text(decimals=2)),
+    )
+    advised = (
+        with_fallback_gap(catalog, days, needed=stale)
+        .join(advice.offers(catalog, days), advice.OFFER, "left")
         .select(
             *PROBE,
-            "detected_phase",
-            "next_phase",
-            "gravity_sg",
-            "pill_temp_c",
-            "controller_temp_c",
-            "target_c",
-            is_stale("pill_at", "cutoff").alias("pill_is_stale"),
-            _test_message().alias("content"),
-            outbox.thread_of("batch_id", F.unix_micros("start_date")).alias("replay"),
-            (days_between("start_date", "cutoff") + 1).cast("int").alias("seq"),
-            (elapsed("cutoff", instant(as_of)) < DAY).alias("is_last"),
+            "reply_id",
+            hours_between("pill_at", "cutoff").alias("pill_stale_hours"),
+            F.when(stale, beer_estimate()).alias("estimated_beer_temp_c"),
+            is_true("ready_to_package").alias("ready_to_package"),
+            "recommended_target_c",
+            F.when(F.isnotnull("recommended_target_c"), F.col("goal_c")).alias("goal_c"),
+            "eta_hours",
+            content.alias("content"),
         )
     )
-    outbox.queue(catalog, "backtest", report, "replay", "cutoff", is_test=True)
-    return report.drop("replay", "seq", "is_last")
+    return _queued(catalog, "backtest_advice", advised, as_of)
 
 
 def replayed_verdicts(catalog: Catalog) -> DataFrame:
     """What the model last said about each batch at each replayed ``cutoff``."""
-    said = ("phase", "next_phase", "reasoning", "ready_to_package")
+    said = ("phase", "next_phase", "reasoning", "ready_to_package", "approaching", "goal_c")
     replies = read_replies(catalog.model_replies.where(F.col("caller") == REPLAYED))
     newest = last_attempts(replies.select("batch_id", "analysis_time", "reply_id", *said))
     return newest.withColumnRenamed("analysis_time", "cutoff")
 
 
-def _test_message() -> Column:
+def _judged_days(
+    catalog: Catalog, batches: DataFrame, as_of: datetime, model: Model | None
+) -> DataFrame:
+    """Each replayed day's device state and verdict. Only days without one get a prompt."""
+    if model is not None:
+        days = daily_cutoffs(batches, as_of).select(*PROBE, F.col("cutoff").alias("analysis_time"))
+        open_days = materialized(unanswered(catalog, days, REPLAYED).select(*PROBE))
+        asked_about = lookup(batches, open_days, "batch_id", "left_semi")
+        ask_model(catalog, model, replay_prompts(catalog, asked_about, as_of, open_days), REPLAYED)
+    return (
+        daily_state(catalog, batches, as_of, "beer_name")
+        .join(replayed_verdicts(catalog), PROBE, "left")
+        .withColumn("detected_phase", F.coalesce("phase", F.lit("unknown")))
+    )
+
+
+def _queued(catalog: Catalog, topic: str, days: DataFrame, as_of: datetime) -> DataFrame:
+    """Queue each batch's days as one thread, and return them without their ``reply_id``.
+
+    A thread is named by the end of the replay and a digest of what it says. So the same replay is
+    queued only once, and one that differs in any way gets a whole thread of its own.
+    """
+    days, end = materialized(days), instant(as_of)
+    digest = F.bit_xor(F.xxhash64("cutoff", "reply_id", "content"))
+    replay = F.hex(digest.over(Window.partitionBy("batch_id")))
+    threaded = days.withColumns(
+        {
+            "replay": outbox.thread_of("batch_id", F.unix_micros(end), replay),
+            "seq": F.row_number().over(Window.partitionBy("batch_id").orderBy("cutoff")),
+            "is_last": elapsed("cutoff", end) < DAY,
+        }
+    )
+    outbox.queue(catalog, topic, threaded, "replay", "cutoff", is_test=True)
+    return days.drop("reply_id")
+
+
+def _test_message(notices: Column, *closing: Column) -> Column:
     beer = first_filled("beer_name", default="-")
     return truncated(
         lines(
             fill("[TEST] Replay of {beer} up to {day}", beer=beer, day=day_label("cutoff")),
             F.concat_ws(", ", fill("phase: {detected_phase}"), fill("next: {next_phase}")),
-            packaging_line(),
-            stale_warning(),
-            readings_line(),
+            non_empty(notices),
+            messages.readings_line(),
             first_filled("reasoning", default="-"),
+            *closing,
         )
     )

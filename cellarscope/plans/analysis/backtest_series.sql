@@ -1,13 +1,14 @@
--- Each device's readings under the first of its batch's daily steps at or after them.
-WITH placed AS (
-  SELECT batch_id, r.*,
-         ceil((epoch_us(time_utc) - epoch_us(start_date)) / 8.64e10)::INT AS day,
-         start_date + to_hours(24 * day) AS cutoff
-  FROM batches,
-       (VALUES ('pill', pill_device_id), ('controller', temp_controller_device_id)) d(role, device)
-  JOIN {{device_readings}} r ON sensor = role AND device_id = device
-  WHERE start_date <= {{as_of}}
+-- How many readings each of a batch's devices had made by each replayed day, and the last of them.
+WITH seen AS (
+  SELECT batch_id, cutoff, role, device, start_date, count(time_utc) AS points, max(time_utc) AS last_at
+  FROM (FROM {{replay_cutoffs}},
+             (VALUES ('pill', pill_device_id), ('controller', temp_controller_device_id)) d(role, device))
+  LEFT JOIN {{device_readings}} ON sensor = role AND device_id = device AND time_utc <= cutoff
+  WHERE device IS NOT NULL
+  GROUP BY ALL
 )
-SELECT batch_id, sensor, time_utc, cutoff, day, gravity_sg, temperature_c, target_temperature_c
-FROM placed
-WHERE cutoff <= {{as_of}}
+SELECT batch_id, cutoff, role AS sensor, device AS device_id,
+       ((epoch_us(cutoff) - epoch_us(start_date)) / 8.64e10)::INT AS day, points, last_at,
+       points - lag(points, 1, 0) OVER days AS new_points, lag(last_at) OVER days AS previous_at
+FROM seen
+WINDOW days AS (PARTITION BY batch_id, role ORDER BY cutoff)

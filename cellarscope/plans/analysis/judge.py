@@ -1,27 +1,17 @@
 """Have each active batch judged, by a language model or, failing that, by fixed rules."""
 
-from collections.abc import Callable, Iterator
 from datetime import datetime
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarscope.functions.clock import instant
-from cellarscope.operators.keyed import with_unused_ids
+from cellarscope.plans.analysis.model_calls import Model, ask_model
 from cellarscope.plans.analysis.prompts import build_analysis_prompts
 from cellarscope.plans.analysis.replies import SCHEDULED, last_attempts, read_replies
 from cellarscope.plans.analysis.rule_judge import rule_verdicts
-from cellarscope.session import ship_with_tasks
 from cellarscope.settings import DEFAULT_AS_OF
 from cellarscope.sources.catalog import Catalog, Source
-from cellarscope.sources.files import materialized
-from cellarscope.sources.schemas import MODEL_REPLIES
-
-ship_with_tasks(__name__)
-
-# Takes a prompt and returns the reply's text, or None if there is none. Runs on the executors.
-Model = Callable[[str], str | None]
 
 VERDICT_COLUMNS = (
     "phase",
@@ -61,30 +51,6 @@ def model_phase_verdicts(
     ).withColumnsRenamed({"phase": "detected_phase", "goal_c": "recommended_pill_temp_c"})
 
 
-def ask_model(catalog: Catalog, model: Model, prompts: DataFrame, caller: str) -> None:
-    """Send the prompts to the model and append its raw replies to ``model_replies``.
-
-    The model is not asked about a batch and time for which this caller has a reply already.
-    """
-    question = ["batch_id", "analysis_time"]
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = pa.array(map(model, batch["prompt"].to_pylist()), pa.string())
-            yield batch.select(question).append_column("text", texts)
-
-    table = catalog.table(MODEL_REPLIES)
-    answered = table.read().where(F.col("caller") == caller)
-    unasked = prompts.select(*question, "prompt").join(answered, question, "left_anti")
-    answers = unasked.mapInArrow(ask, "batch_id long, analysis_time timestamp, text string")
-    replies = materialized(answers.dropna()).select(
-        *question,
-        F.lit(caller).alias("caller"),
-        F.array(F.struct(F.lit("text").alias("type"), "text")).alias("content"),
-    )
-    table.append(with_unused_ids(replies, "reply_id", table.read(), question))
-
-
 def replies_of_run(catalog: Catalog, as_of: datetime) -> DataFrame:
     """Each batch's newest reply for the run at that time, read."""
     of_run = (F.col("caller") == SCHEDULED) & (F.col("analysis_time") == instant(as_of))

@@ -23,7 +23,7 @@ from cellarscope.sources.files import materialized
 from cellarscope.sources.schemas import TableSpec
 
 # The callers of the model whose replies the jobs act on.
-SCHEDULED, REPLAYED = "cron", "backtest"
+SCHEDULED, REPLAYED, ON_REQUEST = "cron", "backtest", "status"
 
 TIMELINE_FIELDS = ("phase", "from", "to", "summary")
 

@@ -3,8 +3,12 @@
 The daily ``phase_rules`` label each day on its own. Advice must be steadier than that, so this
 judge uses medians that ignore spikes, measures the pace against the batch's own peak, never moves
 a batch back, and leaves a batch with a silent pill where it was last seen.
+
+The pill alone says which phase it is. The advice also follows the recipe's steps and dry hops, the
+yeast's working range, and the target that the brewer has last set.
 """
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,13 +21,23 @@ from cellarscope.functions.brewing import (
     is_stale,
     phase_number,
 )
-from cellarscope.functions.clock import HOUR, day_label, elapsed, floor_div, hours_between, instant
+from cellarscope.functions.clock import (
+    HOUR,
+    day_label,
+    days_between,
+    elapsed,
+    floor_div,
+    hours_between,
+    instant,
+)
 from cellarscope.functions.columns import is_true, named
-from cellarscope.functions.text import fill, fixed
+from cellarscope.functions.text import decimal_number, fill, fixed, or_dash
 from cellarscope.operators.keyed import collect_in_order
-from cellarscope.operators.sizing import lookup
 from cellarscope.plans.batches import is_active, readings_since_start
+from cellarscope.plans.features.control import orders_since_start
+from cellarscope.plans.features.state import with_current_state
 from cellarscope.plans.phases import log, rules
+from cellarscope.plans.recipes.context import with_context
 from cellarscope.sources.catalog import Catalog
 from cellarscope.sources.sensors import PILL
 
@@ -41,6 +55,9 @@ PEAK_SHARE = 0.8
 NEARLY_FLAT_DROP = 0.003
 REST_HOURS = 48
 
+# A yeast that is rated low may end this many points of attenuation short without being stuck.
+YEAST_SLACK = 10
+
 PREPARATIONS = {
     "fg_stable": "Confirm the final gravity with a hand sample.",
     "diacetyl_rest": "Raise the chamber's target for the rest.",
@@ -73,8 +90,17 @@ def rule_verdicts(catalog: Catalog, as_of: datetime) -> DataFrame:
         is_stale(F.max("to_at"), instant(as_of)).alias("is_stale"),
         collect_in_order(["from_at"], line).alias("timeline"),
     )
+    order = F.struct("changed_at", "log_id", decimal_number("new_value").alias("target_c"))
+    last_orders = (
+        orders_since_start(catalog, batches, as_of)
+        .where(order["target_c"].isNotNull())
+        .groupBy("batch_id")
+        .agg(F.max(order).alias("order"))
+    )
     return (
-        lookup(batches.select("batch_id"), log.batch_styles(catalog), "batch_id")
+        with_context(catalog, with_current_state(catalog, batches, as_of), one_yeast=True)
+        .withColumnRenamed("attenuation", "yeast_attenuation")
+        .join(last_orders, "batch_id", "left")
         .join(histories.select("*", "latest.*"), "batch_id", "left")
         .select("batch_id", *named(_verdict()))
     )
@@ -125,20 +151,52 @@ def _phase_steps(catalog: Catalog, batches: DataFrame, as_of: datetime) -> DataF
     return labelled.withColumn("phase", F.element_at(F.lit(list(PHASES)), furthest))
 
 
+def _planned_step(fits: Callable[[Column], Column]) -> Column:
+    """The temperature of the first recipe step after the opening one that fits, or null."""
+    later = F.filter("steps.stepTemp", lambda degrees, place: (place > 0) & fits(degrees))
+    return F.get(later, 0)
+
+
+def _due_dry_hops() -> Column:
+    def is_due(hop: Column) -> Column:
+        return (hop["hop_day"] - days_between("start_date", "cutoff")).between(0, 1)
+
+    def action(hop: Column) -> Column:
+        grams, day = fixed(hop["amount_g"], 0), fixed(hop["hop_day"], 0)
+        name = or_dash(hop["hop_name"])
+        return fill("Dry hop with {g} g of {name} on day {day}.", g=grams, name=name, day=day)
+
+    return F.coalesce(F.transform(F.filter("dry_hops", is_due), action), F.array())
+
+
 def _verdict() -> dict[str, Column]:
-    phase, hours = F.col("phase"), F.col("hours")
-    stuck = (phase == "fg_stable") & (F.col("attenuation") < STUCK_BELOW_PERCENT)
+    phase, hours, beer_c = F.col("phase"), F.col("hours"), F.col("beer_c")
+    # An order counts until the controller has reported again.
+    is_pending = ~is_true(F.col("order.changed_at") <= F.col("controller_at"))
+    target_c = F.coalesce(F.when(is_pending, F.col("order.target_c")), "target_c")
+    is_chilling = phase.isin("fg_stable", "diacetyl_rest") & (target_c <= max(log.COLD_CRASH_C))
+    lowest_normal = F.least(F.lit(STUCK_BELOW_PERCENT), F.col("yeast_attenuation") - YEAST_SLACK)
+    stuck = (phase == "fg_stable") & (F.col("attenuation") < lowest_normal)
     next_phase = (
-        F.when((phase == "slowing_ferment") & (F.col("day_drop") < NEARLY_FLAT_DROP), "fg_stable")
+        F.when(is_chilling, "cold_crash")
+        .when((phase == "slowing_ferment") & (F.col("day_drop") < NEARLY_FLAT_DROP), "fg_stable")
         .when((phase == "fg_stable") & ~stuck, "diacetyl_rest")
         .when((phase == "diacetyl_rest") & (hours >= REST_HOURS), "cold_crash")
     )
-    rest_c = F.greatest(F.round(F.col("beer_c") + sum(log.REST_RISE_C) / 2), F.lit(min(log.REST_C)))
-    goals = {"diacetyl_rest": rest_c, "cold_crash": sum(log.COLD_CRASH_C) / 2}
+    usual_rest_c = F.greatest(F.round(beer_c + sum(log.REST_RISE_C) / 2), F.lit(min(log.REST_C)))
+    planned_rest_c = _planned_step(lambda degrees: degrees > F.get("steps.stepTemp", 0))
+    planned_crash_c = _planned_step(lambda degrees: degrees <= max(log.COLD_CRASH_C))
+    goals = {
+        "diacetyl_rest": F.coalesce(planned_rest_c, F.least(usual_rest_c, "max_temp_c")),
+        "cold_crash": F.coalesce(planned_crash_c, F.lit(sum(log.COLD_CRASH_C) / 2)),
+    }
+    is_working = phase_number("phase") < phase_number(F.lit("fg_stable"))
+    out_of_range = is_working & ~beer_c.between(F.col("min_temp_c"), F.col("max_temp_c"))
 
     def for_next_phase(values: dict) -> list[Column]:
         return [F.when(next_phase == coming, value) for coming, value in values.items()]
 
+    preparations = F.array_compact(F.array(*for_next_phase(PREPARATIONS)))
     measured = fill(
         "Attenuation is {percent}% and the beer is at {c} °C.",
         percent=fixed("attenuation", 1),
@@ -146,6 +204,8 @@ def _verdict() -> dict[str, Column]:
     )
     findings = (
         F.when(phase.isNull(), "The pill has sent nothing usable yet.").otherwise(measured),
+        F.when(out_of_range, "That is outside the yeast's working range."),
+        F.when(is_chilling, "The chamber has been set to chill it."),
         F.when(stuck, "The fermentation looks stuck."),
         F.when(F.col("is_stale"), "The pill is silent, so this is its last known state."),
     )
@@ -155,7 +215,7 @@ def _verdict() -> dict[str, Column]:
         "approaching": next_phase.isNotNull(),
         "ready_to_package": is_true((phase == "cold_crash") & (hours >= log.required_cold_hours())),
         "goal_c": F.coalesce(*for_next_phase(goals)),
-        "prep_actions": F.array_compact(F.array(*for_next_phase(PREPARATIONS))),
+        "prep_actions": F.concat(preparations, _due_dry_hops()),
         "timeline": F.coalesce("timeline", F.array()),
         "reasoning": F.concat_ws(" ", *findings),
     }

@@ -2,26 +2,30 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarscope.functions.brewing import abv_percent
+from cellarscope.functions.brewing import abv_percent, is_stale
 from cellarscope.functions.clock import epoch_micros
 from cellarscope.functions.columns import differs, is_true
 from cellarscope.functions.text import fill, lines, or_dash
 from cellarscope.operators.keyed import with_unused_ids
-from cellarscope.plans.analysis import alert_state
-from cellarscope.plans.analysis.judge import Model, ask_model, replies_of_run
+from cellarscope.operators.sizing import lookup
+from cellarscope.plans.analysis import advice, alert_state
+from cellarscope.plans.analysis.judge import replies_of_run
 from cellarscope.plans.analysis.messages import (
+    estimate_line,
     one_row_per_part,
     packaging_line,
     readings_line,
     routine_update,
     stale_warning,
 )
+from cellarscope.plans.analysis.model_calls import Model, ask_model
 from cellarscope.plans.analysis.prompts import build_analysis_prompts
 from cellarscope.plans.analysis.replies import SCHEDULED
 from cellarscope.plans.batches import is_active
+from cellarscope.plans.features.gaps import best_beer_temperature, with_fallback_gap
 from cellarscope.plans.features.state import with_current_state
 from cellarscope.plans.features.trends import gravity_progress
 from cellarscope.plans.health.alerts import queue_sensor_alerts, silent_sensors
@@ -29,6 +33,7 @@ from cellarscope.plans.ingest.telemetry import ingest
 from cellarscope.settings import DEFAULT_AS_OF
 from cellarscope.sources import outbox
 from cellarscope.sources.catalog import Catalog, Source
+from cellarscope.sources.files import materialized
 from cellarscope.sources.schemas import BATCHES, PHASE_LOG, TableSpec
 
 _RESULT = """batch_id bigint, pill_at timestamp, gravity_sg double, temperature_c double,
@@ -41,7 +46,8 @@ JUDGEMENTS = TableSpec(
     _RESULT,
     added="""checked_at timestamp, ai_reasoning string, gravity_velocity double,
     abv_percent double, proposal string, announces boolean, is_news boolean,
-    pill_device_id string, temp_controller_device_id string,
+    pill_device_id string, temp_controller_device_id string, source string, beer_temp_c double,
+    recommended_target_c double, eta_hours double, custom_id string,
     parts array<struct<section: string, content: string>>""",
 )
 
@@ -61,13 +67,46 @@ def scheduled_analysis_run(
     The judgements are written down once per run time and every later step works from that record,
     so a run that is started again completes what is missing and repeats nothing.
     """
-    catalog = Catalog.of(spark, source)
-    ingest(catalog, fetched_since)
-    if model is not None:
-        ask_model(catalog, model, build_analysis_prompts(spark, catalog, as_of), SCHEDULED)
+    judged = _run(Catalog.of(spark, source), as_of, model, fetched_since)
+    return judged.select(*JUDGEMENTS.column_names)
+
 
-    run = f"run_{epoch_micros(as_of)}"
-    judged = catalog.table(JUDGEMENTS).append(_judge(catalog, as_of), run)
+def scheduled_run_updates(
+    spark: SparkSession,
+    source: Source,
+    as_of: datetime = DEFAULT_AS_OF,
+    model: Model | None = None,
+    fetched_since: datetime | None = None,
+) -> DataFrame:
+    """Do or finish the scheduled run, and return the update that each active batch was sent.
+
+    It has the verdict and the readings, an estimate in place of a silent pill, and any target to
+    set with its time of arrival. The button that confirms the target is on the last message.
+    """
+    return _run(Catalog.of(spark, source), as_of, model, fetched_since).select(
+        "batch_id",
+        "detected_phase",
+        "source",
+        "beer_temp_c",
+        "recommended_target_c",
+        "eta_hours",
+        "custom_id",
+        F.array_distinct("parts.section").alias("sections"),
+        F.col("parts.content").alias("messages"),
+    )
+
+
+def _run(
+    catalog: Catalog, as_of: datetime, model: Model | None, fetched_since: datetime | None
+) -> DataFrame:
+    ingest(catalog, fetched_since)
+    run, judgements = f"run_{epoch_micros(as_of)}", catalog.table(JUDGEMENTS)
+    if not judgements.has_write(run):
+        if model is not None:
+            prompts = build_analysis_prompts(catalog.spark, catalog, as_of)
+            ask_model(catalog, model, prompts, SCHEDULED)
+        judgements.append(_judge(catalog, as_of), run)
+    judged = judgements.written(run)
 
     log = catalog.table(PHASE_LOG)
     log.append(with_unused_ids(judged, "log_id", log.read(), ["batch_id"]), run)
@@ -75,32 +114,29 @@ def scheduled_analysis_run(
     verdicts = judged.where("is_news").withColumnsRenamed(
         {"checked_at": "analysis_time", "detected_phase": "phase"}
     )
-    catalog.table(BATCHES).replace(alert_state.after_verdicts(catalog.batches, verdicts), run)
+    moving = lookup(catalog.batches, verdicts, "batch_id", "left_semi")
+    catalog.table(BATCHES).upsert(alert_state.after_verdicts(moving, verdicts), run)
 
-    updates = one_row_per_part(judged.select("batch_id", "checked_at", "parts"))
+    updates = one_row_per_part(judged.select("batch_id", "checked_at", "custom_id", "parts"))
+    updates = updates.withColumn("custom_id", F.when(F.col("is_last"), F.col("custom_id")))
     thread = outbox.thread_of("batch_id", F.lit(run))
     outbox.queue(catalog, "run_update", updates, thread, "checked_at")
     queue_sensor_alerts(catalog, silent_sensors(judged, as_of), as_of)
-    return judged.select(*JUDGEMENTS.column_names)
+    return judged
 
 
 def _judge(catalog: Catalog, as_of: datetime) -> DataFrame:
     batches = catalog.batches.where(is_active())
     detected = F.coalesce("phase", "current_phase")
     is_applied = is_true(F.col("cutoff") <= F.col("last_verdict_at"))
-    status = lines(
-        fill("{beer} (batch {batch_id})", beer=or_dash("beer_name")),
-        fill("phase: {now}", now=or_dash("detected_phase")),
-        F.when(F.col("phase_changed"), fill("changed from: {old}", old=or_dash("current_phase"))),
-        F.when(F.col("announces"), fill("get ready for: {proposal}")),
-        packaging_line(),
-        stale_warning(),
-        readings_line(),
-    )
-    return (
+    state = materialized(
         with_current_state(catalog, batches, as_of)
         .join(gravity_progress(catalog, batches, as_of), "batch_id", "left")
         .join(replies_of_run(catalog, as_of), "batch_id", "left")
+    )
+    return (
+        with_fallback_gap(catalog, state, needed=is_stale("pill_at", "cutoff"))
+        .join(advice.offers(catalog, state), advice.OFFER, "left")
         .withColumns(
             {
                 "detected_phase": detected,
@@ -110,7 +146,8 @@ def _judge(catalog: Catalog, as_of: datetime) -> DataFrame:
             }
         )
         .withColumn("announces", alert_state.announces(F.col("prep_alerted_for_phase")))
-        .withColumn("parts", routine_update(status))
+        .withColumn("parts", routine_update(_status(), advice.offer_text()))
+        .withColumns(best_beer_temperature())
         .withColumns(
             {
                 "checked_at": F.col("cutoff"),
@@ -123,3 +160,16 @@ def _judge(catalog: Catalog, as_of: datetime) -> DataFrame:
             }
         )
     )
+
+
+def _status() -> Column:
+    return lines(
+        fill("{beer} (batch {batch_id})", beer=or_dash("beer_name")),
+        fill("phase: {now}", now=or_dash("detected_phase")),
+        F.when(F.col("phase_changed"), fill("changed from: {old}", old=or_dash("current_phase"))),
+        F.when(F.col("announces"), fill("get ready for: {proposal}")),
+        packaging_line(),
+        stale_warning(),
+        estimate_line(),
+        readings_line(),
+    )

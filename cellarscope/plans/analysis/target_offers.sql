@@ -5,7 +5,7 @@ SELECT reply_id, batch_id, recommended_target_c, eta_at,
               ' °C to bring the beer to ', goal_c::VARCHAR::DECIMAL(38, 1), ' °C.', chr(10),
               coalesce(strftime(timezone('Etc/GMT-7', eta_at),
                                 'At its present pace the beer gets there at %d/%m %H:%M.'),
-                       'The beer is not heading there yet.')) AS content
+                       'No clear trend towards that shows yet.')) AS content
 FROM {{target_recommendations}}
 JOIN {{temperature_eta}} USING (reply_id)
 SEMI JOIN (FROM model_replies WHERE caller = 'cron') USING (reply_id)

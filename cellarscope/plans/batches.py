@@ -17,6 +17,7 @@ from cellarscope.functions.clock import (
 from cellarscope.operators.asof import Events, as_of_join
 from cellarscope.operators.intervals import period_join
 from cellarscope.operators.ordered import Following
+from cellarscope.operators.sizing import lookup
 from cellarscope.sources.catalog import Catalog
 from cellarscope.sources.sensors import CONTROLLER_ID, DEVICE, PILL_ID, Sensor, one_row_per_device
 
@@ -32,11 +33,15 @@ def is_active() -> Column:
     return F.col("status") == ACTIVE
 
 
-def replayed_batches(catalog: Catalog, start_override: datetime | None) -> DataFrame:
-    """The batches as a replay sees them: without their stored phase, and from any given start."""
+def replayed_batches(
+    catalog: Catalog, start_override: datetime | None, batch_id: int | None
+) -> DataFrame:
+    """All batches or one as a replay sees them: without a stored phase, from any given start."""
     start = F.col("start_date") if start_override is None else instant(start_override)
+    chosen = F.lit(True) if batch_id is None else F.col("batch_id") == batch_id
     no_phase = F.lit(None).cast("string")
-    return catalog.batches.withColumns({"start_date": start, "current_phase": no_phase})
+    changes = {"start_date": start, "current_phase": no_phase}
+    return catalog.batches.where(chosen).withColumns(changes)
 
 
 def daily_cutoffs(batches: DataFrame, as_of: datetime, *carried: str) -> DataFrame:
@@ -50,6 +55,11 @@ def repeated_daily(rows: DataFrame, first: Column, through: Column) -> DataFrame
     return rows.withColumn("cutoff", steps).withColumn("cutoff", F.timestamp_micros("cutoff"))
 
 
+def among_probes(rows: DataFrame, probes: DataFrame | None) -> DataFrame:
+    """The rows of these batches and cutoffs, or all rows if none are named."""
+    return rows if probes is None else lookup(rows, probes, PROBE, "left_semi")
+
+
 def scheduled_runs(batches: DataFrame, as_of: datetime) -> DataFrame:
     """Each batch at every ``run`` from its start through ``as_of``, with its time ``run_at``."""
     runs = count_up(run_at_or_after("start_date"), run_at_or_before(instant(as_of)))

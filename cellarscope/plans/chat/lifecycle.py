@@ -24,22 +24,23 @@ _BEFORE_ALL_MESSAGES = -1
 def start_and_stop(
     catalog: Catalog, starts: DataFrame | None, stops: DataFrame, label: str
 ) -> None:
-    """Write the batches table as it stands after these commands, taken in message order.
+    """Write the batches that these commands open or close, taken in message order.
 
     A start brings its ``message_id`` and any columns of the new batch; a stop its ``message_id``
-    and pill.
+    and pill. No message ever opens two batches.
     """
     table = catalog.table(BATCHES)
-    batches = table.read()
+    stored = table.read()
+    batches = stored.where(is_active()).withColumn("is_stored", F.lit(True))
     if starts is not None:
         opened = starts.select(
-            *(name for name in starts.columns if name in batches.columns and name != "started_by"),
+            *(name for name in starts.columns if name in stored.columns and name != "started_by"),
             F.col("message_id").alias("started_by"),
             F.lit(ACTIVE).alias("status"),
             F.lit(PHASES[0]).alias("current_phase"),
-        )
-        batches = union_all([batches, with_unused_ids(opened, "batch_id", batches, ["started_by"])])
-    table.replace(after_stops(batches, stops), label)
+        ).join(stored, "started_by", "left_anti")
+        batches = union_all([batches, with_unused_ids(opened, "batch_id", stored, ["started_by"])])
+    table.upsert(after_stops(batches, stops).where(F.isnull("is_stored") | ~is_active()), label)
 
 
 def after_stops(batches: DataFrame, stops: DataFrame) -> DataFrame:

@@ -1,13 +1,11 @@
 """Slash commands: check them, resolve what they name, and start and stop batches by them."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarscope.functions.clock import parse_typed_date
-from cellarscope.functions.columns import is_true
-from cellarscope.functions.text import decimal_number, fill, lines, name_key, truncated
+from cellarscope.functions.columns import ColumnOrName, is_true
+from cellarscope.functions.text import decimal_number, fill, fixed, lines, name_key, truncated
 from cellarscope.operators.asof import Events, as_of_join
 from cellarscope.operators.ordered import Previous
 from cellarscope.operators.sizing import lookup
@@ -25,6 +23,7 @@ from cellarscope.sources.table import decide_then_apply
 
 # A pill is sealed in the vessel for the whole batch and cannot be charged there.
 LOW_BATTERY_PERCENT = 30
+BATTERY = ("battery_percent", "low_battery")
 
 CHECKED_COMMANDS = TableSpec(
     "checked_commands",
@@ -44,22 +43,12 @@ LIFECYCLE_OUTCOMES = TableSpec(
 def validate_slash_commands(spark: SparkSession, source: Source) -> DataFrame:
     """Give each command a verdict, and write accepted and rejected ones to separate folders."""
     catalog = Catalog.of(spark, source)
-    command, missing = F.col("command"), F.col("missing")
-    bad_number = (command == SET_TEMP) & decimal_number(option("target")).isNull()
-    verdict = (
-        F.when(~is_true(command.isin(*inbox.REQUIRED_OPTIONS)), "unknown_command")
-        .when(missing.isNotNull(), "missing_option")
-        .when(bad_number, "bad_number")
-        .otherwise("ok")
-    )
+    bad_option = F.when(F.col("verdict") == "bad_number", "target")
     checked = (
-        inbox.deliveries(catalog, "command", command=command, options="options")
-        .withColumn("missing", inbox.missing_option())
-        .withColumns(
-            {"verdict": verdict, "option_name": F.coalesce(missing, F.when(bad_number, "target"))}
-        )
+        inbox.deliveries(catalog, "command", command="command", options="options")
+        .withColumn("verdict", verdict())
+        .withColumn("option_name", F.coalesce(inbox.missing_option(), bad_option))
         .withColumn("decision", F.when(F.col("verdict") == "ok", "accepted").otherwise("rejected"))
-        .drop("missing")
     )
     written = catalog.table(CHECKED_COMMANDS).replace(checked, folders_by=["decision"])
     return written.select("message_id", "command", "verdict", "option_name")
@@ -71,12 +60,8 @@ def resolve_start_requests(spark: SparkSession, source: Source) -> DataFrame:
     An unknown recipe or a low battery is reported but never stands in the way of a start.
     """
     catalog = Catalog.of(spark, source)
-    requests = materialized(_resolved(catalog, [START]))
-    readings = Events(catalog.pill_readings.dropna(subset=["battery_percent"]))
-    charged = as_of_join(
-        requests, PILL_ID, "received_at", readings, battery_percent=Previous("battery_percent")
-    )
-    return charged.select(
+    requests = materialized(resolved_commands(catalog, START))
+    return with_battery(catalog, requests).select(
         "message_id",
         PILL_ID,
         F.col(CONTROLLER_ID).alias("controller_device_id"),
@@ -84,7 +69,7 @@ def resolve_start_requests(spark: SparkSession, source: Source) -> DataFrame:
         "recipe_match",
         "start_date",
         "battery_percent",
-        is_true(F.col("battery_percent") < LOW_BATTERY_PERCENT).alias("low_battery"),
+        "low_battery",
     )
 
 
@@ -100,20 +85,46 @@ def slash_batch_lifecycle(spark: SparkSession, source: Source) -> DataFrame:
         starts = outcomes.where(F.col("outcome") == "started")
         stops = outcomes.where(F.col("outcome") == "stopped")
         start_and_stop(catalog, starts, stops, label)
-        answers = outcomes.withColumn("content", _answer())
+        batteries = with_battery(catalog, starts).select("message_id", *BATTERY)
+        answers = outcomes.join(batteries, "message_id", "left")
+        answers = answers.withColumn("content", truncated(answer()))
         outbox.queue(catalog, "command_answer", answers, "message_id", "received_at")
 
     def decide() -> DataFrame:
-        return _outcomes(journal.unseen(_resolved(catalog, [START, STOP])), catalog.batches)
+        commands = journal.unseen(resolved_commands(catalog, START, STOP))
+        return with_outcomes(commands, catalog.batches)
 
     decide_then_apply(journal, decide, apply)
     return journal.read().select("message_id", "outcome", PILL_ID, "stored_batch_id", "started_by")
 
 
-def _resolved(catalog: Catalog, names: Sequence[str]) -> DataFrame:
-    commands = inbox.slash_commands(
+def verdict() -> Column:
+    """``ok``, or the first thing that is wrong with a delivered command."""
+    command = F.col("command")
+    return (
+        F.when(~is_true(command.isin(*inbox.REQUIRED_OPTIONS)), "unknown_command")
+        .when(inbox.missing_option().isNotNull(), "missing_option")
+        .when((command == SET_TEMP) & decimal_number(option("target")).isNull(), "bad_number")
+        .otherwise("ok")
+    )
+
+
+def with_battery(catalog: Catalog, requests: DataFrame) -> DataFrame:
+    """Add the pill's ``BATTERY`` columns as they were when each request arrived."""
+    readings = Events(catalog.pill_readings.dropna(subset=["battery_percent"]))
+    charged = as_of_join(
+        requests, PILL_ID, "received_at", readings, battery_percent=Previous("battery_percent")
+    )
+    is_low = is_true(F.col("battery_percent") < LOW_BATTERY_PERCENT)
+    return charged.withColumn("low_battery", is_low)
+
+
+def resolved_commands(catalog: Catalog, *names: str, **more: ColumnOrName) -> DataFrame:
+    """The named slash commands, or all, with the devices, recipe and date that they name."""
+    commands = inbox.deliveries(
         catalog,
-        names,
+        "command",
+        F.col("command").isin(*names) if names else None,
         command="command",
         received_at="received_at",
         missing=inbox.missing_option(),
@@ -121,6 +132,7 @@ def _resolved(catalog: Catalog, names: Sequence[str]) -> DataFrame:
         beer_name=option("beer"),
         date=option("date"),
         recipe=name_key(option("recipe")),
+        **more,
     )
     controllers = pairings(catalog).where(F.col("pairing") == PAIRED)
     paired = lookup(
@@ -141,50 +153,61 @@ def _resolved(catalog: Catalog, names: Sequence[str]) -> DataFrame:
     )
 
 
-def _outcomes(commands: DataFrame, batches: DataFrame) -> DataFrame:
-    """Any valid start leaves its pill busy and any stop leaves it free, whatever their outcome.
+def with_outcomes(commands: DataFrame, batches: DataFrame) -> DataFrame:
+    """Add the ``outcome`` of starts and stops, and the batch that holds each command's pill.
 
-    So the state before a command follows from the pill's previous command alone.
+    Any valid start leaves its pill busy and any stop leaves it free, whatever their outcome. So the
+    state before a command follows from the pill's previous start or stop alone. A batch opened by
+    one of the commands is named in ``started_by``. Of several stored ones, ``stored_batch_id`` is
+    the oldest and ``holder`` has the newest, with the controller of whichever batch it is.
     """
-    active = batches.where(is_active())
-    stored = active.groupBy(PILL_ID).agg(F.min("batch_id").alias("stored_batch_id"))
+    newest = F.struct(F.col("batch_id").alias("stored_batch_id"), CONTROLLER_ID)
+    stored = (
+        batches.where(is_active())
+        .groupBy(PILL_ID)
+        .agg(F.min("batch_id").alias("stored_batch_id"), F.max(newest).alias("holder"))
+    )
     usable = commands.withColumns(
         {PILL_ID: F.when(F.isnull("missing"), F.col(PILL_ID)), "number": inbox.message_number()}
     )
-    has_pill = F.col(PILL_ID).isNotNull()
-    ordered = inbox.along_messages(
-        materialized(lookup(usable, stored, PILL_ID)), previous=Previous("command", among=has_pill)
-    )
+    command, has_pill = F.col("command"), F.col(PILL_ID).isNotNull()
+    previous = Previous(command, among=has_pill & command.isin(START, STOP))
+    ordered = inbox.along_messages(materialized(lookup(usable, stored, PILL_ID)), previous=previous)
     busy = F.coalesce(F.col("previous") == START, F.col("stored_batch_id").isNotNull())
     outcome = (
         F.when(F.col("missing").isNotNull(), "invalid")
         .when(~has_pill, "unknown_pill")
-        .when(F.col("command") == START, F.when(busy, "already_active").otherwise("started"))
-        .otherwise(F.when(busy, "stopped").otherwise("not_active"))
+        .when(command == START, F.when(busy, "already_active").otherwise("started"))
+        .when(command == STOP, F.when(busy, "stopped").otherwise("not_active"))
     )
-    opener = Previous("message_id", among=F.col("outcome") == "started")
+    opener = Previous(F.struct("message_id", CONTROLLER_ID), among=F.col("outcome") == "started")
+    opened = F.struct(F.lit(None).cast("long").alias("stored_batch_id"), f"opener.{CONTROLLER_ID}")
     return inbox.along_messages(ordered.withColumn("outcome", outcome), opener=opener).withColumns(
         {
             "stored_batch_id": F.when(busy & F.isnull("opener"), F.col("stored_batch_id")),
-            "started_by": F.when(busy, F.col("opener")),
+            "started_by": F.when(busy, F.col("opener.message_id")),
+            "holder": F.when(busy, F.nvl2("opener", opened, "holder")),
         }
     )
 
 
-def _answer() -> Column:
+def answer() -> Column:
+    """The answer to a start or stop command with its outcome and ``BATTERY``; else null."""
     batch = F.coalesce(fill("batch {stored_batch_id}"), fill("the batch of message {started_by}"))
-    answers = {
-        "invalid": fill("The option {missing} is missing."),
-        "unknown_pill": fill("No pill is called {pill}."),
-        "already_active": fill("Pill {pill} is still in {batch}. Stop that first.", batch=batch),
-        "started": lines(
-            fill('Now following "{beer_name}" with pill {pill}.'),
+    charge = fill("The battery is at {percent}%.", percent=fixed("battery_percent", 0))
+    return inbox.by_outcome(
+        invalid=fill("The option {missing} is missing."),
+        unknown_pill=fill("No pill is called {pill}."),
+        already_active=fill("Pill {pill} is still in {batch}. Stop that first.", batch=batch),
+        # The typed names come last, so that a very long one pushes no warning out of the message.
+        started=lines(
+            F.nvl2("battery_percent", charge, F.lit("The battery level is not known.")),
+            F.when(F.col("low_battery"), "Warning: low battery. Charge the pill before sealing."),
             F.when(F.isnull(CONTROLLER_ID), "The pill is not paired with a controller."),
+            F.when(F.col("recipe_match") == "matched", "The recipe was found."),
             F.when(F.col("recipe_match") == "not_found", "The recipe was not found."),
+            fill('Now following "{beer_name}" with pill {pill}.'),
         ),
-        "stopped": fill("Stopped {batch} on pill {pill}.", batch=batch),
-        "not_active": fill("Pill {pill} has no active batch."),
-    }
-    return truncated(
-        F.coalesce(*(F.when(F.col("outcome") == name, text) for name, text in answers.items()))
+        stopped=fill("Stopped {batch} on pill {pill}.", batch=batch),
+        not_active=fill("Pill {pill} has no active batch."),
     )

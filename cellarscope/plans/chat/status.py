@@ -4,12 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarscope.functions.brewing import is_stale
-from cellarscope.functions.clock import minute_label
+from cellarscope.functions.clock import minute_label, shifted
+from cellarscope.functions.columns import is_true
 from cellarscope.functions.text import fill, lines, or_dash, truncated
 from cellarscope.operators.asof import Events, as_of_join
-from cellarscope.operators.ordered import Highest
+from cellarscope.operators.ordered import Following, Highest, Previous
 from cellarscope.operators.sizing import lookup
 from cellarscope.plans.analysis.messages import estimate_line, readings_line, stale_warning
+from cellarscope.plans.analysis.model_calls import Model, ask_model
+from cellarscope.plans.analysis.prompts import current_prompts
+from cellarscope.plans.analysis.replies import ON_REQUEST, last_attempts, read_replies
 from cellarscope.plans.batches import PROBE
 from cellarscope.plans.chat import inbox
 from cellarscope.plans.features.gaps import FALLBACK_COLUMNS, with_fallback_gap
@@ -23,7 +27,8 @@ from cellarscope.sources.sensors import CONTROLLER, CONTROLLER_ID, PILL, PILL_ID
 
 def status_requests(spark: SparkSession, source: Source) -> DataFrame:
     """For each status command, its batch's readings and phase as they were when it arrived."""
-    return _statuses(Catalog.of(spark, source)).select(
+    catalog = Catalog.of(spark, source)
+    return _statuses(catalog, _requests(catalog)).select(
         "message_id",
         "batch_id",
         *STATE[PILL],
@@ -33,13 +38,46 @@ def status_requests(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def status_answers(spark: SparkSession, source: Source) -> DataFrame:
-    """Queue and return the chat answer to each status command.
+def status_answers(spark: SparkSession, source: Source, model: Model | None = None) -> DataFrame:
+    """Queue and return the chat answer to each status command; see ``status_reports``.
 
-    Where the pill has gone silent, the answer says so and estimates the beer from its chamber.
+    ``model``, if given, is first asked for a fresh verdict on each batch that has an unanswered
+    command, as of the newest such command. That verdict is only told, never applied.
     """
     catalog = Catalog.of(spark, source)
-    statuses = materialized(_statuses(catalog))
+    requests = _requests(catalog)
+    if model is not None:
+        _ask_afresh(catalog, model, requests)
+    reports = status_reports(catalog, requests.dropna(subset=["batch_id"]))
+    nothing = fill("Pill {pill} has no active batch.", pill=or_dash("pill"))
+    content = truncated(F.coalesce("report", nothing)).alias("content")
+    answers = materialized(
+        requests.join(reports, "message_id", "left").select("message_id", *PROBE, content)
+    )
+    outbox.queue(catalog, "command_answer", answers, "message_id", "cutoff")
+    return answers.drop("cutoff")
+
+
+def status_reports(catalog: Catalog, requests: DataFrame) -> DataFrame:
+    """The ``report`` for each ``message_id`` that asks about a batch and its devices at a cutoff.
+
+    Where the pill has gone silent, it says so and estimates the beer from its chamber. It ends with
+    the first verdict that the model gave on request from the cutoff on, or else with the last one
+    before it, if that is newer than the logged phase.
+    """
+    said = read_replies(catalog.model_replies.where(F.col("caller") == ON_REQUEST))
+    told = ("analysis_time", "phase", "reasoning")
+    given = last_attempts(said.select("batch_id", "reply_id", *told).dropna(subset=["phase"]))
+    verdicts, verdict = Events(materialized(given), "batch_id", "analysis_time"), F.struct(*told)
+    around = {"earlier": Previous(verdict), "later": Following(verdict)}
+    judged = as_of_join(requests, "batch_id", shifted("cutoff", -1), verdicts, **around)
+    is_outdated = is_true(F.col("earlier.analysis_time") <= F.col("verdict.checked_at"))
+    statuses = materialized(
+        _statuses(catalog, requests)
+        .join(judged.select("message_id", *around), "message_id")
+        .withColumn("fresh", F.coalesce("later", F.when(~is_outdated, F.col("earlier"))))
+    )
+
     silent = statuses.where(is_stale("pill_at", "cutoff"))
     probes = silent.select(*PROBE, PILL_ID, CONTROLLER_ID, "pill_at", "target_c").distinct()
     gaps = with_fallback_gap(catalog, probes).select(*PROBE, *FALLBACK_COLUMNS)
@@ -49,23 +87,32 @@ def status_answers(spark: SparkSession, source: Source) -> DataFrame:
         stale_warning(),
         estimate_line(),
         readings_line(),
+        fill("Judged on request at {t}: {fresh.phase}", t=minute_label("fresh.analysis_time")),
+        "fresh.reasoning",
     )
-    nothing = fill("Pill {pill} has no active batch.", pill=or_dash("pill"))
-    content = truncated(F.nvl2("batch_id", report, nothing)).alias("content")
-    answers = materialized(lookup(statuses, gaps, PROBE).select("message_id", *PROBE, content))
-    outbox.queue(catalog, "command_answer", answers, "message_id", "cutoff")
-    return answers.drop("cutoff")
+    return lookup(statuses, gaps, PROBE).select("message_id", report.alias("report"))
 
 
-def _statuses(catalog: Catalog) -> DataFrame:
-    """Each status command with its batch's state at ``cutoff``, the time of its arrival."""
+def _requests(catalog: Catalog) -> DataFrame:
+    """Each status command with its batch and ``cutoff``, the time of its arrival."""
     commands = inbox.slash_commands(
         catalog, [inbox.STATUS], pill=inbox.option("pill"), cutoff="received_at"
     )
     pill_in_use = F.when(F.isnotnull("batch_id"), F.col(PILL_ID))
-    requests = materialized(
-        inbox.with_active_batch(catalog, commands).withColumn(PILL_ID, pill_in_use)
-    )
+    return materialized(inbox.with_active_batch(catalog, commands).withColumn(PILL_ID, pill_in_use))
+
+
+def _ask_afresh(catalog: Catalog, model: Model, requests: DataFrame) -> None:
+    answered = catalog.read(outbox.OUTBOX).where(F.col("topic") == "command_answer")
+    waiting = requests.join(answered, F.col("message_id") == F.col("thread"), "left_anti")
+    waiting = materialized(waiting.select(*PROBE).dropna())
+    if newest := waiting.agg(F.max("cutoff")).toArrow()[0][0].as_py():
+        batches = lookup(catalog.batches, waiting, "batch_id", "left_semi")
+        ask_model(catalog, model, current_prompts(catalog, batches, newest), ON_REQUEST)
+
+
+def _statuses(catalog: Catalog, requests: DataFrame) -> DataFrame:
+    """The requests with their batch's readings and logged phase at the cutoff."""
     log = Events(verdict_log(catalog), "batch_id", "checked_at")
     newest = Highest(F.struct("checked_at", "log_id", "phase"))
     statuses = as_of_join(requests, "batch_id", "cutoff", log, verdict=newest)

@@ -61,6 +61,15 @@ def stop_batch_summary(spark: SparkSession, source: Source) -> DataFrame:
     return journal.read().dropna(subset=["batch_id"]).drop("pill", PILL_ID)
 
 
+def stop_reports(catalog: Catalog, stops: DataFrame) -> DataFrame:
+    """Per ``message_id`` of an applied stop command, the ``report`` on the batches it closed."""
+    times = stops.select("message_id", F.col("received_at").alias("stopped_at"))
+    ended = catalog.batches.select(*BATCH, F.col("stopped_by").alias("message_id"))
+    summaries = _summaries(catalog, materialized(lookup(ended, times, "message_id", "inner")))
+    report = lines(collect_in_order(["batch_id"], _summary()))
+    return summaries.groupBy("message_id").agg(report.alias("report"))
+
+
 def _summaries(catalog: Catalog, stopped: DataFrame) -> DataFrame:
     def during(rows: DataFrame, time: str, on: dict[str, str]) -> DataFrame:
         return period_join(rows, time, stopped, ("start_date", "stopped_at"), on)
@@ -92,8 +101,8 @@ def _summaries(catalog: Catalog, stopped: DataFrame) -> DataFrame:
     )
 
 
-def _report() -> Column:
-    summary = lines(
+def _summary() -> Column:
+    return lines(
         fill("Batch {batch_id} is done after {days} days.", days=fixed("days", 1)),
         fill(
             "gravity: {og} → {fg}, {abv}% ABV",
@@ -104,5 +113,8 @@ def _report() -> Column:
         fill("phases: {timeline}"),
         fill("target changes: {target_changes}"),
     )
+
+
+def _report() -> Column:
     nothing = fill("Pill {pill} has no active batch.", pill=or_dash("pill"))
-    return truncated(F.when(F.isnull("batch_id"), nothing).otherwise(summary))
+    return truncated(F.when(F.isnull("batch_id"), nothing).otherwise(_summary()))

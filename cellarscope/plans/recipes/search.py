@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellarscope.functions.clock import day_label
+from cellarscope.functions.text import fill, lines
+from cellarscope.operators.keyed import collect_in_order
 from cellarscope.operators.ordered import Total, along
 from cellarscope.operators.search import substring_join, with_sort_place
 from cellarscope.operators.sizing import join_side, lookup
@@ -21,16 +23,25 @@ def recipe_autocomplete(spark: SparkSession, source: Source) -> DataFrame:
     catalog = Catalog.of(spark, source)
     typed = F.get(F.filter("options", lambda entry: entry["focused"]), 0)["value"]
     requests = deliveries(catalog, "autocomplete", search_text=_search_text(typed))
-    texts = requests.select("search_text").distinct()
-    matches = substring_join(texts, "search_text", _searchable(catalog), "folded", "recipe_id")
-    # Spark ranks within each task before the shuffle, so no task receives all of a text's matches.
-    position = F.row_number().over(Window.partitionBy("search_text").orderBy("folded", "recipe_id"))
-    ranked = matches.select("search_text", position.alias("position"), "recipe_id", "name")
-    suggestions = ranked.where(F.col("position") <= MAX_SUGGESTIONS)
+    suggestions = _first_matches(catalog, requests, MAX_SUGGESTIONS)
     offers = requests.join(join_side(suggestions, copies=MAX_SUGGESTIONS), "search_text")
     return offers.select("message_id", "position", "recipe_id", "name")
 
 
+def recipe_reports(catalog: Catalog, requests: DataFrame) -> DataFrame:
+    """Per ``message_id`` with a ``search``, a ``report`` of as many matches as suit one message."""
+    asked = requests.select("message_id", _search_text(F.col("search")).alias("search_text"))
+    more = "…and more. Narrow the search to see them."
+    entry = F.when(F.col("position") > MAX_SUGGESTIONS, more).otherwise(fill("• {name}"))
+    found = (
+        _first_matches(catalog, asked, MAX_SUGGESTIONS + 1)
+        .groupBy("search_text")
+        .agg(lines(collect_in_order(["position"], entry)).alias("found"))
+    )
+    listed = asked.join(join_side(found, copies=MAX_SUGGESTIONS), "search_text", "left")
+    return listed.select("message_id", F.nvl("found", F.lit("No recipe matches.")).alias("report"))
+
+
 def recipe_listing(spark: SparkSession, source: Source) -> DataFrame:
     """For each text that list commands asked for, all matching recipes in alphabetical order.
 
@@ -60,6 +71,15 @@ def recipe_listing(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _first_matches(catalog: Catalog, requests: DataFrame, count: int) -> DataFrame:
+    texts = requests.select("search_text").distinct()
+    matches = substring_join(texts, "search_text", _searchable(catalog), "folded", "recipe_id")
+    # Spark ranks within each task before the shuffle, so no task receives all of a text's matches.
+    position = F.row_number().over(Window.partitionBy("search_text").orderBy("folded", "recipe_id"))
+    ranked = matches.select("search_text", position.alias("position"), "recipe_id", "name")
+    return ranked.where(F.col("position") <= count)
+
+
 def _search_text(typed: Column) -> Column:
     return F.lower(F.coalesce(typed, F.lit("")))
 
