@@ -8,7 +8,6 @@ import json
 import re
 
 import pyarrow as pa
-from pyspark.errors import PySparkValueError
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,6 +50,13 @@ def large_values(text: Column, split_array: bool) -> Column:
     return F.transform(parts, lambda part: F.coalesce(part.built, F.try_parse_json(part.text)))
 
 
+class _WideVariantBuilder(VariantBuilder):
+    """Also writes the format's four-byte offsets, which values beyond 16 MiB need."""
+
+    def _get_integer_size(self, value: int) -> int:
+        return max((value.bit_length() + 7) // 8, 1)
+
+
 def _refuse(constant: str) -> None:
     raise ValueError(f"{constant} is not JSON")
 
@@ -79,7 +85,7 @@ def _part(value: str, parser_chars: int, variant_bytes: int) -> dict:
     if len(value) <= parser_chars:
         return {"text": value}
     try:
-        data, metadata = VariantBuilder(variant_bytes).build(value)
-    except PySparkValueError:
+        data, metadata = _WideVariantBuilder(variant_bytes).build(value)
+    except ValueError:
         return {}
     return {"built": {"value": data, "metadata": metadata}}

@@ -31,7 +31,7 @@ def sliced(df: DataFrame, keys: Sequence[str], width: int = DAY) -> DataFrame:
     """Add ``SLICE``, a number that never falls as a key's ``POSITION`` rises.
 
     Slices are ``width`` wide. In a large input the rows are counted first, and a slice that is
-    too full for one task is divided into as many parts as it needs.
+    too full for one task is divided into parts that are half full, since rows are not even.
     """
     spark, position = df.sparkSession, F.col(POSITION)
     coarse = df.withColumn(SLICE, position - F.pmod(position, F.lit(width)))
@@ -45,7 +45,7 @@ def sliced(df: DataFrame, keys: Sequence[str], width: int = DAY) -> DataFrame:
         .where(F.col("_rows") > budget)
         .orderBy(F.desc("_rows"))
         .limit(MOST_CROWDED)
-        .select(F.struct(*cell), F.ceil(F.col("_extent") / F.col("_rows") * budget))
+        .select(F.struct(*cell), F.ceil(F.col("_extent") / F.col("_rows") * budget / 2))
         .toDF("_crowded", "_step")
     )
     finer = position - F.pmod(position - F.col(SLICE), F.col("_step"))

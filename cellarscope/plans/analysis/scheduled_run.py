@@ -151,6 +151,7 @@ def _judge(catalog: Catalog, as_of: datetime) -> DataFrame:
         .withColumns(
             {
                 "checked_at": F.col("cutoff"),
+                "custom_id": advice.confirm_button(),
                 "ai_reasoning": F.col("reasoning"),
                 "abv_percent": abv_percent("og", "latest_gravity"),
                 "gravity_sg": F.round("gravity_sg", 3),

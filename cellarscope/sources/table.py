@@ -175,7 +175,7 @@ class Table:
         live = []
         for write in filter(self._is_complete, reversed(self._attempts())):
             live.append(write)
-            if write.kind == FULL:
+            if write.kind in (FULL, ALL_APPENDS, ALL_UPSERTS):
                 break
         return live[::-1]
 

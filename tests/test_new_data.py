@@ -70,8 +70,10 @@ def at_once_and_in_parts(request, spark, tmp_path_factory):
 def test_a_rerun_after_new_data_ends_like_a_fresh_run(at_once_and_in_parts, name):
     fresh, resumed = at_once_and_in_parts[name].result()
     assert fresh.keys() == resumed.keys()
+    # Which id a row got, and whether the last run inserted or updated it, does depend on the parts.
+    history = {"log_id": None, "change": None}
     for table in fresh:
-        assert_same_rows(*([row | {"log_id": 0} for row in run[table]] for run in (resumed, fresh)))
+        assert_same_rows(*([row | history for row in run[table]] for run in (resumed, fresh)))
 
 
 def test_a_recipe_with_a_huge_note_is_synced_and_read_like_any_other(spark, cellar):
