@@ -6,7 +6,7 @@ The model only names the goal. The arithmetic is done here, where it can be chec
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellarscope.functions.brewing import TEMPERATURE_PHASES
+from cellarscope.functions.brewing import TEMPERATURE_PHASES, is_stale
 from cellarscope.functions.clock import HOUR, minute_label, shifted
 from cellarscope.functions.columns import is_true
 from cellarscope.functions.text import fill, fixed, lines
@@ -15,9 +15,10 @@ from cellarscope.operators.sizing import lookup
 from cellarscope.plans.analysis.replies import SCHEDULED, verdicts
 from cellarscope.plans.batches import BATCH, PROBE
 from cellarscope.plans.features.control import MIN_STEP_C, with_order_state
-from cellarscope.plans.features.gaps import with_stable_gap
+from cellarscope.plans.features.gaps import with_fallback_gap, with_stable_gap
 from cellarscope.plans.features.state import with_sensor_state
 from cellarscope.plans.features.trends import MIN_RAMP_C_PER_HOUR, RAMP_WINDOW, ramp_per_hour
+from cellarscope.session import in_parallel
 from cellarscope.sources import outbox
 from cellarscope.sources.catalog import Catalog, Source
 from cellarscope.sources.files import materialized
@@ -88,9 +89,20 @@ def offers(catalog: Catalog, verdicts: DataFrame) -> DataFrame:
     goals = verdicts.where(wants_new_target()).select(
         "reply_id", *BATCH, "cutoff", "goal_c", "next_phase"
     )
-    targets = _recommendations(catalog, goals).select(*OFFER, "recommended_target_c").dropna()
-    arrivals = _arrivals(catalog, goals).select("reply_id", "current_c", "eta_hours", "eta_at")
-    return targets.join(arrivals, "reply_id")
+    targets, arrivals = in_parallel(
+        lambda: _recommendations(catalog, goals).select(*OFFER, "recommended_target_c"),
+        lambda: _arrivals(catalog, goals).select("reply_id", "current_c", "eta_hours", "eta_at"),
+    )
+    return materialized(targets.dropna().join(arrivals, "reply_id"))
+
+
+def with_estimate_and_offer(catalog: Catalog, judged: DataFrame) -> DataFrame:
+    """Add a stale pill's fallback gap and any offer to materialized probes with state and reply."""
+    estimable, offered = in_parallel(
+        lambda: materialized(with_fallback_gap(catalog, judged, is_stale("pill_at", "cutoff"))),
+        lambda: offers(catalog, judged),
+    )
+    return estimable.join(offered, OFFER, "left")
 
 
 def offer_text(decimals: int = 1) -> Column:

@@ -172,26 +172,21 @@ def backtest_advice(
     catalog = Catalog.of(spark, source)
     batches = replayed_batches(catalog, start_override, batch_id)
     days = materialized(_judged_days(catalog, batches, as_of, model))
-    stale = is_stale("pill_at", "cutoff")
     content = _test_message(
         lines(messages.stale_warning(), messages.estimate_line()),
         messages.packaging_line(),
         fill("[Simulated] {offer}", offer=advice.offer_text(decimals=2)),
     )
-    advised = (
-        with_fallback_gap(catalog, days, needed=stale)
-        .join(advice.offers(catalog, days), advice.OFFER, "left")
-        .select(
-            *PROBE,
-            "reply_id",
-            hours_between("pill_at", "cutoff").alias("pill_stale_hours"),
-            F.when(stale, beer_estimate()).alias("estimated_beer_temp_c"),
-            is_true("ready_to_package").alias("ready_to_package"),
-            "recommended_target_c",
-            F.when(F.isnotnull("recommended_target_c"), F.col("goal_c")).alias("goal_c"),
-            "eta_hours",
-            content.alias("content"),
-        )
+    advised = advice.with_estimate_and_offer(catalog, days).select(
+        *PROBE,
+        "reply_id",
+        hours_between("pill_at", "cutoff").alias("pill_stale_hours"),
+        F.when(is_stale("pill_at", "cutoff"), beer_estimate()).alias("estimated_beer_temp_c"),
+        is_true("ready_to_package").alias("ready_to_package"),
+        "recommended_target_c",
+        F.when(F.isnotnull("recommended_target_c"), F.col("goal_c")).alias("goal_c"),
+        "eta_hours",
+        content.alias("content"),
     )
     return _queued(catalog, "backtest_advice", advised, as_of)
 

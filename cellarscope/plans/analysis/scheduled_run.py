@@ -25,11 +25,12 @@ from cellarscope.plans.analysis.model_calls import Model, ask_model
 from cellarscope.plans.analysis.prompts import build_analysis_prompts
 from cellarscope.plans.analysis.replies import SCHEDULED
 from cellarscope.plans.batches import is_active
-from cellarscope.plans.features.gaps import best_beer_temperature, with_fallback_gap
-from cellarscope.plans.features.state import with_current_state
+from cellarscope.plans.features.gaps import best_beer_temperature, gaps_begin
+from cellarscope.plans.features.state import recent_readings, with_current_state
 from cellarscope.plans.features.trends import gravity_progress
 from cellarscope.plans.health.alerts import queue_sensor_alerts, silent_sensors
 from cellarscope.plans.ingest.telemetry import ingest
+from cellarscope.session import in_parallel
 from cellarscope.settings import DEFAULT_AS_OF
 from cellarscope.sources import outbox
 from cellarscope.sources.catalog import Catalog, Source
@@ -107,22 +108,33 @@ def _run(
             ask_model(catalog, model, prompts, SCHEDULED)
         judgements.append(_judge(catalog, as_of), run)
     judged = judgements.written(run)
+    in_parallel(
+        lambda: _log(catalog, judged, run),
+        lambda: _move_batches(catalog, judged, run),
+        lambda: _report(catalog, judged, run, as_of),
+    )
+    return judged
+
 
+def _log(catalog: Catalog, judged: DataFrame, run: str) -> None:
     log = catalog.table(PHASE_LOG)
     log.append(with_unused_ids(judged, "log_id", log.read(), ["batch_id"]), run)
 
+
+def _move_batches(catalog: Catalog, judged: DataFrame, run: str) -> None:
     verdicts = judged.where("is_news").withColumnsRenamed(
         {"checked_at": "analysis_time", "detected_phase": "phase"}
     )
     moving = lookup(catalog.batches, verdicts, "batch_id", "left_semi")
     catalog.table(BATCHES).upsert(alert_state.after_verdicts(moving, verdicts), run)
 
+
+def _report(catalog: Catalog, judged: DataFrame, run: str, as_of: datetime) -> None:
     updates = one_row_per_part(judged.select("batch_id", "checked_at", "custom_id", "parts"))
     updates = updates.withColumn("custom_id", F.when(F.col("is_last"), F.col("custom_id")))
     thread = outbox.thread_of("batch_id", F.lit(run))
     outbox.queue(catalog, "run_update", updates, thread, "checked_at")
     queue_sensor_alerts(catalog, silent_sensors(judged, as_of), as_of)
-    return judged
 
 
 def _judge(catalog: Catalog, as_of: datetime) -> DataFrame:
@@ -134,9 +146,9 @@ def _judge(catalog: Catalog, as_of: datetime) -> DataFrame:
         .join(gravity_progress(catalog, batches, as_of), "batch_id", "left")
         .join(replies_of_run(catalog, as_of), "batch_id", "left")
     )
+    needing_gaps = state.where(is_stale("pill_at", "cutoff") | advice.wants_new_target())
     return (
-        with_fallback_gap(catalog, state, needed=is_stale("pill_at", "cutoff"))
-        .join(advice.offers(catalog, state), advice.OFFER, "left")
+        advice.with_estimate_and_offer(recent_readings(catalog, needing_gaps, gaps_begin()), state)
         .withColumns(
             {
                 "detected_phase": detected,

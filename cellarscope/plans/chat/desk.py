@@ -16,6 +16,7 @@ from cellarscope.plans.chat.lifecycle import start_and_stop
 from cellarscope.plans.chat.status import status_reports
 from cellarscope.plans.chat.stop_summary import stop_reports
 from cellarscope.plans.recipes.search import recipe_reports
+from cellarscope.session import in_parallel
 from cellarscope.sources import outbox
 from cellarscope.sources.catalog import Catalog, Source
 from cellarscope.sources.files import materialized
@@ -106,25 +107,27 @@ def _served(catalog: Catalog, decided: DataFrame) -> DataFrame:
         .withColumn("batch_id", F.coalesce("batch_id", "stored_batch_id"))
         .withColumn("changed_at", F.col("received_at"))
     )
-    placed = materialized(orders.with_targets(catalog, _having(requests, orders.LOGGED)))
-    orders.log_orders(catalog, placed)
-
     asking = _having(requests, "answered", STATUS).select(
         "message_id", "batch_id", PILL_ID, CONTROLLER_ID, F.col("received_at").alias("cutoff")
     )
-    starts = slash_commands.with_battery(catalog, _having(requests, "started"))
-    details = [
-        placed.select("message_id", "device_id", "old_target_c", "new_target_c"),
-        starts.select("message_id", "battery_percent", "low_battery"),
-        status_reports(catalog, asking),
-        stop_reports(catalog, _having(requests, "stopped")),
-        recipe_reports(catalog, _having(requests, "answered", LIST_RECIPES)),
-    ]
+    details = in_parallel(
+        lambda: _placed_orders(catalog, _having(requests, orders.LOGGED)),
+        lambda: slash_commands.batteries(catalog, _having(requests, "started")),
+        lambda: status_reports(catalog, asking),
+        lambda: stop_reports(catalog, _having(requests, "stopped")),
+        lambda: recipe_reports(catalog, _having(requests, "answered", LIST_RECIPES)),
+    )
     content = F.coalesce("report", _objection(), slash_commands.answer(), orders.answer())
     detailed = requests.join(union_all(details), "message_id", "left")
     return detailed.withColumn("content", truncated(content))
 
 
+def _placed_orders(catalog: Catalog, accepted: DataFrame) -> DataFrame:
+    placed = materialized(orders.with_targets(catalog, accepted))
+    orders.log_orders(catalog, placed)
+    return placed.select("message_id", "device_id", "old_target_c", "new_target_c")
+
+
 def _objection() -> Column:
     verdict = F.col("verdict")
     unknown = fill("There is no command {name}.", name=or_dash("command"))

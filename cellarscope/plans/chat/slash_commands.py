@@ -85,8 +85,7 @@ def slash_batch_lifecycle(spark: SparkSession, source: Source) -> DataFrame:
         starts = outcomes.where(F.col("outcome") == "started")
         stops = outcomes.where(F.col("outcome") == "stopped")
         start_and_stop(catalog, starts, stops, label)
-        batteries = with_battery(catalog, starts).select("message_id", *BATTERY)
-        answers = outcomes.join(batteries, "message_id", "left")
+        answers = outcomes.join(batteries(catalog, starts), "message_id", "left")
         answers = answers.withColumn("content", truncated(answer()))
         outbox.queue(catalog, "command_answer", answers, "message_id", "received_at")
 
@@ -119,6 +118,11 @@ def with_battery(catalog: Catalog, requests: DataFrame) -> DataFrame:
     return charged.withColumn("low_battery", is_low)
 
 
+def batteries(catalog: Catalog, starts: DataFrame) -> DataFrame:
+    """The ``BATTERY`` columns of these start commands, by ``message_id``."""
+    return with_battery(catalog, starts).select("message_id", *BATTERY)
+
+
 def resolved_commands(catalog: Catalog, *names: str, **more: ColumnOrName) -> DataFrame:
     """The named slash commands, or all, with the devices, recipe and date that they name."""
     commands = inbox.deliveries(

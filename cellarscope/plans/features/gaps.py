@@ -127,6 +127,12 @@ def best_beer_temperature() -> dict[str, Column]:
     return {"source": source, "beer_temp_c": value}
 
 
+def gaps_begin() -> Column:
+    """From when a probe's stable gap, and its fallback gap if the pill is stale, need readings."""
+    fallback = F.when(is_stale("pill_at", "cutoff"), shifted("pill_at", -FALLBACK_WINDOW))
+    return F.least(shifted("cutoff", -STABLE_WINDOW - PAIR_REACH), fallback)
+
+
 def with_stable_gap(catalog: Catalog, probes: DataFrame, sparse: bool = False) -> DataFrame:
     """Add ``window_start`` and ``STABLE_COLUMNS`` to distinct probes with their order state.
 

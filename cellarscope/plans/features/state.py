@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from cellarscope.operators.asof import Events, Schedules, as_of_join, daily_as_o
 from cellarscope.operators.ordered import Following, Previous, Running, Total
 from cellarscope.operators.sizing import lookup, source_bytes
 from cellarscope.plans.batches import PROBE, daily_cutoffs, scheduled_runs
+from cellarscope.session import in_parallel
 from cellarscope.settings import DEFAULT_AS_OF, MEASURE_ABOVE_BYTES
 from cellarscope.sources.catalog import Catalog, Source
 from cellarscope.sources.files import materialized
@@ -112,6 +114,29 @@ def with_current_state(catalog: Catalog, batches: DataFrame, as_of: datetime) ->
     return state.withColumn("cutoff", instant(as_of))
 
 
+def recent_readings(catalog: Catalog, batches: DataFrame, since: Column) -> Catalog:
+    """A view with only the readings of the batches' devices from each batch's ``since`` on.
+
+    The history is scanned once, however many features are then taken from the view. A controller
+    also keeps its last reading before that time, which may be the nearest to a later one.
+    """
+    at = F.col("time_utc")
+
+    def excerpt(sensor: Sensor) -> DataFrame:
+        devices = batches.groupBy(F.col(sensor.batch_column).alias("device_id"))
+        starts = devices.agg(F.min(since).alias("since"))
+        readings = lookup(catalog.read(sensor.readings), starts, "device_id", "inner")
+        values = STATE[sensor].values()
+        if sensor is PILL:
+            return materialized(readings.where(at >= F.col("since")).select("device_id", *values))
+        instants = readings.groupBy("device_id", F.greatest(at, shifted("since", -1)))
+        kept = instants.agg(*named({name: F.max_by(name, at) for name in values}))
+        return materialized(kept.select("device_id", *values))
+
+    excerpts = in_parallel(*(partial(excerpt, sensor) for sensor in SENSORS))
+    return catalog.with_excerpts({s.readings: rows for s, rows in zip(SENSORS, excerpts)})
+
+
 def pill_curve_ends(
     catalog: Catalog, batches: DataFrame, as_of: datetime, values: Sequence[str]
 ) -> DataFrame:

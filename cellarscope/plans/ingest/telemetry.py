@@ -8,6 +8,7 @@ changes. The ingests note each response that they have dealt with and never pars
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from cellarscope.functions.json_values import conform
 from cellarscope.operators.intervals import near_windows, time_range
 from cellarscope.operators.keyed import first_per_key, last_per_key, with_unused_ids
 from cellarscope.operators.sizing import lookup, spread
+from cellarscope.session import in_parallel
 from cellarscope.sources import payloads
 from cellarscope.sources.catalog import Catalog, Source
 from cellarscope.sources.files import materialized
@@ -93,8 +95,9 @@ def ingest(
         unread = materialized(handled.unseen(responses.select("response_id")))
         responses = lookup(responses, unread, "response_id", "left_semi")
     items = materialized(telemetry_items(responses, catalog.batches, sensors))
-    payloads.set_aside(catalog, items)
-    added = store_readings(catalog, items, sensors)
+    added, _ = in_parallel(
+        lambda: store_readings(catalog, items, sensors), lambda: payloads.set_aside(catalog, items)
+    )
     has_device = F.isnotnull("device_id")
     handled.append(items.where(has_device & F.col("position").isin(payloads.WHOLE_BODY, 0)))
     return added
@@ -108,8 +111,8 @@ def store_readings(
     Of several items for one device and instant the first to arrive counts, and a stored reading
     beats them all. Running again therefore adds nothing.
     """
-    added = {}
-    for sensor in sensors:
+
+    def store(sensor: Sensor) -> DataFrame:
         table = catalog.table(sensor.readings)
         offers = payloads.accepted(items).where(F.col("sensor") == sensor.name)
         unknown = first_per_key(offers, READING, payloads.ARRIVAL).join(
@@ -117,8 +120,9 @@ def store_readings(
         )
         if sensor is PILL:
             unknown = lookup(unknown, _controller_names(catalog), "batch_id")
-        added[sensor] = table.append(with_unused_ids(unknown, "id", table.read(), READING))
-    return added
+        return table.append(with_unused_ids(unknown, "id", table.read(), READING))
+
+    return dict(zip(sensors, in_parallel(*(partial(store, sensor) for sensor in sensors))))
 
 
 def telemetry_items(

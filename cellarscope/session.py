@@ -1,7 +1,9 @@
 """Spark session set-up."""
 
 import sys
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
@@ -54,6 +56,16 @@ def build_session(
     return prepare(builder.config(map={**START_OPTIONS, **(options or {})}).getOrCreate())
 
 
+def in_parallel(*steps: Callable[[], object]) -> list:
+    """Run steps that do not depend on each other, and return their results in order.
+
+    A short Spark job leaves most cores idle. If a step fails, the others still run to their end.
+    """
+    with ThreadPoolExecutor(max(len(steps), 1)) as pool:
+        running = [pool.submit(copy_context().run, step) for step in steps]
+    return [step.result() for step in running]
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's task functions along with the tasks, so executors need no installation."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

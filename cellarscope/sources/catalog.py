@@ -1,6 +1,8 @@
 """The tables that a job sees: read-only input files under what earlier jobs have written."""
 
 import re
+from collections.abc import Mapping
+from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,6 +43,7 @@ class Catalog:
         self.data_dir = str(data_dir).rstrip("/")
         self._warehouse = str(warehouse).rstrip("/") if warehouse else None
         self._inputs: dict[TableSpec, DataFrame] = {}
+        self._excerpts: Mapping[TableSpec, DataFrame] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, source: "Source") -> "Catalog":
@@ -69,10 +72,18 @@ class Catalog:
 
     def read(self, spec: TableSpec) -> DataFrame:
         """A table's current rows."""
+        if spec in self._excerpts:
+            return self._excerpts[spec]
         if self._warehouse is None and spec in schemas.INPUT_TABLES:
             return self._input(spec)
         return self.table(spec).read()
 
+    def with_excerpts(self, excerpts: Mapping[TableSpec, DataFrame]) -> "Catalog":
+        """A view in which these rows are read in place of their whole tables."""
+        view = copy(self)
+        view._excerpts = excerpts
+        return view
+
     def table(self, spec: TableSpec) -> Table:
         """A table of the warehouse, for writing."""
         seed = self._input(spec) if spec in schemas.INPUT_TABLES else None
