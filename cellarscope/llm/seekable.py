@@ -10,6 +10,7 @@ Both are skippable frames, so ``zstd -d`` turns a file into the bare stream of i
 import os
 import struct
 from collections.abc import Sequence
+from itertools import pairwise
 from typing import BinaryIO
 
 import numpy as np
@@ -65,24 +66,36 @@ class TokenFile:
         self._entries = np.frombuffer(self._read(table_end - table_size, table_size), ENTRY)
         self._offsets = offsets_of(self._entries["compressed"]).tolist()
 
-        directory = self._frame(frames - 1)[struct.calcsize(SKIPPABLE_HEADER) :]
+        directory = self._frames(frames - 1, frames - 1)[0][struct.calcsize(SKIPPABLE_HEADER) :]
         self._id_width, unnamed = struct.unpack_from(DIRECTORY_HEADER, directory)
         known = np.frombuffer(directory[struct.calcsize(DIRECTORY_HEADER) :], "<i8")
         self.doc_ids = pa.concat_arrays([pa.nulls(unnamed, pa.int64()), pa.array(known)])
         self.token_offsets = offsets_of(self._entries["size"][:-1] // self._id_width)
 
-    def token_ids(self, index: int) -> np.ndarray:
-        """Read, decompress and verify the frame of the file's ``index``-th document."""
+    def token_ids(self, places: np.ndarray) -> np.ndarray:
+        """The ids of the documents at these ascending places, each frame verified.
+
+        Neighbouring frames are fetched with one read, which matters on an object store.
+        """
+        contents = []
+        for run in np.split(places, np.flatnonzero(np.diff(places) != 1) + 1):
+            contents += map(self._verified, run, self._frames(run[0], run[-1]))
+        return np.frombuffer(b"".join(contents), f"<u{self._id_width}")
+
+    def _verified(self, place: int, frame: bytes) -> bytes:
         try:
-            content = self._decompressor.decompress(self._frame(index))
+            content = self._decompressor.decompress(frame)
         except zstandard.ZstdError as error:
-            raise DamagedFile(f"frame {index} cannot be decompressed") from error
-        if checksum(content) != self._entries["checksum"][index]:
-            raise DamagedFile(f"frame {index} does not match its checksum")
-        return np.frombuffer(content, f"<u{self._id_width}")
-
-    def _frame(self, index: int) -> bytes:
-        return self._read(self._offsets[index], self._offsets[index + 1] - self._offsets[index])
+            raise DamagedFile(f"frame {place} cannot be decompressed") from error
+        if checksum(content) != self._entries["checksum"][place]:
+            raise DamagedFile(f"frame {place} does not match its checksum")
+        return content
+
+    def _frames(self, first: int, last: int) -> list[bytes]:
+        start = self._offsets[first]
+        ends = [offset - start for offset in self._offsets[first : last + 2]]
+        data = self._read(start, ends[-1])
+        return [data[begin:end] for begin, end in pairwise(ends)]
 
     def _read(self, start: int, size: int) -> bytes:
         if start < 0:

@@ -5,7 +5,7 @@ them in order. Executors reach the folder through PyArrow: a shared mount, HDFS
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby
 from operator import itemgetter
 
@@ -27,16 +27,20 @@ MANIFEST = "manifest.parquet"
 _FILE_SCHEMA = "number int, name string, first_id long, last_id long, n_docs long, n_tokens long"
 _DOCUMENT_SCHEMA = "doc_id long, start long, token_ids array<int>"
 _BEFORE_ALL_IDS = -(2**63)
-_TOKENS_PER_BATCH = 2**21
+_LEAST_DOCS_PER_FILE = 1000
+_SAMPLED_PER_FILE = 50
+_TOKENS_PER_BATCH = 2**19
 _WRITE_BUFFER_BYTES = 2**20
 
+_PartitionFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def write_token_files(
     docs: DataFrame,
     folder: str,
     end_id: int | None = None,
     id_width: int = 4,
-    docs_per_file: int = 20_000,
+    docs_per_file: int = 250_000,
     level: int = 3,
 ) -> DataFrame:
     """Write each row's ``token_ids``, then ``end_id``, in ascending order of ``doc_id``.
@@ -105,12 +109,17 @@ def _ordered_id() -> Column:
 
 
 def _file_bounds(rows: DataFrame, docs_per_file: int) -> list[int]:
-    """The ids at which a new file begins. Only the id column is read, so nothing is encoded."""
-    files = -(-rows.count() // docs_per_file)
+    """The ids at which a new file begins, from a sample of the id column; nothing is encoded.
+
+    A small corpus gets smaller files, so that all cores have some to write and read.
+    """
+    count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    files = max(-(-count // docs_per_file), min(2 * cores, count // _LEAST_DOCS_PER_FILE))
     if files < 2:
         return []
-    shares = [n / files for n in range(1, files)]
-    return rows.select(F.percentile_approx(_ordered_id(), shares, 10 * files)).first()[0]
+    sample = rows.select(_ordered_id()).sample(min(_SAMPLED_PER_FILE * files / count, 1.0), seed=0)
+    ids = np.sort(sample.toArrow()[0].to_numpy())
+    return ids[np.arange(1, files) * len(ids) // files].tolist()
 
 
 def _files_of(lasts: list[int], firsts: list[int]) -> Column:
@@ -159,7 +168,7 @@ def _compressed(end_id: int | None, id_width: int, level: int) -> Column:
     return compress("token_ids")
 
 
-def _file_writer(uri: str, id_width: int):
+def _file_writer(uri: str, id_width: int) -> _PartitionFunction:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = FileSystem.from_uri(uri)
         rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
@@ -183,7 +192,7 @@ def _file_writer(uri: str, id_width: int):
     return write
 
 
-def _file_reader(uri: str):
+def _file_reader(uri: str) -> _PartitionFunction:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = FileSystem.from_uri(uri)
         for request in (row for batch in batches for row in batch.to_pylist()):
@@ -199,7 +208,7 @@ def _documents(file: TokenFile, start: int, wanted: list[int] | None) -> Iterato
         chosen = np.flatnonzero(pc.is_in(file.doc_ids, pa.array(wanted, pa.int64())))
     lengths = np.diff(file.token_offsets)[chosen]
     for part in slices(lengths, _TOKENS_PER_BATCH):
-        ids = np.concatenate([file.token_ids(index) for index in chosen[part].tolist()])
+        ids = file.token_ids(chosen[part])
         yield pa.record_batch(
             {
                 "doc_id": file.doc_ids.take(chosen[part]),
