@@ -43,7 +43,8 @@ def count_tokens(docs: DataFrame, tokenizer: LibraryTokenizer, cache_dir: str) -
             folder, mode="append"
         )
 
-    counts = _stored_counts(spark, folder).distinct()
+    # With a shuffle of its own on this side too, Spark can split the digest of a frequent text.
+    counts = _stored_counts(spark, folder).distinct().hint("rebalance")
     return unpacked(keyed.join(counts, "digest", "left"), n_tokens="n_tokens")
 
 
