@@ -8,6 +8,7 @@ surrounds a point where the blocks surge, and reaches to where they dive to noth
 import html
 import re
 from collections import Counter
+from collections.abc import Set
 from dataclasses import dataclass, replace
 from itertools import groupby
 
@@ -18,9 +19,10 @@ from cellarscope.llm.columns import map_texts
 
 # Elements that divide the page, and those that only start a new line of running text.
 _LAYOUT = frozenset("article aside body div footer form header main nav section".split())
-_LINE_BREAKS = frozenset(
-    "address blockquote br caption center dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 "
-    "hr li ol p pre summary table td th tr ul".split()
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_LINE_BREAKS = _HEADINGS | frozenset(
+    "address blockquote br caption center dd details dl dt figcaption figure hr li ol p pre "
+    "summary table td th tr ul".split()
 )
 # Elements without content, and those that end where the next of their kind begins.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -28,8 +30,8 @@ _SELF_ENDING = frozenset("a dd dt li option td th tr".split())
 
 # Elements, and words in a class, id or role, that mark something other than the article.
 _FURNITURE_TAGS = frozenset(
-    "aside audio button canvas dialog footer form iframe menu nav noscript object select svg "
-    "template video".split()
+    "aside audio button canvas dialog footer iframe menu nav noscript object select svg template "
+    "video".split()
 )
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments "
@@ -51,8 +53,10 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 # A decimal reference far beyond Unicode, whose digits Python may refuse to convert.
 _ENDLESS_NUMBER = re.compile(r"&#[0-9]{100,};?")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-# A name such as "has-sidebar" describes the article's wrapper, so it yields no words.
-_NAME_WORD = re.compile(r"\b(?:has|no|with|without)[-_]\S*|([a-z]+)")
+# Names such as "has-sidebar", "tag-social" and "post-header" describe the article and give no word.
+_NAME_WORD = re.compile(
+    r"\b(?:has|no|with|without|tag|category)[-_]\S*|(?:article|entry|post)[-_]+header|([a-z]+)"
+)
 
 
 @dataclass(frozen=True)
@@ -88,7 +92,10 @@ def main_text(source: str, blocks: LineBlocks = LineBlocks()) -> str:
 
     Character references are decoded, and white space inside a line becomes one space.
     """
-    lines = _PageLines(source, blocks.window).lines
+    page = _PageLines(source, blocks.window)
+    if page.wrappers:
+        page = _PageLines(source, blocks.window, spared=page.wrappers)
+    lines = page.lines
     innermost = max((line.depth for line in lines), default=0)
     lengths = [
         line.length * (1 if line.depth == innermost else blocks.outside_weight) for line in lines
@@ -118,6 +125,7 @@ class _Line:
 @dataclass(frozen=True)
 class _Element:
     tag: str = ""
+    position: int = -1
     is_furniture: bool = False
     is_link: bool = False
     depth: int = 0
@@ -127,11 +135,17 @@ _IN_MAIN, _IN_ARTICLE = 1, 2
 
 
 class _PageLines:
-    """Strips the markup and the page's furniture, and leaves blank lines at layout edges."""
+    """Strips the markup and the page's furniture, and leaves blank lines at layout edges.
+
+    Some pages wrap everything in a form or a misleading class. So if every headline and article
+    lies in furniture, ``wrappers`` has the positions of the elements around the first, and a second
+    reading can have them ``spared``.
+    """
 
-    def __init__(self, source: str, window: int):
+    def __init__(self, source: str, window: int, spared: Set[int] = frozenset()):
         self.lines: list[_Line] = []
-        self._window = window
+        self.wrappers: set[int] | None = None
+        self._window, self._spared = window, spared
         self._open, self._open_tags = [_Element()], Counter()
         self._parts: list[str] = []
         self._link_chars = self._layout_edges = 0
@@ -143,7 +157,7 @@ class _PageLines:
             if markup["end"]:
                 self._close(markup["tag"].lower())
             elif markup["tag"]:
-                self._start(markup["tag"].lower(), markup["attributes"].lower())
+                self._start(markup["tag"].lower(), markup["attributes"].lower(), position)
         self._add_text(source[position:])
         self._end_line()
 
@@ -152,12 +166,16 @@ class _PageLines:
             self._parts.append(text := html.unescape(_ENDLESS_NUMBER.sub("\ufffd", text)))
             self._link_chars += self._open[-1].is_link * len(text.strip())
 
-    def _start(self, tag: str, attributes: str) -> None:
+    def _start(self, tag: str, attributes: str, position: int) -> None:
         if tag != "br" and (tag in _LAYOUT or tag in _LINE_BREAKS) and self._open_tags["p"]:
             self._close("p")
         if tag in _SELF_ENDING and self._open[-1].tag == tag:
             self._close(tag)
-        element = _child(self._open[-1], tag, attributes)
+        element = _child(self._open[-1], tag, attributes, position, position in self._spared)
+        if tag in ("h1", "article") and not element.is_furniture:
+            self.wrappers = set()
+        elif tag in ("h1", "article") and self.wrappers is None:
+            self.wrappers = {outer.position for outer in self._open}
         self._edge(element)
         if tag not in _VOID and not (attributes.endswith("/") and tag != "a"):
             self._open.append(element)
@@ -198,21 +216,29 @@ class _PageLines:
         self._parts, self._link_chars = [], 0
 
 
-def _child(parent: _Element, tag: str, attributes: str) -> _Element:
+def _child(parent: _Element, tag: str, attributes: str, position: int, spared: bool) -> _Element:
     values = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     if tag == "main" or values.get("role") == "main":
-        return _Element(tag, depth=max(parent.depth, _IN_MAIN))
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    words = set() if tag in ("html", "body") else set(_NAME_WORD.findall(names))
-    is_furniture = (
+        return _Element(tag, position, depth=max(parent.depth, _IN_MAIN))
+    # The id of a heading usually repeats its text, and says nothing about its role.
+    naming = ("class", "role") if tag in _HEADINGS else ("class", "id", "role")
+    names = "" if tag in ("html", "body") else " ".join(values.get(name, "") for name in naming)
+    words = set(_NAME_WORD.findall(names))
+    # An article's own header holds its title; an article inside it is a reader's comment.
+    is_surely_furniture = (
         parent.is_furniture
         or tag in _FURNITURE_TAGS
-        or not words.isdisjoint(_FURNITURE_WORDS)
         or "hidden" in values
         or bool(_INVISIBLE.search(values.get("style", "")))
-        # An article's own header holds its title; an article inside it is a reader's comment.
-        or ((tag == "header" or "header" in words) and not parent.depth)
+        or (tag == "header" and not parent.depth)
         or (tag == "article" and parent.depth == _IN_ARTICLE)
     )
-    is_link = parent.is_link or (tag == "a" and "href" in values)
-    return _Element(tag, is_furniture, is_link, _IN_ARTICLE if tag == "article" else parent.depth)
+    is_page_header = "header" in words and not parent.depth
+    seems_furniture = tag == "form" or is_page_header or not words.isdisjoint(_FURNITURE_WORDS)
+    return _Element(
+        tag,
+        position,
+        is_furniture=is_surely_furniture or (seems_furniture and not spared),
+        is_link=parent.is_link or (tag == "a" and "href" in values),
+        depth=_IN_ARTICLE if tag == "article" else parent.depth,
+    )

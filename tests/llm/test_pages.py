@@ -112,6 +112,13 @@ def test_every_surge_is_kept_and_a_tiny_article_beats_a_long_advert():
     assert main_text(f"<form><nav>Menu</nav><main><p>{ASIDE}</main></form>") == ASIDE
 
 
+def test_a_wrapper_that_only_looks_like_furniture_is_spared():
+    title = '<div class="post-header"><h1 id="related-work">Title</h1></div>'
+    article = f'<article class="tag-social">{title}<p>{FIRST}</article>'
+    page = f'<form><div class="content-sidebar">{article}<div class="sidebar">{SECOND}</div></form>'
+    assert main_text(page) == f"Title\n{FIRST}"
+
+
 @given(st.lists(st.sampled_from([*"<>/=\"' a&#;9!-", "<p>", "</div>", "<article", "<script>"])))
 def test_any_broken_markup_gives_clean_lines(parts):
     text = main_text("".join(parts))
