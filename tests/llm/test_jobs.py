@@ -10,6 +10,7 @@ import tokenizers
 
 import corpus_pipeline
 from cellarscope.llm import bpe, jobs
+from cellarscope.llm.__main__ import main
 from cellarscope.sources.files import materialized
 from tests.comparing import keyed
 from tests.llm.corpus import prose, table
@@ -78,6 +79,14 @@ def test_the_mixture_comes_close_to_its_domain_weights(spark, sample_dir):
     assert shares == pytest.approx({path: jobs.MIXTURE.weights[path] for path in shares}, abs=0.05)
 
 
+def test_the_command_line_runs_a_job_and_writes_its_result(spark, sample_dir, tmp_path):
+    labelled, output = str(tmp_path / "labelled"), str(tmp_path / "verdicts")
+    table(spark, [("http://a.com/", True)], "url string, blocked boolean").write.parquet(labelled)
+    main(["url_verdicts", "--data", sample_dir, "--labelled-urls", labelled, "--output", output])
+    verdicts = dict(spark.read.parquet(output).select("rule", "verdict").distinct().collect())
+    assert verdicts == {None: "block"} | {rule.name: rule.verdict for rule in jobs.URL_RULES}
+
+
 def write_corpus(spark, folder, rows: list[tuple], labels: list[tuple]) -> str:
     table(spark, rows, DOCUMENTS).write.parquet(f"{folder}/documents.parquet")
     table(spark, labels, LABELS).write.parquet(f"{folder}/labels.parquet")
