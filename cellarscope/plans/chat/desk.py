@@ -110,15 +110,16 @@ def _served(catalog: Catalog, decided: DataFrame) -> DataFrame:
     asking = _having(requests, "answered", STATUS).select(
         "message_id", "batch_id", PILL_ID, CONTROLLER_ID, F.col("received_at").alias("cutoff")
     )
+    # The orders come first, because a stopped batch's summary counts them.
+    placed = _placed_orders(catalog, _having(requests, orders.LOGGED))
     details = in_parallel(
-        lambda: _placed_orders(catalog, _having(requests, orders.LOGGED)),
         lambda: slash_commands.batteries(catalog, _having(requests, "started")),
         lambda: status_reports(catalog, asking),
         lambda: stop_reports(catalog, _having(requests, "stopped")),
         lambda: recipe_reports(catalog, _having(requests, "answered", LIST_RECIPES)),
     )
     content = F.coalesce("report", _objection(), slash_commands.answer(), orders.answer())
-    detailed = requests.join(union_all(details), "message_id", "left")
+    detailed = requests.join(union_all([placed, *details]), "message_id", "left")
     return detailed.withColumn("content", truncated(content))
 
 

@@ -3,15 +3,17 @@
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from cellarscope import Catalog
 from cellarscope.jobs import JOBS
 from cellarscope.plans.analysis.alert_state import batch_state_catchup
 from cellarscope.sources.files import Folder
 from cellarscope.streaming import runner
-from cellarscope.streaming.alerts import stream_phase_alerts, stream_silence_watchdog
+from cellarscope.streaming.alerts import SILENCES, stream_phase_alerts, stream_silence_watchdog
 from cellarscope.streaming.curves import stream_decimation
 from tests.awkward import awkward_rows
 from tests.comparing import assert_same_rows, defined_rows, rows_of
-from tests.tables import ago, batch, pill, reply
+from tests.conftest import side_by_side
+from tests.tables import ago, batch, pill, reply, write_tables
 
 READINGS = ("pill_readings", "temp_controller_readings")
 STREAMED_TABLES = {
@@ -27,37 +29,54 @@ STREAMED_TABLES = {
 FILES = 3
 
 
-@pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_shuffled_rows_with_stops_in_between(spark, cellar, monkeypatch, name):
-    job, rows, pace = JOBS[name], awkward_rows(seed=2), runner.Pace(files_per_step=1)
-    monkeypatch.setattr(runner, "COMPACT_AFTER_WRITES", 2)
+@pytest.fixture(scope="module")
+def streamed_in_parts(request, spark, tmp_path_factory):
+    """Per stream, its result and its definition's, after the first file and after the last."""
+    folder, touch = tmp_path_factory.mktemp("streams"), Folder.touch
+    unreliable, interrupted = set(), set()
 
-    def share(number: int) -> dict:
-        return {table: rows[table][number::FILES] for table in STREAMED_TABLES[name]}
+    def stop_after_each_tables_next_change(table: Folder, marker: str) -> None:
+        touch(table, marker)
+        is_due = table.path.rpartition("/")[0] in unreliable and "full" not in marker
+        if is_due and table.path not in interrupted:
+            interrupted.add(table.path)
+            raise OSError("stopped by the test")
 
-    catalog = cellar(batches=rows["batches"], **share(0))
-    assert_same_rows(rows_of(job(spark, catalog, pace=pace)), defined_rows(name, catalog.data_dir))
-    for number in range(1, FILES):
-        cellar(**share(number))
+    def run(name: str) -> list[tuple]:
+        job, rows, pace = JOBS[name], awkward_rows(seed=2), runner.Pace(files_per_step=1)
+        data = folder / name
+        catalog = Catalog(spark, data, data / "warehouse")
+
+        def share(number: int) -> dict:
+            return {table: rows[table][number::FILES] for table in STREAMED_TABLES[name]}
+
+        write_tables(data, batches=rows["batches"], **share(0))
+        first = (rows_of(job(spark, catalog, pace=pace)), defined_rows(name, data))
+        for number in range(1, FILES):
+            write_tables(data, **share(number))
+
+        unreliable.add(catalog.warehouse)
+        result, stops = None, 0
+        while result is None:
+            try:
+                result = job(spark, catalog, pace=pace)
+            except StreamingQueryException as error:
+                if "stopped by the test" not in str(error):
+                    raise
+                stops += 1
+        assert stops
+        return [first, (rows_of(result), defined_rows(name, data))]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(runner, "COMPACT_AFTER_WRITES", 2)
+        patch.setattr(Folder, "touch", stop_after_each_tables_next_change)
+        return side_by_side(request, run)
 
-    interrupted, touch = set(), Folder.touch
 
-    def stop_after_each_tables_next_change(folder: Folder, marker: str) -> None:
-        touch(folder, marker)
-        if folder.path not in interrupted and "full" not in marker:
-            interrupted.add(folder.path)
-            raise OSError("stopped by the test")
-
-    monkeypatch.setattr(Folder, "touch", stop_after_each_tables_next_change)
-    result = None
-    while result is None:
-        try:
-            result = job(spark, catalog, pace=pace)
-        except StreamingQueryException as error:
-            if "stopped by the test" not in str(error):
-                raise
-    assert interrupted
-    assert_same_rows(rows_of(result), defined_rows(name, catalog.data_dir))
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_shuffled_rows_with_stops_in_between(streamed_in_parts, name):
+    for found, expected in streamed_in_parts[name].result():
+        assert_same_rows(found, expected)
 
 
 def test_thinning_resumes_after_short_pauses_long_silences_and_late_rows(spark, cellar):
@@ -102,3 +121,19 @@ def test_only_a_stream_that_keeps_running_sees_time_pass(monkeypatch):
     clocks = [pace.clock(ago(7)) for pace in (runner.CATCH_UP, runner.Pace(every="1 minute"))]
     seconds += 3600
     assert [now() for now in clocks] == [ago(7), ago(6)]
+
+
+def test_a_running_watchdog_raises_an_alert_although_nothing_arrives(spark, cellar, monkeypatch):
+    catalog, slept, raised = cellar(pill_readings=[pill(ago(5))]), [], []
+
+    def sleep(seconds: float) -> None:
+        raised.append(catalog.read(SILENCES).count())
+        if len(raised) == 2:
+            raise InterruptedError
+        slept.append(seconds)
+
+    monkeypatch.setattr(runner, "sleep", sleep)
+    monkeypatch.setattr(runner, "monotonic", lambda: sum(slept))
+    with pytest.raises(InterruptedError):
+        stream_silence_watchdog(spark, catalog, pace=runner.Pace(every="90 minutes"))
+    assert (slept, raised) == ([5400], [0, 1])
