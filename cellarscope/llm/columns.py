@@ -26,6 +26,12 @@ def bound_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_OPTION, str(BATCH_BYTES))
 
 
+def release_memory() -> None:
+    """Hand freed memory back, since a Python worker outlives its task and would keep its peak."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def map_texts(
     docs: DataFrame,
     start: Callable[[], BlockFunction],
@@ -45,6 +51,9 @@ def map_texts(
         compute = start()
         for texts in batches:
             yield from map(compute, text_blocks(texts, block_bytes))
+            release_memory()
+        del compute
+        release_memory()
 
     return per_text(F.col(text).cast("string"))
 
