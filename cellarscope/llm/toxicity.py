@@ -10,16 +10,17 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellarscope.llm.arrays import items_of, lists, text_blocks
+from cellarscope.llm.arrays import bytes_of, items_of, lists, text_blocks
 from cellarscope.llm.columns import (
     BLOCK_BYTES,
     BlockFunction,
     bound_batches,
     map_texts,
     packed,
+    release_memory,
     unpacked,
 )
 from cellarscope.llm.linear import LinearModel, SparseRows, fit_logistic
@@ -35,6 +36,10 @@ SMOOTHING = 0.5
 # The G statistic that an n-gram unrelated to the label reaches once in ten thousand times.
 MIN_EVIDENCE = 15.1
 
+# Counts are shuffled as this many dense slabs of hashes, which is far less than a row for each.
+_SLABS = 64
+_SLAB_WIDTH = 2**HASH_BITS // _SLABS
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -61,7 +66,7 @@ def train_toxicity_model(
     """
     sample = labelled_sample(docs, labels, label, max_rows)
     toxic, total = sample.select(F.count_if(F.col("label") == 1), F.count("*")).first()
-    telling = _telling_ngrams(_class_counts(sample), toxic, total - toxic).toArrow()
+    telling = _telling_ngrams(sample, np.array([[total - toxic], [toxic]])).toArrow()
     telling = telling.sort_by([("evidence", "descending"), ("ngram", "ascending")])
     telling = telling.filter(np.cumsum(telling["texts"].to_numpy()) <= max_entries)
     ngrams, ratios = telling["ngram"].to_numpy(), telling["ratio"].to_numpy()
@@ -101,8 +106,8 @@ def _ngrams(texts: pa.Array) -> SparseRows:
     return ngram_counts([((characters, offsets), n) for n in CHARACTER_NGRAMS], HASH_BITS)
 
 
-def _class_counts(sample: DataFrame) -> DataFrame:
-    """Per hash, the toxic and the clean texts with that n-gram: ``2**HASH_BITS`` rows at most."""
+def _telling_ngrams(sample: DataFrame, class_sizes: np.ndarray) -> DataFrame:
+    """The n-grams with enough evidence: ``2**HASH_BITS`` rows at most. Class 0 is clean."""
 
     def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, 2**HASH_BITS), np.int32)
@@ -111,33 +116,34 @@ def _class_counts(sample: DataFrame) -> DataFrame:
                 texts = batch["text"].filter(pc.equal(batch["label"], label))
                 for block in text_blocks(texts, BLOCK_BYTES):
                     np.add.at(of_class, _ngrams(block).columns, np.int32(1))
-        seen = np.flatnonzero(counts.any(axis=0)).astype(np.int32)
-        found = pa.table({"ngram": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
-        yield from found.to_batches(max_chunksize=2**18)
+        release_memory()
+        for number, slab in enumerate(np.hsplit(counts, _SLABS)):
+            yield pa.record_batch({"slab": [number], "counts": [slab.tobytes()]})
+
+    def judge_slab(parts: pa.Table) -> pa.Table:
+        stacked = bytes_of(parts["counts"].combine_chunks())[0].view(np.int32)
+        counts = stacked.reshape(-1, 2, _SLAB_WIDTH).sum(axis=0)
+        evidence = 2 * (_entropy(class_sizes) - _entropy(counts) - _entropy(class_sizes - counts))
+        in_clean, in_toxic = np.log((counts + SMOOTHING) / (class_sizes + 2 * SMOOTHING))
+        ngrams = {
+            "ngram": parts["slab"][0].as_py() * _SLAB_WIDTH + np.arange(_SLAB_WIDTH),
+            "texts": counts.sum(axis=0),
+            "ratio": in_toxic - in_clean,
+            "evidence": evidence,
+        }
+        return pa.table(ngrams).filter(evidence >= MIN_EVIDENCE)
 
     bound_batches(sample.sparkSession)
-    partial = sample.mapInArrow(count_partition, "ngram int, clean int, toxic int")
-    return partial.groupBy("ngram").agg(*(F.sum(name).alias(name) for name in ("toxic", "clean")))
-
-
-def _telling_ngrams(counts: DataFrame, all_toxic: int, all_clean: int) -> DataFrame:
-    def entropy(first: Column, second: Column) -> Column:
-        """Of a set with that many texts of each class, times its size."""
-        sizes = (first + second, first, second)
-        both, one, other = (n * F.log(F.greatest(n, F.lit(1))) for n in sizes)
-        return both - one - other
-
-    def log_share(texts: Column, of: int) -> Column:
-        return F.log((texts + SMOOTHING) / (of + 2 * SMOOTHING))
-
-    toxic, clean = F.col("toxic"), F.col("clean")
-    after_split = entropy(toxic, clean) + entropy(all_toxic - toxic, all_clean - clean)
-    return counts.select(
-        "ngram",
-        (toxic + clean).alias("texts"),
-        (log_share(toxic, all_toxic) - log_share(clean, all_clean)).alias("ratio"),
-        (2 * (entropy(F.lit(all_toxic), F.lit(all_clean)) - after_split)).alias("evidence"),
-    ).where(F.col("evidence") >= MIN_EVIDENCE)
+    return (
+        sample.mapInArrow(count_partition, "slab long, counts binary")
+        .groupBy("slab")
+        .applyInArrow(judge_slab, "ngram long, texts long, ratio double, evidence double")
+    )
+
+
+def _entropy(counts: np.ndarray) -> np.ndarray:
+    """Per column, the entropy of a set with that many texts of each class, times its size."""
+    return (counts * np.log(np.maximum(counts.sum(axis=0), 1) / np.maximum(counts, 1))).sum(axis=0)
 
 
 def _feature_finder(ngrams: np.ndarray) -> BlockFunction:
