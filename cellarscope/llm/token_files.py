@@ -150,7 +150,6 @@ def _wanted_by_file(manifest: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def _compressed(end_id: int | None, id_width: int, level: int) -> Column:
-    @F.arrow_udf("frame binary, size long, checksum long")
     def compress(rows: pa.Array) -> pa.Array:
         ids, offsets = items_of(rows)
         ids = ids.fill_null(-1).to_numpy()
@@ -165,7 +164,12 @@ def _compressed(end_id: int | None, id_width: int, level: int) -> Column:
         sizes = np.diff(offsets) * id_width
         return pa.StructArray.from_arrays([frames, sizes, checksums], ["frame", "size", "checksum"])
 
-    return compress("token_ids")
+    # As an iterator function it shares its Python worker with the tokenizer that feeds it.
+    @F.arrow_udf("frame binary, size long, checksum long")
+    def compress_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(compress, batches)
+
+    return compress_all("token_ids")
 
 
 def _file_writer(uri: str, id_width: int) -> _PartitionFunction:

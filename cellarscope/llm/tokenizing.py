@@ -3,6 +3,8 @@
 import hashlib
 import json
 import os
+import re
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
 from importlib import metadata
@@ -18,8 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellarscope.llm.arrays import binaries, bytes_of, lists, words_of
-from cellarscope.llm.columns import BATCH_BYTES, BLOCK_BYTES, BlockFunction, map_texts
-from cellarscope.llm.word_memo import TOKEN_IDS, WordMemo, interleaved
+from cellarscope.llm.columns import BLOCK_BYTES, BlockFunction, map_texts
+from cellarscope.llm.word_memo import MEMO_BLOCK_BYTES, TOKEN_IDS, WordMemo, interleaved
+from cellarscope.operators.sizing import source_bytes
 
 # The steps of a tokenizer that drops white space and keeps letters and marks in separate tokens.
 _WORDWISE_NORMALIZERS = [
@@ -36,8 +39,13 @@ _WORDWISE_PRE_TOKENIZERS = [
     },
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-_PUNCTUATION = ".,;:!?"
-_WORDS_PER_CALL = 256
+# Added tokens must look like this for the rewriting in ``_with_plain_words`` to leave them alone.
+_WORDWISE_ADDED_TOKEN = r"<\|[a-z]+\|>"
+
+_WORDS_PER_CALL = 512
+
+# The more text a task sees, the more of its words it knows; so smaller file splits are combined.
+_TASK_BYTES = 128 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -69,7 +77,7 @@ class LibraryTokenizer:
             (config.get("normalizer") or {}).get("normalizers") == _WORDWISE_NORMALIZERS
             and (config["pre_tokenizer"] or {}).get("pretokenizers") == _WORDWISE_PRE_TOKENIZERS
             and bool(config["model"].get("end_of_word_suffix"))
-            and all(map(_lies_within_a_word, config["added_tokens"]))
+            and all(map(_is_wordwise_token, config["added_tokens"]))
         )
 
     def normalised(self, text: Column) -> Column:
@@ -90,12 +98,12 @@ class LibraryTokenizer:
         if not self.is_wordwise:
             return lambda texts: _encode_each(tokenizer, texts.to_pylist())
         memo = WordMemo(_word_encoder(tokenizer))
-        return lambda texts: memo.encode(*words_of(_detach_punctuation(texts)))
+        return lambda texts: memo.encode(*words_of(_with_plain_words(texts)))
 
     @property
     def block_bytes(self) -> int:
         """How much text to give the encoder at once; the libraries need much memory per token."""
-        return BATCH_BYTES if self.is_wordwise else BLOCK_BYTES
+        return MEMO_BLOCK_BYTES if self.is_wordwise else BLOCK_BYTES
 
 
 def tokenize(docs: DataFrame, tokenizer: LibraryTokenizer) -> DataFrame:
@@ -103,27 +111,36 @@ def tokenize(docs: DataFrame, tokenizer: LibraryTokenizer) -> DataFrame:
 
     A null text is an empty one. A column of that name is replaced; others pass through.
     """
+    if tokenizer.is_wordwise:
+        cores = docs.sparkSession.sparkContext.defaultParallelism
+        docs = docs.coalesce(min(max(cores, source_bytes(docs) // _TASK_BYTES), 2**31 - 1))
     ids = map_texts(docs, tokenizer.encoder, "array<int>", tokenizer.block_bytes)
     return docs.withColumn("token_ids", ids)
 
 
-def _lies_within_a_word(added_token: dict) -> bool:
-    content = added_token["content"]
-    plain = not (added_token["single_word"] or content.isalpha())
-    return plain and not any(char.isspace() or char in _PUNCTUATION for char in content)
+def _is_wordwise_token(added: dict) -> bool:
+    return bool(re.fullmatch(_WORDWISE_ADDED_TOKEN, added["content"])) and not added["single_word"]
 
 
-def _detach_punctuation(texts: pa.Array) -> pa.Array:
-    """Put a space between a letter and a mark, so that ``word,`` and ``word`` are one word."""
+def _with_plain_words(texts: pa.Array) -> pa.Array:
+    """Texts with the same ids and fewer distinct words: ``Word,`` becomes ``word ,``."""
     data, offsets = bytes_of(texts)
-    is_letter = (data | 0x20) - np.uint8(ord("a")) < 26
-    is_mark = np.logical_or.reduce([data == mark for mark in _PUNCTUATION.encode()])
-    cuts = np.flatnonzero(is_letter[:-1] & is_mark[1:]) + 1
-    spaced = binaries(np.insert(data, cuts, ord(" ")), offsets + cuts.searchsorted(offsets))
-    return spaced.view(pa.string())
+    padded = np.pad(data, 2)
+    two_before, before, after = padded[:-4], padded[1:-3], padded[3:-1]
+
+    def within(values: np.ndarray, first: str, last: str) -> np.ndarray:
+        return values - np.uint8(ord(first)) <= ord(last) - ord(first)
+
+    # In UTF-8, all that starts with 0xC3 is a letter, except the signs for times and divided by.
+    after_accented = (two_before == 0xC3) & (before | 0x20 != 0xB7)
+    after_letter = within(before | 0x20, "a", "z") | after_accented
+    cuts = np.flatnonzero(after_letter & within(data, "!", "@"))
+    is_capital = (before <= 0x20) & within(data, "A", "Z") & within(after, "a", "z")
+    spaced = np.insert(data | is_capital.view(np.uint8) << 5, cuts, ord(" "))
+    return binaries(spaced, offsets + cuts.searchsorted(offsets)).view(pa.string())
 
 
-def _encode_each(tokenizer: tokenizers.Tokenizer, texts: list[str]) -> pa.Array:
+def _encode_each(tokenizer: tokenizers.Tokenizer, texts: Iterable[str]) -> pa.Array:
     encodings = chain.from_iterable(
         tokenizer.encode_batch_fast(list(part), add_special_tokens=False)
         for part in batched(texts, _WORDS_PER_CALL)
@@ -132,26 +149,36 @@ def _encode_each(tokenizer: tokenizers.Tokenizer, texts: list[str]) -> pa.Array:
 
 
 def _word_encoder(tokenizer: tokenizers.Tokenizer) -> BlockFunction:
-    """Words of letters are encoded many to a text, which is twice as fast, and cut at word ends."""
+    """Encodes single words. A call per word is slow, so words of letters go many to a text.
+
+    Their ids are cut apart at the tokens that end a word. Words of a to z, which normalising and
+    splitting leave as they are, go straight to the tokenizer's model.
+    """
     vocabulary, suffix = tokenizer.get_vocab(), tokenizer.model.end_of_word_suffix
     ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
     ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
-
-    def together(words: tuple[str, ...]) -> pa.Array:
-        ids = _encode_each(tokenizer, [" ".join(words)]).values.to_numpy()
-        ends = np.flatnonzero(ends_word[ids]) + 1
-        if len(ends) != len(words):
-            return _encode_each(tokenizer, list(words))
-        return lists(ids, np.append(0, ends))
+    bare = tokenizers.Tokenizer(tokenizer.model)
+    bare.pre_tokenizer = tokenizers.pre_tokenizers.WhitespaceSplit()
+
+    def together(through: tokenizers.Tokenizer, words: np.ndarray) -> pa.Array:
+        groups = []
+        for group in batched(words, _WORDS_PER_CALL):
+            ids = _encode_each(through, [" ".join(group)]).values.to_numpy()
+            ends = np.flatnonzero(ends_word[ids]) + 1
+            if len(ends) == len(group):
+                groups.append(lists(ids, np.append(0, ends)))
+            else:
+                groups.append(_encode_each(through, group))
+        return pa.chunked_array(groups, TOKEN_IDS).combine_chunks()
 
     def encode(words: pa.Array) -> pa.Array:
-        of_letters = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
-        strings = words.to_numpy(zero_copy_only=False)
-        groups = [together(part) for part in batched(strings[of_letters], _WORDS_PER_CALL)]
-        return interleaved(
-            of_letters,
-            pa.chunked_array(groups, TOKEN_IDS).combine_chunks(),
-            _encode_each(tokenizer, strings[~of_letters].tolist()),
+        strings, of_letters = np.array(words), np.array(pc.utf8_is_alpha(words))
+        is_plain = np.array(pc.and_(pc.ascii_is_alpha(words), pc.ascii_is_lower(words)))
+        lettered = interleaved(
+            is_plain[of_letters],
+            together(bare, strings[is_plain]),
+            together(tokenizer, strings[of_letters & ~is_plain]),
         )
+        return interleaved(of_letters, lettered, _encode_each(tokenizer, strings[~of_letters]))
 
     return encode

@@ -3,14 +3,26 @@
 import numpy as np
 import pyarrow as pa
 
-from cellarscope.llm.arrays import items_of, lists
+from cellarscope.llm.arrays import bytes_of, items_of, lists
 from cellarscope.llm.columns import BlockFunction
+from cellarscope.llm.ngrams import SCATTER
 
 TOKEN_IDS = pa.list_(pa.int32())
 
+# New words are encoded a block at a time, which costs less per word the more there are.
+MEMO_BLOCK_BYTES = 4_500_000
+
+_SLOT_BITS = 21
+_KEY_BYTES = 16
+
 
 class WordMemo:
-    """A task's memory of the token ids of words. It starts afresh beyond ``max_bytes``."""
+    """A task's cache of the token ids of words. It starts afresh beyond ``max_bytes`` of ids.
+
+    Each word has one slot, which holds the word itself and its place among the stored ids; a word
+    that needs a taken slot pushes the other out. Longer words than a key holds are mostly unique,
+    and are encoded once per call.
+    """
 
     def __init__(self, encode: BlockFunction, max_bytes: int = 32 * 1024 * 1024):
         self._encode = encode
@@ -19,16 +31,39 @@ class WordMemo:
 
     def encode(self, words: pa.Array, offsets: np.ndarray) -> pa.ListArray:
         """The ids of texts that are given as their words and offsets."""
-        if self._words.nbytes + self._ids.nbytes > self._max_bytes:
+        if self._ids.nbytes > self._max_bytes:
             self._forget()
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words.cast(pa.string())]).dictionary_encode()
-        self._words = coded.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._encode(coded.dictionary[known:])])
-        return chained(self._ids.take(coded.indices[known:]), offsets)
+        places, new_words = self._place(words)
+        self._ids = pa.concat_arrays([self._ids, self._encode(new_words)])
+        return chained(self._ids.take(places), offsets)
+
+    def _place(self, words: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """Each word's place among the stored ids, and the new words that get the next places."""
+        low, high, is_whole = _keys(words)
+        slots = ((low * SCATTER + high) * SCATTER >> (64 - _SLOT_BITS)).view(np.int64)
+        entries = self._slots.take(slots, axis=0)
+        misses = np.flatnonzero((entries[:, 0] != low) | (entries[:, 1] != high))
+
+        places, new = entries[:, 2].astype(np.uint32), words.take(misses).dictionary_encode()
+        places[misses] = new.indices.to_numpy() + len(self._ids)
+        kept = misses[is_whole[misses]]
+        self._slots[slots[kept]] = np.stack([low[kept], high[kept], places[kept]], axis=1)
+        return places, new.dictionary
 
     def _forget(self) -> None:
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], TOKEN_IDS)
+        self._slots = np.zeros((2**_SLOT_BITS, 3), np.uint64)
+        self._ids = pa.array([], TOKEN_IDS)
+
+
+def _keys(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word's first 15 bytes and its length as two integers, and whether that is all of it."""
+    data, offsets = bytes_of(words)
+    lengths = np.minimum(np.diff(offsets), _KEY_BYTES)
+    windows = np.ndarray(len(data) + 1, f"V{_KEY_BYTES}", np.pad(data, (0, _KEY_BYTES)), 0, (1,))
+    keys = windows[offsets[:-1]].view(np.uint8).reshape(-1, _KEY_BYTES)
+    keys *= np.tri(_KEY_BYTES + 1, _KEY_BYTES, -1, np.uint8).take(lengths, axis=0)
+    keys[:, -1] = lengths + 1
+    return *keys.view(np.uint64).T, lengths < _KEY_BYTES
 
 
 def chained(parts: pa.Array, offsets: np.ndarray) -> pa.ListArray:

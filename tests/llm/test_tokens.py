@@ -45,7 +45,7 @@ def both_encoders(words):
 @settings(max_examples=200, deadline=None)
 @given(
     st.lists(
-        st.lists(st.sampled_from([*" \n 'sAe1é́İΣ.,!<", "<|endoftext|>"])).map("".join),
+        st.lists(st.sampled_from([*" \n 'sAe1é́İΣ×÷J\u030c.$<", "<|endoftext|>"])).map("".join),
         min_size=1,
         max_size=5,
     )
@@ -55,18 +55,18 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(both_encoders, te
     assert by_word(pa.array(texts)).to_pylist() == [whole(text) for text in texts]
 
 
-def test_a_full_memo_starts_afresh():
+def test_the_memo_tells_similar_words_apart_and_starts_afresh_when_full():
     asked = []
 
     def encode(new: pa.Array) -> pa.Array:
         asked.extend(new.to_pylist())
-        return pa.array([[len(word)] for word in new.to_pylist()], TOKEN_IDS)
+        return pa.array([list(word.encode()) for word in new.to_pylist()], TOKEN_IDS)
 
-    memo = WordMemo(encode, max_bytes=100)
-    for text in (["a", "a"], ["a", "b" * 200], ["a"]):
+    memo, long = WordMemo(encode, max_bytes=500), "x" * 15
+    for text in (["a", "a", long, f"{long}1"], ["a", "a\0", long, f"{long}2", "b" * 200], ["a"]):
         ids = memo.encode(pa.array(text), np.array([0, len(text)]))
-        assert ids.to_pylist() == [[len(word) for word in text]]
-    assert asked == ["a", "b" * 200, "a"]
+        assert ids.to_pylist() == [list("".join(text).encode())]
+    assert asked == ["a", long, f"{long}1", "a\0", f"{long}2", "b" * 200, "a"]
 
 
 @pytest.mark.parametrize("name", [jobs.WORD_TOKENIZER, "byte_bpe_50k.json", "piece_bpe_32k.model"])
