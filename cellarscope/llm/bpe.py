@@ -18,15 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellarscope.llm.arrays import binaries, bytes_of, items_of, lists, slices
-from cellarscope.llm.columns import (
-    BATCH_BYTES,
-    BLOCK_BYTES,
-    BlockFunction,
-    bound_batches,
-    map_texts,
-)
+from cellarscope.llm.columns import BLOCK_BYTES, BlockFunction, bound_batches, map_texts
 from cellarscope.llm.rank_queue import RankQueue
-from cellarscope.llm.word_memo import WordMemo, chained, interleaved
+from cellarscope.llm.word_memo import MEMO_BLOCK_BYTES, WordMemo, chained, interleaved
 
 # The pre-tokens of GPT-2 and its descendants: contractions, letters, digits, marks, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -40,6 +34,8 @@ class BytePairVocabulary:
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         if missing := [byte for byte in range(256) if bytes([byte]) not in ranks]:
             raise ValueError(f"the vocabulary lacks the bytes {missing}")
+        if regex.compile(pattern).groups:
+            raise ValueError("the split pattern must not have capturing groups")
         self.pattern = pattern
         self.size = max(ranks.values()) + 1
         by_rank = {rank: token for token, rank in ranks.items()}
@@ -78,7 +74,7 @@ def encode(docs: DataFrame, vocabulary: BytePairVocabulary) -> DataFrame:
     There are no special tokens: their strings are ordinary text. A null or empty text has no ids.
     Every row is encoded, repeated or not. A column of that name is replaced; others pass through.
     """
-    ids = map_texts(docs, vocabulary.encoder, "array<int>", BATCH_BYTES)
+    ids = map_texts(docs, vocabulary.encoder, "array<int>", MEMO_BLOCK_BYTES)
     return docs.withColumn("token_ids", ids)
 
 
@@ -133,9 +129,9 @@ def _encode_stretches(stretches: pa.Array, vocabulary: BytePairVocabulary) -> pa
 
 
 def _pre_tokens(texts: pa.Array, pattern: str) -> pa.Array:
-    matches, kind = regex.compile(pattern).finditer, pa.list_(pa.binary())
+    matches, kind = regex.compile(pattern).findall, pa.list_(pa.binary())
     blocks = [
-        pa.array([[match[0] for match in matches(text)] for text in texts[rows].to_pylist()], kind)
+        pa.array([matches(text) for text in texts[rows].to_pylist()], kind)
         for rows in slices(pc.binary_length(texts).to_numpy(), BLOCK_BYTES // 8)
     ]
     return pa.chunked_array(blocks, kind).combine_chunks()

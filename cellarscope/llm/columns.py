@@ -39,7 +39,7 @@ def map_texts(
     block_bytes: int = BLOCK_BYTES,
     text: str = "text",
 ) -> Column:
-    """One value for each whole text of the documents, with null read as empty.
+    """One value for each whole text, with null read as empty and broken UTF-8 as U+FFFD.
 
     ``start`` is called once per task. It returns the function that maps a block of texts to their
     values, so that function may keep a cache. Only the text column goes to Python.
@@ -55,7 +55,7 @@ def map_texts(
         del compute
         release_memory()
 
-    return per_text(F.col(text).cast("string"))
+    return per_text(F.make_valid_utf8(F.col(text).cast("string")))
 
 
 def whole_text() -> Column:

@@ -86,6 +86,11 @@ def test_unknown_ids_decode_to_null_and_clashing_columns_are_replaced(spark, voc
     assert [row.decoded for row in sorted(rows.collect())] == [None, b"", None, None, None, b"\xff"]
 
 
+def test_broken_utf8_is_read_as_the_replacement_character(spark, vocabulary):
+    broken = spark.sql("SELECT CAST(X'61FF62' AS string) AS text")
+    assert bpe.decode(bpe.encode(broken, vocabulary), vocabulary).first().decoded == "a�b".encode()
+
+
 def test_an_empty_table_and_a_vocabulary_without_all_bytes(spark, vocabulary):
     empty = table(spark, [], "text string, token_ids string")
     assert bpe.decode(bpe.encode(empty, vocabulary), vocabulary).collect() == []
