@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 
-from pyspark import cloudpickle
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # Options without which results would be wrong. They are set on any session that runs a job.
@@ -61,8 +61,10 @@ def in_parallel(*steps: Callable[[], object]) -> list:
 
     A short Spark job leaves most cores idle. If a step fails, the others still run to their end.
     """
+    # Each thread gets its own copy of the caller's job group and scheduler pool.
+    inheriting = [inheritable_thread_target(SparkSession.active())(step) for step in steps]
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        running = [pool.submit(copy_context().run, step) for step in steps]
+        running = [pool.submit(copy_context().run, step) for step in inheriting]
     return [step.result() for step in running]
 
 
