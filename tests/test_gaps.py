@@ -103,12 +103,13 @@ def test_a_replay_can_start_at_another_time(spark, cellar):
 
 
 def test_the_daily_series_add_up_to_each_snapshots_points(spark, awkward_dir):
-    points = rows_of(backtest_series(spark, awkward_dir))
+    bounds = rows_of(backtest_series(spark, awkward_dir))
     for day in rows_of(backtest_snapshot(spark, awkward_dir)):
         so_far = [
-            point["sensor"]
-            for point in points
-            if point["batch_id"] == day["batch_id"] and point["cutoff"] <= day["cutoff"]
+            part["sensor"]
+            for part in bounds
+            if part["batch_id"] == day["batch_id"] and part["cutoff"] <= day["cutoff"]
+            for _ in range(part["new_points"])
         ]
         for sensor in ("pill", "controller"):
             assert day[f"{sensor}_points"] == so_far.count(sensor)

@@ -125,10 +125,10 @@ def test_stretches_join_up_across_slices(frame, each_plan, max_gap_hours):
     assert_same_rows(rows_of(found), expected)
 
 
-def test_a_burst_on_one_key_is_cut_to_the_row_budget(spark, as_if_huge):
+def test_a_burst_on_one_key_is_cut_to_half_the_row_budget(spark, as_if_huge):
     burst = spark.range(4000).select(F.lit("hot").alias("key"), F.col("id").alias(ordered.POSITION))
     sizes = ordered.sliced(burst, ["key"]).groupBy(ordered.SLICE).count()
-    assert sizes.agg(F.max("count"), F.sum("count")).first() == (40, 4000)
+    assert sizes.agg(F.max("count"), F.sum("count")).first() == (20, 4000)
 
 
 @pytest.mark.parametrize("map_entries", [None, 3, sizing.MAP_ENTRIES])
