@@ -1,5 +1,6 @@
 """Approximate nearest neighbours by inner product, through forests of random-projection trees."""
 
+import math
 from dataclasses import dataclass
 from itertools import islice
 
@@ -60,7 +61,7 @@ def nearest_neighbours(
         placed = lookup(rows.select("*", length), grid, "length", "inner")
         placed = placed.withColumn(own, F.pmod(F.xxhash64("vec_id", "vector"), f"{own}s"))
         placed = placed.withColumn(every, F.explode(F.sequence(F.lit(0), F.col(f"{every}s") - 1)))
-        return placed.drop("shards", "blocks").groupBy("length", "shard", "block")
+        return placed.drop(f"{every}s").groupBy("length", "shard", "block")
 
     found = (
         dealt(items, own="shard", every="block")
@@ -95,6 +96,8 @@ class _Shard:
 
     def __init__(self, rows: pa.Table, k: int, search: ForestSearch):
         self._k, self._search = k, search
+        # Of a query's neighbours, a shard holds only its share, and perhaps the query itself.
+        self._share = math.ceil(k / rows["shards"][0].as_py()) + 1
         self._sorted_ids, vectors = _by_id(rows)
         whole_rows = vectors.view(f"V{vectors[0].nbytes}").ravel()
         _, firsts, places = np.unique(whole_rows, return_index=True, return_inverse=True)
@@ -124,7 +127,7 @@ class _Shard:
         random = np.random.default_rng(self._search.seed)
         probes = random.permutation(queries)[: self._search.probes]
         scores = np.einsum("qd,vd->qv", probes, self._vectors)
-        truth = np.argsort(-scores, axis=1)[:, : self._k + 1]
+        truth = np.argsort(-scores, axis=1)[:, : self._share]
         seen, each = np.zeros(scores.shape, bool), np.arange(len(probes))[:, None]
         for visits, leaves in enumerate(self._forest.visits(probes), 1):
             seen[each, self._forest.leaves[leaves]] = True
