@@ -7,7 +7,7 @@ The work grows with the number of bytes, also when they are all one pre-token.
 """
 
 import base64
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from pathlib import Path
 
 import numpy as np
@@ -16,6 +16,8 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from cellarscope.llm.arrays import binaries, bytes_of, items_of, lists, slices
 from cellarscope.llm.columns import BLOCK_BYTES, BlockFunction, bound_batches, map_texts
@@ -25,6 +27,9 @@ from cellarscope.llm.word_memo import MEMO_BLOCK_BYTES, WordMemo, chained, inter
 # The pre-tokens of GPT-2 and its descendants: contractions, letters, digits, marks, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# To Arrow's patterns, a character of no category: one that Unicode has gained lately, or not yet.
+_RECENT_CHARACTER = r"[^\pL\pM\pN\pP\pS\pZ\pC]"
+
 _ABSORBED = -1
 
 
@@ -129,7 +134,22 @@ def _encode_stretches(stretches: pa.Array, vocabulary: BytePairVocabulary) -> pa
 
 
 def _pre_tokens(texts: pa.Array, pattern: str) -> pa.Array:
-    matches, kind = regex.compile(pattern).findall, pa.list_(pa.binary())
+    """Each text's matches of the pattern, with letters and digits as tokenizer libraries see them.
+
+    The fast ``regex`` module follows a later Unicode than they do, and would cut at other places
+    around its new letters. The few texts that may hold one are split by the tokenizers library.
+    """
+    is_recent = np.array(pc.match_substring_regex(texts, _RECENT_CHARACTER))
+    split = Split(Regex(pattern), "removed", invert=True).pre_tokenize_str
+    return interleaved(
+        is_recent,
+        _matches(texts.filter(is_recent), lambda text: [piece for piece, _ in split(text)]),
+        _matches(texts.filter(~is_recent), regex.compile(pattern).findall),
+    )
+
+
+def _matches(texts: pa.Array, matches: Callable[[str], list[str]]) -> pa.Array:
+    kind = pa.list_(pa.binary())
     blocks = [
         pa.array([matches(text) for text in texts[rows].to_pylist()], kind)
         for rows in slices(pc.binary_length(texts).to_numpy(), BLOCK_BYTES // 8)

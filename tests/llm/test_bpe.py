@@ -3,6 +3,7 @@
 import base64
 import heapq
 import random
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -60,6 +61,18 @@ def test_ranks_in_any_order_even_if_a_merge_makes_a_better_pair(tokens, texts):
     assert found == [encoding_of(ranks, r"\w+").encode_ordinary(text) for text in texts]
 
 
+def test_every_character_is_a_letter_digit_or_mark_as_in_the_library():
+    # An apostrophe merges with the s only after a letter, digit or space, and the x or 1 with the
+    # character's first byte only if that is of their kind.
+    pairs = [b"'s", *(bytes([first, byte]) for first in b"x1" for byte in range(0xC2, 0xF5))]
+    ranks = BYTES | {pair: rank for rank, pair in enumerate(pairs, 256)}
+    characters = map(chr, [*range(0xD800), *range(0xE000, 0x40000)])
+    texts = ["".join(f" x{c}'s 1{c}" for c in part) for part in batched(characters, 256)]
+    found = bpe.BytePairVocabulary(ranks).encoder()(pa.array(texts)).to_pylist()
+    wanted = map(encoding_of(ranks).encode_ordinary, texts)
+    assert [text[2] for text, got, ids in zip(texts, found, wanted) if got != ids] == []
+
+
 def test_one_pre_token_of_a_million_bytes(vocabulary):
     text = "".join(random.Random(1).choices("acgt", k=500_000)) + "z" * 500_000
     (ids,) = vocabulary.encoder()(pa.array([text])).to_pylist()
