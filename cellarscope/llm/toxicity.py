@@ -2,6 +2,8 @@
 
 The method is that of Wang and Manning, "Baselines and Bigrams" (2012). A feature is whether an
 n-gram occurs at all, times its log-count ratio, so a few insults count in a text of any length.
+A text's features are damped together; otherwise texts with many insults would teach the model
+weights that are too small for a text with few.
 """
 
 from collections.abc import Iterator
@@ -13,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellarscope.llm.arrays import bytes_of, items_of, lists, text_blocks
+from cellarscope.llm.arrays import bytes_of, items_of, lists, row_sums, text_blocks
 from cellarscope.llm.columns import (
     BLOCK_BYTES,
     BlockFunction,
@@ -33,8 +35,13 @@ HASH_BITS = 22
 # Added to the count of texts with an n-gram and to the count of those without, in each class.
 SMOOTHING = 0.5
 
-# The G statistic that an n-gram unrelated to the label reaches once in ten thousand times.
-MIN_EVIDENCE = 15.1
+# The G statistic that an n-gram unrelated to the label reaches once in a thousand times.
+MIN_EVIDENCE = 10.8
+
+# A feature vector is damped beyond this length, which is about the ratio of one telling n-gram.
+# With the power 0 a text's evidence would add up; with 1 it would be averaged.
+DAMPED_LENGTH = 4.0
+DAMPING_POWER = 0.75
 
 # Counts are shuffled as this many dense slabs of hashes, which is far less than a row for each.
 _SLABS = 64
@@ -56,7 +63,7 @@ def train_toxicity_model(
     label: str = "toxic",
     max_rows: int = 30_000,
     max_entries: int = 4_000_000,
-    penalty: float = 0.3,
+    penalty: float = 0.03,
 ) -> ToxicityModel:
     """Learn from a ``labelled_sample`` of at most ``max_rows`` whole texts; label 1 is toxic.
 
@@ -162,4 +169,7 @@ def _feature_finder(ngrams: np.ndarray) -> BlockFunction:
 
 def _scaled(present: pa.Array, ratios: np.ndarray) -> SparseRows:
     features, offsets = items_of(present)
-    return SparseRows(offsets, features.to_numpy(), ratios[features.to_numpy()])
+    values = ratios[features.to_numpy()]
+    damping = (1 + row_sums(np.square(values / DAMPED_LENGTH), offsets)) ** DAMPING_POWER
+    values /= np.repeat(damping, np.diff(offsets))
+    return SparseRows(offsets, features.to_numpy(), values)

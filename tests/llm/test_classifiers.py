@@ -90,6 +90,20 @@ def test_two_insults_are_found_in_unseen_texts_of_any_length(spark):
     assert "Exchange" not in plan_of(scored)
 
 
+def test_one_insult_is_enough_even_if_every_training_text_had_many(spark):
+    rare = [first + last for first in ("grum", "zorf", "plonk") for last in ("wyt", "hyd", "fyx")]
+
+    def ranting(seed: int) -> str:
+        return " ".join([prose(seed, 50), *random.Random(seed).sample(rare, 6)])
+
+    known = [prose(seed, 50) if seed % 5 else ranting(seed) for seed in range(300)]
+    unseen = [f"{prose(seed, 20)} {word} {prose(-seed, 9)}" for seed, word in enumerate(rare, 300)]
+    docs = documents(spark, [*known, *unseen, *(prose(seed, 30) for seed in range(400, 450))])
+    labels = table(spark, [(seed, 1, int(seed % 5 == 0)) for seed in range(300)], LABELS)
+    scored = score_toxicity(docs.where("doc_id >= 300"), train_toxicity_model(docs, labels))
+    assert {row.doc_id for row in scored.collect() if row.predicted} == set(range(300, 309))
+
+
 def test_empty_tables_one_sided_labels_repeated_rows_and_clashing_columns(spark, nothing):
     schema = f"{DOCUMENT}, row int, found int, `a.b` int, KEPT string, score string"
     rows = [(1, None), (1, None), (None, "z")]
