@@ -27,7 +27,7 @@ from cellarscope.plans.analysis.prompts import replay_prompts
 from cellarscope.plans.analysis.replies import REPLAYED, last_attempts, read_replies
 from cellarscope.plans.batches import PROBE, daily_cutoffs, replayed_batches
 from cellarscope.plans.features.control import orders_since_start, with_order_state
-from cellarscope.plans.features.gaps import beer_estimate, with_fallback_gap, with_stable_gap
+from cellarscope.plans.features.gaps import beer_estimate, with_both_gaps
 from cellarscope.plans.features.state import daily_state
 from cellarscope.plans.recipes.context import with_context
 from cellarscope.settings import DEFAULT_AS_OF
@@ -80,12 +80,10 @@ def snapshots(catalog: Catalog, batches: DataFrame, as_of: datetime) -> DataFram
         .select(*PROBE, "last_order_at", so_far.alias("control_points"))
     )
     state = materialized(daily_state(catalog, batches, as_of).join(orders, PROBE))
-    stable = with_stable_gap(catalog, state).select(*PROBE, "stable_gap_c", "stable_gap_points")
     context = with_context(catalog, batches).select(
         "batch_id", "yeast_id", "controller_name", "recipe_name"
     )
-    days = with_fallback_gap(catalog, state).join(stable, PROBE)
-    return lookup(days, context, "batch_id").withColumns(
+    return lookup(with_both_gaps(catalog, state), context, "batch_id").withColumns(
         {
             "day_label": day_label("cutoff"),
             "pill_last_at": F.col("pill_at"),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellarscope.functions.brewing import is_stale, target_level
-from cellarscope.functions.clock import DAY, HOUR, bucket, hours_between, shifted
+from cellarscope.functions.clock import DAY, HOUR, bucket, elapsed, hours_between, shifted
 from cellarscope.functions.columns import is_true, named
 from cellarscope.functions.statistics import moments, pooled_deviation, pooled_mean
 from cellarscope.operators.asof import after_is_nearer
@@ -139,8 +139,7 @@ def with_stable_gap(catalog: Catalog, probes: DataFrame, sparse: bool = False) -
     For ``sparse`` probes, which cover little of the history, the rest is dropped before the joins.
     """
     earliest = shifted("cutoff", -STABLE_WINDOW)
-    settled = shifted(F.coalesce("last_order_at", "start_date"), SETTLING_TIME)
-    probes = probes.withColumn("window_start", F.greatest(settled, earliest))
+    probes = probes.withColumn("window_start", _stable_window_start())
     windows = probes.select(*PROBE, PILL_ID, CONTROLLER_ID, "window_start")
     span, width = ("window_start", "cutoff"), STABLE_WINDOW // 2
 
@@ -169,58 +168,102 @@ def with_stable_gap(catalog: Catalog, probes: DataFrame, sparse: bool = False) -
 def with_fallback_gap(
     catalog: Catalog, state: DataFrame, needed: Column | None = None
 ) -> DataFrame:
-    """Add ``FALLBACK_COLUMNS`` to probes with device state; they are valid where ``needed``.
+    """Add ``FALLBACK_COLUMNS`` to probes with device state; they are valid where ``needed``."""
+    asked = (state if needed is None else state.where(needed)).dropna(subset="target_c")
+    gaps = _swept_gaps(catalog, asked, stable_from=F.lit(None).cast("timestamp"))
+    gaps = gaps.select(*PROBE, *FALLBACK_COLUMNS)
+    return state.join(gaps, PROBE, "left").fillna({"fallback_gap_points": 0})
+
+
+def with_both_gaps(catalog: Catalog, state: DataFrame) -> DataFrame:
+    """Add the fallback gap and the plain stable gap to probes with device and order state.
+
+    A stable window's pill readings all lie in the fallback window, so one sweep gives both gaps.
+    It pairs a pill reading with the controller reading on each side. A controller that reports
+    twice within ``PAIR_REACH`` may offer more partners, so such probes get a band join after all.
+    """
+    gaps = _swept_gaps(catalog, state, _stable_window_start())
+    no_readings = {"fallback_gap_points": 0, "stable_gap_points": 0, "is_dense": False}
+    swept = materialized(state.join(gaps, PROBE, "left").fillna(no_readings))
+    if not (dense := swept.where("is_dense")).isEmpty():
+        joined = with_stable_gap(catalog, dense.drop(*STABLE_COLUMNS), sparse=True)
+        swept = swept.where(~F.col("is_dense")).union(joined.select(*swept.columns))
+    return swept.drop("is_dense")
+
+
+def _stable_window_start() -> Column:
+    settled = shifted(F.coalesce("last_order_at", "start_date"), SETTLING_TIME)
+    return F.greatest(settled, shifted("cutoff", -STABLE_WINDOW))
+
+
+def _daily_fallback_gaps(
+    catalog: Catalog, as_of: datetime, needed: Column | None = None
+) -> DataFrame:
+    state = materialized(daily_state(catalog, catalog.batches, as_of))
+    return with_fallback_gap(catalog, state, needed)
+
+
+def _swept_gaps(catalog: Catalog, state: DataFrame, stable_from: Column) -> DataFrame:
+    """Both gaps of the probes that have pill readings, and whether the controller ``is_dense``.
 
     Windows overlap, and every cutoff after a pill's death asks about the same one. So readings are
     matched once and summarised between the windows' edges, and each probe pools a few summaries.
     """
     devices = [PILL_ID, CONTROLLER_ID]
     rigs = catalog.batches.groupBy(*devices).agg(F.min("batch_id").alias("rig"))
-    asked = state if needed is None else state.where(needed)
     windows = materialized(
-        lookup(asked.dropna(subset=["pill_at", "target_c"]), rigs, devices, "inner").select(
+        lookup(state.dropna(subset="pill_at"), rigs, devices, "inner").select(
             *PROBE,
             "rig",
             *devices,
             target_level("target_c").alias("level"),
             shifted("pill_at", -FALLBACK_WINDOW).alias("opens_at"),
+            stable_from.alias("stable_from"),
             "pill_at",
         )
     )
-    span, on = ("opens_at", "pill_at"), {"piece_rig": "rig", "piece_level": "level"}
-    not_known_yet = is_true(F.col("known_at") > F.col("cutoff"))
-    gaps = (
-        window_join(_steady_pieces(catalog, windows), "at", windows, span, on, width=DAY)
-        .where((F.col("previous_at") >= F.col("opens_at")) & (F.col("stand_in") == not_known_yet))
-        .withColumn("mean_c", pooled_mean(F.col("gaps"), Window.partitionBy(*PROBE)))
+    span, on = ("opens_at", shifted("pill_at", PAIR_REACH)), {"piece_rig": "rig"}
+    at, pill_at, stand_in = F.col("at"), F.col("pill_at"), F.col("stand_in")
+    is_fallback = (
+        (at <= pill_at)
+        & (F.col("piece_level") == F.col("level"))
+        & (F.col("previous_at") >= F.col("opens_at"))
+        & (stand_in == is_true(F.col("known_at") > F.col("cutoff")))
+    )
+    is_stable = ~stand_in & at.between(F.col("stable_from"), pill_at)
+    gaps = F.when(is_fallback, F.col("gaps"))
+    pairs, known_pairs, pair_sum = (
+        F.sum(F.when(is_stable, F.col(name))) for name in ("pairs", "known_pairs", "pair_sum_c")
+    )
+    return (
+        window_join(_pieces(catalog, windows), "at", windows, span, on, width=DAY)
+        .where(is_fallback | is_stable | F.col("is_dense"))
+        .withColumn("mean_c", pooled_mean(gaps, Window.partitionBy(*PROBE)))
         .groupBy(*PROBE)
         .agg(
-            F.sum("points").alias("fallback_gap_points"),
+            F.sum(F.when(is_fallback, F.col("points"))).alias("fallback_gap_points"),
             F.max("mean_c").alias("fallback_gap_c"),
-            pooled_deviation(F.col("gaps"), F.col("mean_c")).alias("fallback_gap_sd"),
+            pooled_deviation(gaps, F.col("mean_c")).alias("fallback_gap_sd"),
+            pairs.alias("stable_gap_points"),
+            F.try_divide(pair_sum, known_pairs).alias("stable_gap_c"),
+            F.max("is_dense").alias("is_dense"),
         )
     )
-    return state.join(gaps, PROBE, "left").fillna({"fallback_gap_points": 0})
-
-
-def _daily_fallback_gaps(
-    catalog: Catalog, as_of: datetime, needed: Column | None = None
-) -> DataFrame:
-    state = materialized(daily_state(catalog, catalog.batches, as_of))
-    return with_fallback_gap(catalog, state, needed)
 
 
-def _steady_pieces(catalog: Catalog, windows: DataFrame) -> DataFrame:
-    """The gaps of the steady pill readings, in pieces that no window takes only a part of.
+def _pieces(catalog: Catalog, windows: DataFrame) -> DataFrame:
+    """The gaps of the pill readings, in pieces that no window takes only a part of.
 
-    A reading is matched to the nearest controller reading. If that one lies beyond an edge, it is
-    only ``known_at`` its own time, and a second piece offers the earlier one as a ``stand_in``.
+    A steady reading is matched to the nearest controller reading. If that lies beyond an edge, it
+    is only ``known_at`` its own time, and a second piece offers the earlier one as a ``stand_in``.
+    Steady or not, a reading makes ``pairs`` with those of the two that are within reach.
     """
     kind, at = F.col("kind"), F.col("at")
-    air, is_air = F.struct(at, "temperature_c", "level"), kind == _Entry.CHAMBER
+    air = F.struct(at, "temperature_c", "level")
+    is_air, is_beer = kind == _Entry.CHAMBER, kind == _Entry.BEER
     is_edge = kind.isin(_Entry.OPENING, _Entry.CLOSING)
     neighbours = {
-        "previous": Previous(F.struct(at, "temperature_c"), among=kind == _Entry.BEER),
+        "previous": Previous(F.struct(at, "temperature_c"), among=is_beer),
         "before": Previous(air, among=is_air),
         "after": Following(air, among=is_air),
         "last_edge": Previous(at, among=is_edge),
@@ -230,26 +273,34 @@ def _steady_pieces(catalog: Catalog, windows: DataFrame) -> DataFrame:
     swept = along(_rig_timelines(catalog, windows), ["rig"], tick, neighbours, width=ticks_per_day)
 
     beer_c, before, after = F.col("temperature_c"), F.col("before"), F.col("after")
-    is_steady = F.abs(beer_c - F.col("previous.temperature_c")) < STEADY_BELOW_C
+    is_steady = is_beer & (F.abs(beer_c - F.col("previous.temperature_c")) < STEADY_BELOW_C)
     looks_ahead = after_is_nearer(at, before, after)
-    known_at = F.when(looks_ahead & (after["at"] > F.col("next_edge")), after["at"])
+    known_at = F.when(is_steady & looks_ahead & (after["at"] > F.col("next_edge")), after["at"])
     choices = F.when(known_at.isNull(), F.lit([False])).otherwise(F.lit([False, True]))
     match = F.when(looks_ahead & ~F.col("stand_in"), after).otherwise(before)
+    near_before = elapsed(before["at"], at) <= PAIR_REACH
+    near_after = elapsed(at, after["at"]) <= PAIR_REACH
+    gap_before = F.when(near_before, beer_c - before["temperature_c"])
+    gap_after = F.when(near_after, beer_c - after["temperature_c"])
     piece = {
         "piece_rig": "rig",
         "piece_level": match["level"],
         "known_at": known_at,
         "crosses_edge": F.col("previous.at") < F.col("last_edge"),
+        "is_dense": is_air,
     }
     return (
-        swept.where((kind == _Entry.BEER) & is_steady)
+        swept.where(is_beer | (is_air & near_before))
         .withColumn("stand_in", F.explode(choices))
         .groupBy(*named(piece), "stand_in", "last_edge", "next_edge")
         .agg(
             F.min("previous.at").alias("previous_at"),
-            F.max(at).alias("at"),
-            F.count("*").alias("points"),
-            moments(beer_c - match["temperature_c"]).alias("gaps"),
+            F.min(at).alias("at"),
+            F.count_if(is_steady).alias("points"),
+            moments(F.when(is_steady, beer_c - match["temperature_c"])).alias("gaps"),
+            (F.count_if(near_before) + F.count_if(near_after)).alias("pairs"),
+            (F.count(gap_before) + F.count(gap_after)).alias("known_pairs"),
+            F.sum(F.zeroifnull(gap_before) + F.zeroifnull(gap_after)).alias("pair_sum_c"),
         )
     )
 
@@ -267,9 +318,10 @@ def _rig_timelines(catalog: Catalog, windows: DataFrame) -> DataFrame:
         catalog.controller_readings, "time_utc", rigs, reach, {"device_id": CONTROLLER_ID}
     )
     level = target_level("target_temperature_c").alias("level")
+    openings = windows.withColumn("opens_at", F.explode(F.array("opens_at", "stable_from")))
     return union_all(
         [
-            entries(windows, _Entry.OPENING, "opens_at"),
+            entries(openings.dropna(subset="opens_at"), _Entry.OPENING, "opens_at"),
             entries(chamber, _Entry.CHAMBER, "time_utc", "temperature_c", level),
             entries(beer, _Entry.BEER, "time_utc", "temperature_c"),
             entries(windows, _Entry.CLOSING, "pill_at"),
@@ -281,7 +333,8 @@ def _rig_spans(catalog: Catalog, windows: DataFrame) -> DataFrame:
     """Per rig, the span that is asked about, and its reach to a controller reading on each side.
 
     The nearest reading may be any distance away, but never beyond one that lies outside the span.
-    The ends of the controller's days give such readings; without one, the reach stays open.
+    The ends of the controller's days give such readings; without one, the reach stays open. It
+    also takes in all that the span's last pill reading may pair with.
     """
     at = F.col("time_utc")
     asked = windows.groupBy("rig", PILL_ID, CONTROLLER_ID).agg(
@@ -292,7 +345,7 @@ def _rig_spans(catalog: Catalog, windows: DataFrame) -> DataFrame:
         F.min(at).alias("first_at"), F.max(at).alias("last_at")
     )
     before = F.when(F.col("last_at") <= F.col("asked_from"), F.col("last_at"))
-    after = F.when(F.col("first_at") > F.col("asked_through"), F.col("first_at"))
+    after = F.when(F.col("first_at") > shifted("asked_through", PAIR_REACH), F.col("first_at"))
     return (
         lookup(days, asked, CONTROLLER_ID, "inner")
         .groupBy(*asked.columns)

@@ -36,6 +36,30 @@ def test_only_the_plain_stable_gap_looks_past_the_cutoff(spark, cellar):
     assert (unsettled["stable_gap_points"], unsettled["stable_gap_c"]) == (0, None)
 
 
+def test_a_snapshot_pairs_a_reading_with_every_controller_reading_within_reach(spark, cellar):
+    # Per controller: how many minutes ago it reported, and the pairs and mean gap that follow.
+    cases = {
+        (11, -11): (0, None),
+        (10, -10): (2, 2.0),
+        (21, 10, -11): (1, 12.0),
+        (10, 0): (2, 7.0),
+        (-1, -4, -10, -11): (3, -3.0),
+        (3, 3): (2, 5.0),
+    }
+    catalog = cellar(
+        batches=[batch(number, ago(24), controller=f"c{number}") for number in range(len(cases))],
+        pill_readings=[pill(NOW, 20.0)],
+        temp_controller_readings=[
+            chamber(ago(0, minute), 18.0 - minute, None, device_id=f"c{number}")
+            for number, minutes in enumerate(cases)
+            for minute in minutes
+        ],
+    )
+    days = keyed(backtest_snapshot(spark, catalog), "batch_id", "cutoff")
+    today = (days[number, NOW] for number in range(len(cases)))
+    assert [(day["stable_gap_points"], day["stable_gap_c"]) for day in today] == [*cases.values()]
+
+
 def test_a_dead_pills_last_points_move_to_a_controller_reading_once_it_is_known(spark, cellar):
     catalog = cellar(
         batches=[batch(1, ago(48))],
