@@ -105,10 +105,12 @@ def daily_state(catalog: Catalog, batches: DataFrame, as_of: datetime, *carried:
     return days
 
 
-def with_current_state(catalog: Catalog, batches: DataFrame, as_of: datetime) -> DataFrame:
-    """Add both devices' state at one ``cutoff`` for all, which a plain aggregate can answer."""
+def with_current_state(
+    catalog: Catalog, batches: DataFrame, as_of: datetime, sensors: Sequence[Sensor] = SENSORS
+) -> DataFrame:
+    """Add the devices' state at one ``cutoff`` for all, which a plain aggregate can answer."""
     state = batches
-    for sensor in SENSORS:
+    for sensor in sensors:
         latest = _current_state(catalog, batches, sensor, as_of)
         state = state.join(latest, sensor.batch_column, "left")
     return state.withColumn("cutoff", instant(as_of))

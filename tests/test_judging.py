@@ -113,6 +113,20 @@ def test_a_prompt_holds_the_batch_its_plan_and_its_thinned_curves(spark, cellar)
     assert "1.111" not in full and "Magnum" not in full
 
 
+def test_a_busy_pill_gets_one_line_per_minute_and_its_spike_still_shows(spark, cellar):
+    catalog = cellar(
+        batches=[batch(1, ago(24), current_phase=None)],
+        pill_readings=[pill(ago(0, n / 60), 25.0 if n == 30 else 20.0) for n in range(121)],
+    )
+    (live,) = rows_of(build_analysis_prompts(spark, catalog))
+    assert section(live["prompt"], "Pill curve") == [
+        "07/04 11:58 1.0500 20.00 (last of 60: 1.0500 to 1.0500, 20.00 to 20.00)",
+        "07/04 11:59 1.0500 20.00 (last of 60: 1.0500 to 1.0500, 20.00 to 25.00)",
+        "07/04 12:00 1.0500 20.00",
+    ]
+    assert keyed(backtest_prompts(spark, catalog), "analysis_time")[NOW] == live
+
+
 @pytest.mark.parametrize("job", [build_analysis_prompts, model_phase_verdicts])
 def test_every_active_batch_is_covered_once_however_odd(spark, awkward_dir, job):
     active = {row["batch_id"] for row in defined_rows("scheduled_analysis_run", awkward_dir)}
