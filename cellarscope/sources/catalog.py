@@ -98,8 +98,8 @@ class Catalog:
         if not self.has_input(spec):
             raise FileNotFoundError(self.input_path(spec))
 
-        def files(folder: str, names: list[str]) -> DataFrame:
-            reader = self.spark.readStream.schema(spec.columns)
+        def files(folder: str, names: list[str], **options: bool) -> DataFrame:
+            reader = self.spark.readStream.schema(spec.columns).options(**options)
             if files_per_trigger:
                 reader = reader.option("maxFilesPerTrigger", files_per_trigger)
             # Given as a pattern, a name may be a single file, a folder, or not there at all.
@@ -107,7 +107,8 @@ class Catalog:
             return reader.parquet(f"{escaped}/{{{','.join(names)}}}")
 
         table = self.writes(spec)
-        appended = files(table.path, [write.name for write in table.appends()] or ["none"])
+        appends = [write.name for write in table.appends()] or ["none"]
+        appended = files(table.path, appends, recursiveFileLookup=True)
         return files(self.data_dir, [f"{spec.name}.parquet"]).union(appended)
 
     def _input(self, spec: TableSpec) -> DataFrame:

@@ -11,12 +11,14 @@ class TableSpec:
     """A table's name, the columns that identify a row, and its schema in DDL.
 
     ``added`` declares columns that only the jobs fill; input files need not have them.
+    ``daily_by`` names the time column by whose local day written rows are put in folders.
     """
 
     name: str
     keys: tuple[str, ...]
     columns: str
     added: str = ""
+    daily_by: str = ""
 
     @property
     def schema(self) -> str:
@@ -73,6 +75,7 @@ PILL_READINGS = TableSpec(
     """id bigint, device_id string, time_utc timestamp, temperature_c double, gravity_sg double,
     gravity_velocity_sg_per_day double, battery_percent double, rssi_dbm double,
     paired_temp_controller string, fetched_at timestamp""",
+    daily_by="time_utc",
 )
 
 CONTROLLER_READINGS = TableSpec(
@@ -80,6 +83,7 @@ CONTROLLER_READINGS = TableSpec(
     ("device_id", "time_utc"),
     """id bigint, device_id string, time_utc timestamp, temperature_c double,
     target_temperature_c double, rssi_dbm double, fetched_at timestamp""",
+    daily_by="time_utc",
 )
 
 PHASE_LOG = TableSpec(

@@ -3,6 +3,9 @@
 Every write goes to a new numbered subfolder and counts only once its marker file exists. Nothing
 is overwritten, renamed or removed, so the scheme is as safe on object stores as on HDFS. A table
 takes one writer at a time.
+
+Within a write, readings lie in one folder per day. No file spans two days, so its statistics let a
+time filter skip it, even after late rows or a compaction have mixed old and new.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cellarscope.functions.clock import local_day
 from cellarscope.functions.columns import is_true
 from cellarscope.operators.keyed import last_per_key, union_all
 from cellarscope.sources.files import Folder
@@ -21,7 +25,7 @@ MARKER = "_COMPLETE"
 FULL, APPEND, UPSERT = "full", "append", "upsert"
 # These stand for all writes before them, like a full one, but leave the seed in sight.
 ALL_APPENDS, ALL_UPSERTS = "appends", "upserts"
-_WRITE, _REMOVED = "_write", "_removed"
+_WRITE, _REMOVED, _DAY = "_write", "_removed", "local_day"
 
 
 @dataclass(frozen=True)
@@ -56,6 +60,7 @@ class Table:
         self.name = spec.name
         self.keys = list(spec.keys)
         self.schema = StructType.fromDDL(spec.schema)
+        self._daily_by = spec.daily_by
         self._seed = seed
         self._folder = Folder(spark, path)
 
@@ -180,7 +185,8 @@ class Table:
         return live[::-1]
 
     def _scan(self, writes: Sequence[Write], schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{w.name}" for w in writes))
+        reader = self.spark.read.schema(schema).option("recursiveFileLookup", bool(self._daily_by))
+        return reader.parquet(*(f"{self.path}/{write.name}" for write in writes))
 
     def _write(
         self, rows: DataFrame, kind: str, label: str, folders_by: Sequence[str] = ()
@@ -191,6 +197,9 @@ class Table:
         write = Write(attempts[-1].number + 1 if attempts else 1, kind, label)
         if kind != FULL:
             rows = rows.withColumn(_WRITE, F.lit(write.number).cast("long"))
+        if self._daily_by:
+            rows = rows.withColumn(_DAY, local_day(self._daily_by)).hint("rebalance", _DAY)
+            folders_by = [_DAY]
         rows.write.partitionBy(*folders_by).parquet(f"{self.path}/{write.name}")
         self._folder.touch(f"{write.name}/{MARKER}")
         return write

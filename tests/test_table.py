@@ -8,8 +8,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cellarscope.sources.files import materialized, scratch_folder, temporary_stages
-from cellarscope.sources.schemas import TableSpec
+from cellarscope.sources.schemas import PILL_READINGS, TableSpec
 from cellarscope.sources.table import Table
+from tests.tables import ago
 
 SPEC = TableSpec("things", ("key",), "key int, value string")
 
@@ -63,6 +64,23 @@ def test_a_failed_write_leaves_the_table_as_it_was(table, rows):
     assert content(table) == {6: "six"}
 
 
+def test_readings_lie_in_day_folders_also_after_an_upsert_and_a_compaction(spark, tmp_path):
+    def readings(temperatures: dict):
+        given = [("p", ago(hours), value) for hours, value in temperatures.items()]
+        return spark.createDataFrame(given, ["device_id", "time_utc", "temperature_c"])
+
+    table = Table(spark, str(tmp_path / "readings"), PILL_READINGS)
+    assert table.append(readings({0: 1.0, 12: 2.0, 12.5: 3.0})).columns == table.schema.names
+    table.upsert(readings({12: 4.0, 240: 5.0}))
+    for _ in range(2):
+        day = F.regexp_extract(F.input_file_name(), "local_day=2025-([0-9-]+)/", 1)
+        files = spark.read.parquet(*table.read().inputFiles()).where("temperature_c != 2")
+        found = dict(files.select("temperature_c", day).collect())
+        assert found == {1.0: "04-07", 4.0: "04-07", 3.0: "04-06", 5.0: "03-28"}
+        assert sorted(row.temperature_c for row in table.read().collect()) == sorted(found)
+        table.compact()
+
+
 def test_temporary_stages_remove_only_what_they_made(spark):
     def files(df) -> list[Path]:
         return [Path(name.removeprefix("file:")) for name in df.inputFiles()]
