@@ -4,15 +4,17 @@ import hashlib
 import zlib
 from collections import Counter
 
+import duckdb
 import numpy as np
 import pytest
 import tokenizers
 
 import corpus_pipeline
+from cellarscope.definitions import sql_definitions
 from cellarscope.llm import bpe, jobs
 from cellarscope.llm.__main__ import main
 from cellarscope.sources.files import materialized
-from tests.comparing import keyed
+from tests.comparing import assert_same_rows, keyed, rows_of
 from tests.llm.corpus import prose, table
 from tests.llm.test_classifiers import LABELS, insulting, junk
 
@@ -46,6 +48,14 @@ def test_token_files_and_counts_agree_with_the_library(spark, sample_dir, texts)
     assert sorted(jobs.document_token_counts(spark, sample_dir).collect()) == counted
 
 
+def test_duplicate_groups_are_those_of_comparing_all_documents(spark, sample_dir):
+    documents = duckdb.read_parquet(f"{sample_dir}/documents.parquet")
+    defined = documents.query("documents", sql_definitions()["duplicate_groups"])
+    expected = defined.to_arrow_table().to_pylist()
+    assert not all(row["kept"] for row in expected)
+    assert_same_rows(rows_of(jobs.duplicate_groups(spark, sample_dir)), expected)
+
+
 def test_toxicity_is_mostly_right_on_the_held_out_third(spark, sample_dir, texts, labels):
     scores = keyed(jobs.toxicity_scores(spark, sample_dir), "doc_id")
     held_out = {i for i in texts if zlib.crc32(str(i).encode()) % 3 == 1}
