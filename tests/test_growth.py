@@ -1,19 +1,23 @@
 """How often jobs read and shuffle the readings, and how much of them one task gets."""
 
+import random
 from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
+from cellarscope import Catalog
 from cellarscope.jobs import JOBS
+from cellarscope.operators import sizing
 from cellarscope.plans.batches import daily_cutoffs
 from cellarscope.plans.features import series
-from cellarscope.settings import GROUP_ROWS
+from cellarscope.settings import BROADCAST_BYTES, GROUP_ROWS, SLICE_ABOVE_BYTES
 from cellarscope.sources.sensors import SENSORS
 from tests.conftest import options
 from tests.tables import NOW, ago, batch, chamber, pill
 
 FIXED_PLANS = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+READINGS = 3000
 
 
 def nodes_of(plan) -> Iterator:
@@ -51,6 +55,22 @@ def work(spark, monkeypatch) -> Iterator[Work]:
         yield seen
 
 
+@pytest.fixture
+def fleet(spark, cellar) -> Iterator[Catalog]:
+    """Three finished batches with ``READINGS`` in all. Their file just fits a broadcast."""
+    times = [ago(minutes=15 * step) for step in range(READINGS // 3)]
+    # A long made-up name lets the rows outweigh the files' footers, as they do in a real fleet.
+    more = {"status": "done", "beer_name": random.Random(0).randbytes(20_000).hex()}
+    catalog = cellar(
+        batches=[batch(n, ago(300), name, **more) for n, name in enumerate("pqr", 1)],
+        pill_readings=[pill(at, device_id=name) for name in "pqr" for at in times],
+        temp_controller_readings=[chamber(at) for at in times],
+    )
+    budget = sizing.source_bytes(catalog.batches)
+    with options(spark, {BROADCAST_BYTES.key: str(budget), SLICE_ABOVE_BYTES.key: "0"}):
+        yield catalog
+
+
 def test_a_long_replay_shuffles_less_than_the_text_that_it_returns(spark, cellar, work):
     hours = 150 * 24
     readings = [pill(ago(hour), temp=18.0 + hour % 2) for hour in range(hours)]
@@ -83,3 +103,8 @@ def test_passages_add_up_to_the_curve_of_each_day(spark, cellar, sensor):
         return tuple(text.select("line_count", "series_text").first())
 
     assert replayed(1000) == replayed(40) == [(0, ""), *map(live, range(96, -1, -24))]
+
+
+def test_the_size_audit_shuffles_readings_only_to_thin_them(spark, fleet, work):
+    work.run(JOBS["prompt_size_audit"](spark, fleet))
+    assert [rows for rows in work.shuffles() if rows >= READINGS] == [READINGS]
