@@ -43,6 +43,10 @@ class Work:
         exchanges = (node for node in self.nodes if node.nodeName() == "Exchange")
         return [node.metrics().apply(metric).value() for node in exchanges]
 
+    def scans(self, table: str) -> int:
+        scans = (node for node in self.nodes if node.nodeName().startswith("Scan parquet"))
+        return sum(table in scan.relation().location().rootPaths().toString() for scan in scans)
+
 
 @pytest.fixture
 def work(spark, monkeypatch) -> Iterator[Work]:
@@ -108,3 +112,9 @@ def test_passages_add_up_to_the_curve_of_each_day(spark, cellar, sensor):
 def test_the_size_audit_shuffles_readings_only_to_thin_them(spark, fleet, work):
     work.run(JOBS["prompt_size_audit"](spark, fleet))
     assert [rows for rows in work.shuffles() if rows >= READINGS] == [READINGS]
+
+
+def test_long_curves_meet_their_batches_once_where_nothing_is_broadcast(spark, fleet, work):
+    with options(spark, {BROADCAST_BYTES.key: "0", GROUP_ROWS.key: "600"}):
+        work.run(JOBS["decimate_pill_series"](spark, fleet))
+    assert work.scans("pill_readings.parquet") == 1
