@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from cellarscope.functions.clock import HOUR, elapsed
 from cellarscope.operators.medians import exact_median
 from cellarscope.operators.sizing import lookup
-from cellarscope.plans.batches import DONE, owned_readings
+from cellarscope.plans.batches import DONE, owned_columns
 from cellarscope.plans.learning.training import feature_list, fit_linear, is_held_out
 from cellarscope.sources.catalog import Catalog, Source
 from cellarscope.sources.files import materialized
@@ -52,7 +52,7 @@ def learned_final_gravity(spark: SparkSession, source: Source) -> DataFrame:
 def _examples(catalog: Catalog) -> DataFrame:
     gravity, age = F.col("gravity_sg"), F.col("age")
     readings = (
-        owned_readings(catalog, PILL)
+        owned_columns(catalog, PILL, "batch_id", "start_date", "time_utc", "gravity_sg")
         .where(gravity.isNotNull())
         .select("batch_id", gravity, elapsed("start_date", "time_utc").alias("age"))
     )
@@ -68,7 +68,9 @@ def _examples(catalog: Catalog) -> DataFrame:
 
     done = catalog.batches.where(F.col("status") == DONE)
     long_enough = curves.where(F.col("last_age") >= MIN_DURATION)
-    finished = lookup(long_enough, done, "batch_id", "left_semi")
+    # Stored on their own, two numbers a batch are few enough to be sent to the readings.
+    ends = long_enough.select("batch_id", "last_age")
+    finished = materialized(lookup(ends, done, "batch_id", "left_semi"))
     is_closing = age >= F.col("last_age") - CLOSING
     closing = lookup(readings, finished, "batch_id", "inner").where(is_closing)
     finals = exact_median(closing, ["batch_id"], "gravity_sg", slice_width=1 / POINTS)

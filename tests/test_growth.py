@@ -118,3 +118,9 @@ def test_long_curves_meet_their_batches_once_where_nothing_is_broadcast(spark, f
     with options(spark, {BROADCAST_BYTES.key: "0", GROUP_ROWS.key: "600"}):
         work.run(JOBS["decimate_pill_series"](spark, fleet))
     assert work.scans("pill_readings.parquet") == 1
+
+
+def test_final_gravities_are_found_without_shuffling_the_readings(spark, fleet, work):
+    forecasts = work.run(JOBS["learned_final_gravity"](spark, fleet))
+    assert max(work.shuffles()) < READINGS / 10
+    assert [row.final_gravity for row in forecasts.collect()] == [1.05] * 3
