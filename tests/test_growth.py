@@ -5,13 +5,14 @@ from collections.abc import Iterator
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import functions as F
 
 from cellarscope import Catalog
 from cellarscope.jobs import JOBS
-from cellarscope.operators import sizing
+from cellarscope.operators import asof, ordered, sizing
 from cellarscope.plans.batches import daily_cutoffs
 from cellarscope.plans.features import series
-from cellarscope.settings import BROADCAST_BYTES, GROUP_ROWS, SLICE_ABOVE_BYTES
+from cellarscope.settings import BROADCAST_BYTES, GROUP_ROWS, MEASURE_ABOVE_BYTES, SLICE_ABOVE_BYTES
 from cellarscope.sources.sensors import SENSORS
 from tests.conftest import options
 from tests.tables import NOW, ago, batch, chamber, pill
@@ -124,3 +125,14 @@ def test_final_gravities_are_found_without_shuffling_the_readings(spark, fleet,
     forecasts = work.run(JOBS["learned_final_gravity"](spark, fleet))
     assert max(work.shuffles()) < READINGS / 10
     assert [row.final_gravity for row in forecasts.collect()] == [1.05] * 3
+
+
+def test_looking_for_a_crowded_instant_does_not_shuffle_every_probe(spark, work):
+    count = 400_000
+    rows = spark.range(count, numPartitions=2).select(
+        F.lit("c").alias("device_id"), F.timestamp_seconds("id").alias("time_utc")
+    )
+    with options(spark, {MEASURE_ABOVE_BYTES.key: "0"}):
+        seen = ordered.Total(F.lit(1))
+        asof.as_of_join(rows, "device_id", "time_utc", asof.Events(rows), seen=seen)
+    assert 0 < sum(work.shuffles()) < count / 10
