@@ -8,7 +8,7 @@ from cellarscope.functions.clock import MINUTE, SECOND, elapsed
 from cellarscope.functions.columns import named
 from cellarscope.operators.asof import Events, nearest_join
 from cellarscope.operators.intervals import band_join
-from cellarscope.plans.batches import owned_readings
+from cellarscope.plans.batches import owned_columns, owned_readings
 from cellarscope.sources.catalog import Catalog, Source
 from cellarscope.sources.sensors import CONTROLLER_ID, PILL
 
@@ -88,9 +88,7 @@ def simultaneous_pairs(pill_rows: DataFrame, controller_readings: DataFrame) ->
 
 def nearest_pairs(catalog: Catalog) -> DataFrame:
     """Each batch's pill readings with the gap to, and target of, the nearest controller reading."""
-    beer = owned_readings(catalog, PILL).select(
-        "batch_id", CONTROLLER_ID, "time_utc", "temperature_c"
-    )
+    beer = owned_columns(catalog, PILL, "batch_id", CONTROLLER_ID, "time_utc", "temperature_c")
     chamber = Events(catalog.controller_readings)
     values = ["temperature_c", "target_temperature_c"]
     columns = {

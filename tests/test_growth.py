@@ -136,3 +136,10 @@ def test_looking_for_a_crowded_instant_does_not_shuffle_every_probe(spark, work)
         seen = ordered.Total(F.lit(1))
         asof.as_of_join(rows, "device_id", "time_utc", asof.Events(rows), seen=seen)
     assert 0 < sum(work.shuffles()) < count / 10
+
+
+def test_readings_to_align_meet_their_batches_once_where_nothing_is_broadcast(spark, fleet, work):
+    with options(spark, {BROADCAST_BYTES.key: "0", MEASURE_ABOVE_BYTES.key: "0"}):
+        pairs = work.run(JOBS["nearest_controller_reading"](spark, fleet))
+    assert work.scans("pill_readings.parquet") == 1
+    assert [row.offset_seconds for row in pairs.collect()] == [0] * READINGS
