@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cellarscope.functions.clock import HOUR, bucket, hours_between
-from cellarscope.operators.sizing import lookup
-from cellarscope.plans.batches import BATCH, owned_readings
+from cellarscope.operators.sizing import dealt_by, lookup, source_bytes
+from cellarscope.plans.batches import owned_readings
 from cellarscope.plans.learning.training import feature_list, fit_linear, is_held_out, tents
 from cellarscope.sources.catalog import Catalog, Source
 from cellarscope.sources.files import materialized
@@ -26,7 +26,8 @@ def learned_beer_temperature(spark: SparkSession, source: Source) -> DataFrame:
     hours = materialized(_examples(catalog))
     # Batches that start together on one pill share its readings, held-out ones included.
     held_out = catalog.batches.where(is_held_out())
-    training = lookup(hours, held_out, [PILL_ID, "start_date"], "left_anti")
+    unseen = lookup(catalog.batches, held_out, [PILL_ID, "start_date"], "left_semi")
+    training = lookup(hours, materialized(unseen.select("batch_id")), "batch_id", "left_anti")
     gap = fit_linear(training, F.col("pill_temp_c") - F.col("controller_temp_c"), RIDGE)
     return hours.select(
         "batch_id",
@@ -40,25 +41,31 @@ def learned_beer_temperature(spark: SparkSession, source: Source) -> DataFrame:
 
 def _examples(catalog: Catalog) -> DataFrame:
     hour, chamber_c = bucket("time_utc", HOUR).alias("hour"), F.col("controller_temp_c")
+    size = source_bytes(catalog.pill_readings) + source_bytes(catalog.controller_readings)
+    same_hour = [CONTROLLER_ID, "hour"]
+    readings = owned_readings(catalog, PILL).select(
+        "batch_id", "start_date", CONTROLLER_ID, hour, "temperature_c"
+    )
+    usable = readings.where(F.isnotnull(CONTROLLER_ID) & F.isnotnull("temperature_c"))
+    # Dealt out by the key of the join, the readings are averaged and joined after one shuffle.
     beer = (
-        owned_readings(catalog, PILL)
-        .where(F.col("temperature_c").isNotNull())
-        .groupBy(*BATCH, hour)
+        dealt_by(usable, *same_hour, size=size)
+        .groupBy("batch_id", "start_date", *same_hour)
         .agg(F.avg("temperature_c").alias("pill_temp_c"))
     )
     by_hour = Window.partitionBy(CONTROLLER_ID).orderBy("hour")
     history = [
         F.avg(chamber_c).over(by_hour.rangeBetween(-back, 0)) - chamber_c for back in HISTORY_HOURS
     ]
-    chamber = (
+    means = (
         catalog.controller_readings.dropna(subset=["device_id", "temperature_c"])
         .groupBy(F.col("device_id").alias(CONTROLLER_ID), hour)
         .agg(
             F.avg("temperature_c").alias("controller_temp_c"),
             F.avg("target_temperature_c").alias("target_c"),
         )
-        .withColumn("history", F.array(*history))
     )
+    chamber = dealt_by(means, CONTROLLER_ID).withColumn("history", F.array(*history))
     age = hours_between("start_date", "hour_start")
     # What the chamber did before this beer went in says nothing about it.
     own_history = (
@@ -66,12 +73,10 @@ def _examples(catalog: Catalog) -> DataFrame:
     )
     features = [*own_history, F.col("target_c") - chamber_c, *tents(age, AGE_KNOTS_HOURS)]
     return (
-        beer.join(chamber.hint("merge"), [CONTROLLER_ID, "hour"])
+        beer.join(dealt_by(chamber, *same_hour, size=size).hint("merge"), same_hour)
         .withColumn("hour_start", F.timestamp_micros(F.col("hour") * HOUR))
         .select(
             "batch_id",
-            PILL_ID,
-            "start_date",
             "hour_start",
             "pill_temp_c",
             chamber_c,

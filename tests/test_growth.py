@@ -44,6 +44,11 @@ class Work:
         exchanges = (node for node in self.nodes if node.nodeName() == "Exchange")
         return [node.metrics().apply(metric).value() for node in exchanges]
 
+    def rows_per_task(self) -> float:
+        """The mean that the fullest shuffle hands to a task."""
+        shuffles = zip(self.shuffles(), self.shuffles("numPartitions"), strict=True)
+        return max(rows / tasks for rows, tasks in shuffles if rows)
+
     def scans(self, table: str) -> int:
         scans = (node for node in self.nodes if node.nodeName().startswith("Scan parquet"))
         return sum(table in scan.relation().location().rootPaths().toString() for scan in scans)
@@ -76,6 +81,15 @@ def fleet(spark, cellar) -> Iterator[Catalog]:
         yield catalog
 
 
+@pytest.fixture
+def task_rows(spark, fleet, monkeypatch) -> float:
+    """The most readings per task, once tasks are so small that each core gets several."""
+    tasks = 4 * max(spark.sparkContext.defaultParallelism, 8)
+    share = sizing.source_bytes(fleet.pill_readings) // tasks
+    monkeypatch.setattr(sizing, "_BYTES_PER_SORT", share, raising=False)
+    return READINGS / 32
+
+
 def test_a_long_replay_shuffles_less_than_the_text_that_it_returns(spark, cellar, work):
     hours = 150 * 24
     readings = [pill(ago(hour), temp=18.0 + hour % 2) for hour in range(hours)]
@@ -143,3 +157,9 @@ def test_readings_to_align_meet_their_batches_once_where_nothing_is_broadcast(sp
         pairs = work.run(JOBS["nearest_controller_reading"](spark, fleet))
     assert work.scans("pill_readings.parquet") == 1
     assert [row.offset_seconds for row in pairs.collect()] == [0] * READINGS
+
+
+def test_more_hourly_temperatures_are_joined_in_more_tasks(spark, fleet, work, task_rows):
+    work.run(JOBS["learned_beer_temperature"](spark, fleet))
+    assert max(work.shuffles("numPartitions")) >= READINGS / task_rows
+    assert work.rows_per_task() <= 1.1 * task_rows
