@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cellarscope.functions.clock import DAY, bucket, count_up, shifted
 from cellarscope.functions.columns import ColumnOrName, column
-from cellarscope.operators.sizing import affordable_copies, join_side, map_entry, on_map
+from cellarscope.operators.sizing import affordable_copies, fits_map, join_side, map_entry, on_map
 
 # Long spans are matched by day, with days taking turns on this many lanes.
 LANES = 32
@@ -58,7 +58,7 @@ def near_windows(
     points: DataFrame, time: str, windows: DataFrame, span: Span, on: Mapping[str, str], width: int
 ) -> DataFrame:
     """Every point that ``window_join`` would pair, and few others, found without shuffling them."""
-    by_key = affordable_copies(windows) > 0
+    by_key = fits_map(windows)
     point_keys, window_keys = (on.keys(), on.values()) if by_key else ((), ())
     touched = _per_bucket(windows, span, width).select(map_entry("_span_bucket", *window_keys))
     return on_map(points, map_entry(bucket(time, width), *point_keys), touched)

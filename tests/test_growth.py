@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from cellarscope import Catalog
+from cellarscope.functions.clock import DAY, instant
 from cellarscope.jobs import JOBS
-from cellarscope.operators import asof, ordered, sizing
+from cellarscope.operators import asof, intervals, ordered, sizing
 from cellarscope.plans.batches import daily_cutoffs
 from cellarscope.plans.features import series
 from cellarscope.settings import BROADCAST_BYTES, GROUP_ROWS, MEASURE_ABOVE_BYTES, SLICE_ABOVE_BYTES
@@ -163,3 +164,19 @@ def test_more_hourly_temperatures_are_joined_in_more_tasks(spark, fleet, work, t
     work.run(JOBS["learned_beer_temperature"](spark, fleet))
     assert max(work.shuffles("numPartitions")) >= READINGS / task_rows
     assert work.rows_per_task() <= 1.1 * task_rows
+
+
+def test_a_map_of_a_million_entries_keeps_them_all_and_few_others(spark):
+    count, entry = 1_000_000, sizing.map_entry("id")
+    passed = sizing.on_map(spark.range(2 * count), entry, spark.range(count).select(entry))
+    is_marked = F.col("id") < count
+    marked, others = passed.agg(F.count_if(is_marked), F.count_if(~is_marked)).first()
+    assert marked == count and others < count / 100
+
+
+def test_windows_too_many_to_broadcast_still_keep_other_devices_out(spark, fleet):
+    windows, span = fleet.batches.where("batch_id = 1"), ("start_date", instant(NOW))
+    with options(spark, {BROADCAST_BYTES.key: str(sizing.source_bytes(windows) // 2)}):
+        on = {"device_id": "pill_device_id"}
+        near = intervals.near_windows(fleet.pill_readings, "time_utc", windows, span, on, DAY)
+    assert near.groupBy("device_id").count().collect() == [("p", READINGS // 3)]
