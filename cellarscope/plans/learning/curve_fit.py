@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellarscope.functions.clock import HOUR, elapsed, floor_div
+from cellarscope.operators.sizing import dealt_by
 from cellarscope.plans.batches import owned_readings
 from cellarscope.session import ship_with_tasks
 from cellarscope.sources.catalog import Catalog, Source
@@ -30,12 +31,18 @@ def fermentation_curve_fit(spark: SparkSession, source: Source) -> DataFrame:
     Spark first averages the readings per hour, so however densely a pill reports, a fit sees one
     value per hour of its batch.
     """
-    hour = floor_div(elapsed("start_date", "time_utc"), HOUR).cast("double").alias("hour")
-    hourly = (
+    hour = floor_div(elapsed("start_date", "time_utc"), HOUR).alias("hour")
+    readings = (
         owned_readings(Catalog.of(spark, source), PILL)
         .where(F.col("gravity_sg").isNotNull())
-        .groupBy("batch_id", hour)
+        .select("batch_id", hour, "gravity_sg")
+    )
+    # Most hours hold a reading or two, so averaging during the scan would hold a whole file's rows.
+    hourly = (
+        dealt_by(readings, "batch_id", "hour")
+        .groupBy("batch_id", "hour")
         .agg(F.avg("gravity_sg").alias("gravity"))
+        .withColumn("hour", F.col("hour").cast("double"))
     )
     # Fitting is costly for its few bytes, so the partitions must not be merged by size.
     curves = (

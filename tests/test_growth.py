@@ -180,3 +180,9 @@ def test_windows_too_many_to_broadcast_still_keep_other_devices_out(spark, fleet
         on = {"device_id": "pill_device_id"}
         near = intervals.near_windows(fleet.pill_readings, "time_utc", windows, span, on, DAY)
     assert near.groupBy("device_id").count().collect() == [("p", READINGS // 3)]
+
+
+def test_more_hourly_gravities_are_averaged_in_more_tasks(spark, fleet, work, task_rows):
+    work.run(JOBS["fermentation_curve_fit"](spark, fleet))
+    assert max(work.shuffles("numPartitions")) >= READINGS / task_rows
+    assert work.rows_per_task() <= 1.1 * task_rows
