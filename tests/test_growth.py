@@ -11,10 +11,12 @@ from cellarscope import Catalog
 from cellarscope.functions.clock import DAY, instant
 from cellarscope.jobs import JOBS
 from cellarscope.operators import asof, intervals, ordered, sizing
+from cellarscope.operators.thinning import kept_points
 from cellarscope.plans.batches import daily_cutoffs
 from cellarscope.plans.features import series
 from cellarscope.settings import BROADCAST_BYTES, GROUP_ROWS, MEASURE_ABOVE_BYTES, SLICE_ABOVE_BYTES
 from cellarscope.sources.sensors import SENSORS
+from cellarscope.streaming.curves import STREAM_THINNING
 from tests.conftest import options
 from tests.tables import NOW, ago, batch, chamber, pill
 
@@ -186,3 +188,9 @@ def test_more_hourly_gravities_are_averaged_in_more_tasks(spark, fleet, work, ta
     work.run(JOBS["fermentation_curve_fit"](spark, fleet))
     assert max(work.shuffles("numPartitions")) >= READINGS / task_rows
     assert work.rows_per_task() <= 1.1 * task_rows
+
+
+def test_more_streamed_points_are_thinned_in_more_tasks_after_one_sort(fleet, work, task_rows):
+    work.run(kept_points(fleet.pill_readings, "device_id", "time_utc", STREAM_THINNING))
+    assert work.rows_per_task() <= 1.1 * task_rows
+    assert [node.nodeName() for node in work.nodes].count("Sort") == 1
